@@ -1,7 +1,7 @@
 """Three per-series recurrences that are too iterative for column expressions.
 
 Spark groups the series and hands each task Arrow batches of them. Every kernel advances all series
-of a batch together in NumPy, and none of them pads short series to the length of the longest.
+of about the same length together in NumPy.
 """
 
 from __future__ import annotations
@@ -18,98 +18,146 @@ from pyspark.sql import functions as F
 # The kernels travel with their tasks, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The variance of a level's drift per period, as a share of the series' noise.
+_DRIFT = 0.02
+# Values further than this many standard errors from their prediction lose weight.
+_OUTLIER_LIMIT = 2.5
+
 Kernel = Callable[..., np.ndarray]
 
 
 def per_series(kernel: Kernel, points: str, *numbers: Column) -> Column:
     """Apply ``kernel`` to a column of points, giving an array of doubles per row.
 
-    The kernel gets series of equal length as matrices of periods and of values, then one vector
-    for each of ``numbers``, and returns one row of results per series.
+    The kernel gets matrices ``t``, ``y`` and ``real`` with a row per series, then one vector for each
+    of ``numbers``, and returns one row of results per series. Series are padded by repeating their
+    last point, to at most twice their length, and ``real`` is false for the padding.
     """
 
     def run(*columns: pa.Array) -> pa.Array:
         t, y = (column.flatten().to_numpy() for column in columns[:2])
         extras = [column.to_numpy() for column in columns[2:]]
         lengths = columns[0].value_lengths().to_numpy()
-        starts = np.cumsum(lengths) - lengths
+        ends, sizes = np.cumsum(lengths), np.log2(lengths).astype(int)
         results = [None] * len(lengths)
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            cells = starts[rows, None] + np.arange(length)
-            for row, result in zip(rows, kernel(t[cells], y[cells], *(e[rows] for e in extras))):
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            places = (ends - lengths)[rows, None] + np.arange(lengths[rows].max())
+            cells = np.minimum(places, ends[rows, None] - 1)
+            found = kernel(t[cells], y[cells], cells == places, *(extra[rows] for extra in extras))
+            for row, result in zip(rows, found):
                 results[row] = result
         return pa.array(results, pa.list_(pa.float64()))
 
     return F.arrow_udf(run, "array<double>")(f"{points}.t", f"{points}.value", *numbers)
 
 
-def best_smoothing_weight(t: np.ndarray, y: np.ndarray) -> np.ndarray:
+def best_smoothing_weight(t: np.ndarray, y: np.ndarray, real: np.ndarray) -> np.ndarray:
     """Try the weights 0.01 to 0.99; return the best, its summed squared errors and last level."""
     weights = np.arange(1, 100) / 100
     level = np.repeat(y[:, :1], len(weights), axis=1)
     squares = np.zeros_like(level)
-    for value in y.T[1:]:
-        error = value[:, None] - level
+    for value, counts in zip(y.T, real.T):
+        error = (value[:, None] - level) * counts[:, None]
         squares += error * error
         level += weights * error
     rows, best = np.arange(len(y)), squares.argmin(axis=1)
     return np.column_stack([weights[best], squares[rows, best], level[rows, best]])
 
 
-def least_absolute_line(t: np.ndarray, y: np.ndarray) -> np.ndarray:
+def least_absolute_line(t: np.ndarray, y: np.ndarray, real: np.ndarray) -> np.ndarray:
     """The line with the least summed absolute error: its value at the last period, slope and sum.
 
     For a given slope the best intercept is the median residual, and the remaining error is convex
     in the slope. It falls while the points above the line lie later than those below it, so the
     slope is found by bisection, between the least and the greatest slope of neighboring points.
     """
-    t = t - t[:, -1:]
-    steps = np.diff(y) / np.diff(t)
+    t, steps = t - t[:, -1:], np.diff(y) / np.maximum(np.diff(t), 1)
     low, high = steps.min(axis=1), steps.max(axis=1)
-    side = np.sign(np.arange(t.shape[1]) - (t.shape[1] - 1) / 2)
+    middle = (real.sum(axis=1, keepdims=True) - 1) / 2
+    # By rank of the residual: -1 below the median, 1 above it, 0 for the padding, which sorts last.
+    side = np.sign(np.arange(t.shape[1]) - middle) * real
     while True:
         slope = (low + high) / 2
-        residuals = y - slope[:, None] * t
-        if np.all(high - low <= 1e-10 + 1e-15 * np.abs(slope)):
+        residuals = np.where(real, y - slope[:, None] * t, np.nan)
+        unsettled = high - low > 1e-10 + 1e-15 * np.abs(slope)
+        if not unsettled.any():
             break
-        too_flat = np.take_along_axis(t, residuals.argsort(axis=1), axis=1) @ side > 0
-        low, high = np.where(too_flat, slope, low), np.where(too_flat, high, slope)
-    intercept = np.median(residuals, axis=1)
-    return np.column_stack([intercept, slope, np.abs(residuals - intercept[:, None]).sum(axis=1)])
+        too_flat = (np.take_along_axis(t, residuals.argsort(axis=1), axis=1) * side).sum(axis=1) > 0
+        low = np.where(unsettled & too_flat, slope, low)
+        high = np.where(unsettled & ~too_flat, slope, high)
+    intercept = np.nanmedian(residuals, axis=1)
+    total = np.nansum(np.abs(residuals - intercept[:, None]), axis=1)
+    return np.column_stack([intercept, slope, total])
 
 
-def filter_states(
+def _filter_states(
     t: np.ndarray,
     y: np.ndarray,
+    real: np.ndarray,
     noise: np.ndarray,
-    drift: np.ndarray,
     prior_mean: np.ndarray,
     prior_covariance: np.ndarray,
-    outlier_limit: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Kalman-filter a drifting level, a fixed slope and fixed seasonal effects.
 
     The prior covers slope and season; the level starts out all but unknown. Returns each series'
-    state (level, slope, effects) at its last period, and the covariance of that state. The further
-    a value lies beyond ``outlier_limit`` standard errors, the less it counts.
+    state (level, slope, effects) at its last period, and the covariance of that state.
     """
     count, size = len(y), 1 + len(prior_mean)
     rows = np.arange(count)
-    state = np.column_stack([np.median(y, axis=1), np.tile(prior_mean, (count, 1))])
+    typical = np.nanmedian(np.where(real, y, np.nan), axis=1)
+    state = np.column_stack([typical, np.tile(prior_mean, (count, 1))])
     covariance = np.zeros((count, size, size))
     covariance[:, 0, 0], covariance[:, 1:, 1:] = 1.0, prior_covariance
-    for period, gap, value in zip(t.T, np.diff(t, prepend=t[:, :1]).T, y.T):
+    for period, gap, value, counts in zip(t.T, np.diff(t, prepend=t[:, :1]).T, y.T, real.T):
         state[:, 0] += gap * state[:, 1]
         covariance[:, 0, :] += gap[:, None] * covariance[:, 1, :]
         covariance[:, :, 0] += gap[:, None] * covariance[:, :, 1]
-        covariance[:, 0, 0] += gap * drift
+        covariance[:, 0, 0] += gap * _DRIFT * noise
 
         effect = 2 + period % (size - 2)
         error = value - state[:, 0] - state[rows, effect]
         with_value = covariance[:, 0] + covariance[rows, effect]
         variance = with_value[:, 0] + with_value[rows, effect] + noise
-        gain = with_value / np.maximum(variance, (error / outlier_limit) ** 2)[:, None]
+        gain = with_value * (counts / np.maximum(variance, (error / _OUTLIER_LIMIT) ** 2))[:, None]
         state += gain * error[:, None]
         covariance -= gain[:, :, None] * with_value[:, None, :]
     return state, covariance
+
+
+def effect_moments(
+    t: np.ndarray, y: np.ndarray, real: np.ndarray, noise: np.ndarray, *, season: int
+) -> np.ndarray:
+    """Each series' slope and seasonal effects on its own evidence, followed by their products.
+
+    The estimates' own covariance is taken off the products, so averaging them over many series gives
+    the second moments of the true effects.
+    """
+    vague = np.zeros((season + 1, season + 1))
+    vague[0, 0], vague[1:, 1:] = season**-2.0, np.eye(season) - 1 / season
+    state, error = _filter_states(t, y, real, noise, np.zeros(season + 1), vague)
+    effects = state[:, 1:]
+    products = effects[:, :, None] * effects[:, None, :] - error[:, 1:, 1:]
+    return np.hstack([effects, products.reshape(len(y), -1)])
+
+
+def predict_ahead(
+    t: np.ndarray,
+    y: np.ndarray,
+    real: np.ndarray,
+    noise: np.ndarray,
+    first_t: np.ndarray,
+    *,
+    periods: int,
+    prior_mean: np.ndarray,
+    prior_covariance: np.ndarray,
+) -> np.ndarray:
+    """Each series' expected values for ``periods`` periods, followed by their standard errors."""
+    state, error = _filter_states(t, y, real, noise, prior_mean, prior_covariance)
+    season = len(prior_mean) - 1
+    targets = first_t[:, None] + np.arange(periods)
+    steps = targets - t[:, -1:]
+    loadings = np.dstack([np.ones_like(steps), steps, np.eye(season)[targets % season]])
+    variance = (loadings @ error * loadings).sum(axis=2) + noise[:, None] * (1 + _DRIFT * steps)
+    return np.hstack([(loadings * state[:, None]).sum(axis=2), np.sqrt(variance)])

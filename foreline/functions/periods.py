@@ -6,7 +6,6 @@ trend and its season. Nothing here depends on the session's time zone.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,6 +17,14 @@ _FIRST_MONTH = date(2020, 1, 1)
 _FIRST_MONDAY = date(2019, 12, 30)
 
 
+def _months_elapsed(day: Column | str) -> Column:
+    return F.year(day) * 12 + F.month(day) - (_FIRST_MONTH.year * 12 + _FIRST_MONTH.month)
+
+
+def _days_elapsed(day: Column | str) -> Column:
+    return F.datediff(day, F.lit(_FIRST_MONDAY))
+
+
 @dataclass(frozen=True)
 class Grain:
     """Periods of ``months`` months or ``days`` days, ``season_length`` of which form a season."""
@@ -29,10 +36,7 @@ class Grain:
 
     def index(self, day: Column | str) -> Column:
         """The number of the period that holds ``day``."""
-        if self.months:
-            elapsed = (F.year(day) - _FIRST_MONTH.year) * 12 + F.month(day) - 1
-        else:
-            elapsed = F.datediff(day, F.lit(_FIRST_MONDAY))
+        elapsed = _months_elapsed(day) if self.months else _days_elapsed(day)
         length = self.months or self.days
         return elapsed if length == 1 else F.floor(elapsed / length).cast("int")
 
@@ -56,14 +60,30 @@ YEARLY = Grain("yearly", season_length=1, months=12)
 GRAINS = {grain.name: grain for grain in (DAILY, WEEKLY, MONTHLY, QUARTERLY, YEARLY)}
 
 
-def by_grain(expression: Callable[[Grain], Column | int]) -> Column:
-    """Evaluate ``expression`` for the grain named in each row's ``time_grain`` column."""
-    name = F.col("time_grain")
-    first, *others = GRAINS.values()
-    chosen = F.when(name == first.name, expression(first))
-    for grain in others:
-        chosen = chosen.when(name == grain.name, expression(grain))
-    return chosen
+def _of_row_grain(measure: str) -> Column:
+    """A measure of the grain in each row's ``time_grain`` column; null where it is 0."""
+    values = {grain.name: getattr(grain, measure) for grain in GRAINS.values()}
+    cases = " ".join(f"WHEN '{name}' THEN {value}" for name, value in values.items() if value)
+    return F.expr(f"CASE time_grain {cases} END")
+
+
+def season_length() -> Column:
+    """``Grain.season_length`` for frames that mix grains, named in a ``time_grain`` column."""
+    return _of_row_grain("season_length")
+
+
+def period_index(day: Column | str) -> Column:
+    """``Grain.index`` for the grain of each row."""
+    by_months = _months_elapsed(day) / _of_row_grain("months")
+    return F.floor(F.coalesce(by_months, _days_elapsed(day) / _of_row_grain("days"))).cast("int")
+
+
+def period_start(index: Column) -> Column:
+    """``Grain.start`` for the grain of each row."""
+    return F.coalesce(
+        F.add_months(F.lit(_FIRST_MONTH), index * _of_row_grain("months")),
+        F.date_add(F.lit(_FIRST_MONDAY), index * _of_row_grain("days")),
+    )
 
 
 def month_start(day: Column | str) -> Column:

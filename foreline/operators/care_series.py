@@ -84,12 +84,14 @@ def care_gaps_by_center(
     )
 
 
-def utilization_by_center(visits: DataFrame, centers: DataFrame) -> DataFrame:
-    """Emergency visits, stays and readmissions per month and center full name."""
+def utilization_by_center(visits: DataFrame, centers: DataFrame, name: str = "fqhc") -> DataFrame:
+    """Emergency visits, stays and readmissions per month and center, by default by its full name."""
     totals = sums(UTILIZATION_MEASURES)
     by_key = dated_visits(visits).groupBy("visit_month", "dim_fqhc_key").agg(*totals)
-    named = with_center_name(by_key, centers, "dim_fqhc_key", "fqhc")
-    return named.groupBy("visit_month", "fqhc").agg(*totals)
+    named = with_center_name(by_key, centers, "dim_fqhc_key", name)
+    # Grouped in the order of the care-gap series, the two can be joined without another shuffle.
+    by_name = named.groupBy("fqhc", "visit_month").agg(*totals)
+    return by_name.select("visit_month", "fqhc", *UTILIZATION_MEASURES)
 
 
 def care_gap_mart(
@@ -97,40 +99,22 @@ def care_gap_mart(
 ) -> DataFrame:
     """Backlog, opened and closed gaps, closure rate and emergency visits per center and month.
 
-    There is a row for each row of the care-gap series. The two fact tables are stacked and summed
-    together, so they are never joined to each other and only their totals meet the center table.
+    There is a row for each row of the care-gap series. The unnamed centers are not known to be the
+    same ones in both fact tables, so they get no visits.
     """
-    gap_rows = member_gaps(gaps, before).select(
-        F.col("dim_accountable_fqhc_key").alias("dim_fqhc_key"),
-        F.col("gap_month").alias("report_month"),
-        F.lit(1).alias("gap_records"),
-        F.col("open_care_gaps_count").alias("opened"),
-        F.col("closed_care_gaps_count").alias("closed"),
-    )
-    visit_rows = dated_visits(visits).select(
-        "dim_fqhc_key", F.col("visit_month").alias("report_month"), "total_ed_visits"
-    )
-    totals = sums(["gap_records", "opened", "closed", "total_ed_visits"])
-    by_key = (
-        gap_rows.unionByName(visit_rows, allowMissingColumns=True)
-        .groupBy("dim_fqhc_key", "report_month")
-        .agg(*totals)
-    )
-    by_name = (
-        with_center_name(by_key, centers, "dim_fqhc_key", "fqhc_short")
-        .groupBy("fqhc", "report_month")
-        .agg(*totals)
-        .filter(F.col("gap_records") > 0)
-    )
-    opened, closed = F.col("opened"), F.col("closed")
-    months_so_far = Window.partitionBy("fqhc").orderBy("report_month")
-    named_visits = F.when(F.col("fqhc").isNotNull(), F.col("total_ed_visits"))
-    return by_name.select(
-        F.col("fqhc").alias("fqhc_short"),
-        "report_month",
-        F.sum(opened).over(months_so_far).alias("backlog_open_care_gaps"),
-        opened.alias("eligible_open_care_gaps"),
-        closed.alias("eligible_closed_care_gaps"),
-        F.try_divide(closed, opened + closed).alias("closure_rate"),
-        F.coalesce(named_visits, F.lit(0)).alias("er_visit_count"),
+    use = utilization_by_center(visits, centers, "fqhc_short")
+    opened, closed = F.col("open_care_gaps_count"), F.col("closed_care_gaps_count")
+    months_so_far = Window.partitionBy("fqhc").orderBy("gap_month")
+    return (
+        care_gaps_by_center(gaps, centers, before)
+        .join(use.withColumnRenamed("visit_month", "gap_month"), ["fqhc", "gap_month"], "left")
+        .select(
+            F.col("fqhc").alias("fqhc_short"),
+            F.col("gap_month").alias("report_month"),
+            F.sum(opened).over(months_so_far).alias("backlog_open_care_gaps"),
+            opened.alias("eligible_open_care_gaps"),
+            closed.alias("eligible_closed_care_gaps"),
+            F.try_divide(closed, opened + closed).alias("closure_rate"),
+            F.zeroifnull("total_ed_visits").alias("er_visit_count"),
+        )
     )

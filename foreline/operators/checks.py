@@ -12,7 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NOT_NULL, UNIQUE, ACCEPTED_VALUES, EXPRESSION = "not_null", "unique", "accepted_values", "expression"
+from foreline.sources.scratch import materialize
+
+NOT_NULL = "not_null"
+UNIQUE = "unique"
+ACCEPTED_VALUES = "accepted_values"
+EXPRESSION = "expression"
 
 
 @dataclass(frozen=True)
@@ -57,8 +62,8 @@ def _result(check: Check, failures: Column) -> Column:
 
 
 def _repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    counts = rows.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).count()
-    return counts.filter(F.col("count") > 1)
+    counts = rows.filter(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("_rows"))
+    return counts.filter(F.col("_rows") > 1).select(column)
 
 
 def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -96,11 +101,15 @@ def violations(rows: DataFrame, failing: Mapping[str, Column], label: str) -> Da
 def repeated_keys(rows: DataFrame, key: str, trace: str) -> DataFrame:
     """The values of ``key`` that occur more than once, with the least ``trace`` of their rows.
 
-    ``versions`` counts the different rows that share a value: 1 is a plain repeat.
+    ``versions`` counts the different rows that share a value: 1 is a plain repeat. Only the keys'
+    hashes are shuffled to find the suspects, whose whole rows are then compared exactly.
     """
-    versions = rows.filter(F.col(key).isNotNull()).groupBy(*rows.columns)
+    hashed = rows.dropna(subset=key).withColumn("key_hash", F.xxhash64(key))
+    suspects = materialize(_repeated_values(hashed, "key_hash"))
     return (
-        versions.agg(F.count("*").alias("copies"))
+        hashed.join(suspects, "key_hash", "left_semi")
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
         .groupBy(key)
         .agg(
             F.sum("copies").alias("occurrences"),

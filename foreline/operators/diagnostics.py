@@ -88,7 +88,8 @@ def seasonal_profiles(values: DataFrame, grain: Grain) -> DataFrame:
 def seasonal_clusters(values: DataFrame, grain: Grain, clusters: int, seed: int = 0) -> DataFrame:
     """Group series by seasonal profile with k-means, and give the ``distance`` to the group's mean."""
     profiles = materialize(seasonal_profiles(values, grain))
-    if profiles.isEmpty():
+    # Spark's k-means fails unless it is given at least two different points.
+    if not profiles.agg(F.min("profile") != F.max("profile")).first()[0]:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector("profile"))

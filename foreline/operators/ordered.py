@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from foreline.functions.keys import same_keys
 from foreline.sources.scratch import materialize
 
-# A session setting: keys with more rows than this are split over several tasks.
+# A session setting: a key with at most this many rows is never worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.foreline.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 200_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Bounds the list of hot keys, which is broadcast. A key that misses the list holds less than this
-# fraction of the rows, and is windowed whole with the same result.
-_MAX_HOT_KEYS = 10_000
+# Hot keys are looked for in this many hash buckets per shuffle partition.
+_BUCKETS_PER_PARTITION = 8
 
 _RANGE = "_range"
 _UNSPLIT = -1
@@ -83,27 +82,29 @@ def values_before(value: Column, count: int) -> Fold:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **folds: Fold
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    sized_like: DataFrame | None = None,
+    **folds: Fold,
 ) -> DataFrame:
     """Add one column per fold, over the rows of the same ``keys`` that come earlier in ``order``.
 
-    ``rows`` is read more than once, so materialize it first if it is costly.
+    A first pass over the keys looks for hot ones. If ``rows`` is costly, ``sized_like`` can stand in
+    for it there: a cheaper frame with at least as many rows per key.
     """
-    hot_keys = _hot_keys(rows, keys)
-    if hot_keys.isEmpty():
+    is_hot = _find_hot_keys(sized_like or rows, keys)
+    if is_hot is None:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: f.over(f.value, window) for name, f in folds.items()})
 
-    listed = F.broadcast(materialize(hot_keys)).alias("hot")
-    is_listed = same_keys("row", "hot", keys)
-    split = _cut_into_ranges(rows.alias("row").join(listed, is_listed, "left_semi"), keys, order)
-    whole = rows.alias("row").join(listed, is_listed, "left_anti")
-
+    rows = materialize(rows) if sized_like else rows
+    split = _cut_into_ranges(rows.filter(is_hot), keys, order)
     in_range = Window.partitionBy(*keys, _RANGE).orderBy(*order)
-    # Sorted ranges overlap in at most one key each: one carried row per range and per hot key.
     carried = F.broadcast(_carry_over(split, keys, in_range, folds)).alias("carried")
     return (
-        whole.withColumn(_RANGE, F.lit(_UNSPLIT))
+        rows.filter(~is_hot)
+        .withColumn(_RANGE, F.lit(_UNSPLIT))
         .unionByName(split)
         .withColumns({name: f.over(f.value, in_range) for name, f in folds.items()})
         .alias("row")
@@ -118,11 +119,20 @@ def with_running(
     )
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    setting = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = sizes.filter(F.col("_rows") > int(setting))
-    return hot.orderBy(F.desc("_rows")).limit(_MAX_HOT_KEYS).select(*keys)
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for every key with more than one task's share of rows, if any has.
+
+    Rows are counted per hash bucket, not per key, so next to nothing is shuffled or collected.
+    Other keys in a hot key's bucket are split along with it, which changes no result.
+    """
+    settings = rows.sparkSession.conf
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_PARTITION))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    least = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    limit = max(least, sum(sizes.values()) / tasks)
+    hot = [number for number, size in sizes.items() if size > limit]
+    return bucket.isin(hot) if hot else None
 
 
 def _cut_into_ranges(
@@ -143,7 +153,10 @@ def _cut_into_ranges(
 def _carry_over(
     split: DataFrame, keys: Sequence[str], in_range: WindowSpec, folds: Mapping[str, Fold]
 ) -> DataFrame:
-    """For each range of each key, the folds over all of the key's earlier ranges."""
+    """Where a key continues into another range, its folds over all earlier ranges.
+
+    Sorted ranges share at most one key with the range before, so there is at most one row each.
+    """
     totals = split.select(
         *keys,
         _RANGE,
@@ -152,7 +165,8 @@ def _carry_over(
     ).filter("_ends_range")
     ranges = Window.partitionBy(*keys).orderBy(_RANGE)
     carried = (fold.over(F.col(name), ranges).alias(name) for name, fold in folds.items())
-    return totals.select(*keys, _RANGE, *carried)
+    continues = (F.row_number().over(ranges) > 1).alias("_continues")
+    return totals.select(*keys, _RANGE, continues, *carried).filter("_continues")
 
 
 def order_statistics(
@@ -166,10 +180,17 @@ def order_statistics(
     """
     copies, below, n = F.col("_copies"), F.col("_below"), F.col("n")
     histogram = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_copies")))
-    sizes = materialize(histogram.groupBy(*keys).agg(F.sum(copies).alias("n")))
+    # Each group's size travels in a row without a value, which sorts first. That saves a join.
+    sizes = histogram.groupBy(*keys).agg(F.sum(copies).alias("_size"))
+    ranked = with_running(
+        histogram.unionByName(sizes, allowMissingColumns=True),
+        keys,
+        [F.asc_nulls_first(value)],
+        _below=sum_before(copies),
+        n=last_before(F.col("_size")),
+    )
     picks = (
         F.max(F.when(rank(n).between(below + 1, below + copies), F.col(value))).alias(name)
         for name, rank in ranks.items()
     )
-    ranked = with_running(histogram, keys, [value], _below=sum_before(copies))
-    return ranked.join(sizes, list(keys)).groupBy(*keys, "n").agg(*picks)
+    return ranked.filter(copies.isNotNull()).groupBy(*keys, n).agg(*picks)

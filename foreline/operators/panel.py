@@ -8,7 +8,8 @@ feature by accident, and all models share one plan however many series they have
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from foreline.errors import ConfigurationError
 from foreline.functions.numeric import is_finite
 from foreline.sources.catalog import Catalog
-from foreline.sources.registry import Model
+from foreline.sources.registry import Model, models_frame
 from foreline.sources.scratch import materialize
 
 SERIES_KEYS = ["model_name", "series"]
@@ -39,33 +40,42 @@ def is_usable() -> Column:
     return F.col("period").isNotNull() & is_finite(F.col("value"))
 
 
-def _shared_inputs(
-    models: Sequence[Model], catalog: Catalog
-) -> Iterator[tuple[list[Model], DataFrame]]:
-    """Group the models that differ only in their target, so that each group is one scan.
-
-    A group's frame has ``series``, ``period`` and ``targets``, an array with one entry per model.
-    """
-    groups: dict[tuple[str, ...], list[Model]] = defaultdict(list)
-    for model in models:
-        layout = (model.input_ref, model.series_colname.lower(), model.timestamp_colname.lower())
-        groups[layout].append(model)
-    for (relation, series, time), group in groups.items():
-        rows = catalog.table(relation)
-        targets = [
-            F.struct(
-                F.lit(model.model_name).alias("model_name"),
-                F.lit(model.time_grain).alias("time_grain"),
-                input_column(rows, model.target_colname, relation).cast("double").alias("value"),
-            )
-            for model in group
-        ]
-        scoped = rows.select(
-            input_column(rows, series, relation).cast("string").alias("series"),
-            input_column(rows, time, relation).cast("date").alias("period"),
-            F.array(*targets).alias("targets"),
+@dataclass(frozen=True)
+class _Input:
+    """One scan for models that differ only in their target: ``series``, ``period``, ``targets``."""
+
+    models: list[Model]
+    rows: DataFrame
+    targets: list[str]
+
+    @classmethod
+    def read(cls, models: list[Model], catalog: Catalog) -> _Input:
+        shared = models[0]
+        source = catalog.table(shared.input_ref)
+        targets = {f"target_{place}": model.target_colname for place, model in enumerate(models)}
+
+        def column(name: str, kind: str, alias: str) -> Column:
+            return input_column(source, name, shared.input_ref).cast(kind).alias(alias)
+
+        rows = source.select(
+            column(shared.series_colname, "string", "series"),
+            column(shared.timestamp_colname, "date", "period"),
+            *(column(name, "double", alias) for alias, name in targets.items()),
+        )
+        return cls(models, rows, list(targets))
+
+    def stack(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
+        """Repeat each row for each model, with the model's target column, if any, as ``value``.
+
+        Only constants are exploded, so a plan that ignores ``value`` does not compute the targets.
+        """
+        names = F.posexplode(F.lit([model.model_name for model in self.models]))
+        grain = F.get(F.lit([model.time_grain for model in self.models]), "place")
+        cases = " ".join(f"WHEN {place} THEN {name}" for place, name in enumerate(self.targets))
+        values = [F.expr(f"CASE place {cases} END AS value")] if "target_0" in rows.columns else []
+        return rows.select("*", names.alias("place", "model_name")).select(
+            "model_name", grain.alias("time_grain"), *columns, *values
         )
-        yield group, scoped
 
 
 class Panel:
@@ -75,55 +85,89 @@ class Panel:
         if not models:
             raise ConfigurationError("None of the models asked for is enabled in the registry")
         self.models = list(models)
-        self._inputs = list(_shared_inputs(models, catalog))
+        self.names = [model.model_name for model in models]
+        self._spark = catalog.spark
+        sharing = defaultdict(list)
+        for model in models:
+            layout = (model.input_ref, model.series_colname, model.timestamp_colname)
+            sharing[tuple(map(str.lower, layout))].append(model)
+        self._inputs = [_Input.read(group, catalog) for group in sharing.values()]
+
+    def names_frame(self) -> DataFrame:
+        """One row with the ``model_name`` of each model."""
+        return models_frame(self._spark, self.models).select("model_name")
 
     def rows(self) -> DataFrame:
         """Every input row of every model, unfiltered."""
-        stacked = (rows.select("series", "period", F.inline("targets")) for _, rows in self._inputs)
-        return reduce(DataFrame.unionByName, stacked)
+        return self._union(lambda one: one.stack(one.rows, "series", "period"))
 
     def actuals(self) -> DataFrame:
         """The rows as reports show them: series are lower-cased, but never merged."""
-        series = F.lower("series").alias("series")
-        return self.rows().select("model_name", "period", series, "value")
 
-    def spans(self) -> DataFrame:
-        """``input_rows``, ``input_start`` and ``input_end`` per model, also of an empty input.
+        def lowered(one: _Input) -> DataFrame:
+            return one.stack(one.rows.withColumn("series", F.lower("series")), "period", "series")
 
-        No target is read, so this is a far narrower scan than ``rows``.
+        return self._union(lowered).drop("time_grain")
+
+    def aggregate(
+        self,
+        keys: Sequence[Column | str],
+        value: Callable[[Column], Column] | None = None,
+        **shared: Column,
+    ) -> DataFrame:
+        """Group each model's rows by ``keys``, which are made of ``series`` and ``period``.
+
+        ``value`` aggregates the target; the ``shared`` aggregates do not involve it. An input is
+        aggregated once for all of its models, which shuffles far less than grouping ``rows``.
         """
-        spans = (
-            rows.agg(
-                F.count("*").alias("input_rows"),
-                F.min("period").alias("input_start"),
-                F.max("period").alias("input_end"),
-            ).withColumn("model_name", F.explode(F.lit([model.model_name for model in group])))
-            for group, rows in self._inputs
+        common = [aggregate.alias(name) for name, aggregate in shared.items()]
+
+        def grouped(one: _Input) -> DataFrame:
+            own = [value(F.col(name)).alias(name) for name in one.targets] if value else []
+            groups = one.rows.groupBy(*keys).agg(*common, *own)
+            return one.stack(groups, *(name for name in groups.columns if name not in one.targets))
+
+        return self._union(grouped).drop("time_grain")
+
+    def spans(self) -> DataFrame:
+        """``input_rows``, ``input_start`` and ``input_end`` per model, also of an empty input."""
+        return self.aggregate(
+            [], input_rows=F.count("*"), input_start=F.min("period"), input_end=F.max("period")
         )
-        return reduce(DataFrame.unionByName, spans)
+
+    def _union(self, part: Callable[[_Input], DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, map(part, self._inputs))
 
 
-def training_scope(rows: DataFrame, min_rows: int = MIN_HISTORY) -> DataFrame:
+def training_scope(panel: Panel, min_rows: int = MIN_HISTORY) -> DataFrame:
     """The panel rows of named series that have at least ``min_rows`` rows."""
-    named = rows.filter(F.col("series").isNotNull())
     # Short series are the minority, so removing them joins to less than keeping the long ones.
-    too_short = materialize(named.groupBy(*SERIES_KEYS).count().filter(F.col("count") < min_rows))
-    return named.join(too_short, SERIES_KEYS, "left_anti").select(*SERIES_KEYS, "period", "value")
+    too_short = panel.aggregate(["series"], size=F.count("*")).filter(F.col("size") < min_rows)
+    return (
+        panel.rows()
+        .dropna(subset="series")
+        .join(materialize(too_short), SERIES_KEYS, "left_anti")
+        .select(*SERIES_KEYS, "period", "value")
+    )
 
 
-def history_profile(rows: DataFrame, min_rows: int = MIN_HISTORY) -> DataFrame:
+def history_profile(panel: Panel, min_rows: int = MIN_HISTORY) -> DataFrame:
     """The size and span of every series of a panel, and whether training takes it or why not."""
-    profile = rows.groupBy(*SERIES_KEYS).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(is_usable()).alias("usable_rows"),
-        F.count_distinct("period").alias("distinct_periods"),
-        F.min("period").alias("first_period"),
-        F.max("period").alias("last_period"),
-    )
+    span = {
+        "distinct_periods": F.count_distinct("period"),
+        "first_period": F.min("period"),
+        "last_period": F.max("period"),
+    }
+    profile = panel.aggregate(
+        ["series"],
+        lambda target: F.count_if(F.isnotnull("period") & is_finite(target)),
+        row_count=F.count("*"),
+        **span,
+    ).withColumnRenamed("value", "usable_rows")
     outcome = (
         F.when(F.col("series").isNull(), "null_series")
         .when(F.col("row_count") < min_rows, "too_short")
         .when(F.col("usable_rows") == 0, "no_values")
         .otherwise("trained")
     )
-    return profile.withColumn("outcome", outcome)
+    return profile.select(*SERIES_KEYS, "row_count", "usable_rows", *span, outcome.alias("outcome"))

@@ -9,16 +9,16 @@ it, and a new one is steered by the established series whose first months look l
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foreline.functions.kernels import filter_states, per_series
+from foreline.functions import kernels
 from foreline.functions.numeric import normal_quantile
 from foreline.functions.periods import GRAINS, Grain
 from foreline.operators.series import points_in_order
@@ -26,10 +26,6 @@ from foreline.sources import schemas
 from foreline.sources.literals import literal_rows
 from foreline.sources.scratch import materialize
 
-# The variance of the level's drift per period, as a share of the series' noise.
-_DRIFT = 0.02
-# Values further than this many standard errors from their prediction lose weight.
-_OUTLIER_LIMIT = 2.5
 # The population's noise counts as much as this many of a series' own seasonal changes.
 _NOISE_PRIOR_WEIGHT = 4
 # The noise assumed when no series is long enough to show any, and the least that is ever assumed.
@@ -83,13 +79,14 @@ class SharedModel:
 def prepare(values: DataFrame, grain: Grain, scale: str) -> DataFrame:
     """One row per series for ``learn`` and ``predict``: its points, scaled points and own noise.
 
-    The noise is judged from the changes over one season, which are free of level and season. Their
-    mean absolute deviation is converted to a variance, because outliers inflate it less.
+    The noise is judged from the changes over one season, which are free of level and season. It
+    is read off a percentile of their deviations, so the largest fifth of them may be outliers.
     """
     season, change = grain.season_length, F.col("change")
     in_order = Window.partitionBy("series").orderBy("t")
     season_ago = F.max("z").over(in_order.rangeBetween(-season, -season))
-    usual_change = F.avg(change).over(Window.partitionBy("series"))
+    usual_change = F.median(change).over(Window.partitionBy("series"))
+    change_spread = F.percentile("deviation", 0.8) / normal_quantile(0.8)
     to_scale = SCALES[scale].apply
     scaled = F.transform("points", lambda point: point.withField("value", to_scale(point["value"])))
     return materialize(
@@ -100,7 +97,7 @@ def prepare(values: DataFrame, grain: Grain, scale: str) -> DataFrame:
         .agg(
             points_in_order(),
             F.greatest(F.count(change) - 1, F.lit(0)).alias("noise_evidence"),
-            F.zeroifnull(F.avg("deviation") ** 2 * math.pi / 4).alias("own_noise"),
+            F.zeroifnull(change_spread**2 / 2).alias("own_noise"),
         )
         .withColumn("scaled", scaled)
     )
@@ -126,20 +123,10 @@ def learn(prepared: DataFrame, grain: Grain, scale: str) -> SharedModel:
         return SharedModel(grain.name, scale, _DEFAULT_NOISE, flat[0].tolist(), flat.tolist())
     typical = max(typical, _LEAST_NOISE)
 
-    vague = np.zeros((size, size))
-    vague[0, 0], vague[1:, 1:] = season**-2.0, np.eye(season) - 1 / season
-
-    def moments(t: np.ndarray, y: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        state, error = filter_states(
-            t, y, noise, _DRIFT * noise, np.zeros(size), vague, _OUTLIER_LIMIT
-        )
-        effects = state[:, 1:]
-        products = effects[:, :, None] * effects[:, None, :] - error[:, 1:, 1:]
-        return np.hstack([effects, products.reshape(len(y), -1)])
-
+    kernel = partial(kernels.effect_moments, season=season)
     weight = F.col("weight")
     averages = (
-        established.withColumn("moments", per_series(moments, "scaled", _noise(typical)))
+        established.withColumn("moments", kernels.per_series(kernel, "scaled", _noise(typical)))
         .select((1 / (_noise(typical) + typical)).alias("weight"), F.posexplode("moments"))
         .groupBy("pos")
         .agg(F.sum(weight * F.col("col")) / F.sum(weight))
@@ -158,21 +145,18 @@ def predict(
     Adds ``t``, ``yhat`` (the median outcome) and the bounds of an interval with coverage ``level``.
     """
     grain, invert = GRAINS[model.time_grain], SCALES[model.scale].invert
-    season, mean, covariance = grain.season_length, np.array(model.mean), np.array(model.covariance)
-
-    def ahead(t: np.ndarray, y: np.ndarray, noise: np.ndarray, first: np.ndarray) -> np.ndarray:
-        state, error = filter_states(t, y, noise, _DRIFT * noise, mean, covariance, _OUTLIER_LIMIT)
-        targets = first[:, None] + np.arange(periods)
-        steps = targets - t[:, -1:]
-        loadings = np.dstack([np.ones_like(steps), steps, np.eye(season)[targets % season]])
-        variance = (loadings @ error * loadings).sum(axis=2) + noise[:, None] * (1 + _DRIFT * steps)
-        return np.hstack([(loadings * state[:, None]).sum(axis=2), np.sqrt(np.abs(variance))])
-
+    kernel = partial(
+        kernels.predict_ahead,
+        periods=periods,
+        prior_mean=np.array(model.mean),
+        prior_covariance=np.array(model.covariance),
+    )
     first_t, step = grain.index(F.lit(start)), F.col("step")
+    ahead = kernels.per_series(kernel, "scaled", _noise(model.noise), first_t)
     center = F.get("ahead", step)
     margin = F.get("ahead", step + periods) * normal_quantile(level)
     return (
-        prepared.withColumn("ahead", per_series(ahead, "scaled", _noise(model.noise), first_t))
+        prepared.withColumn("ahead", ahead)
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(periods - 1), F.lit(1))))
         .select(
             "series",

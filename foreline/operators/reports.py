@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from foreline.operators.ordered import last_before, max_before, with_running
 from foreline.operators.panel import MIN_HISTORY, Panel
 from foreline.sources import schemas
-from foreline.sources.registry import Model, models_frame
 from foreline.sources.scratch import materialize
 
 RUN_DETAILS = ("run_timestamp", "data_as_of_month", "forecasting_periods", "time_grain")
@@ -43,9 +42,9 @@ def _candidate_runs(predictions: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def current_runs(predictions: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each model's newest run among those with its newest data cutoff, computed now."""
+    """Each model's newest run among those with its newest data cutoff."""
     run = F.struct("forecast_run_id", *RUN_DETAILS)
-    return materialize(
+    return (
         _candidate_runs(predictions, runs)
         .groupBy("model_name")
         .agg(F.max_by(run, _precedence()).alias("run"))
@@ -53,13 +52,19 @@ def current_runs(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def latest_forecast(predictions: DataFrame, runs: DataFrame) -> DataFrame:
-    """The predictions of each model's current run.
+def latest_forecast(
+    predictions: DataFrame, runs: DataFrame, names: Collection[str] | None = None
+) -> DataFrame:
+    """The predictions of each model's current run: of all models, or of ``names`` in any case.
 
     Runs are ranked rather than predictions: the history is scanned for two columns to find the
-    winners, and then filtered by them.
+    winners, and then filtered by them. There is one winner per model, so a list of names bounds
+    them; without one they are measured before Spark decides how to join them.
     """
-    winners = current_runs(predictions, runs)
+    if names is None:
+        winners = materialize(current_runs(predictions, runs))
+    else:
+        winners = F.broadcast(current_runs(of_models(predictions, names), runs))
     return predictions.join(winners, _MODEL_RUN).select(*LOGGED_PREDICTION_COLUMNS)
 
 
@@ -82,17 +87,20 @@ def current_run_timeline(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def of_models(predictions: DataFrame, models: Sequence[Model]) -> DataFrame:
+def of_models(predictions: DataFrame, names: Collection[str]) -> DataFrame:
     """The predictions of these models, whatever the case of their names."""
-    return predictions.filter(F.lower("model_name").isin([m.model_name.lower() for m in models]))
+    return predictions.filter(F.lower("model_name").isin([name.lower() for name in names]))
+
 
+def as_reported(predictions: DataFrame, models: DataFrame) -> DataFrame:
+    """Label predictions like actuals, with the registry's model name and a lower-case series.
 
-def as_reported(predictions: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Label the predictions of ``models`` like actuals: registry spelling, lower-case series."""
-    names = models_frame(predictions.sparkSession, models).select("model_name")
+    ``models`` has one row per registered model. Its other columns are added, and the predictions of
+    other models are dropped.
+    """
     stored = predictions.withColumnRenamed("model_name", "stored_name")
     return (
-        stored.join(F.broadcast(names), F.lower("stored_name") == F.lower("model_name"))
+        stored.join(F.broadcast(models), F.lower("stored_name") == F.lower("model_name"))
         .withColumn("series", F.lower("series"))
         .drop("stored_name")
     )
@@ -106,10 +114,8 @@ def as_doubles(predictions: DataFrame) -> DataFrame:
 
 def forecast_after_actuals(panel: Panel, latest: DataFrame) -> DataFrame:
     """The current predictions dated after the last actual of their whole model."""
-    ends = panel.spans().select("model_name", "input_end")
     return (
-        as_reported(as_doubles(latest), panel.models)
-        .join(F.broadcast(ends), "model_name")
+        as_reported(as_doubles(latest), panel.spans())
         .filter(F.col("forecast_date") > F.col("input_end"))
         .select(
             "model_name",
@@ -142,9 +148,11 @@ def actual_beside_forecast(trend_line: DataFrame) -> DataFrame:
 def _series_ends(panel: Panel) -> DataFrame:
     """Each reported series' row count and last period, beside the last period of its model."""
     series = materialize(
-        panel.actuals()
-        .groupBy("model_name", "series")
-        .agg(F.count("*").alias("actual_rows"), F.max("period").alias("last_actual_period"))
+        panel.aggregate(
+            [F.lower("series").alias("series")],
+            actual_rows=F.count("*"),
+            last_actual_period=F.max("period"),
+        )
     )
     ends = series.groupBy("model_name").agg(F.max("last_actual_period").alias("input_end"))
     return series.filter(F.col("series").isNotNull()).join(F.broadcast(ends), "model_name")
@@ -157,7 +165,7 @@ def forecast_after_series_actuals(panel: Panel, latest: DataFrame) -> DataFrame:
     """
     day = F.col("forecast_date")
     return (
-        as_reported(as_doubles(latest), panel.models)
+        as_reported(as_doubles(latest), panel.names_frame())
         .join(_series_ends(panel), ["model_name", "series"])
         .filter(day > F.col("last_actual_period"))
         .select(
@@ -174,7 +182,7 @@ def forecast_after_series_actuals(panel: Panel, latest: DataFrame) -> DataFrame:
 
 def series_without_forecast(panel: Panel, latest: DataFrame) -> DataFrame:
     """The series that report in their model's last period but have no later prediction, and why."""
-    predictions = as_reported(latest, panel.models)
+    predictions = as_reported(latest, panel.names_frame())
     models_run = predictions.select("model_name", F.lit(True).alias("has_run")).distinct()
     predicted = predictions.groupBy("model_name", "series").agg(
         F.count("*").alias("predictions"), F.max("forecast_date").alias("predicted_through")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foreline.functions.numeric import array_sum
-from foreline.functions.periods import GRAINS, Grain, by_grain
+from foreline.functions.periods import GRAINS, Grain, period_index, period_start
 from foreline.operators.panel import is_usable
 
 
@@ -45,12 +45,13 @@ def totals_at_every_grain(panel_rows: DataFrame) -> DataFrame:
     return (
         amounts.groupBy("series", "period")
         .agg(F.sum("value").alias("value"))
+        # With a series' days in one partition, no coarser sum or later fit needs another shuffle.
+        .repartition("series")
         .withColumn("time_grain", F.explode(F.lit(list(GRAINS))))
-        .groupBy("series", "time_grain", by_grain(lambda grain: grain.index("period")).alias("t"))
+        .groupBy("series", "time_grain", period_index("period").alias("t"))
         .agg(F.sum("value").alias("value"))
-        .filter(F.date_sub(by_grain(lambda grain: grain.start(t + 1)), 1) <= last_day)
-        .withColumn("period", by_grain(lambda grain: grain.start(t)))
-        .drop("t")
+        .filter(F.date_sub(period_start(t + 1), 1) <= last_day)
+        .select("series", "time_grain", period_start(t).alias("period"), "value")
     )
 
 

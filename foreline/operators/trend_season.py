@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreline.functions.numeric import array_sum
-from foreline.functions.periods import by_grain
+from foreline.functions.periods import period_index, period_start, season_length
 from foreline.operators.panel import MIN_HISTORY, is_usable
 
 METHOD = "SEASONAL_TREND_OLS"
@@ -32,21 +32,17 @@ METHOD = "SEASONAL_TREND_OLS"
 _LEAST_SPREAD = 0.25
 
 
-def summarize(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce panel rows to the sums a fit needs, with one row for every series, trainable or not.
-
-    ``input_rows``, ``input_start`` and ``input_end`` describe all of a series' rows, so that one
-    scan serves both the fit and the record of what it was given.
-    """
+def _summarize(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reduce each series to its slots, and to its centered sums within them."""
     t, y, n = F.col("t"), F.col("y"), F.col("n")
     usable = is_usable()
     points = rows.withColumns(
         {
-            "t": F.when(usable, by_grain(lambda grain: grain.index("period"))),
+            "t": F.when(usable, period_index("period")),
             "y": F.when(usable, F.col("value")),
         }
     )
-    slot = F.pmod(t, by_grain(lambda grain: grain.season_length))
+    slot = F.pmod(t, season_length())
     per_slot = points.groupBy(*keys, "time_grain", slot.alias("slot")).agg(
         F.count("*").alias("input_rows"),
         F.min("period").alias("input_start"),
@@ -74,15 +70,9 @@ def summarize(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def is_trainable(min_rows: Column | int = MIN_HISTORY) -> Column:
-    """Whether a summarized series gets a model."""
-    enough = (F.col("input_rows") >= min_rows) & (F.col("observations") > 0)
-    return F.col("series").isNotNull() & enough
-
-
 def _merge_thin_slots(summaries: DataFrame) -> DataFrame:
     """Pool the slots of series that have too little history to estimate a season."""
-    seasonal = F.col("slots_seen_twice") == by_grain(lambda grain: grain.season_length)
+    seasonal = F.col("slots_seen_twice") == season_length()
 
     def moment(a: str, b: str) -> Column:
         def offset(slot: Column, axis: str) -> Column:
@@ -102,29 +92,50 @@ def _merge_thin_slots(summaries: DataFrame) -> DataFrame:
     )
 
 
-def solve(
-    summaries: DataFrame, keys: Sequence[str], min_rows: Column | int = MIN_HISTORY
-) -> DataFrame:
-    """Turn the summaries of trainable series into fitted series."""
+def _parameters() -> dict[str, Column]:
+    """The columns of a fitted series, from its centered sums."""
     spread = F.when(F.col("tt") > _LEAST_SPREAD, F.col("tt")).otherwise(0.0)
-    slope = F.coalesce(F.try_divide("ty", spread), F.lit(0.0))
+    slope = F.zeroifnull(F.try_divide("ty", spread))
     unexplained = F.greatest(F.col("yy") - slope * F.col("ty"), F.lit(0.0))
     freedom = F.col("observations") - F.size("slots") - 1
-    return _merge_thin_slots(summaries.filter(is_trainable(min_rows))).select(
-        *keys,
-        "time_grain",
-        "observations",
-        "last_t",
-        slope.alias("slope"),
-        spread.alias("t_spread"),
-        F.when(freedom > 0, unexplained / freedom).alias("residual_variance"),
-        "slots",
-    )
+    return {
+        "observations": F.col("observations"),
+        "last_t": F.col("last_t"),
+        "slope": slope,
+        "t_spread": spread,
+        "residual_variance": F.when(freedom > 0, unexplained / freedom),
+        "slots": F.col("slots"),
+    }
+
+
+def _is_trainable(min_rows: Column | int) -> Column:
+    return F.isnotnull("series") & (F.col("input_rows") >= min_rows) & (F.col("observations") > 0)
 
 
 def fit(rows: DataFrame, keys: Sequence[str], min_rows: Column | int = MIN_HISTORY) -> DataFrame:
-    """Fit every series of a panel. ``keys`` identify a series and include ``series``."""
-    return solve(summarize(rows, keys), keys, min_rows)
+    """Fit each named series of a panel that has ``min_rows`` rows, one of them an observation.
+
+    ``keys`` identify a series and include ``series``.
+    """
+    trainable = _summarize(rows, keys).filter(_is_trainable(min_rows))
+    parameters = (column.alias(name) for name, column in _parameters().items())
+    return _merge_thin_slots(trainable).select(*keys, "time_grain", *parameters)
+
+
+def fit_with_inventory(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``fit``, but the series that are left out keep a row without parameters.
+
+    ``input_rows``, ``input_start`` and ``input_end`` describe all rows of a series, so one scan gives
+    both the model and the record of what it was given.
+    """
+    is_fitted = F.col("is_fitted")
+    parameters = (F.when(is_fitted, column).alias(name) for name, column in _parameters().items())
+    inventory = ("input_rows", "input_start", "input_end", "is_fitted")
+    return (
+        _merge_thin_slots(_summarize(rows, keys))
+        .withColumn("is_fitted", _is_trainable(MIN_HISTORY))
+        .select(*keys, "time_grain", *inventory, *parameters)
+    )
 
 
 def coefficients(fitted: DataFrame) -> DataFrame:
@@ -156,7 +167,7 @@ def predict(fitted: DataFrame, periods: Column | int) -> DataFrame:
     return (
         fitted.withColumn("horizon_periods", F.explode(horizons))
         .withColumn("t", F.col("last_t") + F.col("horizon_periods"))
-        .withColumn("forecast_date", by_grain(lambda grain: grain.start(F.col("t"))))
+        .withColumn("forecast_date", period_start(F.col("t")))
         .transform(evaluate)
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from foreline.plans.forecasting import forecast, forecast_all
 from foreline.plans.project import Project
 from foreline.plans.training import train, train_models
-from foreline.plans.views import INPUT_VIEWS, REPORT_VIEWS, trend_line
+from foreline.plans.views import INPUT_VIEWS, REPORT_VIEWS, in_use, trend_line
 from foreline.sources.registry import Registry, read_registry_csv
 from foreline.sources.store import PREDICTIONS, REGISTRY, RUNS, TRAININGS
 
@@ -28,15 +28,15 @@ def build(
 ) -> None:
     """Load the registry, create the missing histories and publish all relations as SQL views.
 
-    The registry comes from ``registry_csv``, or else from the source table of that name. It is
-    rewritten if it changed, and always on a ``full_refresh``. Histories are never rebuilt. Nothing
-    is trained or predicted unless ``model_name`` is given.
+    The registry comes from ``registry_csv``, else from the source table of that name, else stays as
+    stored. It is rewritten if it changed, and always on a ``full_refresh``. Histories are never
+    rebuilt. Nothing is trained or predicted unless ``model_name`` is given.
     """
     _prepare_store(project, registry_csv, full_refresh)
     if model_name is not None:
         train(project, model_name)
         forecast(project, model_name)
-    project.catalog.publish(RELATIONS)
+    project.catalog.publish(in_use(project.catalog, RELATIONS))
 
 
 def refresh_forecasts(project: Project, registry_csv: str | None = None) -> DataFrame:
@@ -57,18 +57,19 @@ def row_counts(project: Project) -> DataFrame:
     """The size of every relation that ``build`` published."""
     counts = (
         project.spark.table(name).agg(F.lit(name).alias("relation"), F.count("*").alias("row_count"))
-        for name in RELATIONS
+        for name in in_use(project.catalog, RELATIONS)
     )
     return reduce(DataFrame.unionByName, counts)
 
 
 def _prepare_store(project: Project, registry_csv: str | None, full_refresh: bool) -> None:
+    catalog, stored = project.catalog, project.store.registry
     if registry_csv:
         rows = read_registry_csv(project.spark, registry_csv)
     else:
-        rows = project.catalog.source(REGISTRY)
+        rows = catalog.source(REGISTRY) if catalog.has_source(REGISTRY) else catalog.table(REGISTRY)
     if full_refresh or not _is_loaded(project, rows):
-        project.store.registry.replace(rows)
+        stored.replace(rows)
     for history in project.store.histories.values():
         history.create()
 

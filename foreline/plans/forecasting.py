@@ -6,10 +6,12 @@ between the two writes leaves nothing visible, and is simply started again under
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import reduce
+from itertools import starmap
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -24,8 +26,9 @@ from foreline.plans.project import Project
 from foreline.sources import schemas
 from foreline.sources.literals import literal_rows
 from foreline.sources.registry import Model
-from foreline.sources.store import PREDICTIONS, ModelCard
+from foreline.sources.store import PREDICTIONS
 
+DEFAULT_LEVEL = 0.95
 MAX_ERROR_LENGTH = 500
 
 _REQUESTS = schemas.schema_of(
@@ -48,6 +51,12 @@ class Cutoff:
     column: str | None = None
     of_training: bool = False
 
+    def source(self, model: Model) -> Model | tuple[str, str]:
+        """The stored model, or else the relation and column, whose last date is the cutoff."""
+        if self.of_training:
+            return model
+        return self.relation or model.input_ref, (self.column or model.timestamp_colname).lower()
+
 
 @dataclass(frozen=True)
 class Run:
@@ -56,7 +65,7 @@ class Run:
     model: Model
     periods: int
     run_id: str = field(default_factory=lambda: str(uuid4()))
-    level: float = 0.95
+    level: float = DEFAULT_LEVEL
     cutoff: Cutoff = Cutoff()
 
 
@@ -66,7 +75,7 @@ def forecast(
     *,
     run_id: str | None = None,
     periods: int | None = None,
-    level: float = 0.95,
+    level: float = DEFAULT_LEVEL,
     cutoff: Cutoff = Cutoff(),
 ) -> DataFrame:
     """Run one enabled model, named in any case, and return its log row.
@@ -96,9 +105,9 @@ def execute(project: Project, runs: Sequence[Run]) -> DataFrame:
     started = project.clock()
     cutoffs, errors, written, cause = {}, {}, None, None
     try:
-        cards = project.store.model_cards([run.model for run in runs])
-        cutoffs = data_cutoffs(project, runs, cards)
-        errors = {run: why for run in runs if (why := _obstacle(run, cards.get(run.model)))}
+        grains = project.store.trained_grains(run.model for run in runs)
+        errors = {run: why for run in runs if (why := _obstacle(run, grains[run.model]))}
+        cutoffs = _data_cutoffs(project, runs)
         if ready := [run for run in runs if run not in errors]:
             written = write_predictions(project, ready)
     except Exception as error:
@@ -125,7 +134,8 @@ def write_predictions(project: Project, runs: Sequence[Run]) -> DataFrame:
         for run in runs
     )
     predictions = (
-        project.store.load_models([run.model for run in runs])
+        project.store.load_models(run.model for run in runs)
+        .filter("is_fitted")
         .join(F.broadcast(literal_rows(project.spark, settings, _REQUESTS)), "model_name")
         .transform(trend_season.predict, F.col("periods"))
         .transform(trend_season.with_bounds, F.col("quantile"))
@@ -133,39 +143,31 @@ def write_predictions(project: Project, runs: Sequence[Run]) -> DataFrame:
     return project.store.predictions.append(shaping.keyed(predictions))
 
 
-def data_cutoffs(
-    project: Project, runs: Sequence[Run], cards: Mapping[Model, ModelCard]
-) -> dict[Run, date | None]:
-    """The cutoff to log for each run. A source that several runs share is scanned once."""
-    sources = {
-        run: (
-            run.cutoff.relation or run.model.input_ref,
-            (run.cutoff.column or run.model.timestamp_colname).lower(),
-        )
-        for run in runs
-        if not run.cutoff.of_training
-    }
-    ends = _last_dates(project, set(sources.values())) if sources else {}
-    trained = {run: cards[run.model].trained_through for run in runs if run.model in cards}
-    return trained | {run: ends[source] for run, source in sources.items()}
-
+def _data_cutoffs(project: Project, runs: Sequence[Run]) -> dict[str, date | None]:
+    """The cutoff to log for each run id. A source that several runs share is scanned once."""
+    sharing = defaultdict(list)
+    for run in runs:
+        sharing[run.cutoff.source(run.model)].append(run.run_id)
 
-def _last_dates(project: Project, sources: set[tuple[str, str]]) -> dict[tuple[str, str], date]:
-    def last_date(relation: str, column: str) -> DataFrame:
-        rows = project.catalog.table(relation)
-        last = F.max(input_column(rows, column, relation).cast("date"))
-        return rows.agg(F.lit(relation), F.lit(column), last)
+    def last_date(source: Model | tuple[str, str], run_ids: list[str]) -> DataFrame:
+        if isinstance(source, Model):
+            rows, time = project.store.load_models([source]), F.col("input_end")
+        else:
+            relation, column = source
+            rows = project.catalog.table(relation)
+            time = input_column(rows, column, relation).cast("date")
+        return rows.agg(F.lit(run_ids), F.max(time))
 
-    found = reduce(DataFrame.union, (last_date(*source) for source in sorted(sources)))
-    return {(relation, column): last for relation, column, last in found.collect()}
+    found = reduce(DataFrame.union, starmap(last_date, sharing.items()))
+    return {run_id: last for run_ids, last in found.collect() for run_id in run_ids}
 
 
-def _obstacle(run: Run, card: ModelCard | None) -> str | None:
+def _obstacle(run: Run, trained_grain: str | None) -> str | None:
     """Why a run cannot start, if it cannot."""
-    if card is None:
+    if trained_grain is None:
         return "The model has not been trained"
-    if card.time_grain != run.model.time_grain:
-        return f"The model was trained {card.time_grain}; retrain it at the registry's grain"
+    if trained_grain != run.model.time_grain:
+        return f"The model was trained {trained_grain}; retrain it at the registry's grain"
     if run.periods < 1:
         return f"The horizon must be at least 1, not {run.periods}"
     return None
@@ -182,7 +184,7 @@ def _log_runs(
     project: Project,
     runs: Sequence[Run],
     started: datetime,
-    cutoffs: Mapping[Run, date | None],
+    cutoffs: Mapping[str, date | None],
     counts: Mapping[str, int],
     errors: Mapping[Run, str],
 ) -> DataFrame:
@@ -192,7 +194,7 @@ def _log_runs(
             "forecast_run_id": run.run_id,
             "model_name": run.model.model_name,
             "run_timestamp": ended,
-            "data_as_of_month": cutoffs.get(run),
+            "data_as_of_month": cutoffs.get(run.run_id),
             "forecasting_periods": run.periods,
             "time_grain": run.model.time_grain,
             "forecast_name": PREDICTIONS,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foreline.errors import ConfigurationError
 from foreline.plans.views import open_catalog
-from foreline.sources.catalog import Catalog, view_of
+from foreline.sources.catalog import Catalog, Derived
 from foreline.sources.registry import Registry
 from foreline.sources.store import REGISTRY, ForecastStore
 
@@ -48,7 +48,7 @@ class Project:
         def registry(catalog: Catalog) -> DataFrame:
             return store.registry.read() if store.registry.exists() else catalog.source(REGISTRY)
 
-        histories = {name: view_of(table.read) for name, table in store.histories.items()}
+        histories = {name: Derived(table.read) for name, table in store.histories.items()}
         catalog = open_catalog(spark, data_dir).with_views({REGISTRY: registry, **histories})
         return cls(catalog, store, user or spark.sparkContext.sparkUser())
 

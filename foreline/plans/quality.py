@@ -15,6 +15,7 @@ from foreline.operators.reports import RUN_DETAILS
 from foreline.operators.run_log import COMPLETED, FAILED, STATUSES
 from foreline.operators.training_log import ACTIVE
 from foreline.operators.trend_season import METHOD
+from foreline.plans.views import in_use
 from foreline.sources import schemas
 from foreline.sources.catalog import Catalog
 from foreline.sources.store import PREDICTIONS, RUNS, TRAININGS
@@ -58,11 +59,13 @@ DECLARED_CHECKS: dict[str, list[Check]] = {
 }
 
 
-def run_checks(catalog: Catalog, relations: Iterable[str] = tuple(DECLARED_CHECKS)) -> DataFrame:
-    """One row per declared check of these relations, with its number of ``failures``.
+def run_checks(catalog: Catalog, relations: Iterable[str] | None = None) -> DataFrame:
+    """One row per declared check of some relations or of all, with its number of ``failures``.
 
     Failures are results, not errors, so one failing check never hides another.
     """
+    if relations is None:
+        relations = in_use(catalog, DECLARED_CHECKS)
     return _stack(
         (name, checks.count_failures(catalog.table(name), DECLARED_CHECKS[name]))
         for name in relations

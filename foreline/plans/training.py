@@ -13,9 +13,7 @@ from foreline.operators import trend_season
 from foreline.operators.panel import SERIES_KEYS, Panel
 from foreline.operators.training_log import training_records
 from foreline.plans.project import Project
-from foreline.sources.literals import literal_rows
 from foreline.sources.registry import Model
-from foreline.sources.scratch import materialize
 
 
 def train(project: Project, model_name: str) -> DataFrame:
@@ -41,33 +39,24 @@ def train_models(project: Project, models: Sequence[Model]) -> DataFrame:
 
     store = project.store
     panel = Panel(models, project.catalog)
-    summaries = materialize(trend_season.summarize(panel.rows(), SERIES_KEYS))
-    per_model = summaries.groupBy("model_name").agg(
-        F.sum("input_rows").alias("input_rows"),
+    store.save_models(models, trend_season.fit_with_inventory(panel.rows(), SERIES_KEYS))
+
+    # An empty input has no series, but its model still gets a record.
+    stored = store.load_models(models).unionByName(panel.names_frame(), allowMissingColumns=True)
+    spans = stored.groupBy("model_name").agg(
+        F.zeroifnull(F.sum("input_rows")).alias("input_rows"),
         F.min("input_start").alias("input_start"),
         F.max("input_end").alias("input_end"),
         F.count("series").alias("series_total"),
-        F.count_if(trend_season.is_trainable()).alias("series_trained"),
-    )
-    found = {row.model_name: row.asDict() for row in per_model.collect()}
-    profiles = {model: found.get(model.model_name) or _empty_profile(model) for model in models}
-
-    store.save_models(
-        trend_season.solve(summaries, SERIES_KEYS),
-        {model: profile["input_end"] for model, profile in profiles.items()},
+        F.count_if("is_fitted").alias("series_trained"),
     )
     records = training_records(
-        literal_rows(project.spark, profiles.values(), per_model.schema),
+        spans,
         models,
         trained_at=project.clock(),
         user=project.user,
         database=store.database,
         schema=store.schema,
     )
-    store.trainings.append(records.coalesce(1))
+    store.trainings.append(records)
     return records
-
-
-def _empty_profile(model: Model) -> dict[str, object]:
-    counts = dict.fromkeys(("input_rows", "series_total", "series_trained"), 0)
-    return {"model_name": model.model_name, "input_start": None, "input_end": None, **counts}

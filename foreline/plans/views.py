@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Container
+from collections.abc import Container, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreline.operators import care_series, reports, run_log
 from foreline.operators.panel import Panel
-from foreline.sources.catalog import Catalog, View, view_of
+from foreline.sources.catalog import Catalog, Derived, View
 from foreline.sources.registry import Registry
 from foreline.sources.store import PREDICTIONS, REGISTRY, RUNS
 
@@ -22,14 +22,13 @@ def enabled_panel(catalog: Catalog, only: Container[str] | None = None) -> Panel
 
 def current_forecast(catalog: Catalog, panel: Panel) -> DataFrame:
     """The current predictions of a panel's models; the runs of other models are not ranked."""
-    predictions = reports.of_models(catalog.table(PREDICTIONS), panel.models)
-    return reports.latest_forecast(predictions, catalog.table(RUNS))
+    return reports.latest_forecast(catalog.table(PREDICTIONS), catalog.table(RUNS), panel.names)
 
 
 def model_forecast(catalog: Catalog, model_name: str) -> DataFrame:
     """The current predictions stored under exactly this name, registered or not."""
     predictions = catalog.table(PREDICTIONS).filter(F.col("model_name") == model_name)
-    return reports.latest_forecast(predictions, catalog.table(RUNS))
+    return reports.latest_forecast(predictions, catalog.table(RUNS), [model_name])
 
 
 def trend_line(catalog: Catalog, only: Container[str] | None = None) -> DataFrame:
@@ -39,24 +38,29 @@ def trend_line(catalog: Catalog, only: Container[str] | None = None) -> DataFram
 
 
 INPUT_VIEWS: dict[str, View] = {
-    "members_by_plan": view_of(care_series.members_by_plan, "fact_care_gap_ff"),
-    "care_gaps_by_center": view_of(care_series.care_gaps_by_center, "fact_care_gaps", "dim_fqhc"),
-    "utilization_by_center": view_of(
+    "members_by_plan": Derived(care_series.members_by_plan, "fact_care_gap_ff"),
+    "care_gaps_by_center": Derived(care_series.care_gaps_by_center, "fact_care_gaps", "dim_fqhc"),
+    "utilization_by_center": Derived(
         care_series.utilization_by_center, "fact_high_utilizer", "dim_fqhc"
     ),
-    "care_gap_mart": view_of(
+    "care_gap_mart": Derived(
         care_series.care_gap_mart, "fact_care_gaps", "fact_high_utilizer", "dim_fqhc"
     ),
 }
 
 REPORT_VIEWS: dict[str, View] = {
-    "forecast_latest": view_of(reports.latest_forecast, PREDICTIONS, RUNS),
+    "forecast_latest": Derived(reports.latest_forecast, PREDICTIONS, RUNS),
     "actual_plus_forecast": trend_line,
-    "run_summary": view_of(run_log.run_summary, RUNS),
-    "run_health": view_of(run_log.run_health, RUNS),
+    "run_summary": Derived(run_log.run_summary, RUNS),
+    "run_health": Derived(run_log.run_health, RUNS),
 }
 
 
+def in_use(catalog: Catalog, relations: Iterable[str]) -> list[str]:
+    """``relations`` without the prepared inputs whose facts this project does not have."""
+    return [name for name in relations if name not in INPUT_VIEWS or catalog.can_read(name)]
+
+
 def open_catalog(spark: SparkSession, data_dir: str | None = None) -> Catalog:
     """The source tables together with the standard views."""
     return Catalog(spark, data_dir, INPUT_VIEWS | REPORT_VIEWS)

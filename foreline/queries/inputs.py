@@ -35,12 +35,12 @@ def actuals_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each enabled model is trained on."""
-    return panel.training_scope(enabled_panel(open_catalog(spark, data_dir)).rows())
+    return panel.training_scope(enabled_panel(open_catalog(spark, data_dir)))
 
 
 def sufficient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series of every enabled model, and whether training takes it or why not."""
-    return panel.history_profile(enabled_panel(open_catalog(spark, data_dir)).rows())
+    return panel.history_profile(enabled_panel(open_catalog(spark, data_dir)))
 
 
 def fact_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:

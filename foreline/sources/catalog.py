@@ -11,14 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from foreline.errors import ConfigurationError
 from foreline.sources import files
 from foreline.sources.schemas import SOURCE_TABLES
-from foreline.sources.scratch import materialize
+from foreline.sources.scratch import materialize_all
 
 View = Callable[["Catalog"], DataFrame]
 
 
-def view_of(operator: Callable[..., DataFrame], *relations: str) -> View:
-    """The view that applies ``operator`` to the named relations."""
-    return lambda catalog: operator(*map(catalog.table, relations))
+class Derived:
+    """The view that applies ``operator`` to the named ``relations``."""
+
+    def __init__(self, operator: Callable[..., DataFrame], *relations: str) -> None:
+        self.operator = operator
+        self.relations = relations
+
+    def __call__(self, catalog: Catalog) -> DataFrame:
+        return self.operator(*map(catalog.table, self.relations))
 
 
 class Catalog:
@@ -49,7 +55,7 @@ class Catalog:
     def pinned(self, names: Iterable[str]) -> Catalog:
         """A copy in which the views among ``names`` are computed now, once, for repeated use."""
         views = {name.lower() for name in names} & self._views.keys()
-        computed = {name: materialize(self.table(name)) for name in sorted(views)}
+        computed = materialize_all(self.spark, self.table, views)
         return self.with_views({name: lambda _, rows=rows: rows for name, rows in computed.items()})
 
     def table(self, name: str) -> DataFrame:
@@ -68,6 +74,20 @@ class Catalog:
         except AnalysisException as error:
             raise ConfigurationError(f"There is no table or view named {name!r}") from error
 
+    def can_read(self, name: str) -> bool:
+        """Whether a relation exists and, if it is derived, everything that it is derived from."""
+        view = self._views.get(name.lower())
+        if isinstance(view, Derived):
+            return all(map(self.can_read, view.relations))
+        return bool(view or self.path(name)) or self.spark.catalog.tableExists(name)
+
+    def has_source(self, name: str) -> bool:
+        """Whether there is a source table of this name, as opposed to a view published earlier."""
+        if self.path(name):
+            return True
+        listed = self.spark.catalog
+        return listed.tableExists(name) and not listed.getTable(name).isTemporary
+
     def path(self, name: str) -> str | None:
         """Where the data folder keeps a table, if it does."""
         if self.data_dir is None:

@@ -88,11 +88,15 @@ TRAININGS = schema_of(
     model_schema=TEXT,
 )
 
-# One row per fitted series; the columns are explained in ``operators.trend_season``.
-FITTED_SERIES = schema_of(
+# One row per series of a model's input; the columns are explained in ``operators.trend_season``.
+MODEL_SERIES = schema_of(
     model_name=TEXT,
     series=TEXT,
     time_grain=TEXT,
+    input_rows=BIGINT,
+    input_start=DATE,
+    input_end=DATE,
+    is_fitted=BOOLEAN,
     observations=BIGINT,
     last_t=INT,
     slope=DOUBLE,

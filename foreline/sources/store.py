@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +16,8 @@ PREDICTIONS = "forecast_output"
 RUNS = "forecast_run"
 TRAININGS = "forecast_training"
 
-
-@dataclass(frozen=True)
-class ModelCard:
-    """What a run needs to know about a stored model before reading it."""
-
-    time_grain: str
-    trained_through: date | None
+DEFAULT_DATABASE = "metrics"
+DEFAULT_SCHEMA = "outlook"
 
 
 class ForecastStore:
@@ -34,7 +27,11 @@ class ForecastStore:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, database: str = "metrics", schema: str = "outlook"
+        self,
+        spark: SparkSession,
+        root: str,
+        database: str = DEFAULT_DATABASE,
+        schema: str = DEFAULT_SCHEMA,
     ) -> None:
         self.database = database
         self.schema = schema
@@ -43,35 +40,24 @@ class ForecastStore:
         self.runs = StoredTable(spark, f"{root}/{RUNS}", schemas.RUNS)
         self.trainings = StoredTable(spark, f"{root}/{TRAININGS}", schemas.TRAININGS)
         self.rejects = StoredTable(spark, f"{root}/forecast_rejects", schemas.REJECTED_PREDICTIONS)
-        self.models = StoredTable(spark, f"{root}/models", schemas.FITTED_SERIES)
+        self.models = StoredTable(spark, f"{root}/models", schemas.MODEL_SERIES)
         self.histories = {PREDICTIONS: self.predictions, RUNS: self.runs, TRAININGS: self.trainings}
 
     def qualified_name(self, model: Model) -> str:
         """The name a model is stored under."""
         return f"{self.database}.{self.schema}.{model.model_name}"
 
-    def save_models(self, fitted: DataFrame, trained_through: Mapping[Model, date | None]) -> None:
-        """Replace these models as a whole by their ``fitted`` series, and leave the others."""
-        cards = {
-            self.qualified_name(model): {
-                "time_grain": model.time_grain,
-                "trained_through": day and day.isoformat(),
-            }
-            for model, day in trained_through.items()
-        }
+    def save_models(self, models: Iterable[Model], series: DataFrame) -> None:
+        """Replace these models as a whole by their rows in ``series``, and leave the others."""
+        grains = {self.qualified_name(model): model.time_grain for model in models}
         name = F.concat_ws(".", F.lit(self.database), F.lit(self.schema), "model_name")
-        self.models.replace_parts(fitted, name, list(cards), notes=cards)
+        self.models.replace_parts(series, name, list(grains), notes=grains)
 
-    def load_models(self, models: Sequence[Model]) -> DataFrame:
-        """The fitted series of these models; the files of the others are not read."""
+    def load_models(self, models: Iterable[Model]) -> DataFrame:
+        """The stored series of these models; the files of the others are not read."""
         return self.models.read(map(self.qualified_name, set(models)))
 
-    def model_cards(self, models: Sequence[Model]) -> dict[Model, ModelCard]:
-        """The cards of those models that have been trained, even if on no series."""
-        notes = self.models.manifest().notes
-        cards = {}
-        for model in models:
-            if note := notes.get(self.qualified_name(model)):
-                through = note["trained_through"]
-                cards[model] = ModelCard(note["time_grain"], through and date.fromisoformat(through))
-        return cards
+    def trained_grains(self, models: Iterable[Model]) -> dict[Model, str | None]:
+        """The grain that each model was last trained at; none if it never was."""
+        grains = self.models.manifest().notes
+        return {model: grains.get(self.qualified_name(model)) for model in models}

@@ -96,7 +96,7 @@ class StoredTable:
         folder = uuid4().hex
         # Folders are numbered, because a part's name may be any text.
         numbered = rows.select(*self._columns(), F.array_position(F.lit(names), part).alias("part"))
-        numbered.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        numbered.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
         filled = set(files.names_in(self.spark, f"{self.path}/{folder}"))
         places = {name: f"part={number}" for number, name in enumerate(names, start=1)}
         added = {name: f"{folder}/{place}" for name, place in places.items() if place in filled}

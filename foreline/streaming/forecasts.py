@@ -8,54 +8,66 @@ from pyspark.sql.types import StructType
 
 from foreline.functions.periods import month_start
 from foreline.operators.accuracy import has_interval, side_missed
-from foreline.operators.reports import RUN_DETAILS, latest_forecast
+from foreline.operators.reports import RUN_DETAILS, current_runs
 from foreline.sources import schemas
+from foreline.sources.scratch import materialize
 from foreline.sources.stored_table import StoredTable
 from foreline.streaming.live_table import LiveTable, batch_note, checkpointed, has_batch
 
-# The current forecast is stored in this many parts, by model. It is fixed for the life of a table.
-_MODEL_BUCKETS = 16
+# The current forecast is stored in these parts, by model. They are fixed for the life of a table.
+_BUCKETS = [str(number) for number in range(16)]
+_WAITING = "waiting"
 
-_CURRENT = StructType([*schemas.PREDICTIONS, *(schemas.RUNS[name] for name in RUN_DETAILS)])
+_PREDICTIONS = StructType([*schemas.PREDICTIONS, *(schemas.RUNS[name] for name in RUN_DETAILS)])
+_MODEL_RUN = ["model_name", "forecast_run_id"]
 
 
 def _bucket() -> Column:
-    return F.pmod(F.xxhash64("model_name"), F.lit(_MODEL_BUCKETS)).cast("string")
+    return F.pmod(F.xxhash64("model_name"), F.lit(len(_BUCKETS))).cast("string")
 
 
 class _CurrentForecast:
     """The tables behind ``live_latest_forecast``.
 
     A model's winner only ever gets better, so the predictions of a logged run that lost can be
-    forgotten. What is kept is the run log, the predictions still waiting for their log row, and the
-    current forecast, of which a batch rewrites only the parts it has predictions for.
+    forgotten. What is kept is the run log, the current forecast, and the predictions that still wait
+    for their log row. A batch rewrites only the buckets of models that have a new contender.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.runs = StoredTable(spark, f"{path}/runs", schemas.RUNS)
-        self.waiting = StoredTable(spark, f"{path}/waiting", schemas.PREDICTIONS)
-        self.current = StoredTable(spark, f"{path}/table", _CURRENT)
+        self._runs = StoredTable(spark, f"{path}/runs", schemas.RUNS)
+        self._predictions = StoredTable(spark, f"{path}/table", _PREDICTIONS)
+
+    def read(self) -> DataFrame:
+        """The current forecast, without the waiting predictions."""
+        return self._predictions.read(_BUCKETS)
 
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Take one batch. After a stop, each table that already has the batch is skipped."""
-        note = batch_note(batch_id)
-        if not has_batch(self.runs, batch_id):
-            self.runs.append(arrivals.dropna(subset="run").select("run.*"), note)
-        runs = self.runs.read()
-        arrived = arrivals.dropna(subset="prediction").select("prediction.*")
-        undecided = self.waiting.read().unionByName(arrived)
-        if not has_batch(self.current, batch_id):
-            self._challenge(undecided.join(runs, "forecast_run_id", "left_semi"), runs, batch_id)
-        if not has_batch(self.waiting, batch_id):
-            unlogged = undecided.join(runs, "forecast_run_id", "left_anti")
-            self.waiting.rewrite(lambda _: unlogged, note)
-
-    def _challenge(self, logged: DataFrame, runs: DataFrame, batch_id: int) -> None:
-        touched = [bucket for (bucket,) in logged.select(_bucket()).distinct().collect()]
-        if touched:
-            incumbents = self.current.read(touched).drop(*RUN_DETAILS)
-            winners = latest_forecast(logged.unionByName(incumbents), runs)
-            self.current.replace_parts(winners, _bucket(), touched, batch_note(batch_id))
+        """Take one batch. After a stop, a table that already has the batch is left alone."""
+        if has_batch(self._predictions, batch_id):
+            return
+        outline = arrivals.select("run", *(f"prediction.{name}" for name in _MODEL_RUN))
+        outline = materialize(outline.distinct())
+        if not has_batch(self._runs, batch_id):
+            self._runs.append(outline.dropna(subset="run").select("run.*"), batch_note(batch_id))
+
+        runs = self._runs.read()
+        logged = runs.select("forecast_run_id", F.lit(True).alias("is_logged"))
+        waiting = self._predictions.read([_WAITING]).select(*_MODEL_RUN)
+        contenders = outline.select(*_MODEL_RUN).union(waiting).join(logged, "forecast_run_id")
+        parts = [_WAITING, *(row[0] for row in contenders.select(_bucket()).distinct().collect())]
+
+        stored = self._predictions.read(parts).drop(*RUN_DETAILS)
+        winners = current_runs(stored.unionByName(contenders, allowMissingColumns=True), runs)
+        waits, wins = F.isnull("is_logged"), F.isnotnull("data_as_of_month")
+        kept = (
+            stored.unionByName(arrivals.dropna(subset="prediction").select("prediction.*"))
+            .join(logged, "forecast_run_id", "left")
+            .join(materialize(winners), _MODEL_RUN, "left")
+            .filter(waits | wins)
+        )
+        part = F.when(waits, _WAITING).otherwise(_bucket())
+        self._predictions.replace_parts(kept, part, parts, batch_note(batch_id))
 
 
 def live_latest_forecast(predictions: DataFrame, runs: DataFrame, path: str) -> LiveTable:
@@ -64,7 +76,7 @@ def live_latest_forecast(predictions: DataFrame, runs: DataFrame, path: str) ->
     arrivals = predictions.select(F.struct("*").alias("prediction")).unionByName(
         runs.select(F.struct("*").alias("run")), allowMissingColumns=True
     )
-    return LiveTable(checkpointed(arrivals, path).foreachBatch(tables.apply), tables.current.read)
+    return LiveTable(checkpointed(arrivals, path).foreachBatch(tables.apply), tables.read)
 
 
 def live_interval_alerts(clinic_reports: DataFrame, forecast: DataFrame, path: str) -> LiveTable:
