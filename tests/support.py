@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -13,10 +14,13 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from foreline.sources.schemas import SOURCE_TABLES
+from foreline.sources import files
+from foreline.sources.literals import literal_rows
+from foreline.sources.schemas import DOUBLE, INT, SOURCE_TABLES, TEXT, schema_of
 
 
 def sample_tables(size: str) -> str:
@@ -29,13 +33,91 @@ def month(t: int, day: int = 1) -> date:
     return date(2020 + t // 12, t % 12 + 1, day)
 
 
+def at(hour: int, minute: int = 0, second: float = 0) -> datetime:
+    """A time on one fixed day."""
+    return datetime(2024, 3, 10, hour, minute, int(second), round(second % 1 * 1e6))
+
+
+def run_row(run_id: str, hour: int = 9, **columns: Any) -> dict[str, Any]:
+    """A log row of a completed run of model ``m``, unless ``columns`` say otherwise."""
+    usual = {
+        "forecast_run_id": run_id,
+        "model_name": "m",
+        "run_timestamp": at(hour),
+        "data_as_of_month": month(0),
+        "forecast_name": "forecast_output",
+        "status": "completed",
+        "start_timestamp": at(0),
+    }
+    return usual | columns
+
+
+def prediction_row(run_id: str, series: str = "a", t: int = 1, **columns: Any) -> dict[str, Any]:
+    """A stored prediction of model ``m`` for month ``t``, unless ``columns`` say otherwise."""
+    usual = {
+        "forecast_id": f"{run_id}-{series}-{t}",
+        "forecast_run_id": run_id,
+        "model_name": "m",
+        "series": series,
+        "forecast_date": month(t),
+        "horizon_periods": 1,
+    }
+    return usual | columns
+
+
+def clinic_rows(clinic: str | None, visits: Iterable[int | None], first: int = 0) -> list[dict]:
+    """One report per month for a clinic, from month ``first`` on."""
+    reports = enumerate(visits, first)
+    return [{"clinic": clinic, "report_month": month(t), "visit_count": n} for t, n in reports]
+
+
+def frame(spark: SparkSession, table: str, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
+    """Rows in the schema of a source table. Columns left out are null."""
+    return literal_rows(spark, rows, SOURCE_TABLES[table])
+
+
+def values_frame(spark: SparkSession, series: Mapping[str, Mapping[int, float]]) -> DataFrame:
+    """Regular series, given as the value of each period number."""
+    rows = (
+        {"series": name, "t": t, "value": float(value)}
+        for name, points in series.items()
+        for t, value in points.items()
+    )
+    return literal_rows(spark, rows, schema_of(series=TEXT, t=INT, value=DOUBLE))
+
+
+@contextmanager
+def stop_at(table: str, after_commit: bool = False) -> Iterator[None]:
+    """Stop the job in the block just before, or just after, it commits to the named table."""
+    create_text = files.create_text
+
+    def create_or_stop(spark: SparkSession, path: str, text: str) -> bool:
+        if f"/{table}/manifests/" not in path:
+            return create_text(spark, path, text)
+        if after_commit:
+            create_text(spark, path, text)
+        raise OSError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(files, "create_text", create_or_stop)
+        yield
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query, and return the physical plan that it ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def add_file(data_dir: Path, table: str, rows: Iterable[Mapping[str, Any]] | pa.Table) -> None:
     """Let one more Parquet file arrive in a source table. Columns left out are null."""
     if not isinstance(rows, pa.Table):
         rows = pa.Table.from_pylist(list(rows), to_arrow_schema(SOURCE_TABLES[table]))
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{uuid4().hex}.parquet")
+    # A running stream must not see half a file; Spark skips names that start with a dot.
+    pq.write_table(rows, folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"{uuid4().hex}.parquet")
 
 
 def run_sql(sql: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
@@ -44,8 +126,8 @@ def run_sql(sql: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
     for table in SOURCE_TABLES:
         path = Path(data_dir) / f"{table}.parquet"
         if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{pattern}')")
     result = connection.sql(sql)
     return list(result.columns), result.fetchall()
 
@@ -75,5 +157,6 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """A result has the columns and rows of a statement over the same tables."""
     columns, rows = run_sql(sql, data_dir)
+    assert rows, "a statement without rows proves nothing"
     assert result.columns == columns
     assert_same_rows(result, rows)
