@@ -41,7 +41,7 @@ def _train(project: Project, args: argparse.Namespace) -> None:
 def _forecast(project: Project, args: argparse.Namespace) -> None:
     """Run one stored model."""
     cutoff = forecasting.Cutoff(args.cutoff_relation, args.cutoff_column, args.training_cutoff)
-    settings = {"run_id": args.run_id, "periods": args.periods, "level": args.level}
+    settings = {name: getattr(args, name) for name in ("run_id", "periods", "level", "decimals")}
     _show(forecasting.forecast(project, args.model, cutoff=cutoff, **settings))
 
 
@@ -82,6 +82,12 @@ def _adopt(project: Project, args: argparse.Namespace) -> None:
     project.adopt_history(*args.histories)
 
 
+def _tidy(project: Project, _: argparse.Namespace) -> None:
+    """Compact the logs, and list the folders that the store no longer needs."""
+    for folder in project.store.tidy():
+        print(folder)
+
+
 def _check(project: Project, _: argparse.Namespace) -> None:
     """Run all declared checks, and fail if any of them does."""
     results = materialize(quality.run_checks(project.catalog))
@@ -117,11 +123,13 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--run-id")
     forecast.add_argument("--periods", type=int, help="a horizon other than the registry's")
     forecast.add_argument("--level", type=float, default=forecasting.DEFAULT_LEVEL)
+    forecast.add_argument("--decimals", type=int, default=forecasting.DEFAULT_DECIMALS)
     forecast.add_argument("--cutoff-relation", help="log the last date of this relation")
     forecast.add_argument("--cutoff-column", help="log the last date of this column")
     forecast.add_argument("--training-cutoff", action="store_true", help="log the training's end")
     add("forecast-all", _forecast_all)
     add("check", _check)
+    add("tidy", _tidy)
     add("export", _export, "relation", "output")
     add("adopt", _adopt).add_argument("histories", nargs="+")
     add("load-registry", _load_registry, "path")

@@ -29,9 +29,9 @@ Kernel = Callable[..., np.ndarray]
 def per_series(kernel: Kernel, points: str, *numbers: Column) -> Column:
     """Apply ``kernel`` to a column of points, giving an array of doubles per row.
 
-    The kernel gets matrices ``t``, ``y`` and ``real`` with a row per series, then one vector for each
-    of ``numbers``, and returns one row of results per series. Series are padded by repeating their
-    last point, to at most twice their length, and ``real`` is false for the padding.
+    The kernel gets matrices ``t``, ``y`` and ``real`` with a row per series, then one vector for
+    each of ``numbers``, and returns one row of results per series. Series are padded by repeating
+    their last point, to at most twice their length, and ``real`` is false for the padding.
     """
 
     def run(*columns: pa.Array) -> pa.Array:
@@ -131,8 +131,8 @@ def effect_moments(
 ) -> np.ndarray:
     """Each series' slope and seasonal effects on its own evidence, followed by their products.
 
-    The estimates' own covariance is taken off the products, so averaging them over many series gives
-    the second moments of the true effects.
+    The estimates' own covariance is taken off the products, so averaging them over many series
+    gives the second moments of the true effects.
     """
     vague = np.zeros((season + 1, season + 1))
     vague[0, 0], vague[1:, 1:] = season**-2.0, np.eye(season) - 1 / season

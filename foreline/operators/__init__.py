@@ -1 +1 @@
-"""Transformations from DataFrames to a DataFrame. None of them changes a stored table."""
+"""Transformations from DataFrames to a DataFrame. None of them changes a project's store."""

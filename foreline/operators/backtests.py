@@ -24,15 +24,15 @@ def rolling_backtest(
     each on the rows dated before it.
     """
     keys = ["origin", "series"]
-    each_origin, first_t = F.explode(F.lit(list(origins))), grain.index("origin")
-    known_rows = panel_rows.withColumn("origin", each_origin).filter(F.col("period") < F.col("origin"))
+    per_origin = panel_rows.withColumn("origin", F.explode(F.lit(list(origins))))
+    known_rows = per_origin.filter(F.col("period") < F.col("origin"))
 
     t, start = F.col("t"), F.col("first_t")
     upcoming = F.filter("points", lambda point: point["t"].between(start, start + periods - 1))
     pairs = (
         histories(period_means(panel_rows, grain))
         .join(trend_season.fit(known_rows, keys), "series")
-        .withColumn("first_t", first_t)
+        .withColumn("first_t", grain.index("origin"))
         .withColumn("known", F.filter("points", lambda point: point["t"] < start))
         .select("*", F.inline(upcoming))
         .withColumn("baseline", seasonal_point(F.col("known"), t, grain)["value"])

@@ -85,7 +85,7 @@ def care_gaps_by_center(
 
 
 def utilization_by_center(visits: DataFrame, centers: DataFrame, name: str = "fqhc") -> DataFrame:
-    """Emergency visits, stays and readmissions per month and center, by default by its full name."""
+    """Emergency visits, stays and readmissions per month and center, as ``name`` calls it."""
     totals = sums(UTILIZATION_MEASURES)
     by_key = dated_visits(visits).groupBy("visit_month", "dim_fqhc_key").agg(*totals)
     named = with_center_name(by_key, centers, "dim_fqhc_key", name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from foreline.functions.numeric import TIE_TOLERANCE, array_sum
 from foreline.functions.periods import Grain
 from foreline.operators.panel import MIN_HISTORY
 from foreline.operators.series import histories, last_point, mean_value
+from foreline.session import in_parallel
 from foreline.sources.scratch import materialize
 
 
@@ -81,20 +82,31 @@ def seasonal_profiles(values: DataFrame, grain: Grain) -> DataFrame:
         values.groupBy("series")
         .agg(F.count("*").alias("observations"), F.array(*means).alias("means"))
         .filter((F.col("observations") >= 2 * grain.season_length) & (level > 0))
-        .select("series", "observations", F.transform("means", lambda m: m / level).alias("profile"))
+        .withColumn("profile", F.transform("means", lambda mean: mean / level))
+        .drop("means")
     )
 
 
-def seasonal_clusters(values: DataFrame, grain: Grain, clusters: int, seed: int = 0) -> DataFrame:
-    """Group series by seasonal profile with k-means, and give the ``distance`` to the group's mean."""
-    profiles = materialize(seasonal_profiles(values, grain))
+def _assign_clusters(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
     # Spark's k-means fails unless it is given at least two different points.
     if not profiles.agg(F.min("profile") != F.max("profile")).first()[0]:
-        assigned = profiles.withColumn("cluster_id", F.lit(0))
-    else:
-        vectors = profiles.withColumn("features", array_to_vector("profile"))
+        return profiles.withColumn("cluster_id", F.lit(0))
+    vectors = profiles.withColumn("features", array_to_vector("profile"))
+
+    def fit(seed: int) -> KMeansModel:
         k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster_id")
-        assigned = k_means.fit(vectors).transform(vectors)
+        return k_means.fit(vectors)
+
+    models = in_parallel(profiles.sparkSession, fit, range(starts)).values()
+    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+
+
+def seasonal_clusters(values: DataFrame, grain: Grain, clusters: int, starts: int = 4) -> DataFrame:
+    """Group series by seasonal profile; ``distance`` is to the mean profile of the group.
+
+    K-means can settle on a poor grouping, so the best of several ``starts`` is kept.
+    """
+    assigned = _assign_clusters(materialize(seasonal_profiles(values, grain)), clusters, starts)
     centers = assigned.groupBy("cluster_id").agg(
         F.array(*(F.avg(F.get("profile", i)) for i in range(grain.season_length))).alias("center")
     )

@@ -21,8 +21,10 @@ from foreline.sources.scratch import materialize
 HOT_KEY_ROWS_SETTING = "spark.foreline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Hot keys are looked for in this many hash buckets per shuffle partition.
-_BUCKETS_PER_PARTITION = 8
+# Per shuffle partition: the hash buckets in which hot keys are looked for, and the ranges they are
+# cut into. Ranges are dealt to tasks by hash, so several small ones even out better than one large.
+_BUCKETS_PER_TASK = 8
+_RANGES_PER_TASK = 2
 
 _RANGE = "_range"
 _UNSPLIT = -1
@@ -90,8 +92,8 @@ def with_running(
 ) -> DataFrame:
     """Add one column per fold, over the rows of the same ``keys`` that come earlier in ``order``.
 
-    A first pass over the keys looks for hot ones. If ``rows`` is costly, ``sized_like`` can stand in
-    for it there: a cheaper frame with at least as many rows per key.
+    A first pass over the keys looks for hot ones. If ``rows`` is costly, ``sized_like`` can stand
+    in for it there: a cheaper frame with at least as many rows per key.
     """
     is_hot = _find_hot_keys(sized_like or rows, keys)
     if is_hot is None:
@@ -119,15 +121,18 @@ def with_running(
     )
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for every key with more than one task's share of rows, if any has.
 
     Rows are counted per hash bucket, not per key, so next to nothing is shuffled or collected.
     Other keys in a hot key's bucket are split along with it, which changes no result.
     """
-    settings = rows.sparkSession.conf
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_PARTITION))
+    settings, tasks = rows.sparkSession.conf, _tasks(rows)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
     sizes = dict(rows.groupBy(bucket).count().collect())
     least = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     limit = max(least, sum(sizes.values()) / tasks)
@@ -145,7 +150,7 @@ def _cut_into_ranges(
     """
     return materialize(
         rows.withColumn(_RANGE, F.spark_partition_id())
-        .repartitionByRange(*keys, *order, _RANGE)
+        .repartitionByRange(_tasks(rows) * _RANGES_PER_TASK, *keys, *order, _RANGE)
         .withColumn(_RANGE, F.spark_partition_id())
     )
 

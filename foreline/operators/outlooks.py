@@ -81,6 +81,8 @@ def area_rollup(forecast: DataFrame, centers: DataFrame) -> DataFrame:
     return (
         per_center.join(areas, "center", "left")
         .groupingSets([keys, ["forecast_date"]], *keys)
-        .agg(level.alias("rollup_level"), F.count("*").alias("centers"), F.sum("yhat").alias("yhat"))
+        .agg(
+            level.alias("rollup_level"), F.count("*").alias("centers"), F.sum("yhat").alias("yhat")
+        )
         .select("rollup_level", *keys, "centers", "yhat")
     )

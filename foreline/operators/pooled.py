@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foreline.errors import ConfigurationError
 from foreline.functions import kernels
 from foreline.functions.numeric import normal_quantile
 from foreline.functions.periods import GRAINS, Grain
@@ -25,6 +26,7 @@ from foreline.operators.series import points_in_order
 from foreline.sources import schemas
 from foreline.sources.literals import literal_rows
 from foreline.sources.scratch import materialize
+from foreline.sources.stored_table import StoredTable
 
 # The population's noise counts as much as this many of a series' own seasonal changes.
 _NOISE_PRIOR_WEIGHT = 4
@@ -66,20 +68,24 @@ class SharedModel:
     mean: list[float]
     covariance: list[list[float]]
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The model as one row, for storing."""
-        return literal_rows(spark, [asdict(self)], schemas.SHARED_MODEL)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model, in place of any that is at ``path``."""
+        row = literal_rows(spark, [asdict(self)], schemas.SHARED_MODEL)
+        StoredTable(spark, path, schemas.SHARED_MODEL).replace(row)
 
     @classmethod
-    def from_frame(cls, stored: DataFrame) -> SharedModel:
-        """The model that ``to_frame`` gave."""
-        return cls(**stored.first().asDict())
+    def load(cls, spark: SparkSession, path: str) -> SharedModel:
+        """The model that was last saved at ``path``."""
+        row = StoredTable(spark, path, schemas.SHARED_MODEL).read().first()
+        if row is None:
+            raise ConfigurationError(f"No shared model is stored at {path}")
+        return cls(**row.asDict())
 
 
 def prepare(values: DataFrame, grain: Grain, scale: str) -> DataFrame:
     """One row per series for ``learn`` and ``predict``: its points, scaled points and own noise.
 
-    The noise is judged from the changes over one season, which are free of level and season. It
+    The noise is taken from the changes over one season, which are free of level and season. It
     is read off a percentile of their deviations, so the largest fifth of them may be outliers.
     """
     season, change = grain.season_length, F.col("change")

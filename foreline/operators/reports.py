@@ -14,8 +14,9 @@ from foreline.sources.scratch import materialize
 
 RUN_DETAILS = ("run_timestamp", "data_as_of_month", "forecasting_periods", "time_grain")
 LOGGED_PREDICTION_COLUMNS = (*schemas.PREDICTIONS.names, *RUN_DETAILS)
+MODEL_RUN = ["model_name", "forecast_run_id"]
 
-_MODEL_RUN = ["model_name", "forecast_run_id"]
+_MAX_PUSHED_RUNS = 256
 
 
 def _precedence() -> Column:
@@ -38,7 +39,7 @@ def logged_predictions(predictions: DataFrame, runs: DataFrame) -> DataFrame:
 def _candidate_runs(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """The runs that can be a model's current one: they have a cutoff and predictions for it."""
     with_cutoff = runs.filter(F.col("data_as_of_month").isNotNull())
-    return _with_run_details(predictions.select(*_MODEL_RUN).distinct(), with_cutoff)
+    return _with_run_details(predictions.select(*MODEL_RUN).distinct(), with_cutoff)
 
 
 def current_runs(predictions: DataFrame, runs: DataFrame) -> DataFrame:
@@ -52,38 +53,34 @@ def current_runs(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def latest_forecast(
-    predictions: DataFrame, runs: DataFrame, names: Collection[str] | None = None
-) -> DataFrame:
-    """The predictions of each model's current run: of all models, or of ``names`` in any case.
+def latest_forecast(predictions: DataFrame, runs: DataFrame) -> DataFrame:
+    """The predictions of each model's current run.
 
-    Runs are ranked rather than predictions: the history is scanned for two columns to find the
-    winners, and then filtered by them. There is one winner per model, so a list of names bounds
-    them; without one they are measured before Spark decides how to join them.
+    Runs are ranked rather than predictions: two columns of the history are scanned to find the
+    winners. While these are few, their ids are also pushed into the second scan, which then skips
+    the files and row groups of all other runs.
     """
-    if names is None:
-        winners = materialize(current_runs(predictions, runs))
-    else:
-        winners = F.broadcast(current_runs(of_models(predictions, names), runs))
-    return predictions.join(winners, _MODEL_RUN).select(*LOGGED_PREDICTION_COLUMNS)
+    winners = materialize(current_runs(predictions, runs))
+    ids = [row[0] for row in winners.select("forecast_run_id").take(_MAX_PUSHED_RUNS + 1)]
+    if len(ids) <= _MAX_PUSHED_RUNS:
+        predictions = predictions.filter(F.col("forecast_run_id").isin(ids))
+    return predictions.join(winners, MODEL_RUN).select(*LOGGED_PREDICTION_COLUMNS)
 
 
 def current_run_timeline(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """The span of time, ``valid_from`` up to ``valid_to``, in which a run was the current one."""
     # Of runs logged at one instant the best comes first, so the others are never current.
     arrival = ["run_timestamp", F.desc("data_as_of_month"), F.desc("forecast_run_id")]
-    contests = with_running(
-        materialize(_candidate_runs(predictions, runs)),
-        ["model_name"],
-        arrival,
-        incumbent=max_before(_precedence()),
-    )
-    incumbent = F.col("incumbent")
-    takeovers = contests.filter(incumbent.isNull() | (_precedence() > incumbent)).select(
-        *_MODEL_RUN, "data_as_of_month", F.col("run_timestamp").alias("valid_from")
+    candidates = materialize(_candidate_runs(predictions, runs))
+    best_so_far = max_before(_precedence())
+    incumbent, since = F.col("incumbent"), F.col("valid_from")
+    takeovers = (
+        with_running(candidates, ["model_name"], arrival, incumbent=best_so_far)
+        .filter(incumbent.isNull() | (_precedence() > incumbent))
+        .select(*MODEL_RUN, "data_as_of_month", F.col("run_timestamp").alias("valid_from"))
     )
     return with_running(
-        takeovers, ["model_name"], [F.desc("valid_from")], valid_to=last_before(F.col("valid_from"))
+        takeovers, ["model_name"], [since.desc()], candidates, valid_to=last_before(since)
     )
 
 

@@ -62,7 +62,8 @@ def points_in_order() -> Column:
 
 def histories(values: DataFrame, min_values: int = 1) -> DataFrame:
     """One row of ``points`` for each series with at least ``min_values`` values."""
-    return values.groupBy("series").agg(points_in_order()).filter(F.size("points") >= min_values)
+    gathered = values.repartition("series").groupBy("series").agg(points_in_order())
+    return gathered.filter(F.size("points") >= min_values)
 
 
 def last_point(points: Column | str = "points") -> Column:

@@ -24,8 +24,10 @@ def _forecast_id() -> Column:
     return surrogate_key("forecast_run_id", "series", "forecast_date")
 
 
-def keyed(predictions: DataFrame) -> DataFrame:
+def keyed(predictions: DataFrame, decimals: int = schemas.AMOUNT.scale) -> DataFrame:
     """Give each prediction its ``forecast_id``, and the columns and types of the history."""
+    if decimals < schemas.AMOUNT.scale:
+        predictions = predictions.withColumns({n: F.round(n, decimals) for n in _AMOUNTS.values()})
     stored = (F.col(field.name).try_cast(field.dataType) for field in schemas.PREDICTIONS)
     return predictions.withColumn("forecast_id", _forecast_id()).select(*stored)
 

@@ -27,11 +27,7 @@ def training_records(
     database: str,
     schema: str,
 ) -> DataFrame:
-    """One log row per model, from the ``spans`` of the inputs before any row was left out.
-
-    Further columns of ``spans`` are passed on, after those of the log.
-    """
-    further = spans.drop("model_name", "input_rows", "input_start", "input_end").columns
+    """One log row per model, from the ``spans`` of the inputs before any row was left out."""
     settings = models_frame(spans.sparkSession, models)
     return spans.join(F.broadcast(settings), "model_name").select(
         "model_name",
@@ -46,7 +42,6 @@ def training_records(
         F.lit(user).alias("created_by"),
         F.lit(database).alias("model_database"),
         F.lit(schema).alias("model_schema"),
-        *further,
     )
 
 

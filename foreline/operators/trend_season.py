@@ -1,8 +1,8 @@
 """The standard forecaster: least squares on a linear trend with one level per seasonal slot.
 
 With a level per slot, the common slope depends only on centered sums within the slots (the
-Frisch-Waugh-Lovell theorem). A fit is therefore two grouped aggregations, both combined on the map
-side, and a series of any length shrinks to at most one row per slot before it is brought together.
+Frisch-Waugh-Lovell theorem). A fit is therefore a grouped aggregation that is combined on the map
+side, and a series of any length shrinks to one row per slot before it is brought together.
 The intervals are those of ordinary regression (Hyndman and Athanasopoulos, *Forecasting: Principles
 and Practice*, chapter 7) with normal quantiles.
 
@@ -56,7 +56,9 @@ def _summarize(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.regr_syy(y, t).alias("yy"),
     )
     observed_slot = F.when(n > 0, F.struct("slot", "n", "t_mean", "y_mean"))
-    return per_slot.groupBy(*keys, "time_grain").agg(
+    # Gathering slots into arrays before they are shuffled would cost time and shrink nothing.
+    per_series = per_slot.repartition(*keys).groupBy(*keys, "time_grain")
+    return per_series.agg(
         F.sum("input_rows").alias("input_rows"),
         F.min("input_start").alias("input_start"),
         F.max("input_end").alias("input_end"),
@@ -125,8 +127,8 @@ def fit(rows: DataFrame, keys: Sequence[str], min_rows: Column | int = MIN_HISTO
 def fit_with_inventory(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like ``fit``, but the series that are left out keep a row without parameters.
 
-    ``input_rows``, ``input_start`` and ``input_end`` describe all rows of a series, so one scan gives
-    both the model and the record of what it was given.
+    ``input_rows``, ``input_start`` and ``input_end`` describe all rows of a series, so one scan
+    gives both the model and the record of what it was given.
     """
     is_fitted = F.col("is_fitted")
     parameters = (F.when(is_fitted, column).alias(name) for name, column in _parameters().items())

@@ -55,11 +55,12 @@ def refresh_forecasts(project: Project, registry_csv: str | None = None) -> Data
 
 def row_counts(project: Project) -> DataFrame:
     """The size of every relation that ``build`` published."""
-    counts = (
-        project.spark.table(name).agg(F.lit(name).alias("relation"), F.count("*").alias("row_count"))
-        for name in in_use(project.catalog, RELATIONS)
-    )
-    return reduce(DataFrame.unionByName, counts)
+
+    def count(name: str) -> DataFrame:
+        rows = project.spark.table(name)
+        return rows.agg(F.lit(name).alias("relation"), F.count("*").alias("row_count"))
+
+    return reduce(DataFrame.union, map(count, in_use(project.catalog, RELATIONS)))
 
 
 def _prepare_store(project: Project, registry_csv: str | None, full_refresh: bool) -> None:

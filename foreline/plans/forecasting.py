@@ -29,13 +29,11 @@ from foreline.sources.registry import Model
 from foreline.sources.store import PREDICTIONS
 
 DEFAULT_LEVEL = 0.95
+DEFAULT_DECIMALS = schemas.AMOUNT.scale
 MAX_ERROR_LENGTH = 500
 
 _REQUESTS = schemas.schema_of(
-    forecast_run_id=schemas.TEXT,
-    model_name=schemas.TEXT,
-    periods=schemas.INT,
-    quantile=schemas.DOUBLE,
+    forecast_run_id=schemas.TEXT, model_name=schemas.TEXT, periods=schemas.INT
 )
 
 
@@ -65,7 +63,6 @@ class Run:
     model: Model
     periods: int
     run_id: str = field(default_factory=lambda: str(uuid4()))
-    level: float = DEFAULT_LEVEL
     cutoff: Cutoff = Cutoff()
 
 
@@ -76,18 +73,20 @@ def forecast(
     run_id: str | None = None,
     periods: int | None = None,
     level: float = DEFAULT_LEVEL,
+    decimals: int = DEFAULT_DECIMALS,
     cutoff: Cutoff = Cutoff(),
 ) -> DataFrame:
     """Run one enabled model, named in any case, and return its log row.
 
     ``periods`` overrides the registry's horizon for this run. ``level`` is the coverage of the
-    bounds. A ``run_id`` is made up unless one is given, which must never have been used.
+    bounds, and ``decimals=0`` stores whole numbers. A ``run_id`` is made up unless one is given,
+    which must never have been used.
     """
     model = project.registry().lookup(model_name)
     if run_id is not None and _is_used(project, run_id):
         raise RunIdInUse(f"Run id {run_id!r} was used before")
     horizon = model.forecast_periods if periods is None else periods
-    return execute(project, [Run(model, horizon, run_id or str(uuid4()), level, cutoff)])
+    return execute(project, [Run(model, horizon, run_id or str(uuid4()), cutoff)], level, decimals)
 
 
 def forecast_all(project: Project) -> DataFrame:
@@ -96,7 +95,12 @@ def forecast_all(project: Project) -> DataFrame:
     return execute(project, [Run(model, model.forecast_periods) for model in models])
 
 
-def execute(project: Project, runs: Sequence[Run]) -> DataFrame:
+def execute(
+    project: Project,
+    runs: Sequence[Run],
+    level: float = DEFAULT_LEVEL,
+    decimals: int = DEFAULT_DECIMALS,
+) -> DataFrame:
     """Predict all ``runs`` in one job, and log each of them as completed or failed.
 
     A run that cannot start does not hold up the others. A failed run leaves no predictions, and is
@@ -109,7 +113,7 @@ def execute(project: Project, runs: Sequence[Run]) -> DataFrame:
         errors = {run: why for run in runs if (why := _obstacle(run, grains[run.model]))}
         cutoffs = _data_cutoffs(project, runs)
         if ready := [run for run in runs if run not in errors]:
-            written = write_predictions(project, ready)
+            written = write_predictions(project, ready, level, decimals)
     except Exception as error:
         cause = error
         errors = dict.fromkeys(runs, f"{type(error).__name__}: {error}") | errors
@@ -122,15 +126,15 @@ def execute(project: Project, runs: Sequence[Run]) -> DataFrame:
     return logged
 
 
-def write_predictions(project: Project, runs: Sequence[Run]) -> DataFrame:
+def write_predictions(
+    project: Project,
+    runs: Sequence[Run],
+    level: float = DEFAULT_LEVEL,
+    decimals: int = DEFAULT_DECIMALS,
+) -> DataFrame:
     """The first half of a run: predict from the stored models and append to the history."""
     settings = (
-        {
-            "forecast_run_id": run.run_id,
-            "model_name": run.model.model_name,
-            "periods": run.periods,
-            "quantile": normal_quantile(run.level),
-        }
+        {"forecast_run_id": run.run_id, "model_name": run.model.model_name, "periods": run.periods}
         for run in runs
     )
     predictions = (
@@ -138,9 +142,9 @@ def write_predictions(project: Project, runs: Sequence[Run]) -> DataFrame:
         .filter("is_fitted")
         .join(F.broadcast(literal_rows(project.spark, settings, _REQUESTS)), "model_name")
         .transform(trend_season.predict, F.col("periods"))
-        .transform(trend_season.with_bounds, F.col("quantile"))
+        .transform(trend_season.with_bounds, normal_quantile(level))
     )
-    return project.store.predictions.append(shaping.keyed(predictions))
+    return project.store.predictions.append(shaping.keyed(predictions, decimals))
 
 
 def _data_cutoffs(project: Project, runs: Sequence[Run]) -> dict[str, date | None]:

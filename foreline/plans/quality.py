@@ -55,7 +55,9 @@ DECLARED_CHECKS: dict[str, list[Check]] = {
         unique("forecast_run_id"),
         accepted_values("status", COMPLETED, FAILED),
     ],
-    "run_health": not_null("run_date", "model_name", "total_runs", "successful_runs", "failed_runs"),
+    "run_health": not_null(
+        "run_date", "model_name", "total_runs", "successful_runs", "failed_runs"
+    ),
 }
 
 
@@ -67,8 +69,8 @@ def run_checks(catalog: Catalog, relations: Iterable[str] | None = None) -> Data
     if relations is None:
         relations = in_use(catalog, DECLARED_CHECKS)
     return _stack(
-        (name, checks.count_failures(catalog.table(name), DECLARED_CHECKS[name]))
-        for name in relations
+        (name, checks.count_failures(rows, DECLARED_CHECKS[name]))
+        for name, rows in catalog.tables(relations).items()
     )
 
 

@@ -35,7 +35,7 @@ def train_models(project: Project, models: Sequence[Model]) -> DataFrame:
     """
     for model in models:
         if model.time_grain not in GRAINS:
-            raise ConfigurationError(f"{model.model_name!r} has an unknown grain: {model.time_grain}")
+            raise ConfigurationError(f"Model {model.model_name!r} has an unknown time grain")
 
     store = project.store
     panel = Panel(models, project.catalog)
@@ -58,5 +58,5 @@ def train_models(project: Project, models: Sequence[Model]) -> DataFrame:
         database=store.database,
         schema=store.schema,
     )
-    store.trainings.append(records)
-    return records
+    counts = spans.select("model_name", "series_total", "series_trained")
+    return store.trainings.append(records).join(counts, "model_name", "left")

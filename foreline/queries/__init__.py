@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes a session and a folder of ``<table>.parquet`` source tables.
 
 Queries that train, load or stream work on a new store in the shared scratch folder and never change
-the source tables. To keep their results, call the same jobs in ``foreline.plans`` on a store of your
-own. Where plain SQL can state a query's result, ``sql/<name>.sql`` does, and the tests compare them.
+the source tables. To keep their results, call the jobs in ``foreline.plans`` on your own store.
+Where plain SQL can state a query's result, ``sql/<name>.sql`` does, and the tests compare the two.
 """

@@ -14,17 +14,23 @@ from foreline.operators.panel import MIN_HISTORY, SERIES_KEYS
 from foreline.plans.views import enabled_panel, open_catalog, read_tables
 from foreline.queries.clinics import CLINIC, HORIZON, clinic_panel
 from foreline.sources.registry import models_frame
-from foreline.sources.scratch import materialize
+from foreline.sources.scratch import scratch_path
+from foreline.sources.stored_table import StoredTable
 
-_INTERVAL_PERCENTS = (80, 95)
+_INTERVAL_PERCENTS = [80, 95]
 _MIN_YEARS = 3
 _BACKTEST_ORIGINS = (date(2023, 1, 1), date(2023, 7, 1), date(2024, 1, 1), date(2024, 7, 1))
 
 
-def forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trend and monthly levels of every clinic's visits, read back from the stored fit."""
-    stored = materialize(trend_season.fit(clinic_panel(spark, data_dir), ["series"]))
-    return trend_season.coefficients(stored).select(
+def forecast_fit(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit every clinic's visits and store the fit; return its trend and monthly levels.
+
+    ``trend_season.predict`` needs nothing but the table stored in ``model_dir``.
+    """
+    fitted = trend_season.fit(clinic_panel(spark, data_dir), ["series"])
+    stored = StoredTable(spark, model_dir or scratch_path(spark, "model"), fitted.schema)
+    stored.replace(fitted)
+    return trend_season.coefficients(stored.read()).select(
         F.col("series").alias("clinic"),
         "slot",
         "slots",
@@ -50,16 +56,13 @@ def forecast_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A year of every clinic's visits, with 80% and 95% prediction intervals."""
-    levels = (
-        F.struct(F.lit(percent).alias("level_percent"), F.lit(quantile).alias("quantile"))
-        for percent in _INTERVAL_PERCENTS
-        for quantile in [normal_quantile(percent / 100)]
-    )
+    quantiles = [normal_quantile(percent / 100) for percent in _INTERVAL_PERCENTS]
+    levels = F.arrays_zip(F.lit(_INTERVAL_PERCENTS), F.lit(quantiles))
     amounts = ("yhat", "yhat_lower", "yhat_upper")
     return (
         trend_season.fit(clinic_panel(spark, data_dir), ["series"])
         .transform(trend_season.predict, HORIZON)
-        .select("*", F.inline(F.array(*levels)))
+        .select("*", F.inline(levels).alias("level_percent", "quantile"))
         .transform(trend_season.with_bounds, F.col("quantile"))
         .select("series", "horizon_periods", "level_percent", "forecast_date", *amounts)
         .withColumnsRenamed(CLINIC)
@@ -67,7 +70,7 @@ def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_grains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each center's emergency visits for the next twelve days, weeks, months, quarters and years."""
+    """Each center's emergency visits for twelve days, weeks, months, quarters and years."""
     (visits,) = read_tables(spark, data_dir, "fact_high_utilizer")
     days = series.as_panel(visits, "dim_fqhc_key", "visit_date", "total_ed_visits", DAILY)
     needed = F.when(F.col("time_grain") == YEARLY.name, _MIN_YEARS).otherwise(MIN_HISTORY)

@@ -13,9 +13,7 @@ from foreline.operators.backtests import Holdout
 from foreline.operators.panel import MIN_HISTORY
 from foreline.plans.views import read_tables
 from foreline.queries.clinics import CLINIC, clinic_panel, clinic_values
-from foreline.sources import schemas
 from foreline.sources.scratch import scratch_path
-from foreline.sources.stored_table import StoredTable
 
 _CLINIC_YEAR = Holdout(MONTHLY, date(2024, 7, 1), periods=12)
 _CENTER_YEAR = Holdout(MONTHLY, date(2024, 6, 1), periods=12, seasonal_baseline=True)
@@ -30,14 +28,13 @@ def _established() -> Column:
 
 
 def _prove(
-    values: DataFrame, holdout: Holdout, scale: str, shown: Column, keep_in: StoredTable | None = None
+    values: DataFrame, holdout: Holdout, scale: str, shown: Column, model_dir: str | None = None
 ) -> DataFrame:
     """Learn from the training values of all series, then predict and compare those ``shown``."""
     prepared = pooled.prepare(holdout.training(values), holdout.grain, scale)
     model = pooled.learn(prepared, holdout.grain, scale)
-    if keep_in:
-        keep_in.replace(model.to_frame(values.sparkSession))
-        model = pooled.SharedModel.from_frame(keep_in.read())
+    if model_dir:
+        model.save(values.sparkSession, model_dir)
     forecast = pooled.predict(prepared.filter(shown), model, holdout.start, holdout.periods)
     return holdout.compare(forecast, values)
 
@@ -61,13 +58,16 @@ def rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select("series", "period", *_INTERVAL).withColumnsRenamed(CLINIC)
 
 
-def pooled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The centers' emergency visits from June 2024 on, from one stored model that all share."""
+def pooled_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The centers' emergency visits from June 2024 on, from one model that all share.
+
+    The model is stored in ``model_dir``, where ``SharedModel.load`` finds it for later runs.
+    """
     (months,) = read_tables(spark, data_dir, "utilization_by_center")
     rows = series.as_panel(months, "fqhc", "visit_month", "total_ed_visits", MONTHLY)
-    table = StoredTable(spark, scratch_path(spark, "shared-model"), schemas.SHARED_MODEL)
+    model_dir = model_dir or scratch_path(spark, "model")
     return (
-        _prove(series.period_means(rows, MONTHLY), _CENTER_YEAR, "count", _established(), table)
+        _prove(series.period_means(rows, MONTHLY), _CENTER_YEAR, "count", _established(), model_dir)
         .select("series", "period", *_POINT)
         .withColumnsRenamed({"series": "fqhc", "period": "visit_month"})
     )

@@ -143,8 +143,8 @@ def run_log_failure(
 def forecast_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """From facts and registry to a fresh trend line for every enabled model."""
     line = reports.actual_beside_forecast(building.refresh_forecasts(new_project(spark, data_dir)))
-    amounts = ("actual", "yhat", "yhat_lower", "yhat_upper")
-    return line.select("model_name", "series", "period", "is_forecast", *amounts, "data_as_of_month")
+    values = ("actual", "yhat", "yhat_lower", "yhat_upper")
+    return line.select("model_name", "series", "period", "is_forecast", *values, "data_as_of_month")
 
 
 def forecast_shape(spark: SparkSession, data_dir: str) -> DataFrame:

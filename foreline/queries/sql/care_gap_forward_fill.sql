@@ -3,7 +3,8 @@
 WITH copies AS (
     SELECT
         *,
-        unnest(generate_series(gap_month, DATE '2025-02-01', INTERVAL 1 MONTH))::DATE AS report_month
+        unnest(generate_series(gap_month, DATE '2025-02-01', INTERVAL 1 MONTH))::DATE
+            AS report_month
     FROM member_gaps
 ),
 standings AS (

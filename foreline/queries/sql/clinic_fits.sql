@@ -1,6 +1,8 @@
 -- The least-squares fit per clinic and slot: on all rows (null origin), and before each origin.
 WITH origins AS (
-    SELECT unnest([NULL, '2023-01-01', '2023-07-01', '2024-01-01', '2024-07-01']::DATE[]) AS origin, *
+    SELECT
+        *,
+        unnest([NULL, '2023-01-01', '2023-07-01', '2024-01-01', '2024-07-01']::DATE[]) AS origin
     FROM clinic_monthly
 ),
 observed AS (

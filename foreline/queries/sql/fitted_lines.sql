@@ -16,7 +16,8 @@ inputs AS (
     FROM visits JOIN grains USING (unit)
     WHERE period + step <= last_day + 1
     GROUP BY time_grain, dim_fqhc_key, period
-    QUALIFY count(*) OVER (PARTITION BY time_grain, dim_fqhc_key) >= if(time_grain = 'yearly', 3, 12)
+    QUALIFY count(*) OVER (PARTITION BY time_grain, dim_fqhc_key)
+        >= if(time_grain = 'yearly', 3, 12)
 ),
 observed AS (
     SELECT
@@ -40,7 +41,8 @@ lines AS (
     SELECT DISTINCT ON (id, slot)
         *,
         max(t) OVER one AS last_t,
-        sum((t - t_mean) * (y - y_mean)) OVER one / nullif(sum((t - t_mean) ** 2) OVER one, 0) AS slope
+        sum((t - t_mean) * (y - y_mean)) OVER one
+            / nullif(sum((t - t_mean) ** 2) OVER one, 0) AS slope
     FROM centered
     WINDOW one AS (PARTITION BY id)
 )

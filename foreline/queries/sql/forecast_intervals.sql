@@ -8,7 +8,8 @@ levels AS (
         *,
         unnest([80, 95]) AS level_percent,
         unnest([1.2815515655446, 1.9599639845401])
-            * sqrt(residual_variance * (1 + 1 / n + (t - t_mean) ** 2 / nullif(spread, 0))) AS margin
+            * sqrt(residual_variance * (1 + 1 / n + (t - t_mean) ** 2 / nullif(spread, 0)))
+            AS margin
     FROM ahead
     WHERE (t - slot) % slots = 0
 )

@@ -15,7 +15,8 @@ SELECT
     trim(delivered, '"') AS series,
     ts::DATE AS forecast_date,
     (row_number() OVER (
-        PARTITION BY forecast_run_id, delivered ORDER BY ts, yhat, yhat_lower, yhat_upper, model_name
+        PARTITION BY forecast_run_id, delivered
+        ORDER BY ts, yhat, yhat_lower, yhat_upper, model_name
     ))::INT AS horizon_periods,
     yhat,
     yhat_lower,

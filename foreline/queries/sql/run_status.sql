@@ -2,7 +2,8 @@
 WITH winners AS (
     SELECT DISTINCT ON (forecast_run_id) forecast_run_id, model_name, status
     FROM run_status_feed
-    ORDER BY run_timestamp DESC, status = 'pending', status = 'running', status DESC, model_name DESC
+    ORDER BY
+        run_timestamp DESC, status = 'pending', status = 'running', status DESC, model_name DESC
 ),
 spans AS (
     SELECT

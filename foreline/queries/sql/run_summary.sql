@@ -1,7 +1,6 @@
 -- The audit columns of every run.
 -- uses: timed_runs
 SELECT
-    * EXCLUDE (time_grain, forecast_name, start_timestamp, end_timestamp, error_message, executed_by),
-    executed_by,
-    error_message
+    forecast_run_id, model_name, run_timestamp, data_as_of_month, forecasting_periods, status,
+    rows_inserted, runtime_seconds, executed_by, error_message
 FROM timed_runs

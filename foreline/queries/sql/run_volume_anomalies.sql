@@ -1,5 +1,5 @@
 -- Completed runs far from the median of the five before them.
-WITH judged AS (
+WITH compared AS (
     SELECT
         forecast_run_id, model_name, run_timestamp, rows_inserted,
         median(rows_inserted::DOUBLE) OVER recent AS baseline_rows
@@ -12,5 +12,5 @@ WITH judged AS (
     QUALIFY count(*) OVER recent >= 3
 )
 SELECT *, if(rows_inserted < baseline_rows / 2, 'drop', 'jump') AS kind
-FROM judged
+FROM compared
 WHERE rows_inserted NOT BETWEEN baseline_rows / 2 AND baseline_rows * 2

@@ -1,11 +1,17 @@
-"""A Spark session with the settings these jobs are tuned for."""
+"""A Spark session with the settings these jobs are tuned for, and a way to keep it busy."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Results never depend on these; any session works.
 TUNING = {
     "spark.ui.enabled": "false",
@@ -14,7 +20,7 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -27,3 +33,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def in_parallel(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Do ``work`` on all items at once, so that their Spark jobs do not wait for each other."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        started = {item: pool.submit(inherit(work), item) for item in items}
+        return {item: job.result() for item, job in started.items()}

@@ -9,9 +9,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from foreline.errors import ConfigurationError
+from foreline.session import in_parallel
 from foreline.sources import files
 from foreline.sources.schemas import SOURCE_TABLES
-from foreline.sources.scratch import materialize_all
+from foreline.sources.scratch import materialize
 
 View = Callable[["Catalog"], DataFrame]
 
@@ -55,7 +56,7 @@ class Catalog:
     def pinned(self, names: Iterable[str]) -> Catalog:
         """A copy in which the views among ``names`` are computed now, once, for repeated use."""
         views = {name.lower() for name in names} & self._views.keys()
-        computed = materialize_all(self.spark, self.table, views)
+        computed = in_parallel(self.spark, lambda name: materialize(self.table(name)), views)
         return self.with_views({name: lambda _, rows=rows: rows for name, rows in computed.items()})
 
     def table(self, name: str) -> DataFrame:
@@ -64,29 +65,30 @@ class Catalog:
             return view(self)
         return self.source(name)
 
+    def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """The current rows of several relations."""
+        return in_parallel(self.spark, self.table, names)
+
     def source(self, name: str) -> DataFrame:
         """The rows of a source table, even where a view has taken its name."""
         if path := self.path(name):
             schema = SOURCE_TABLES.get(name.lower())
             return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
         try:
-            return self.spark.table(name)
+            return self.spark.table(self._in_spark(name))
         except AnalysisException as error:
             raise ConfigurationError(f"There is no table or view named {name!r}") from error
 
+    def has_source(self, name: str) -> bool:
+        """Whether there is a source table of this name."""
+        return bool(self.path(name)) or self.spark.catalog.tableExists(self._in_spark(name))
+
     def can_read(self, name: str) -> bool:
         """Whether a relation exists and, if it is derived, everything that it is derived from."""
         view = self._views.get(name.lower())
         if isinstance(view, Derived):
             return all(map(self.can_read, view.relations))
-        return bool(view or self.path(name)) or self.spark.catalog.tableExists(name)
-
-    def has_source(self, name: str) -> bool:
-        """Whether there is a source table of this name, as opposed to a view published earlier."""
-        if self.path(name):
-            return True
-        listed = self.spark.catalog
-        return listed.tableExists(name) and not listed.getTable(name).isTemporary
+        return view is not None or self.has_source(name)
 
     def path(self, name: str) -> str | None:
         """Where the data folder keeps a table, if it does."""
@@ -97,11 +99,17 @@ class Catalog:
 
     def publish(self, names: Iterable[str]) -> None:
         """Create or replace a Spark SQL view for each relation, over its current sources."""
-        for name in names:
-            self.table(name).createOrReplaceTempView(f"`{name}`")
+        for name, rows in self.tables(names).items():
+            rows.createOrReplaceTempView(f"`{name}`")
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL, after publishing afresh the relations that it mentions."""
         words = set(re.findall(r"\w+", query.lower()))
         self.publish(word for word in words if word in self._views or self.path(word))
         return self.spark.sql(query)
+
+    def _in_spark(self, name: str) -> str:
+        """A source table's name for Spark, qualified where a published view could hide it."""
+        if name.lower() in self._views:
+            return f"{self.spark.catalog.currentDatabase()}.{name}"
+        return name

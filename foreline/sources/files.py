@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and root, so that it means the same to every later job."""
     system, location = _locate(spark, path)

@@ -32,6 +32,12 @@ class Model:
     enabled: bool = True
 
 
+def _complete(model: Model) -> Model:
+    if None in asdict(model).values():
+        raise ConfigurationError(f"The registry row of {model.model_name!r} has an empty field")
+    return model
+
+
 class Registry:
     """The registered models, for looking up by name."""
 
@@ -51,16 +57,14 @@ class Registry:
         models = [model for model in self.models if model.enabled]
         if not models:
             raise ConfigurationError("No model is enabled in the registry")
-        if any(None in asdict(model).values() for model in models):
-            raise ConfigurationError("An enabled registry row has an empty field")
-        return sorted(models, key=lambda model: model.model_name)
+        return sorted(map(_complete, models), key=lambda model: model.model_name)
 
     def lookup(self, name: str) -> Model:
         """The one enabled model with this name, ignoring case."""
         named = [model for model in self.models if (model.model_name or "").lower() == name.lower()]
         enabled = [model for model in named if model.enabled]
         if len(enabled) == 1:
-            return enabled[0]
+            return _complete(enabled[0])
         outcome = "ambiguous" if enabled else "disabled" if named else "unknown"
         raise ConfigurationError(f"Model {name!r} is {outcome} in the registry")
 

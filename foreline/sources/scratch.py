@@ -4,12 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from foreline.errors import ConfigurationError
@@ -50,16 +47,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_all(
-    spark: SparkSession, build: Callable[[str], DataFrame], names: Iterable[str]
-) -> dict[str, DataFrame]:
-    """Materialize independent frames at the same time, so that none waits for another's tail."""
-
-    def compute(name: str) -> tuple[str, DataFrame]:
-        return name, materialize(build(name))
-
-    with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(compute), name) for name in names]
-        return dict(job.result() for job in started)

@@ -43,6 +43,13 @@ class ForecastStore:
         self.models = StoredTable(spark, f"{root}/models", schemas.MODEL_SERIES)
         self.histories = {PREDICTIONS: self.predictions, RUNS: self.runs, TRAININGS: self.trainings}
 
+    def tidy(self) -> list[str]:
+        """Compact the two logs, which grow by a few rows a job; return all unused folders."""
+        self.runs.compact()
+        self.trainings.compact()
+        tables = (self.registry, self.models, self.rejects, *self.histories.values())
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def qualified_name(self, model: Model) -> str:
         """The name a model is stored under."""
         return f"{self.database}.{self.schema}.{model.model_name}"

@@ -24,6 +24,8 @@ from foreline.sources.literals import literal_rows
 
 Notes = Mapping[str, Any]
 
+_MANIFESTS = "manifests"
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -44,7 +46,7 @@ class StoredTable:
 
     def manifest(self) -> Manifest:
         """The current state; version 0 until the table is created."""
-        folder = f"{self.path}/manifests"
+        folder = f"{self.path}/{_MANIFESTS}"
         names = [name for name in files.names_in(self.spark, folder) if name.endswith(".json")]
         if not names:
             return Manifest()
@@ -58,7 +60,15 @@ class StoredTable:
         """The rows committed by now: all of them, or those of the named parts."""
         folders = self.manifest().parts
         wanted = folders if parts is None else parts
-        return self._scan(folders[name] for name in wanted if name in folders)
+        return self.scan(folders[name] for name in wanted if name in folders)
+
+    def scan(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of a manifest's folders."""
+        # Attached folders have a scheme. The table's own are relative, so that it can be moved.
+        paths = [folder if ":" in folder else f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return literal_rows(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
@@ -76,18 +86,29 @@ class StoredTable:
         """Add rows, and return them as stored."""
         folder = self._write(rows)
         self._commit({folder: folder}, notes=notes)
-        return self._scan([folder])
+        return self.scan([folder])
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
         """Replace the rows by ``change`` of them. Rows appended in the meantime are kept."""
         superseded = self.manifest().parts
-        folder = self._write(change(self._scan(superseded.values())))
+        folder = self._write(change(self.scan(superseded.values())))
         self._commit({folder: folder}, superseded, notes)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table as a whole."""
         self.rewrite(lambda _: rows)
 
+    def compact(self, above_parts: int = 1) -> None:
+        """Merge many small appends into files of a good size."""
+        if len(self.manifest().parts) > above_parts:
+            self.rewrite(lambda rows: rows.hint("rebalance"))
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and unfinished writes. They may be deleted while no job is running."""
+        used = {folder.split("/")[0] for folder in self.manifest().parts.values()}
+        names = set(files.names_in(self.spark, self.path)) - used - {_MANIFESTS}
+        return [f"{self.path}/{name}" for name in sorted(names)]
+
     def replace_parts(
         self, rows: DataFrame, part: Column, names: Sequence[str], notes: Notes | None = None
     ) -> None:
@@ -96,7 +117,7 @@ class StoredTable:
         folder = uuid4().hex
         # Folders are numbered, because a part's name may be any text.
         numbered = rows.select(*self._columns(), F.array_position(F.lit(names), part).alias("part"))
-        numbered.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        numbered.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         filled = set(files.names_in(self.spark, f"{self.path}/{folder}"))
         places = {name: f"part={number}" for number, name in enumerate(names, start=1)}
         added = {name: f"{folder}/{place}" for name, place in places.items() if place in filled}
@@ -110,13 +131,6 @@ class StoredTable:
         rows.select(*self._columns()).write.parquet(f"{self.path}/{folder}")
         return folder
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        # Attached folders have a scheme. The table's own are relative, so that it can be moved.
-        paths = [folder if ":" in folder else f"{self.path}/{folder}" for folder in folders]
-        if not paths:
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
     def _commit(
         self,
         added: Mapping[str, str],
@@ -131,7 +145,7 @@ class StoredTable:
                 raise ConcurrentWrite(f"Another job replaced the same rows of {self.path}")
             kept = {name: at for name, at in now.parts.items() if name not in superseded}
             after = Manifest(now.version + 1, {**kept, **added}, {**now.notes, **(notes or {})})
-            target = f"{self.path}/manifests/{after.version:012d}.json"
+            target = f"{self.path}/{_MANIFESTS}/{after.version:012d}.json"
             if files.create_text(self.spark, target, json.dumps(asdict(after), indent=1)):
                 return
 
@@ -165,7 +179,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return self._newest(self._revisions.read()).select(*self._columns)
+        folders = self.manifest().parts.values()
+        rows = self._revisions.scan(folders)
+        return (self._newest(rows) if len(folders) > 1 else rows).select(*self._columns)
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Insert ``rows``, which hold each key once, over any stored rows with the same keys."""

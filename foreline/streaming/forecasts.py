@@ -8,30 +8,36 @@ from pyspark.sql.types import StructType
 
 from foreline.functions.periods import month_start
 from foreline.operators.accuracy import has_interval, side_missed
-from foreline.operators.reports import RUN_DETAILS, current_runs
+from foreline.operators.reports import MODEL_RUN, RUN_DETAILS, current_runs
 from foreline.sources import schemas
 from foreline.sources.scratch import materialize
 from foreline.sources.stored_table import StoredTable
-from foreline.streaming.live_table import LiveTable, batch_note, checkpointed, has_batch
+from foreline.streaming.live_table import LiveTable, checkpointed
 
 # The current forecast is stored in these parts, by model. They are fixed for the life of a table.
 _BUCKETS = [str(number) for number in range(16)]
 _WAITING = "waiting"
 
+_LAST_BATCH = "last_batch"
+_MAX_LOG_PARTS = 32
+
 _PREDICTIONS = StructType([*schemas.PREDICTIONS, *(schemas.RUNS[name] for name in RUN_DETAILS)])
-_MODEL_RUN = ["model_name", "forecast_run_id"]
 
 
 def _bucket() -> Column:
     return F.pmod(F.xxhash64("model_name"), F.lit(len(_BUCKETS))).cast("string")
 
 
+def _has_batch(table: StoredTable, batch_id: int) -> bool:
+    return table.manifest().notes.get(_LAST_BATCH, -1) >= batch_id
+
+
 class _CurrentForecast:
     """The tables behind ``live_latest_forecast``.
 
     A model's winner only ever gets better, so the predictions of a logged run that lost can be
-    forgotten. What is kept is the run log, the current forecast, and the predictions that still wait
-    for their log row. A batch rewrites only the buckets of models that have a new contender.
+    forgotten. What is kept is the run log, the current forecast, and the predictions that still
+    wait for their log row. A batch rewrites only the buckets of models that have a new contender.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -43,31 +49,35 @@ class _CurrentForecast:
         return self._predictions.read(_BUCKETS)
 
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Take one batch. After a stop, a table that already has the batch is left alone."""
-        if has_batch(self._predictions, batch_id):
+        """Take one batch. After a stop Spark offers it again; a table that has it is left alone."""
+        if _has_batch(self._predictions, batch_id):
             return
-        outline = arrivals.select("run", *(f"prediction.{name}" for name in _MODEL_RUN))
-        outline = materialize(outline.distinct())
-        if not has_batch(self._runs, batch_id):
-            self._runs.append(outline.dropna(subset="run").select("run.*"), batch_note(batch_id))
-
+        keys = (f"prediction.{name}" for name in MODEL_RUN)
+        outline = materialize(arrivals.select("run", *keys).distinct())
+        if not _has_batch(self._runs, batch_id):
+            self._runs.compact(_MAX_LOG_PARTS)
+            self._runs.append(outline.dropna(subset="run").select("run.*"), {_LAST_BATCH: batch_id})
+        self._settle(arrivals.dropna(subset="prediction").select("prediction.*"), outline, batch_id)
+
+    def _settle(self, arrived: DataFrame, outline: DataFrame, batch_id: int) -> None:
+        """Pick the winners from ``outline``, the batch's models and runs, and keep their rows."""
         runs = self._runs.read()
         logged = runs.select("forecast_run_id", F.lit(True).alias("is_logged"))
-        waiting = self._predictions.read([_WAITING]).select(*_MODEL_RUN)
-        contenders = outline.select(*_MODEL_RUN).union(waiting).join(logged, "forecast_run_id")
+        waiting = self._predictions.read([_WAITING]).select(*MODEL_RUN)
+        contenders = outline.select(*MODEL_RUN).union(waiting).join(logged, "forecast_run_id")
         parts = [_WAITING, *(row[0] for row in contenders.select(_bucket()).distinct().collect())]
 
         stored = self._predictions.read(parts).drop(*RUN_DETAILS)
         winners = current_runs(stored.unionByName(contenders, allowMissingColumns=True), runs)
         waits, wins = F.isnull("is_logged"), F.isnotnull("data_as_of_month")
         kept = (
-            stored.unionByName(arrivals.dropna(subset="prediction").select("prediction.*"))
+            stored.unionByName(arrived)
             .join(logged, "forecast_run_id", "left")
-            .join(materialize(winners), _MODEL_RUN, "left")
+            .join(materialize(winners), MODEL_RUN, "left")
             .filter(waits | wins)
         )
         part = F.when(waits, _WAITING).otherwise(_bucket())
-        self._predictions.replace_parts(kept, part, parts, batch_note(batch_id))
+        self._predictions.replace_parts(kept, part, parts, {_LAST_BATCH: batch_id})
 
 
 def live_latest_forecast(predictions: DataFrame, runs: DataFrame, path: str) -> LiveTable:
@@ -76,13 +86,14 @@ def live_latest_forecast(predictions: DataFrame, runs: DataFrame, path: str) ->
     arrivals = predictions.select(F.struct("*").alias("prediction")).unionByName(
         runs.select(F.struct("*").alias("run")), allowMissingColumns=True
     )
-    return LiveTable(checkpointed(arrivals, path).foreachBatch(tables.apply), tables.read)
+    writer = checkpointed(arrivals, path).foreachBatch(tables.apply)
+    return LiveTable(predictions.sparkSession, writer, tables.read)
 
 
 def live_interval_alerts(clinic_reports: DataFrame, forecast: DataFrame, path: str) -> LiveTable:
     """One alert for each distinct monthly count that falls outside the interval of ``forecast``.
 
-    The limits are stored when the job is first defined, so a restart judges by the same ones.
+    The limits are stored when the job is first defined, so a restart uses the same ones.
     """
     spark = clinic_reports.sparkSession
     widest = (
@@ -102,11 +113,12 @@ def live_interval_alerts(clinic_reports: DataFrame, forecast: DataFrame, path: s
     alerts = (
         clinic_reports.withColumns(matching)
         .join(limits.read(), list(matching))
-        .select(*report, "yhat_lower", "yhat_upper", side_missed(F.col("visit_count")).alias("side"))
+        .select(*report, "yhat_lower", "yhat_upper")
+        .withColumn("side", side_missed(F.col("visit_count")))
         .dropna(subset="side")
         .dropDuplicates(report)
     )
     # The file sink lists the files of each finished batch, which makes its appends exactly-once.
     table = f"{path}/table"
     writer = checkpointed(alerts, path).format("parquet").option("path", table)
-    return LiveTable(writer, lambda: spark.read.schema(alerts.schema).parquet(table))
+    return LiveTable(spark, writer, lambda: spark.read.schema(alerts.schema).parquet(table))

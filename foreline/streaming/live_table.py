@@ -10,19 +10,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from foreline.sources.stored_table import KeyedTable, Notes, StoredTable
+from foreline.sources import files
+from foreline.sources.stored_table import KeyedTable
 
-_LAST_BATCH = "last_batch"
+# State grows with the history, so it is kept off the heap unless the session has chosen otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_arrivals(
-    spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = 64 * 2**30
+    spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = 16 * 2**30
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder; a backlog is taken in bounded batches."""
-    # Spark insists on a folder unless the path is a pattern. As one, it may also be a single file.
-    folder, _, name = path.rstrip("/").rpartition("/")
+    if files.is_file(spark, path):
+        # Spark streams a single file only if it is named by a pattern.
+        folder, _, name = files.absolute(spark, path).rpartition("/")
+        path = f"{folder}/{{{name}}}"
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(f"{folder or '.'}/{{{name}}}")
+    # By default Spark would skip a late file that is a week older than the newest one.
+    return reader.option("maxFileAge", "36500d").parquet(path)
 
 
 @dataclass(frozen=True)
@@ -33,17 +43,30 @@ class LiveTable:
     same path resumes where the last one stopped.
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
     def catch_up(self) -> DataFrame:
         """Work off everything that has arrived, stop, and return the table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.read()
 
     def follow(self, every: str = "1 minute") -> StreamingQuery:
         """Keep the table current until the returned query is stopped."""
-        return self.writer.trigger(processingTime=every).start()
+        return self._start(processingTime=every)
+
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so they can be put back at once."""
+        settings = self.spark.conf
+        unset = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
+        for name in unset:
+            settings.set(name, _STATE_DEFAULTS[name])
+        try:
+            return self.writer.trigger(**trigger).start()
+        finally:
+            for name in unset:
+                settings.unset(name)
 
 
 def checkpointed(rows: DataFrame, path: str) -> DataStreamWriter:
@@ -51,26 +74,16 @@ def checkpointed(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{path}/checkpoint")
 
 
-def has_batch(table: StoredTable | KeyedTable, batch_id: int) -> bool:
-    """Whether a table already holds a batch. After a stop, Spark offers the last one again."""
-    return table.manifest().notes.get(_LAST_BATCH, -1) >= batch_id
-
-
-def batch_note(batch_id: int) -> Notes:
-    """The note to commit along with a batch's rows."""
-    return {_LAST_BATCH: batch_id}
-
-
 def keep_current(aggregate: DataFrame, path: str, keys: Sequence[str]) -> LiveTable:
     """Upsert the groups that each batch changes into a stored table."""
     table = KeyedTable(aggregate.sparkSession, f"{path}/table", aggregate.schema, keys)
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
+    def upsert(changed: DataFrame, _batch_id: int) -> None:
         # The rows are totals, not increments, so writing a repeated batch again does no harm.
-        table.upsert(changed, batch_note(batch_id))
+        table.upsert(changed)
 
     writer = checkpointed(aggregate, path).outputMode("update").foreachBatch(upsert)
-    return LiveTable(writer, table.read)
+    return LiveTable(aggregate.sparkSession, writer, table.read)
 
 
 def with_first_sightings(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:

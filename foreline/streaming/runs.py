@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -44,4 +45,4 @@ def live_run_status(
         silence = runs.agg(F.max("last_report_at")).scalar() - F.col("last_report_at")
         return runs.withColumn("is_stuck", has_status(PENDING, RUNNING) & (silence > patience))
 
-    return LiveTable(stored.writer, read)
+    return replace(stored, read=read)

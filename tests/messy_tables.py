@@ -1,8 +1,8 @@
 """Small source tables, all made up, that are as awkward as the schemas allow.
 
 Values come from tiny domains so that ties and repeats are the rule. There are nulls wherever they
-are allowed, NaN and infinity, negative amounts, dates before 2020, names that differ only in case or
-a space, and in each table one key with a third of the rows or more.
+are allowed, NaN and infinity, negative amounts, dates before 2020, names that differ only in case
+or a space, and in each table one key with a third of the rows or more.
 """
 
 from __future__ import annotations
@@ -20,11 +20,15 @@ from tests.support import add_file, month
 MODELS = [
     Model("plan_members", "members_by_plan", "health_plan", "vb_report_month", "member_count"),
     Model("center_ed_visits", "utilization_by_center", "fqhc", "visit_month", "total_ed_visits"),
-    Model("center_members", "care_gaps_by_center", "fqhc", "gap_month", "member_count", 2, "yearly"),
+    Model(
+        "center_members", "care_gaps_by_center", "fqhc", "gap_month", "member_count", 2, "yearly"
+    ),
     Model("mart_backlog", "care_gap_mart", "fqhc_short", "report_month", "backlog_open_care_gaps"),
     Model("mart_closure_rate", "care_gap_mart", "fqhc_short", "report_month", "closure_rate"),
     Model("clinic_visits", "clinic_monthly", "clinic", "report_month", "visit_count"),
-    Model("No-Shows, 'é'", "clinic_monthly", "CLINIC", "Report_Month", "NO_SHOW_RATE", 5, "quarterly"),
+    Model(
+        "No-Shows, 'é'", "clinic_monthly", "CLINIC", "Report_Month", "NO_SHOW_RATE", 5, "quarterly"
+    ),
     Model("nurse_line_calls", "nurse_line_daily", "line_id", "call_date", "call_count", 9, "daily"),
     Model("calls/week", "nurse_line_daily", "line_id", "call_date", "call_count", 3, "weekly"),
     Model("CLINIC_VISITS", "gone", "a", "b", "c", 0, "hourly", enabled=False),

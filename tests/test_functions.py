@@ -50,7 +50,8 @@ def test_runtime_counts_clock_seconds(spark):
         (datetime(1969, 12, 31, 23, 59, 59, 900_000), datetime(1970, 1, 1, 0, 0, 0, 100_000)),
         (at(0), None),
     ]
-    runs = frame(spark, "forecast_run", [{"start_timestamp": a, "end_timestamp": b} for a, b in spans])
+    logged = [{"start_timestamp": start, "end_timestamp": end} for start, end in spans]
+    runs = frame(spark, "forecast_run", logged)
     seconds = runs.select(seconds_between("start_timestamp", "end_timestamp")).collect()
     assert [row[0] for row in seconds] == [1, -1, 1, None]
 

@@ -94,6 +94,18 @@ def test_a_stored_model_serves_later_jobs_until_it_is_retrained(spark, project,
     assert project.store.trainings.read().count() == 2
 
 
+def test_a_run_chooses_its_interval_level_and_decimals(project, data_dir):
+    add_file(data_dir, "clinic_monthly", clinic_rows("Noisy", [3, 9, 4] * 4))
+    train(project, "visits")
+    forecast(project, "visits", run_id="usual", periods=1)
+    forecast(project, "visits", run_id="narrow", periods=1, level=0.5, decimals=0)
+
+    noisy = project.store.predictions.read().filter("series = 'Noisy'")
+    narrow, usual = noisy.orderBy("forecast_run_id").collect()
+    assert narrow.yhat == round(usual.yhat) != usual.yhat
+    assert usual.yhat_lower + 1 < narrow.yhat_lower < narrow.yhat_upper < usual.yhat_upper - 1
+
+
 def test_the_cutoff_can_come_from_elsewhere(project, data_dir):
     train(project, "visits")
     add_file(data_dir, "clinic_monthly", clinic_rows("North", [0], first=20))

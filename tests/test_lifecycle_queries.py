@@ -29,7 +29,8 @@ def test_training_records(spark, messy_dir, expected, query, models):
     records = query(spark, messy_dir)
     sql = f"""
         SELECT model_name, 'metrics.outlook.' || model_name, 'ACTIVE', 'SEASONAL_TREND_OLS',
-            input_ref, COLUMNS('_colname'), COLUMNS('training_'), 'svc_forecast', 'metrics', 'outlook'
+            input_ref, COLUMNS('_colname'), COLUMNS('training_'),
+            'svc_forecast', 'metrics', 'outlook'
         FROM {{train_all_models}} NATURAL JOIN forecast_registry WHERE model_name LIKE '{models}'"""
     assert records.columns == schemas.TRAININGS.names
     assert_same_rows(records.drop("training_timestamp"), expected(sql))
@@ -68,7 +69,8 @@ def test_a_longer_horizon_extends_the_same_forecast(spark, messy_dir, expected):
     for run_id, years in (("run-default", 1), ("run-long", 2)):
         own = [row for row in rows if row.forecast_run_id == run_id]
         assert len(own) == years * len(year)
-        assert {(row.forecasting_periods, row.rows_inserted) for row in own} == {(12 * years, len(own))}
+        logged = {(row.forecasting_periods, row.rows_inserted) for row in own}
+        assert logged == {(12 * years, len(own))}
         assert_same_rows([(*row[1:4], row.yhat) for row in own if row.horizon_periods <= 12], year)
 
 
@@ -93,6 +95,7 @@ def test_end_to_end(spark, messy_dir, expected):
         SELECT model_name, series, period, false, value, NULL, NULL FROM {actuals_long}
         UNION ALL
         SELECT model_name, lower(series), forecast_date, true, NULL, yhat, input_end
-        FROM {forecast_predict} JOIN {input_ends} USING (model_name) WHERE forecast_date > input_end"""
+        FROM {forecast_predict} JOIN {input_ends} USING (model_name)
+        WHERE forecast_date > input_end"""
     line = lifecycle.forecast_end_to_end(spark, messy_dir)
     assert_same_rows(line.drop("yhat_lower", "yhat_upper"), expected(sql))

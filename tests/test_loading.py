@@ -67,8 +67,11 @@ def test_status_reports_update_and_extend_the_log(spark, project):
     assert_same_rows(store.runs.read(), before)
 
     merged = load_status_reports(store, reports).collect()
-    statuses = {"moves on": "failed", "outdated": "completed", "tied": "completed", "new": "running"}
-    assert_same_rows([(row.forecast_run_id, row.status) for row in merged], statuses.items())
+    unchanged = [("outdated", "completed"), ("tied", "completed")]
+    assert_same_rows(
+        [(row.forecast_run_id, row.status) for row in merged],
+        [("moves on", "failed"), ("new", "running"), *unchanged],
+    )
     assert_same_rows(load_status_reports(store, reports), merged)
 
 

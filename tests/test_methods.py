@@ -23,8 +23,8 @@ def select(query, source, folder):
 
 def clinic_histories(folder, min_values):
     histories = defaultdict(dict)
-    for clinic, t, value in select("SELECT clinic, t, y FROM {} ORDER BY t", "clinic_values", folder):
-        histories[clinic][t] = value
+    for clinic, t, y in select("SELECT clinic, t, y FROM {} ORDER BY t", "clinic_values", folder):
+        histories[clinic][t] = y
     return {clinic: points for clinic, points in histories.items() if len(points) >= min_values}
 
 
@@ -38,8 +38,8 @@ def test_seasonal_smoothing_month_by_month(spark, messy_dir):
             error = values[t] - level - trend - season[t % 12] if t in values else 0
             level, trend = level + trend + 0.3 * error, trend + 0.02 * error
             season[t % 12] += 0.2 * error
-        for h in range(1, 13):
-            expected.append((clinic, h, month(last + h), level + h * trend + season[(last + h) % 12]))
+        for h, t in enumerate(range(last + 1, last + 13), start=1):
+            expected.append((clinic, h, month(t), level + h * trend + season[t % 12]))
     assert_same_rows(clinics.seasonal_smoothing_forecast(spark, messy_dir), expected)
 
 
@@ -149,7 +149,8 @@ def assert_close_percentiles(result, sorted_groups):
 
 def test_runtime_percentiles(spark, folder):
     exact = """
-        SELECT date_trunc('month', run_timestamp)::DATE, time_grain, list_sort(list(runtime_seconds))
+        SELECT date_trunc('month', run_timestamp)::DATE, time_grain,
+            list_sort(list(runtime_seconds))
         FROM {} WHERE status = 'completed' AND runtime_seconds >= 0 GROUP BY ALL"""
     estimates = monitoring.approx_runtime_percentiles(spark, folder)
     assert_close_percentiles(estimates, select(exact, "timed_runs", folder))

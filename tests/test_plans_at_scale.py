@@ -9,7 +9,8 @@ import pytest
 from foreline.operators import trend_season
 from foreline.plans.training import train
 from foreline.queries import clinics, forecasts, inputs, monitoring, reports
-from tests.support import executed_plan, sample_tables
+from foreline.queries.expected import expected_sql
+from tests.support import assert_matches_sql, executed_plan, sample_tables
 
 # Nothing counts as small, and the hot keys of the messy tables count as large.
 AS_IF_HUGE = {
@@ -65,6 +66,17 @@ def test_finding_the_end_of_the_inputs_reads_no_measure(spark):
     }
 
 
+def test_only_the_current_runs_are_read_from_the_history(spark):
+    plan = executed_plan(reports.forecast_latest(spark, sample_tables("sf0.001")))
+    assert "PushedFilters: [In(forecast_run_id" in plan
+
+
+def test_too_many_current_runs_to_push_down_are_still_all_joined(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr("foreline.operators.reports._MAX_PUSHED_RUNS", 2)
+    latest = reports.forecast_latest(spark, messy_dir)
+    assert_matches_sql(latest, expected_sql("forecast_latest"), messy_dir)
+
+
 def test_predicting_from_a_stored_model_needs_no_shuffle(project):
     train(project, "visits")
     fitted = project.store.load_models(project.registry().enabled()).filter("is_fitted")

@@ -68,19 +68,26 @@ def test_held_out_values_do_not_move_the_predictions(spark, tmp_path):
     past = np.random.default_rng(2).poisson(50, size=(4, 54)).tolist()
 
     def predicted(later):
+        folder = tmp_path / str(later)
         for number, visits in enumerate(past):
-            add_file(tmp_path / str(later), "clinic_monthly", clinic_rows(str(number), visits + [later]))
-        return holdouts.forecast_holdout(spark, str(tmp_path / str(later))).drop("actual").collect()
+            add_file(folder, "clinic_monthly", clinic_rows(str(number), [*visits, later]))
+        return holdouts.forecast_holdout(spark, str(folder)).drop("actual").collect()
 
     rows = predicted(0)
     assert_same_rows(predicted(9999), rows)
     assert [row.baseline for row in sorted(rows)] == [visits[-1] for visits in past]
 
 
+def test_a_saved_model_replaces_the_last(spark, tmp_path):
+    for noise in (0.1, 0.2):
+        model = pooled.SharedModel("yearly", "rate", noise, [0.5, 0.0], [[1.0, 0.0], [0.0, 2.0]])
+        model.save(spark, str(tmp_path))
+    assert pooled.SharedModel.load(spark, str(tmp_path)) == model
+
+
 def forecast_of(spark, series, name):
     prepared = pooled.prepare(values_frame(spark, series), MONTHLY, "count")
     model = pooled.learn(prepared, MONTHLY, "count")
-    assert pooled.SharedModel.from_frame(model.to_frame(spark)) == model
     rows = pooled.predict(prepared, model, month(48), 12).collect()
     return [row.yhat for row in sorted(rows, key=lambda row: row.t) if row.series == name]
 

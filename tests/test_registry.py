@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from foreline import ConfigurationError, Model
 from foreline.operators.panel import Panel
 from foreline.plans.loading import load_registry
+from foreline.plans.views import open_catalog
 from foreline.sources import registry, schemas
 from foreline.sources.registry import Registry, models_frame, read_registry_csv
 
@@ -23,9 +25,10 @@ def read_csv(spark, tmp_path, text):
     return read_registry_csv(spark, str(path))
 
 
-@pytest.mark.parametrize("start, line_end", [("", "\n"), ("﻿", "\r\n")])
+@pytest.mark.parametrize("start, line_end", [("", "\n"), ("\N{BYTE ORDER MARK}", "\r\n")])
 def test_the_file_is_read_as_written(spark, tmp_path, start, line_end):
-    lines = [HEADER, '"a, ""b""", Ünï\\ ,"two\nlines","",,3,weekly,TRUE', "#x,i,s,t,v,0,daily,false"]
+    awkward = '"a, ""b""", Ünï\\ ,"two\nlines","",,3,weekly,TRUE'
+    lines = [HEADER, awkward, "#x,i,s,t,v,0,daily,false"]
     assert read_csv(spark, tmp_path, start + line_end.join(lines)).collect() == [
         ('a, "b"', " Ünï\\ ", "two\nlines", "", None, 3, "weekly", True),
         ("#x", "i", "s", "t", "v", 0, "daily", False),
@@ -63,6 +66,12 @@ def test_loading_replaces_the_table_and_names_the_first_problem(spark, project):
     assert {Model(*row[:-1]): row.problem for row in loaded} == problems
 
 
+def test_the_example_registry_is_valid_and_its_inputs_exist(spark, messy_dir):
+    rows = read_registry_csv(spark, str(Path(__file__).parents[1] / "examples" / "registry.csv"))
+    assert [row.problem for row in registry.validate(rows).collect()] == [None] * 10
+    Panel(Registry.from_table(rows).enabled(), open_catalog(spark, messy_dir))
+
+
 def test_lookup_ignores_case_and_disabled_namesakes():
     models = Registry([replace(VISITS, model_name="VISITS", enabled=False), VISITS])
     assert models.lookup("vIsItS") == VISITS

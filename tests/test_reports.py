@@ -55,7 +55,8 @@ def test_other_statuses_count_as_neither_success_nor_failure(spark):
 
 def test_planted_violations_are_counted_exactly(spark):
     planted = [("a", "completed", 0), ("a", "bad", -1), (None, None, None), (None, "failed", 5)]
-    runs = frame(spark, "forecast_run", [run_row(i, status=s, rows_inserted=n) for i, s, n in planted])
+    logged = [run_row(run, status=status, rows_inserted=n) for run, status, n in planted]
+    runs = frame(spark, "forecast_run", logged)
     declared = [
         *checks.not_null("forecast_run_id"),
         checks.unique("forecast_run_id"),

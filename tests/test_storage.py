@@ -111,6 +111,16 @@ def test_a_copy_of_a_table_stands_alone(spark, tmp_path, table, rows):
     assert all("/backup/" in path for path in copy.inputFiles())
 
 
+def test_compaction_keeps_the_rows_and_frees_the_old_folders(table, rows):
+    appended = [table.append(rows(("a", 1))).inputFiles()[0] for _ in range(2)]
+    assert table.unused_folders() == []
+    table.compact()
+
+    assert table.read().collect() == [("a", 1)] * 2 and len(table.read().inputFiles()) == 1
+    unused = table.unused_folders()
+    assert all(folder in path for folder, path in zip(unused, sorted(appended), strict=True))
+
+
 def test_upserts_keep_the_newest_row_across_compactions(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ["key"], compact_after=2)
     expected = {}

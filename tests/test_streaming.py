@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -76,6 +77,18 @@ def test_a_repeated_batch_counts_once(data_dir, arrivals, path, after_commit):
     assert day.total_runs == 3
 
 
+def test_a_file_that_was_written_long_ago_still_counts(data_dir, arrivals, path):
+    folder = data_dir / "forecast_run.parquet"
+    add_file(data_dir, "forecast_run", [run_row("a")])
+    live_run_health(arrivals("forecast_run"), path).catch_up()
+    seen = set(folder.iterdir())
+    add_file(data_dir, "forecast_run", [run_row("b")])
+    (late,) = set(folder.iterdir()) - seen
+    os.utime(late, (10**9, 10**9))
+
+    assert live_run_health(arrivals("forecast_run"), path).catch_up().first().total_runs == 2
+
+
 def test_a_running_job_notices_a_hanging_run(data_dir, arrivals, path):
     job = live_run_status(arrivals("run_status_feed"), path)
     query = job.follow("0 seconds")

@@ -50,7 +50,7 @@ def test_points_and_errors_equal_a_regression_on_dummies(spark, grain):
         "sparse": np.arange(-3, 11) * season,
     }
     series = {
-        name: dict(zip(t.tolist(), 50 + 0.3 * t + 5 * np.sin(t % season) + dice.normal(size=len(t))))
+        name: dict(zip(t.tolist(), dice.normal(50 + 0.3 * t + 5 * np.sin(t % season))))
         for name, t in periods.items()
     }
     found = predictions(spark, series, 5, grain)
@@ -68,8 +68,8 @@ def test_points_and_errors_equal_a_regression_on_dummies(spark, grain):
 
 
 def test_intervals_cover_about_their_level(spark):
-    t = np.arange(72)
-    truth = 20 + 0.5 * t + 4 * np.cos(t * np.pi / 6) + np.random.default_rng(9).normal(size=(200, 72))
+    t, noise = np.arange(72), np.random.default_rng(9).normal(size=(200, 72))
+    truth = 20 + 0.5 * t + 4 * np.cos(t * np.pi / 6) + noise
     found = predictions(spark, {str(i): dict(enumerate(y[:60])) for i, y in enumerate(truth)}, 12)
     inside = [r.yhat_lower <= truth[int(r.series), r.t] <= r.yhat_upper for r in found.values()]
     assert len(inside) == 200 * 12
