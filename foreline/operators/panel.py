@@ -64,18 +64,19 @@ class _Input:
         )
         return cls(models, rows, list(targets))
 
-    def stack(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
-        """Repeat each row for each model, with the model's target column, if any, as ``value``.
-
-        Only constants are exploded, so a plan that ignores ``value`` does not compute the targets.
-        """
+    def stack(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for each model, with its ``model_name`` and its ``place`` among them."""
         names = F.posexplode(F.lit([model.model_name for model in self.models]))
-        grain = F.get(F.lit([model.time_grain for model in self.models]), "place")
-        cases = " ".join(f"WHEN {place} THEN {name}" for place, name in enumerate(self.targets))
-        values = [F.expr(f"CASE place {cases} END AS value")] if "target_0" in rows.columns else []
-        return rows.select("*", names.alias("place", "model_name")).select(
-            "model_name", grain.alias("time_grain"), *columns, *values
-        )
+        return rows.select("*", names.alias("place", "model_name"))
+
+
+def _own(columns: Sequence[str]) -> Column:
+    """In stacked rows, the one of ``columns`` that belongs to the row's model.
+
+    Choosing it after the stacking means that a plan which ignores it computes none of them.
+    """
+    cases = " ".join(f"WHEN {place} THEN {name}" for place, name in enumerate(columns))
+    return F.expr(f"CASE place {cases} END")
 
 
 class Panel:
@@ -99,35 +100,48 @@ class Panel:
 
     def rows(self) -> DataFrame:
         """Every input row of every model, unfiltered."""
-        return self._union(lambda one: one.stack(one.rows, "series", "period"))
+
+        def stacked(one: _Input) -> DataFrame:
+            grain = F.get(F.lit([model.time_grain for model in one.models]), "place")
+            value = _own(one.targets).alias("value")
+            return one.stack(one.rows).select(
+                "model_name", grain.alias("time_grain"), "series", "period", value
+            )
+
+        return self._union(stacked)
 
     def actuals(self) -> DataFrame:
         """The rows as reports show them: series are lower-cased, but never merged."""
 
         def lowered(one: _Input) -> DataFrame:
-            return one.stack(one.rows.withColumn("series", F.lower("series")), "period", "series")
+            rows = one.stack(one.rows.withColumn("series", F.lower("series")))
+            return rows.select("model_name", "period", "series", _own(one.targets).alias("value"))
 
-        return self._union(lowered).drop("time_grain")
+        return self._union(lowered)
 
     def aggregate(
-        self,
-        keys: Sequence[Column | str],
-        value: Callable[[Column], Column] | None = None,
-        **shared: Column,
+        self, keys: Sequence[Column | str], **measures: Column | Callable[[Column], Column]
     ) -> DataFrame:
         """Group each model's rows by ``keys``, which are made of ``series`` and ``period``.
 
-        ``value`` aggregates the target; the ``shared`` aggregates do not involve it. An input is
+        A measure is an aggregate, or a function that makes one from the model's target. An input is
         aggregated once for all of its models, which shuffles far less than grouping ``rows``.
         """
-        common = [aggregate.alias(name) for name, aggregate in shared.items()]
 
         def grouped(one: _Input) -> DataFrame:
-            own = [value(F.col(name)).alias(name) for name in one.targets] if value else []
-            groups = one.rows.groupBy(*keys).agg(*common, *own)
-            return one.stack(groups, *(name for name in groups.columns if name not in one.targets))
-
-        return self._union(grouped).drop("time_grain")
+            aggregates, results = [], []
+            for name, measure in measures.items():
+                if isinstance(measure, Column):
+                    aggregates.append(measure.alias(name))
+                    results.append(name)
+                else:
+                    each = {f"{name}_{target}": measure(F.col(target)) for target in one.targets}
+                    aggregates.extend(column.alias(alias) for alias, column in each.items())
+                    results.append(_own(list(each)).alias(name))
+            groups = one.rows.groupBy(*keys).agg(*aggregates)
+            return one.stack(groups).select("model_name", *groups.columns[: len(keys)], *results)
+
+        return self._union(grouped)
 
     def spans(self) -> DataFrame:
         """``input_rows``, ``input_start`` and ``input_end`` per model, also of an empty input."""
@@ -153,21 +167,18 @@ def training_scope(panel: Panel, min_rows: int = MIN_HISTORY) -> DataFrame:
 
 def history_profile(panel: Panel, min_rows: int = MIN_HISTORY) -> DataFrame:
     """The size and span of every series of a panel, and whether training takes it or why not."""
-    span = {
-        "distinct_periods": F.count_distinct("period"),
-        "first_period": F.min("period"),
-        "last_period": F.max("period"),
-    }
     profile = panel.aggregate(
         ["series"],
-        lambda target: F.count_if(F.isnotnull("period") & is_finite(target)),
         row_count=F.count("*"),
-        **span,
-    ).withColumnRenamed("value", "usable_rows")
+        usable_rows=lambda target: F.count_if(F.isnotnull("period") & is_finite(target)),
+        distinct_periods=F.count_distinct("period"),
+        first_period=F.min("period"),
+        last_period=F.max("period"),
+    )
     outcome = (
         F.when(F.col("series").isNull(), "null_series")
         .when(F.col("row_count") < min_rows, "too_short")
         .when(F.col("usable_rows") == 0, "no_values")
         .otherwise("trained")
     )
-    return profile.select(*SERIES_KEYS, "row_count", "usable_rows", *span, outcome.alias("outcome"))
+    return profile.withColumn("outcome", outcome)

@@ -11,13 +11,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import reduce
-from itertools import starmap
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreline.errors import ForecastFailed, RunIdInUse
+from foreline.errors import ConfigurationError, ForecastFailed, RunIdInUse
 from foreline.functions.numeric import normal_quantile
 from foreline.operators import shaping, trend_season
 from foreline.operators.panel import input_column
@@ -55,6 +54,18 @@ class Cutoff:
             return model
         return self.relation or model.input_ref, (self.column or model.timestamp_colname).lower()
 
+    def dates(self, project: Project, model: Model) -> DataFrame:
+        """The dates in that source, as column ``day``."""
+        if self.of_training:
+            return project.store.load_models([model]).select(F.col("input_end").alias("day"))
+        relation, column = self.source(model)
+        rows = project.catalog.table(relation)
+        return rows.select(input_column(rows, column, relation).cast("date").alias("day"))
+
+
+def _new_run_id() -> str:
+    return str(uuid4())
+
 
 @dataclass(frozen=True)
 class Run:
@@ -62,7 +73,7 @@ class Run:
 
     model: Model
     periods: int
-    run_id: str = field(default_factory=lambda: str(uuid4()))
+    run_id: str = field(default_factory=_new_run_id)
     cutoff: Cutoff = Cutoff()
 
 
@@ -86,16 +97,17 @@ def forecast(
     if run_id is not None and _is_used(project, run_id):
         raise RunIdInUse(f"Run id {run_id!r} was used before")
     horizon = model.forecast_periods if periods is None else periods
-    return execute(project, [Run(model, horizon, run_id or str(uuid4()), cutoff)], level, decimals)
+    run = Run(model, horizon, _new_run_id() if run_id is None else run_id, cutoff)
+    return _execute(project, [run], level, decimals)
 
 
 def forecast_all(project: Project) -> DataFrame:
     """Run every enabled model at its own horizon, under its own run id; return the log rows."""
     models = project.registry().enabled()
-    return execute(project, [Run(model, model.forecast_periods) for model in models])
+    return _execute(project, [Run(model, model.forecast_periods) for model in models])
 
 
-def execute(
+def _execute(
     project: Project,
     runs: Sequence[Run],
     level: float = DEFAULT_LEVEL,
@@ -111,7 +123,8 @@ def execute(
     try:
         grains = project.store.trained_grains(run.model for run in runs)
         errors = {run: why for run in runs if (why := _obstacle(run, grains[run.model]))}
-        cutoffs = _data_cutoffs(project, runs)
+        cutoffs, unreadable = _data_cutoffs(project, runs)
+        errors |= unreadable
         if ready := [run for run in runs if run not in errors]:
             written = write_predictions(project, ready, level, decimals)
     except Exception as error:
@@ -147,23 +160,27 @@ def write_predictions(
     return project.store.predictions.append(shaping.keyed(predictions, decimals))
 
 
-def _data_cutoffs(project: Project, runs: Sequence[Run]) -> dict[str, date | None]:
-    """The cutoff to log for each run id. A source that several runs share is scanned once."""
+def _data_cutoffs(
+    project: Project, runs: Sequence[Run]
+) -> tuple[dict[str, date | None], dict[Run, str]]:
+    """The cutoff to log for each run id, and the error of each run whose source is missing.
+
+    A source that several runs share is scanned once.
+    """
     sharing = defaultdict(list)
     for run in runs:
-        sharing[run.cutoff.source(run.model)].append(run.run_id)
-
-    def last_date(source: Model | tuple[str, str], run_ids: list[str]) -> DataFrame:
-        if isinstance(source, Model):
-            rows, time = project.store.load_models([source]), F.col("input_end")
+        sharing[run.cutoff.source(run.model)].append(run)
+
+    last_dates, errors = [], {}
+    for group in sharing.values():
+        try:
+            dates = group[0].cutoff.dates(project, group[0].model)
+        except ConfigurationError as error:
+            errors |= dict.fromkeys(group, str(error))
         else:
-            relation, column = source
-            rows = project.catalog.table(relation)
-            time = input_column(rows, column, relation).cast("date")
-        return rows.agg(F.lit(run_ids), F.max(time))
-
-    found = reduce(DataFrame.union, starmap(last_date, sharing.items()))
-    return {run_id: last for run_ids, last in found.collect() for run_id in run_ids}
+            last_dates.append(dates.agg(F.lit([run.run_id for run in group]), F.max("day")))
+    found = reduce(DataFrame.union, last_dates).collect() if last_dates else []
+    return {run_id: last for run_ids, last in found for run_id in run_ids}, errors
 
 
 def _obstacle(run: Run, trained_grain: str | None) -> str | None:

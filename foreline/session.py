@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,27 +14,53 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results never depend on these; any session works.
-TUNING = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These yield to the cluster's own settings. The jobs also give the same results without them.
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression makes plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHANGING_SETTINGS = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("foreline").config(map={**TUNING, **(settings or {})})
+    builder = SparkSession.builder.appName("foreline").config(map=_STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    _set_if_unset(spark, _SQL_DEFAULTS)
+    return spark
+
+
+def _set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
+@contextmanager
+def defaults_for(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give these values to the settings that the session leaves unset."""
+    with _CHANGING_SETTINGS:
+        changed = _set_if_unset(spark, defaults)
+        try:
+            yield
+        finally:
+            for name in changed:
+                spark.conf.unset(name)
 
 
 def in_parallel(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from foreline.session import defaults_for
 from foreline.sources import files
 from foreline.sources.stored_table import KeyedTable
 
@@ -57,16 +58,9 @@ class LiveTable:
         return self._start(processingTime=every)
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
-        """A query copies the session's settings as it starts, so they can be put back at once."""
-        settings = self.spark.conf
-        unset = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
-        for name in unset:
-            settings.set(name, _STATE_DEFAULTS[name])
-        try:
+        # A query copies the session's settings as it starts, so they can be put back at once.
+        with defaults_for(self.spark, _STATE_DEFAULTS):
             return self.writer.trigger(**trigger).start()
-        finally:
-            for name in unset:
-                settings.unset(name)
 
 
 def checkpointed(rows: DataFrame, path: str) -> DataStreamWriter:

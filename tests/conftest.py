@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
 import pytest
@@ -46,6 +47,30 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="session")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def all_at_once(request, outcomes, query):
+    """Check all selected queries of a test at the same time, and give each case its own outcome.
+
+    A tiny query keeps barely one core busy, so this is several times faster than one by one.
+    """
+
+    def run(check):
+        test = request.function
+        if test not in outcomes:
+            cases = (item for item in request.session.items if item.function is test)
+            queries = [case.callspec.params["query"] for case in cases]
+            with ThreadPoolExecutor(6) as pool:
+                outcomes[test] = {each: pool.submit(check, each) for each in queries}
+        return outcomes[test][query].result()
+
+    return run
+
+
 @pytest.fixture
 def split_hot_keys(configure):
     """Make even the hot keys of tiny tables worth splitting, into many ranges."""

@@ -156,7 +156,7 @@ class _Maker(random.Random):
             series = [*CLINICS, "Straight", "Constant"]
         for _ in range(count):
             yield {
-                "forecast_id": f"key-{self.randrange(4000)}",
+                "forecast_id": f"key-{self.skewed(range(4000))}",
                 "forecast_run_id": run["forecast_run_id"],
                 "model_name": model if self.random() < 0.99 else "stray",
                 "series": self.skewed(series),

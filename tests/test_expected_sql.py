@@ -95,22 +95,25 @@ OTHERS = [
 ]
 
 
-def check(query, spark, folder):
-    sql = expected_sql(query.__name__.removeprefix("stream_"))
-    assert_matches_sql(query(spark, folder), sql, folder)
+def matches_its_sql(spark, folder):
+    def check(query):
+        sql = expected_sql(query.__name__.removeprefix("stream_"))
+        assert_matches_sql(query(spark, folder), sql, folder)
+
+    return check
 
 
 @pytest.mark.parametrize("query", CORE)
-def test_on_sample_tables(spark, query):
-    check(query, spark, sample_tables("sf0.001"))
+def test_on_sample_tables(spark, all_at_once):
+    all_at_once(matches_its_sql(spark, sample_tables("sf0.001")))
 
 
 @pytest.mark.parametrize("query", CORE + ORDERED + OTHERS)
-def test_on_messy_tables_in_a_zone_with_daylight_saving(spark, configure, messy_dir, query):
+def test_on_messy_tables_in_a_zone_with_daylight_saving(spark, configure, messy_dir, all_at_once):
     configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    check(query, spark, messy_dir)
+    all_at_once(matches_its_sql(spark, messy_dir))
 
 
 @pytest.mark.parametrize("query", ORDERED)
-def test_with_hot_keys_split(spark, split_hot_keys, messy_dir, query):
-    check(query, spark, messy_dir)
+def test_with_hot_keys_split(spark, split_hot_keys, messy_dir, all_at_once):
+    all_at_once(matches_its_sql(spark, messy_dir))

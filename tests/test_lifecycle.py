@@ -165,7 +165,7 @@ def test_jobs_refuse_names_that_cannot_run(project, job, name):
     assert not any(table.exists() for table in project.store.histories.values())
 
 
-def test_one_untrained_model_does_not_hold_up_the_others(project):
+def test_models_that_cannot_run_do_not_hold_up_the_others(project):
     project.catalog.define("nothing", lambda catalog: catalog.table("clinic_monthly").limit(0))
     quarters = {"model_name": "Quarters", "time_grain": "quarterly", "forecast_periods": 2}
     empty = {"model_name": "Empty", "input_ref": "nothing"}
@@ -174,8 +174,9 @@ def test_one_untrained_model_does_not_hold_up_the_others(project):
     assert_same_rows(sizes, [("Visits", 35, 2), ("Quarters", 35, 2), ("Empty", 0, 0)])
 
     train(project, "visits")
-    register(project, {}, quarters, empty, {"model_name": "Late"})
-    with pytest.raises(ForecastFailed, match="^Late"):
+    lost = {"model_name": "Lost", "input_ref": "gone"}
+    register(project, {}, quarters, empty, {"model_name": "Late"}, lost)
+    with pytest.raises(ForecastFailed, match="^Late: .*trained; Lost: .*'gone'$"):
         forecast_all(project)
 
     assert_same_rows(
@@ -185,6 +186,7 @@ def test_one_untrained_model_does_not_hold_up_the_others(project):
             ("Quarters", "completed", 4),
             ("Empty", "completed", 0),
             ("Late", "failed", 0),
+            ("Lost", "failed", 0),
         ],
     )
     stored = project.store.predictions.read().collect()

@@ -8,13 +8,14 @@ import pytest
 
 from foreline.operators import trend_season
 from foreline.plans.training import train
-from foreline.queries import clinics, forecasts, inputs, monitoring, reports
+from foreline.queries import clinics, forecasts, inputs, monitoring, quality, reports
 from foreline.queries.expected import expected_sql
 from tests.support import assert_matches_sql, executed_plan, sample_tables
 
 # Nothing counts as small, and the hot keys of the messy tables count as large.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
@@ -30,6 +31,8 @@ def whole_plan_text(configure):
     "query",
     [
         inputs.care_gaps_by_center,
+        inputs.training_scope,
+        quality.check_unique,
         reports.forecast_history,
         reports.forecast_latest,
         reports.forecast_accuracy,
@@ -37,9 +40,9 @@ def whole_plan_text(configure):
         monitoring.slow_runs,
     ],
 )
-def test_joins_of_unaggregated_rows_can_split_hot_keys(spark, configure, messy_dir, query):
+def test_joins_of_unaggregated_rows_can_split_hot_keys(spark, configure, messy_dir, all_at_once):
     configure(AS_IF_HUGE)
-    plan = executed_plan(query(spark, messy_dir))
+    plan = all_at_once(lambda query: executed_plan(query(spark, messy_dir)))
     assert "skew=true" in plan
     assert not re.search("CartesianProduct|NestedLoop", plan)
 

@@ -30,8 +30,8 @@ ERROR_LIMITS = {
 
 
 @pytest.mark.parametrize("query", ERROR_LIMITS)
-def test_held_out_accuracy(spark, query):
-    rows = query(spark, sample_tables("sf0.1")).toPandas()
+def test_held_out_accuracy(spark, all_at_once, query):
+    rows = all_at_once(lambda each: each(spark, sample_tables("sf0.1")).toPandas())
     assert len(rows) >= 1000
     own, baseline = ((rows[name] - rows.actual).abs().sum() for name in ("yhat", "baseline"))
     assert own <= ERROR_LIMITS[query] * baseline
@@ -40,8 +40,8 @@ def test_held_out_accuracy(spark, query):
 
 
 @pytest.mark.parametrize("query", ERROR_LIMITS)
-def test_predictions_stay_in_range_on_messy_rows(spark, messy_dir, query):
-    rows = query(spark, messy_dir).toPandas()
+def test_predictions_stay_in_range_on_messy_rows(spark, messy_dir, all_at_once, query):
+    rows = all_at_once(lambda each: each(spark, messy_dir).toPandas())
     amounts = rows.filter(["yhat_lower", "yhat", "yhat_upper"]).to_numpy()
     assert len(rows) and np.isfinite(amounts).all()
     assert (np.diff(amounts, prepend=0) >= 0).all()
