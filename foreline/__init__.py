@@ -10,7 +10,7 @@ from foreline.errors import (
 from foreline.plans.building import build, refresh_forecasts
 from foreline.plans.forecasting import Cutoff, forecast, forecast_all
 from foreline.plans.project import Project
-from foreline.plans.quality import run_checks
+from foreline.plans.quality import check_all
 from foreline.plans.training import train, train_all
 from foreline.session import build_session
 from foreline.sources.registry import Model
@@ -28,10 +28,10 @@ __all__ = [
     "RunIdInUse",
     "build",
     "build_session",
+    "check_all",
     "forecast",
     "forecast_all",
     "refresh_forecasts",
-    "run_checks",
     "train",
     "train_all",
 ]

@@ -9,13 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from foreline.errors import ForelineError
-from foreline.operators.checks import verdicts
 from foreline.plans import building, forecasting, loading, quality, training
 from foreline.plans.project import Project
 from foreline.session import build_session
 from foreline.sources import schemas
 from foreline.sources.registry import MAX_MODELS, read_registry_csv
-from foreline.sources.scratch import materialize
 from foreline.sources.store import DEFAULT_DATABASE, DEFAULT_SCHEMA, ForecastStore
 
 Command = Callable[[Project, argparse.Namespace], None]
@@ -90,11 +88,11 @@ def _tidy(project: Project, _: argparse.Namespace) -> None:
 
 def _check(project: Project, _: argparse.Namespace) -> None:
     """Run all declared checks, and fail if any of them does."""
-    results = materialize(quality.run_checks(project.catalog))
-    _show(results.orderBy("relation", "column_name"))
-    _show(verdicts(results).orderBy("relation"))
-    if failed := results.filter("failures > 0").count():
-        raise ForelineError(f"{failed} of the declared checks failed")
+    report = quality.check_all(project.catalog)
+    _show(report.results.orderBy("relation", "column_name"))
+    _show(report.verdicts().orderBy("relation"))
+    if not report.passed():
+        raise ForelineError("Some checks failed")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -104,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--database", default=DEFAULT_DATABASE, help="qualifies model names")
     parser.add_argument("--schema", default=DEFAULT_SCHEMA, help="qualifies model names")
     parser.add_argument("--user", help="the name to log; by default Spark's user")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, run: Command, *positional: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

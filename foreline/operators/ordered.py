@@ -95,12 +95,12 @@ def with_running(
     A first pass over the keys looks for hot ones. If ``rows`` is costly, ``sized_like`` can stand
     in for it there: a cheaper frame with at least as many rows per key.
     """
-    is_hot = _find_hot_keys(sized_like or rows, keys)
+    is_hot = _find_hot_keys(rows if sized_like is None else sized_like, keys)
     if is_hot is None:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: f.over(f.value, window) for name, f in folds.items()})
 
-    rows = materialize(rows) if sized_like else rows
+    rows = rows if sized_like is None else materialize(rows)
     split = _cut_into_ranges(rows.filter(is_hot), keys, order)
     in_range = Window.partitionBy(*keys, _RANGE).orderBy(*order)
     carried = F.broadcast(_carry_over(split, keys, in_range, folds)).alias("carried")

@@ -123,11 +123,12 @@ def learn(prepared: DataFrame, grain: Grain, scale: str) -> SharedModel:
     """
     season, size = grain.season_length, grain.season_length + 1
     established = prepared.filter((F.size("points") >= 2 * season) & (F.col("noise_evidence") > 0))
-    typical = established.agg(F.percentile_approx("own_noise", 0.5)).first()[0]
+    # In steps of 1% there are few distinct values, so their exact median takes little memory.
+    log_noise = F.round(F.log(F.col("own_noise") + _LEAST_NOISE), 2)
+    typical = established.agg(F.exp(F.median(log_noise))).first()[0]
     if typical is None:
         flat = np.zeros((size, size))
         return SharedModel(grain.name, scale, _DEFAULT_NOISE, flat[0].tolist(), flat.tolist())
-    typical = max(typical, _LEAST_NOISE)
 
     kernel = partial(kernels.effect_moments, season=season)
     weight = F.col("weight")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from foreline.operators.trend_season import METHOD
 from foreline.plans.views import in_use
 from foreline.sources import schemas
 from foreline.sources.catalog import Catalog
+from foreline.sources.scratch import materialize
 from foreline.sources.store import PREDICTIONS, RUNS, TRAININGS
 
 _PREDICTION_CHECKS = [
@@ -61,19 +63,37 @@ DECLARED_CHECKS: dict[str, list[Check]] = {
 }
 
 
-def run_checks(catalog: Catalog, relations: Iterable[str] | None = None) -> DataFrame:
-    """One row per declared check of some relations or of all, with its number of ``failures``.
+def run_checks(catalog: Catalog, relations: Iterable[str]) -> DataFrame:
+    """One row per declared check of these relations, with its number of ``failures``.
 
     Failures are results, not errors, so one failing check never hides another.
     """
-    if relations is None:
-        relations = in_use(catalog, DECLARED_CHECKS)
     return _stack(
         (name, checks.count_failures(rows, DECLARED_CHECKS[name]))
         for name, rows in catalog.tables(relations).items()
     )
 
 
+@dataclass(frozen=True)
+class CheckReport:
+    """The outcome of all checks: the ``results`` of each, and verdicts over them."""
+
+    results: DataFrame
+
+    def verdicts(self) -> DataFrame:
+        """One verdict per table or view."""
+        return checks.verdicts(self.results)
+
+    def passed(self) -> bool:
+        """The overall verdict."""
+        return self.results.filter(F.col("failures") > 0).isEmpty()
+
+
+def check_all(catalog: Catalog) -> CheckReport:
+    """Run every declared check once. No checked table is changed."""
+    return CheckReport(materialize(run_checks(catalog, in_use(catalog, DECLARED_CHECKS))))
+
+
 def missing_values(catalog: Catalog) -> DataFrame:
     """The predictions and runs that break a not-null check, once per missing column."""
 

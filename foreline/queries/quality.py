@@ -28,7 +28,7 @@ def check_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All declared checks, summed up to a verdict for each table and view."""
-    return checks.verdicts(quality.run_checks(open_catalog(spark, data_dir)))
+    return quality.check_all(open_catalog(spark, data_dir)).verdicts()
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from threading import Lock
 from uuid import uuid4
 
@@ -15,7 +16,7 @@ _RENAMING = Lock()
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path as it knows it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -66,10 +67,22 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     return False
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+def application_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder under ``parent`` that is removed when this application ends."""
     folder = f"{parent}/foreline-{uuid4().hex}"
     system, location = _locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under ``parent`` that is removed at the end of the block."""
+    folder = f"{parent}/foreline-{uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)

@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _session_folder(spark: SparkSession, parent: str) -> str:
-    return files.make_temporary_folder(spark, parent)
+    return files.application_folder(spark, parent)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -36,14 +36,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once, as a table on shared storage, and read them from there.
 
     Besides cutting lineage, this is the size check for the computed side of a join. Spark can only
     guess the size of an aggregate, but it measures a table: a small one is broadcast, so the other
     side is never shuffled, and a large one gets a shuffle join whose hot keys Spark can split.
+
+    The table lasts as long as the application, unless it is put in a shorter-lived ``folder``.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    path = f"{folder}/rows-{uuid4().hex}" if folder else scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -46,11 +46,16 @@ class StoredTable:
 
     def manifest(self) -> Manifest:
         """The current state; version 0 until the table is created."""
-        folder = f"{self.path}/{_MANIFESTS}"
-        names = [name for name in files.names_in(self.spark, folder) if name.endswith(".json")]
-        if not names:
+        # Versions have no gaps, so a search finds the last of very many without listing them.
+        version, step = 0, 1
+        while step:
+            if files.exists(self.spark, self._manifest_path(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version == 0:
             return Manifest()
-        return Manifest(**json.loads(files.read_text(self.spark, f"{folder}/{max(names)}")))
+        return Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(version))))
 
     def exists(self) -> bool:
         """Whether the table was created, with rows or without."""
@@ -123,6 +128,9 @@ class StoredTable:
         added = {name: f"{folder}/{place}" for name, place in places.items() if place in filled}
         self._commit(added, superseded, notes)
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/{_MANIFESTS}/{version:012d}.json"
+
     def _columns(self) -> list[Column]:
         return [F.col(column.name).cast(column.dataType) for column in self.schema]
 
@@ -145,7 +153,7 @@ class StoredTable:
                 raise ConcurrentWrite(f"Another job replaced the same rows of {self.path}")
             kept = {name: at for name, at in now.parts.items() if name not in superseded}
             after = Manifest(now.version + 1, {**kept, **added}, {**now.notes, **(notes or {})})
-            target = f"{self.path}/{_MANIFESTS}/{after.version:012d}.json"
+            target = self._manifest_path(after.version)
             if files.create_text(self.spark, target, json.dumps(asdict(after), indent=1)):
                 return
 
@@ -190,6 +198,10 @@ class KeyedTable:
             self._revisions.rewrite(self._newest)
         self._revisions.append(rows.withColumn(self._REVISION, F.lit(state.version)), notes)
 
+    def unused_folders(self) -> list[str]:
+        """See ``StoredTable.unused_folders``."""
+        return self._revisions.unused_folders()
+
     def _newest(self, revisions: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in revisions.columns if name not in self._keys))
         newest = revisions.groupBy(*self._keys).agg(F.max_by(values, self._REVISION).alias("row"))

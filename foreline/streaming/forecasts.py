@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from foreline.functions.periods import month_start
 from foreline.operators.accuracy import has_interval, side_missed
 from foreline.operators.reports import MODEL_RUN, RUN_DETAILS, current_runs
-from foreline.sources import schemas
-from foreline.sources.scratch import materialize
+from foreline.sources import files, schemas
+from foreline.sources.scratch import materialize, shared_folder
 from foreline.sources.stored_table import StoredTable
 from foreline.streaming.live_table import LiveTable, checkpointed
 
@@ -41,6 +41,7 @@ class _CurrentForecast:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._runs = StoredTable(spark, f"{path}/runs", schemas.RUNS)
         self._predictions = StoredTable(spark, f"{path}/table", _PREDICTIONS)
 
@@ -52,28 +53,37 @@ class _CurrentForecast:
         """Take one batch. After a stop Spark offers it again; a table that has it is left alone."""
         if _has_batch(self._predictions, batch_id):
             return
-        keys = (f"prediction.{name}" for name in MODEL_RUN)
-        outline = materialize(arrivals.select("run", *keys).distinct())
+        with files.temporary_folder(self._spark, shared_folder(self._spark)) as scratch:
+            # The batch is read once for its log rows and run ids, and once more for the rows kept.
+            keys = (f"prediction.{name}" for name in MODEL_RUN)
+            outline = materialize(arrivals.select("run", *keys).distinct(), scratch)
+            self._log(outline.dropna(subset="run").select("run.*"), batch_id)
+            parts, winners = self._contest(outline.select(*MODEL_RUN))
+            arrived = arrivals.dropna(subset="prediction").select("prediction.*")
+            self._keep(arrived, parts, materialize(winners, scratch), batch_id)
+
+    def _log(self, runs: DataFrame, batch_id: int) -> None:
         if not _has_batch(self._runs, batch_id):
             self._runs.compact(_MAX_LOG_PARTS)
-            self._runs.append(outline.dropna(subset="run").select("run.*"), {_LAST_BATCH: batch_id})
-        self._settle(arrivals.dropna(subset="prediction").select("prediction.*"), outline, batch_id)
+            self._runs.append(runs, {_LAST_BATCH: batch_id})
 
-    def _settle(self, arrived: DataFrame, outline: DataFrame, batch_id: int) -> None:
-        """Pick the winners from ``outline``, the batch's models and runs, and keep their rows."""
+    def _contest(self, arrived: DataFrame) -> tuple[list[str], DataFrame]:
+        """The parts that may change, and the winning run of each model in them."""
         runs = self._runs.read()
-        logged = runs.select("forecast_run_id", F.lit(True).alias("is_logged"))
-        waiting = self._predictions.read([_WAITING]).select(*MODEL_RUN)
-        contenders = outline.select(*MODEL_RUN).union(waiting).join(logged, "forecast_run_id")
-        parts = [_WAITING, *(row[0] for row in contenders.select(_bucket()).distinct().collect())]
-
-        stored = self._predictions.read(parts).drop(*RUN_DETAILS)
-        winners = current_runs(stored.unionByName(contenders, allowMissingColumns=True), runs)
+        waiting = self._predictions.read([_WAITING]).select(*MODEL_RUN).distinct()
+        contenders = arrived.union(waiting).join(runs, "forecast_run_id", "left_semi")
+        buckets = [bucket for (bucket,) in contenders.select(_bucket()).distinct().collect()]
+        incumbents = self._predictions.read(buckets).select(*MODEL_RUN)
+        return [_WAITING, *buckets], current_runs(incumbents.unionByName(contenders), runs)
+
+    def _keep(self, rows: DataFrame, parts: list[str], winners: DataFrame, batch_id: int) -> None:
+        """Rewrite ``parts`` with those of their rows and of the new ones that win or still wait."""
+        logged = self._runs.read().select("forecast_run_id", F.lit(True).alias("is_logged"))
         waits, wins = F.isnull("is_logged"), F.isnotnull("data_as_of_month")
         kept = (
-            stored.unionByName(arrived)
+            rows.unionByName(self._predictions.read(parts).drop(*RUN_DETAILS))
             .join(logged, "forecast_run_id", "left")
-            .join(materialize(winners), MODEL_RUN, "left")
+            .join(winners, MODEL_RUN, "left")
             .filter(waits | wins)
         )
         part = F.when(waits, _WAITING).otherwise(_bucket())

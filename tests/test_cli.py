@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from foreline.cli import main
@@ -31,7 +33,9 @@ def test_a_project_with_only_its_own_input(spark, foreline, tmp_path, data_dir,
     add_file(data_dir, "run_status_feed", [run_row("odd", forecasting_periods=1, rows_inserted=-1)])
     assert foreline("load-statuses", data_dir / "run_status_feed.parquet") == 0
     assert foreline("check") == 1
-    assert "1 of the declared checks failed" in capsys.readouterr().err
+    printed = capsys.readouterr().out.replace(" ", "")
+    failing = re.findall(r"^\|(\w+)\|(\w+)\|(\w+)\|([1-9]\d*)\|$", printed, re.MULTILINE)
+    assert failing == [("forecast_run", "rows_inserted", "expression", "1")]
 
 
 def test_errors_become_a_message_and_an_exit_code(foreline, project, capsys):

@@ -128,7 +128,7 @@ def test_upserts_keep_the_newest_row_across_compactions(spark, tmp_path, rows):
         table.upsert(rows(*changes.items()))
         expected |= changes
         assert_same_rows(table.read(), expected.items())
-    assert len(table.manifest().parts) <= 2
+    assert len(table.manifest().parts) <= 2 < len(table.unused_folders())
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):

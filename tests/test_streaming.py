@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -107,13 +108,15 @@ def test_a_running_job_notices_a_hanging_run(data_dir, arrivals, path):
         query.stop()
 
 
-def test_the_current_forecast_waits_for_the_log_and_survives_stops(data_dir, arrivals, path):
+def test_the_current_forecast_waits_for_the_log_and_survives_stops(spark, data_dir, arrivals, path):
     def current_after(predictions=(), runs=()):
         add_file(data_dir, "forecast_output", predictions)
         add_file(data_dir, "forecast_run", runs)
         job = live_latest_forecast(arrivals("forecast_output"), arrivals("forecast_run"), path)
         return sorted(row.forecast_id for row in job.catch_up().collect())
 
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(scratch.rglob("*.parquet"))
     early = [prediction_row("old"), prediction_row("new"), prediction_row("new")]
     assert current_after(early, [run_row("old", 9)]) == ["old-a-1"]
 
@@ -122,6 +125,7 @@ def test_the_current_forecast_waits_for_the_log_and_survives_stops(data_dir, arr
     with stop_at("table", after_commit=True):
         current_after([prediction_row("new", "b")])
     assert current_after() == ["new-a-1", "new-a-1", "new-b-1"]
+    assert set(scratch.rglob("*.parquet")) == scratch_before
 
 
 def test_alerts_keep_their_first_limits(spark, data_dir, arrivals, path):
