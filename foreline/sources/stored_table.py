@@ -161,8 +161,9 @@ class StoredTable:
 class KeyedTable:
     """A table with one row per key, for a single writer that keeps changing a few of them.
 
-    An upsert writes only the changed rows, and a read takes the newest row of each key. Every
-    ``compact_after`` upserts the outdated rows are dropped, so reads stay cheap.
+    An upsert writes only the changed rows, and a read takes the newest row of each key, except that
+    ``counters`` are added up over all upserts. Every ``compact_after`` upserts the rows are merged
+    for good, so reads stay cheap.
     """
 
     _REVISION = "revision"
@@ -173,12 +174,14 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
+        counters: Sequence[str] = (),
         compact_after: int = 16,
     ) -> None:
         revised = StructType([*schema, StructField(self._REVISION, schemas.BIGINT)])
         self._revisions = StoredTable(spark, path, revised)
         self._columns = schema.names
         self._keys = list(keys)
+        self._counters = list(counters)
         self._compact_after = compact_after
 
     def manifest(self) -> Manifest:
@@ -189,20 +192,23 @@ class KeyedTable:
         """The current row of each key."""
         folders = self.manifest().parts.values()
         rows = self._revisions.scan(folders)
-        return (self._newest(rows) if len(folders) > 1 else rows).select(*self._columns)
+        return (self._merged(rows) if len(folders) > 1 else rows).select(*self._columns)
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Insert ``rows``, which hold each key once, over any stored rows with the same keys."""
         state = self.manifest()
         if len(state.parts) >= self._compact_after:
-            self._revisions.rewrite(self._newest)
+            self._revisions.rewrite(self._merged)
         self._revisions.append(rows.withColumn(self._REVISION, F.lit(state.version)), notes)
 
     def unused_folders(self) -> list[str]:
         """See ``StoredTable.unused_folders``."""
         return self._revisions.unused_folders()
 
-    def _newest(self, revisions: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in revisions.columns if name not in self._keys))
-        newest = revisions.groupBy(*self._keys).agg(F.max_by(values, self._REVISION).alias("row"))
-        return newest.select(*self._keys, "row.*")
+    def _merged(self, revisions: DataFrame) -> DataFrame:
+        replaced = F.struct(*revisions.drop(*self._keys, *self._counters).columns)
+        merged = revisions.groupBy(*self._keys).agg(
+            F.max_by(replaced, self._REVISION).alias("newest"),
+            *(F.sum(name).alias(name) for name in self._counters),
+        )
+        return merged.select(*self._keys, *self._counters, "newest.*")

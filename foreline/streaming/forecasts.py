@@ -12,13 +12,19 @@ from foreline.operators.reports import MODEL_RUN, RUN_DETAILS, current_runs
 from foreline.sources import files, schemas
 from foreline.sources.scratch import materialize, shared_folder
 from foreline.sources.stored_table import StoredTable
-from foreline.streaming.live_table import LiveTable, checkpointed
+from foreline.streaming.live_table import (
+    LiveTable,
+    batch_note,
+    checkpointed,
+    has_batch,
+    sightings,
+    write_changes,
+)
 
 # The current forecast is stored in these parts, by model. They are fixed for the life of a table.
 _BUCKETS = [str(number) for number in range(16)]
 _WAITING = "waiting"
 
-_LAST_BATCH = "last_batch"
 _MAX_LOG_PARTS = 32
 
 _PREDICTIONS = StructType([*schemas.PREDICTIONS, *(schemas.RUNS[name] for name in RUN_DETAILS)])
@@ -28,10 +34,6 @@ def _bucket() -> Column:
     return F.pmod(F.xxhash64("model_name"), F.lit(len(_BUCKETS))).cast("string")
 
 
-def _has_batch(table: StoredTable, batch_id: int) -> bool:
-    return table.manifest().notes.get(_LAST_BATCH, -1) >= batch_id
-
-
 class _CurrentForecast:
     """The tables behind ``live_latest_forecast``.
 
@@ -50,8 +52,8 @@ class _CurrentForecast:
         return self._predictions.read(_BUCKETS)
 
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Take one batch. After a stop Spark offers it again; a table that has it is left alone."""
-        if _has_batch(self._predictions, batch_id):
+        """Take one batch. If it is offered again, a table that already has it is left alone."""
+        if has_batch(self._predictions, batch_id):
             return
         with files.temporary_folder(self._spark, shared_folder(self._spark)) as scratch:
             # The batch is read once for its log rows and run ids, and once more for the rows kept.
@@ -63,9 +65,9 @@ class _CurrentForecast:
             self._keep(arrived, parts, materialize(winners, scratch), batch_id)
 
     def _log(self, runs: DataFrame, batch_id: int) -> None:
-        if not _has_batch(self._runs, batch_id):
+        if not has_batch(self._runs, batch_id):
             self._runs.compact(_MAX_LOG_PARTS)
-            self._runs.append(runs, {_LAST_BATCH: batch_id})
+            self._runs.append(runs, batch_note(batch_id))
 
     def _contest(self, arrived: DataFrame) -> tuple[list[str], DataFrame]:
         """The parts that may change, and the winning run of each model in them."""
@@ -87,7 +89,7 @@ class _CurrentForecast:
             .filter(waits | wins)
         )
         part = F.when(waits, _WAITING).otherwise(_bucket())
-        self._predictions.replace_parts(kept, part, parts, {_LAST_BATCH: batch_id})
+        self._predictions.replace_parts(kept, part, parts, batch_note(batch_id))
 
 
 def live_latest_forecast(predictions: DataFrame, runs: DataFrame, path: str) -> LiveTable:
@@ -118,17 +120,18 @@ def live_interval_alerts(clinic_reports: DataFrame, forecast: DataFrame, path: s
     if not limits.exists():
         limits.replace(widest)
 
-    report = ["clinic", "report_month", "visit_count"]
     matching = {"series": F.lower("clinic"), "report_month": month_start("report_month")}
-    alerts = (
+    misses = (
         clinic_reports.withColumns(matching)
         .join(limits.read(), list(matching))
-        .select(*report, "yhat_lower", "yhat_upper")
+        .select("clinic", "report_month", "visit_count", "yhat_lower", "yhat_upper")
         .withColumn("side", side_missed(F.col("visit_count")))
         .dropna(subset="side")
-        .dropDuplicates(report)
     )
-    # The file sink lists the files of each finished batch, which makes its appends exactly-once.
-    table = f"{path}/table"
-    writer = checkpointed(alerts, path).format("parquet").option("path", table)
-    return LiveTable(spark, writer, lambda: spark.read.schema(alerts.schema).parquet(table))
+    alerts = StoredTable(spark, f"{path}/table", misses.schema)
+    return write_changes(
+        sightings(misses, misses.columns),
+        path,
+        alerts,
+        lambda changed, note: alerts.append(changed.filter("is_new"), note),
+    )

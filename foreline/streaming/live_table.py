@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from foreline.session import defaults_for
 from foreline.sources import files
-from foreline.sources.stored_table import KeyedTable
+from foreline.sources.stored_table import KeyedTable, Notes, StoredTable
 
 # State grows with the history, so it is kept off the heap unless the session has chosen otherwise.
 _STATE_DEFAULTS = {
@@ -20,8 +20,11 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_LAST_BATCH = "last_batch"
+
 
 def read_arrivals(
     spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = 16 * 2**30
@@ -68,25 +71,74 @@ def checkpointed(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{path}/checkpoint")
 
 
+def has_batch(table: StoredTable | KeyedTable, batch_id: int) -> bool:
+    """Whether a table already holds a batch. After a stop, Spark offers the last one again."""
+    return table.manifest().notes.get(_LAST_BATCH, -1) >= batch_id
+
+
+def batch_note(batch_id: int) -> Notes:
+    """The note to commit together with a batch's rows."""
+    return {_LAST_BATCH: batch_id}
+
+
+def write_changes(
+    aggregate: DataFrame,
+    path: str,
+    table: StoredTable | KeyedTable,
+    write: Callable[[DataFrame, Notes], object],
+) -> LiveTable:
+    """Have ``write`` commit to ``table``, exactly once, the groups that each batch changes."""
+
+    def take(changed: DataFrame, batch_id: int) -> None:
+        if has_batch(table, batch_id):
+            # Spark saves a batch's state only while its rows are being computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            write(changed, batch_note(batch_id))
+
+    writer = checkpointed(aggregate, path).outputMode("update").foreachBatch(take)
+    return LiveTable(aggregate.sparkSession, writer, table.read)
+
+
 def keep_current(aggregate: DataFrame, path: str, keys: Sequence[str]) -> LiveTable:
-    """Upsert the groups that each batch changes into a stored table."""
+    """Keep a streaming aggregate in a stored table, by upserting the groups that change."""
     table = KeyedTable(aggregate.sparkSession, f"{path}/table", aggregate.schema, keys)
+    return write_changes(aggregate, path, table, table.upsert)
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        # The rows are totals, not increments, so writing a repeated batch again does no harm.
-        table.upsert(changed)
 
-    writer = checkpointed(aggregate, path).outputMode("update").foreachBatch(upsert)
-    return LiveTable(aggregate.sparkSession, writer, table.read)
+def sightings(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Aggregate a stream, and tell by ``is_new`` whether a group first occurs in this batch.
+
+    Dropping duplicates would tell the same, but sends every copy of a row to one task, whereas an
+    aggregate combines the copies first. In a stream, the current time is that of the batch, and it
+    stays the same when the batch is repeated.
+    """
+    in_one_batch = (F.min("_batch") == F.max("_batch")).alias("is_new")
+    stamped = rows.withColumn("_batch", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(*totals, in_one_batch)
 
 
-def with_first_sightings(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
-    """Add a marker row whenever a group shows a new combination of ``columns``.
+def keep_distinct_count(
+    rows: DataFrame, path: str, keys: Sequence[str], item: Column, name: str, *totals: Column
+) -> LiveTable:
+    """Keep each group's exact number of distinct non-null ``item`` values, and its ``totals``.
 
-    Streams have no exact distinct count. Marker rows hold only ``keys`` and ``first_sighting``, so
-    counting that column gives one, beside any other aggregates over the ordinary rows.
+    Streams have no distinct count. The state has an entry per group and item, which spreads a large
+    group over all partitions, and one entry without an item for the totals. Each batch adds its new
+    items to the stored count ``name``.
     """
-    markers = rows.select(*keys, *columns).distinct()
-    return rows.unionByName(
-        markers.select(*keys, F.lit(True).alias("first_sighting")), allowMissingColumns=True
+    own_and_shared = F.explode(F.array_distinct(F.array(item, F.lit(None))))
+    entries = sightings(rows.withColumn("_item", own_and_shared), [*keys, "_item"], *totals)
+    total_names = entries.drop(*keys, "_item", "is_new").columns
+
+    def per_group(changed: DataFrame) -> DataFrame:
+        shared = F.isnull("_item")
+        return changed.groupBy(*keys).agg(
+            F.count_if(F.col("is_new") & ~shared).alias(name),
+            *(F.max(F.when(shared, F.col(total))).alias(total) for total in total_names),
+        )
+
+    table = KeyedTable(rows.sparkSession, f"{path}/table", per_group(entries).schema, keys, [name])
+    return write_changes(
+        entries, path, table, lambda changed, note: table.upsert(per_group(changed), note)
     )

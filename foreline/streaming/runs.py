@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreline.operators.run_log import PENDING, RUNNING, daily_run_counts, has_status, progress
-from foreline.streaming.live_table import LiveTable, keep_current, with_first_sightings
+from foreline.streaming.live_table import LiveTable, keep_current, keep_distinct_count
 
 
 def live_run_health(runs: DataFrame, path: str) -> LiveTable:
@@ -25,23 +25,24 @@ def live_run_status(
     An unfinished run ``is_stuck`` once the feed has moved on by more than ``patience``. That can
     happen without any news of the run itself, so it is worked out when the table is read.
     """
-    keys = ["forecast_run_id"]
-    report = F.struct("run_timestamp", progress().alias("progress"), "status", "model_name")
-    states = (
-        with_first_sightings(reports, keys, "run_timestamp", "status")
-        .groupBy(*keys)
-        .agg(
-            F.max(report)["model_name"].alias("model_name"),
-            F.max(report)["status"].alias("status"),
-            F.min("run_timestamp").alias("first_report_at"),
-            F.max("run_timestamp").alias("last_report_at"),
-            F.count("first_sighting").alias("reports"),
-        )
+    latest = F.max(F.struct("run_timestamp", progress().alias("progress"), "status", "model_name"))
+    totals = {
+        "model_name": latest["model_name"],
+        "status": latest["status"],
+        "first_report_at": F.min("run_timestamp"),
+        "last_report_at": F.max("run_timestamp"),
+    }
+    stored = keep_distinct_count(
+        reports,
+        path,
+        ["forecast_run_id"],
+        F.struct("run_timestamp", "status"),
+        "reports",
+        *(total.alias(name) for name, total in totals.items()),
     )
-    stored = keep_current(states, path, keys)
 
     def read() -> DataFrame:
-        runs = stored.read()
+        runs = stored.read().select("forecast_run_id", *totals, "reports")
         silence = runs.agg(F.max("last_report_at")).scalar() - F.col("last_report_at")
         return runs.withColumn("is_stuck", has_status(PENDING, RUNNING) & (silence > patience))
 

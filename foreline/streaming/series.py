@@ -8,28 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreline.operators.care_series import CARE_GAP_CUTOFF, GAP_MEASURES, center_gaps, sums
-from foreline.streaming.live_table import LiveTable, keep_current, with_first_sightings
+from foreline.streaming.live_table import LiveTable, keep_distinct_count
 
 
 def live_members_by_plan(plan_gaps: DataFrame, path: str) -> LiveTable:
-    """Exact distinct members per report date and plan.
-
-    The state has one entry per member and group, so a large plan spreads over all partitions.
-    """
+    """Exact distinct members per report date and plan."""
     keys = ["vb_report_month", "health_plan"]
-    members = plan_gaps.select(*keys, "dim_member_key").distinct()
-    counts = members.groupBy(*keys).agg(F.count("dim_member_key").alias("member_count"))
-    return keep_current(counts, path, keys)
+    return keep_distinct_count(plan_gaps, path, keys, F.col("dim_member_key"), "member_count")
 
 
 def live_care_gaps_by_center(
     gaps: DataFrame, centers: DataFrame, path: str, before: date = CARE_GAP_CUTOFF
 ) -> LiveTable:
     """Exact distinct members and gap sums per center and month. ``centers`` is a fixed table."""
-    keys = ["fqhc", "gap_month"]
-    totals = (
-        with_first_sightings(center_gaps(gaps, centers, before), keys, "dim_member_key")
-        .groupBy(*keys)
-        .agg(F.count("first_sighting").alias("member_count"), *sums(GAP_MEASURES))
-    )
-    return keep_current(totals, path, keys)
+    rows, keys = center_gaps(gaps, centers, before), ["fqhc", "gap_month"]
+    member = F.col("dim_member_key")
+    return keep_distinct_count(rows, path, keys, member, "member_count", *sums(GAP_MEASURES))

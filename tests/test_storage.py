@@ -131,6 +131,13 @@ def test_upserts_keep_the_newest_row_across_compactions(spark, tmp_path, rows):
     assert len(table.manifest().parts) <= 2 < len(table.unused_folders())
 
 
+def test_counters_add_up_across_compactions(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ["key"], ["amount"], compact_after=2)
+    for changes in ({"a": 1, None: 2}, {"a": 10}, {None: 20}, {"a": 100}):
+        table.upsert(rows(*changes.items()))
+    assert_same_rows(table.read(), [("a", 111), (None, 22)])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     (path,) = scratch.materialize(rows(("a", 1))).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

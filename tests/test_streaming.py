@@ -69,13 +69,15 @@ def test_a_restarted_job_continues_from_its_state(spark, messy_dir, data_dir, ar
 
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_a_repeated_batch_counts_once(data_dir, arrivals, path, after_commit):
-    add_file(data_dir, "forecast_run", [run_row("a"), run_row("b")])
-    with stop_at("table", after_commit):
-        live_run_health(arrivals("forecast_run"), path).catch_up()
-    add_file(data_dir, "forecast_run", [run_row("c")])
+    def count_after(*members):
+        add_file(data_dir, "fact_care_gap_ff", [{"dim_member_key": key} for key in members])
+        (group,) = live_members_by_plan(arrivals("fact_care_gap_ff"), path).catch_up().collect()
+        return group.member_count
 
-    (day,) = live_run_health(arrivals("forecast_run"), path).catch_up().collect()
-    assert day.total_runs == 3
+    assert count_after(1, 1, None) == 1
+    with stop_at("table", after_commit):
+        count_after(1, 2)
+    assert count_after(2, 3, None) == 3
 
 
 def test_a_file_that_was_written_long_ago_still_counts(data_dir, arrivals, path):
