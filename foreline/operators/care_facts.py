@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foreline.functions.periods import MONTHLY, month_start
-from foreline.operators.care_series import CARE_GAP_CUTOFF, UNKNOWN_MEMBER, member_gaps, sums
+from foreline.operators.care_series import (
+    CARE_GAP_CUTOFF,
+    GAP_CENTER,
+    UNKNOWN_MEMBER,
+    member_gaps,
+    sums,
+)
 from foreline.operators.panel import MIN_HISTORY
 
-_CENTER = "dim_accountable_fqhc_key"
-
 
 def _open_gaps() -> Column:
     return F.zeroifnull("total_open_care_gaps")
@@ -29,7 +33,7 @@ def exclusion_audit(
         .when(day >= before, "after_cutoff")
     )
     by_key = gaps.groupBy(
-        dropped_for_itself.alias("outcome"), _CENTER, month_start(day).alias("gap_month")
+        dropped_for_itself.alias("outcome"), GAP_CENTER, month_start(day).alias("gap_month")
     ).agg(F.count("*").alias("fact_rows"), F.sum(_open_gaps()).alias("open_gaps"))
 
     totals = sums(["fact_rows", "open_gaps"])
@@ -39,7 +43,7 @@ def exclusion_audit(
         .when(F.col("fqhc_short").isNull(), "unnamed_center")
     )
     by_name = (
-        by_key.join(centers, F.col(_CENTER) == F.col("dim_fqhc_key"), "left")
+        by_key.join(centers, F.col(GAP_CENTER) == F.col("dim_fqhc_key"), "left")
         .groupBy(dropped_so_far.alias("outcome"), "fqhc_short", "gap_month")
         .agg(*totals)
     )
@@ -57,7 +61,7 @@ def late_restatements(gaps: DataFrame, grace_days: int = 7) -> DataFrame:
     first, restated = F.col("first_reported"), F.col("restated")
     return (
         member_gaps(gaps)
-        .groupBy(_CENTER, "gap_month")
+        .groupBy(GAP_CENTER, "gap_month")
         .agg(
             F.count_if(late).alias("late_rows"),
             F.sum(F.when(late, 0).otherwise(_open_gaps())).alias("first_reported"),
@@ -66,7 +70,7 @@ def late_restatements(gaps: DataFrame, grace_days: int = 7) -> DataFrame:
         )
         .filter(F.col("late_rows") > 0)
         .select(
-            _CENTER,
+            GAP_CENTER,
             "gap_month",
             "late_rows",
             first,
@@ -85,7 +89,7 @@ def carry_standings_forward(gaps: DataFrame, before: date = CARE_GAP_CUTOFF) ->
     """
     t = F.col("t")
     end = MONTHLY.index(F.lit(before - timedelta(days=1))) + 1
-    record = F.struct("gap_date", "loaded_at", "total_open_care_gaps", _CENTER)
+    record = F.struct("gap_date", "loaded_at", "total_open_care_gaps", GAP_CENTER)
     member_months = Window.partitionBy("dim_member_key").orderBy(t)
     standings = (
         member_gaps(gaps, before)
@@ -100,8 +104,8 @@ def carry_standings_forward(gaps: DataFrame, before: date = CARE_GAP_CUTOFF) ->
     sign = F.col("sign")
     start_and_end = F.inline(F.array(change("t", 1), change("replaced_t", -1)))
     changes = (
-        standings.select(_CENTER, "total_open_care_gaps", start_and_end)
-        .groupBy(_CENTER, t)
+        standings.select(GAP_CENTER, "total_open_care_gaps", start_and_end)
+        .groupBy(GAP_CENTER, t)
         .agg(
             F.sum(sign).alias("members"),
             F.sum(sign * _open_gaps()).alias("gaps"),
@@ -109,7 +113,7 @@ def carry_standings_forward(gaps: DataFrame, before: date = CARE_GAP_CUTOFF) ->
         )
     )
 
-    center_months = Window.partitionBy(_CENTER).orderBy(t)
+    center_months = Window.partitionBy(GAP_CENTER).orderBy(t)
     levels = changes.withColumns(
         {
             "member_count": F.sum("members").over(center_months),
@@ -122,7 +126,7 @@ def carry_standings_forward(gaps: DataFrame, before: date = CARE_GAP_CUTOFF) ->
         levels.filter(members > 0)
         .withColumn("month", F.explode(F.sequence(t, F.col("next_t") - 1)))
         .select(
-            _CENTER,
+            GAP_CENTER,
             MONTHLY.start(month).alias("report_month"),
             members,
             (members - F.when(month == t, F.col("fresh")).otherwise(0)).alias("carried_members"),

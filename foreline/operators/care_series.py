@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from foreline.functions.periods import month_start
 
 UNKNOWN_MEMBER = -1
+GAP_CENTER = "dim_accountable_fqhc_key"
 
 # Care-gap records from this day on are too incomplete to train on.
 CARE_GAP_CUTOFF = date(2025, 3, 1)
@@ -57,7 +58,7 @@ def member_gaps(gaps: DataFrame, before: date | None = None) -> DataFrame:
 def center_gaps(gaps: DataFrame, centers: DataFrame, before: date = CARE_GAP_CUTOFF) -> DataFrame:
     """The records that count towards the care-gap series, with their center's short name."""
     kept = member_gaps(gaps, before)
-    return with_center_name(kept, centers, "dim_accountable_fqhc_key", "fqhc_short")
+    return with_center_name(kept, centers, GAP_CENTER, "fqhc_short")
 
 
 def dated_visits(visits: DataFrame) -> DataFrame:
@@ -66,32 +67,47 @@ def dated_visits(visits: DataFrame) -> DataFrame:
     return visits.filter(day.isNotNull()).withColumn("visit_month", month_start(day))
 
 
+def _count_members(rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
+    """Each group's exact ``member_count``, and its sums of ``measures``.
+
+    Member keys are handed out in sequence, so 64 neighbors are packed into the bits of one word.
+    That shuffles fewer rows than a plain distinct count, and still spreads a large group out.
+    """
+    word = F.shiftright("dim_member_key", 6)
+    bit = F.expr("shiftleft(1L, int(dim_member_key & 63))")
+    members = F.zeroifnull(F.sum(F.bit_count("members")))
+    return (
+        rows.groupBy(*keys, word)
+        .agg(F.bit_or(bit).alias("members"), *sums(measures))
+        .groupBy(*keys)
+        .agg(members.alias("member_count"), *sums(measures))
+    )
+
+
+def _sum_by_center(
+    rows: DataFrame, centers: DataFrame, key: str, name: str, month: str, measures: Sequence[str]
+) -> DataFrame:
+    """Sums per center name and month. Only the sums per key meet the center table."""
+    by_key = rows.groupBy(key, month).agg(*sums(measures))
+    return with_center_name(by_key, centers, key, name).groupBy(month, "fqhc").agg(*sums(measures))
+
+
 def members_by_plan(plan_gaps: DataFrame) -> DataFrame:
     """Distinct members with a care gap per report date and health plan; no row is left out."""
-    return plan_gaps.groupBy("vb_report_month", "health_plan").agg(
-        F.count_distinct("dim_member_key").alias("member_count")
-    )
+    return _count_members(plan_gaps, ["vb_report_month", "health_plan"])
 
 
 def care_gaps_by_center(
     gaps: DataFrame, centers: DataFrame, before: date = CARE_GAP_CUTOFF
 ) -> DataFrame:
     """Distinct members and their open and closed gaps per center short name and month."""
-    return (
-        center_gaps(gaps, centers, before)
-        .groupBy("fqhc", "gap_month")
-        .agg(F.count_distinct("dim_member_key").alias("member_count"), *sums(GAP_MEASURES))
-    )
+    return _count_members(center_gaps(gaps, centers, before), ["fqhc", "gap_month"], GAP_MEASURES)
 
 
 def utilization_by_center(visits: DataFrame, centers: DataFrame, name: str = "fqhc") -> DataFrame:
     """Emergency visits, stays and readmissions per month and center, as ``name`` calls it."""
-    totals = sums(UTILIZATION_MEASURES)
-    by_key = dated_visits(visits).groupBy("visit_month", "dim_fqhc_key").agg(*totals)
-    named = with_center_name(by_key, centers, "dim_fqhc_key", name)
-    # Grouped in the order of the care-gap series, the two can be joined without another shuffle.
-    by_name = named.groupBy("fqhc", "visit_month").agg(*totals)
-    return by_name.select("visit_month", "fqhc", *UTILIZATION_MEASURES)
+    rows = dated_visits(visits)
+    return _sum_by_center(rows, centers, "dim_fqhc_key", name, "visit_month", UTILIZATION_MEASURES)
 
 
 def care_gap_mart(
@@ -102,12 +118,13 @@ def care_gap_mart(
     There is a row for each row of the care-gap series. The unnamed centers are not known to be the
     same ones in both fact tables, so they get no visits.
     """
+    kept, counts = member_gaps(gaps, before), ("open_care_gaps_count", "closed_care_gaps_count")
     use = utilization_by_center(visits, centers, "fqhc_short")
-    opened, closed = F.col("open_care_gaps_count"), F.col("closed_care_gaps_count")
+    opened, closed = map(F.col, counts)
     months_so_far = Window.partitionBy("fqhc").orderBy("gap_month")
     return (
-        care_gaps_by_center(gaps, centers, before)
-        .join(use.withColumnRenamed("visit_month", "gap_month"), ["fqhc", "gap_month"], "left")
+        _sum_by_center(kept, centers, GAP_CENTER, "fqhc_short", "gap_month", counts)
+        .join(use.withColumnRenamed("visit_month", "gap_month"), ["gap_month", "fqhc"], "left")
         .select(
             F.col("fqhc").alias("fqhc_short"),
             F.col("gap_month").alias("report_month"),

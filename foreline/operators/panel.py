@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from foreline.errors import ConfigurationError
 from foreline.functions.numeric import is_finite
+from foreline.functions.periods import GRAINS
 from foreline.sources.catalog import Catalog
 from foreline.sources.registry import Model, models_frame
 from foreline.sources.scratch import materialize
@@ -99,7 +100,10 @@ class Panel:
         return models_frame(self._spark, self.models).select("model_name")
 
     def rows(self) -> DataFrame:
-        """Every input row of every model, unfiltered."""
+        """Every input row of every model, unfiltered, for fitting."""
+        for model in self.models:
+            if model.time_grain not in GRAINS:
+                raise ConfigurationError(f"Model {model.model_name!r} has an unknown time grain")
 
         def stacked(one: _Input) -> DataFrame:
             grain = F.get(F.lit([model.time_grain for model in one.models]), "place")

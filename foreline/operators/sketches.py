@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foreline.functions.periods import MONTHLY, month_start
-from foreline.operators.care_series import member_gaps
+from foreline.operators.care_series import GAP_CENTER, member_gaps
 from foreline.operators.run_log import timed_runs
 
 # 2**14 HyperLogLog buckets give a standard error of 0.8%; small sets take far less room.
@@ -45,11 +45,10 @@ def members_by_plan_with_totals(plan_gaps: DataFrame) -> DataFrame:
 
 def rolling_members(gaps: DataFrame, months: int = 12) -> DataFrame:
     """The distinct members each center saw in the ``months`` up to each of its months."""
-    center = "dim_accountable_fqhc_key"
-    by_month = Window.partitionBy(center).orderBy(MONTHLY.index("gap_month"))
+    by_month = Window.partitionBy(GAP_CENTER).orderBy(MONTHLY.index("gap_month"))
     trailing = by_month.rangeBetween(1 - months, 0)
-    return _member_sketches(member_gaps(gaps), center, "gap_month").select(
-        center,
+    return _member_sketches(member_gaps(gaps), GAP_CENTER, "gap_month").select(
+        GAP_CENTER,
         "gap_month",
         F.sum("fact_rows").over(trailing).alias("window_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("members").over(trailing)).alias("approx_members"),

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreline.errors import ConfigurationError
-from foreline.functions.periods import GRAINS
 from foreline.operators import trend_season
 from foreline.operators.panel import SERIES_KEYS, Panel
 from foreline.operators.training_log import training_records
@@ -33,10 +31,6 @@ def train_models(project: Project, models: Sequence[Model]) -> DataFrame:
     each with the number of series in the input (``series_total``) and in the model
     (``series_trained``).
     """
-    for model in models:
-        if model.time_grain not in GRAINS:
-            raise ConfigurationError(f"Model {model.model_name!r} has an unknown time grain")
-
     store = project.store
     panel = Panel(models, project.catalog)
     store.save_models(models, trend_season.fit_with_inventory(panel.rows(), SERIES_KEYS))

@@ -32,6 +32,7 @@ class Manifest:
     """A table's state: the folder of each named part, and notes committed along with the rows."""
 
     version: int = 0
+    schema: str = ""
     parts: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -93,11 +94,11 @@ class StoredTable:
         self._commit({folder: folder}, notes=notes)
         return self.scan([folder])
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows by ``change`` of them. Rows appended in the meantime are kept."""
         superseded = self.manifest().parts
         folder = self._write(change(self.scan(superseded.values())))
-        self._commit({folder: folder}, superseded, notes)
+        self._commit({folder: folder}, superseded)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table as a whole."""
@@ -152,7 +153,12 @@ class StoredTable:
             if not superseded.items() <= now.parts.items():
                 raise ConcurrentWrite(f"Another job replaced the same rows of {self.path}")
             kept = {name: at for name, at in now.parts.items() if name not in superseded}
-            after = Manifest(now.version + 1, {**kept, **added}, {**now.notes, **(notes or {})})
+            after = Manifest(
+                now.version + 1,
+                self.schema.simpleString(),
+                {**kept, **added},
+                {**now.notes, **(notes or {})},
+            )
             target = self._manifest_path(after.version)
             if files.create_text(self.spark, target, json.dumps(asdict(after), indent=1)):
                 return

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from foreline.errors import ConfigurationError
 from foreline.session import defaults_for
 from foreline.sources import files
 from foreline.sources.stored_table import KeyedTable, Notes, StoredTable
@@ -73,7 +74,10 @@ def checkpointed(rows: DataFrame, path: str) -> DataStreamWriter:
 
 def has_batch(table: StoredTable | KeyedTable, batch_id: int) -> bool:
     """Whether a table already holds a batch. After a stop, Spark offers the last one again."""
-    return table.manifest().notes.get(_LAST_BATCH, -1) >= batch_id
+    last = table.manifest().notes.get(_LAST_BATCH, -1)
+    if last > batch_id:
+        raise ConfigurationError("The table is ahead of the stream's checkpoint; use a new path")
+    return last == batch_id
 
 
 def batch_note(batch_id: int) -> Notes:

@@ -165,6 +165,14 @@ def test_jobs_refuse_names_that_cannot_run(project, job, name):
     assert not any(table.exists() for table in project.store.histories.values())
 
 
+@pytest.mark.parametrize("mistake", [{"time_grain": "hourly"}, {"target_colname": "typo"}])
+def test_one_misconfigured_model_stops_training_before_anything_is_stored(project, mistake):
+    register(project, {}, {"model_name": "Broken", **mistake})
+    with pytest.raises(ConfigurationError):
+        train_all(project)
+    assert not project.store.models.exists() and not project.store.trainings.exists()
+
+
 def test_models_that_cannot_run_do_not_hold_up_the_others(project):
     project.catalog.define("nothing", lambda catalog: catalog.table("clinic_monthly").limit(0))
     quarters = {"model_name": "Quarters", "time_grain": "quarterly", "forecast_periods": 2}

@@ -19,6 +19,14 @@ from tests.support import (
 )
 
 
+def test_members_are_counted_exactly_whatever_their_keys(spark):
+    keys = [*range(-130, 130), 2**32, 2**32 + 64, 2**63 - 1, -(2**63)]
+    rows = [{"health_plan": "Gold", "dim_member_key": key} for key in [*keys, *keys, None]]
+    gaps = frame(spark, "fact_care_gap_ff", [*rows, {"health_plan": "Empty"}])
+    expected = [(None, "Gold", len(keys)), (None, "Empty", 0)]
+    assert_same_rows(care_series.members_by_plan(gaps), expected)
+
+
 def test_care_gap_series_drop_unknown_members_but_not_unknown_centers(spark):
     valid = {"gap_date": month(0, 31), "dim_member_key": 5, "open_care_gaps_count": 2}
     dropped = [{"dim_member_key": key} for key in (-1, None)]

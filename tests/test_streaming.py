@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import shutil
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from foreline.plans.views import model_forecast, open_catalog
 from foreline.queries.expected import expected_sql
@@ -80,6 +82,16 @@ def test_a_repeated_batch_counts_once(data_dir, arrivals, path, after_commit):
     assert count_after(2, 3, None) == 3
 
 
+def test_a_table_without_its_checkpoint_is_refused(data_dir, arrivals, tmp_path, path):
+    for run_id in ("a", "b"):
+        add_file(data_dir, "forecast_run", [run_row(run_id)])
+        live_run_health(arrivals("forecast_run"), path).catch_up()
+    shutil.copytree(f"{path}/table", tmp_path / "restored" / "table")
+
+    with pytest.raises(StreamingQueryException, match="ahead of the stream's checkpoint"):
+        live_run_health(arrivals("forecast_run"), str(tmp_path / "restored")).catch_up()
+
+
 def test_a_file_that_was_written_long_ago_still_counts(data_dir, arrivals, path):
     folder = data_dir / "forecast_run.parquet"
     add_file(data_dir, "forecast_run", [run_row("a")])
