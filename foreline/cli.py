@@ -5,10 +5,12 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from foreline.errors import ForelineError
+from foreline.operators.care_series import CARE_GAP_CUTOFF
 from foreline.plans import building, forecasting, loading, quality, training
 from foreline.plans.project import Project
 from foreline.session import build_session
@@ -102,6 +104,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--database", default=DEFAULT_DATABASE, help="qualifies model names")
     parser.add_argument("--schema", default=DEFAULT_SCHEMA, help="qualifies model names")
     parser.add_argument("--user", help="the name to log; by default Spark's user")
+    parser.add_argument(
+        "--care-gap-cutoff",
+        type=date.fromisoformat,
+        default=CARE_GAP_CUTOFF,
+        help="the care-gap series end before this day (%(default)s)",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, run: Command, *positional: str) -> argparse.ArgumentParser:
@@ -142,7 +150,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session()
     store = ForecastStore(spark, args.store, args.database, args.schema)
     try:
-        args.run(Project.open(spark, args.data, store, args.user), args)
+        args.run(Project.open(spark, args.data, store, args.user, args.care_gap_cutoff), args)
     except ForelineError as error:
         print(f"foreline: {error}", file=sys.stderr)
         return 1

@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foreline.functions.periods import Grain
 from foreline.operators import trend_season
-from foreline.operators.baselines import seasonal_point
-from foreline.operators.series import histories, last_point, period_means
+from foreline.operators.series import last_point, period_means
 
 
 def rolling_backtest(
@@ -23,23 +22,34 @@ def rolling_backtest(
     An origin is the first day of the first period to predict. All origins are fitted in one job,
     each on the rows dated before it.
     """
-    keys = ["origin", "series"]
+    keys = ["series", "origin"]
     per_origin = panel_rows.withColumn("origin", F.explode(F.lit(list(origins))))
     known_rows = per_origin.filter(F.col("period") < F.col("origin"))
 
-    t, start = F.col("t"), F.col("first_t")
-    upcoming = F.filter("points", lambda point: point["t"].between(start, start + periods - 1))
+    t, horizon = F.col("t"), F.col("horizon_periods")
+    same_slot, same_series = Window.partitionBy("series", "slot"), Window.partitionBy("series")
+
+    def seen_from(origin: date) -> Column:
+        first_t = grain.index(F.lit(origin))
+        latest = F.max_by("value", F.when(t < first_t, t))
+        return F.struct(
+            F.lit(origin).alias("origin"),
+            (t - first_t + 1).alias("horizon_periods"),
+            F.coalesce(latest.over(same_slot), latest.over(same_series)).alias("baseline"),
+        )
+
     pairs = (
-        histories(period_means(panel_rows, grain))
-        .join(trend_season.fit(known_rows, keys), "series")
-        .withColumn("first_t", grain.index("origin"))
-        .withColumn("known", F.filter("points", lambda point: point["t"] < start))
-        .select("*", F.inline(upcoming))
-        .withColumn("baseline", seasonal_point(F.col("known"), t, grain)["value"])
+        period_means(panel_rows, grain)
+        .repartition("series")
+        .withColumn("slot", grain.slot(t))
+        .withColumn("origins", F.array(*map(seen_from, origins)))
+        .select("series", t, "value", F.inline("origins"))
+        .filter(horizon.between(1, periods))
+        .join(trend_season.fit(known_rows, keys), keys)
         .transform(trend_season.evaluate)
     )
     error = F.col("yhat") - F.col("value")
-    return pairs.groupBy("origin", (t - start + 1).alias("horizon_periods")).agg(
+    return pairs.groupBy("origin", horizon).agg(
         F.count("*").alias("pairs"),
         F.avg(F.abs(error)).alias("mae"),
         F.sqrt(F.avg(error * error)).alias("rmse"),

@@ -10,7 +10,7 @@ from foreline.functions.periods import Grain
 from foreline.operators.series import histories, last_point, mean_value, with_horizons
 
 
-def seasonal_point(points: Column, t: Column, grain: Grain) -> Column:
+def _seasonal_point(points: Column, t: Column, grain: Grain) -> Column:
     """The newest point in the same seasonal slot as period ``t``, or else the newest point."""
     in_slot = F.filter(points, lambda point: grain.slot(point["t"] - t) == 0)
     return F.coalesce(F.try_element_at(in_slot, F.lit(-1)), last_point(points))
@@ -18,7 +18,7 @@ def seasonal_point(points: Column, t: Column, grain: Grain) -> Column:
 
 def seasonal_naive(values: DataFrame, grain: Grain, periods: int) -> DataFrame:
     """Repeat the latest value of the same slot, for series with a season's worth of values."""
-    source = seasonal_point(F.col("points"), F.col("t"), grain)
+    source = _seasonal_point(F.col("points"), F.col("t"), grain)
     return (
         with_horizons(histories(values, grain.season_length), grain, periods)
         .withColumn("source", source)
@@ -42,7 +42,7 @@ def best_method(values: DataFrame, grain: Grain) -> DataFrame:
     methods = {
         "last": lambda known, t: last_point(known)["value"],
         "mean": lambda known, t: mean_value(F.slice(known, -season, season)),
-        "seasonal": lambda known, t: seasonal_point(known, t, grain)["value"],
+        "seasonal": lambda known, t: _seasonal_point(known, t, grain)["value"],
     }
     points = F.col("points")
 

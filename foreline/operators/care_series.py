@@ -18,7 +18,7 @@ from foreline.functions.periods import month_start
 UNKNOWN_MEMBER = -1
 GAP_CENTER = "dim_accountable_fqhc_key"
 
-# Care-gap records from this day on are too incomplete to train on.
+# By default, the care-gap series end before this day.
 CARE_GAP_CUTOFF = date(2025, 3, 1)
 
 GAP_MEASURES = (

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foreline.functions import kernels
 from foreline.functions.numeric import TIE_TOLERANCE, array_sum
 from foreline.functions.periods import Grain
 from foreline.operators.panel import MIN_HISTORY
-from foreline.operators.series import histories, last_point, mean_value
+from foreline.operators.series import histories, last_point
 from foreline.session import in_parallel
 from foreline.sources.scratch import materialize
 
@@ -36,37 +36,28 @@ def level_shifts(values: DataFrame, grain: Grain, threshold: float = 0.25) -> Da
     A whole season of values is compared with the season before it, so the seasonal swing cancels
     out. ``is_shift`` tells whether the change exceeds ``threshold`` times the earlier level.
     """
-    points, season = F.col("points"), grain.season_length
-
-    def split_after(count: Column) -> Column:
-        return F.struct(
-            F.get(points, count)["t"].alias("t"),
-            mean_value(F.slice(points, count - season + 1, season)).alias("before"),
-            mean_value(F.slice(points, count + 1, season)).alias("after"),
-        )
-
-    def change(split: Column) -> Column:
-        return F.abs(split["after"] - split["before"])
-
-    splits = F.transform(F.sequence(F.lit(season), F.size(points) - season), split_after)
-    sharpest = F.aggregate(
-        "splits",
-        F.lit(0.0),
-        lambda most, split: F.greatest(most, change(split)),
-        lambda most: F.filter("splits", lambda split: change(split) >= most - TIE_TOLERANCE)[0],
-    )
-    shift = F.col("shift")
+    season, whole_series = grain.season_length, Window.partitionBy("series")
+    in_order = whole_series.orderBy("t")
+    candidates = values.select(
+        "series",
+        "t",
+        F.avg("value").over(in_order.rowsBetween(-season, -1)).alias("mean_before"),
+        F.avg("value").over(in_order.rowsBetween(0, season - 1)).alias("mean_after"),
+        F.lag("t", season).over(in_order).alias("from_t"),
+        F.lead("t", season - 1).over(in_order).alias("to_t"),
+    ).dropna(subset=["from_t", "to_t"])
+
+    before, after = F.col("mean_before"), F.col("mean_after")
+    change = F.abs(after - before)
+    is_shift = change > threshold * F.abs(before) + TIE_TOLERANCE
+    period = grain.start(F.col("t"))
+    shift = F.struct(period.alias("shift_period"), before, after, is_shift.alias("is_shift"))
     return (
-        histories(values, 2 * season)
-        .withColumn("splits", splits)
-        .withColumn("shift", sharpest)
-        .select(
-            "series",
-            grain.start(shift["t"]).alias("shift_period"),
-            shift["before"].alias("mean_before"),
-            shift["after"].alias("mean_after"),
-            (change(shift) > threshold * F.abs(shift["before"]) + TIE_TOLERANCE).alias("is_shift"),
-        )
+        candidates.withColumn("sharpest", F.max(change).over(whole_series))
+        .filter(change >= F.col("sharpest") - TIE_TOLERANCE)
+        .groupBy("series")
+        .agg(F.min(shift).alias("shift"))
+        .select("series", "shift.*")
     )
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foreline.errors import ConfigurationError
+from foreline.operators.care_series import CARE_GAP_CUTOFF
 from foreline.plans.views import open_catalog
 from foreline.sources.catalog import Catalog, Derived
 from foreline.sources.registry import Registry
@@ -36,11 +37,12 @@ class Project:
         data_dir: str | None,
         store: ForecastStore | str,
         user: str | None = None,
+        care_gap_cutoff: date = CARE_GAP_CUTOFF,
     ) -> Project:
         """Open a store, or the folder of one, over the tables in ``data_dir``.
 
         The histories are the store's. So is the registry once it has been loaded; until then the
-        source table of that name serves.
+        source table of that name serves. The care-gap series end before ``care_gap_cutoff``.
         """
         if isinstance(store, str):
             store = ForecastStore(spark, store)
@@ -49,7 +51,8 @@ class Project:
             return store.registry.read() if store.registry.exists() else catalog.source(REGISTRY)
 
         histories = {name: Derived(table.read) for name, table in store.histories.items()}
-        catalog = open_catalog(spark, data_dir).with_views({REGISTRY: registry, **histories})
+        sources = open_catalog(spark, data_dir, care_gap_cutoff)
+        catalog = sources.with_views({REGISTRY: registry, **histories})
         return cls(catalog, store, user or spark.sparkContext.sparkUser())
 
     @property

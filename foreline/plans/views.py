@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Container, Iterable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreline.operators import care_series, reports, run_log
+from foreline.operators.care_series import CARE_GAP_CUTOFF
 from foreline.operators.panel import Panel
 from foreline.sources.catalog import Catalog, Derived, View
 from foreline.sources.registry import Registry
@@ -38,16 +41,19 @@ def trend_line(catalog: Catalog, only: Container[str] | None = None) -> DataFram
     return reports.actual_plus_forecast(panel, current_forecast(catalog, panel))
 
 
-INPUT_VIEWS: dict[str, View] = {
-    "members_by_plan": Derived(care_series.members_by_plan, "fact_care_gap_ff"),
-    "care_gaps_by_center": Derived(care_series.care_gaps_by_center, "fact_care_gaps", "dim_fqhc"),
-    "utilization_by_center": Derived(
-        care_series.utilization_by_center, "fact_high_utilizer", "dim_fqhc"
-    ),
-    "care_gap_mart": Derived(
-        care_series.care_gap_mart, "fact_care_gaps", "fact_high_utilizer", "dim_fqhc"
-    ),
-}
+def _input_views(care_gap_cutoff: date) -> dict[str, View]:
+    gaps, visits, centers = "fact_care_gaps", "fact_high_utilizer", "dim_fqhc"
+    gap_series = partial(care_series.care_gaps_by_center, before=care_gap_cutoff)
+    mart = partial(care_series.care_gap_mart, before=care_gap_cutoff)
+    return {
+        "members_by_plan": Derived(care_series.members_by_plan, "fact_care_gap_ff"),
+        "care_gaps_by_center": Derived(gap_series, gaps, centers),
+        "utilization_by_center": Derived(care_series.utilization_by_center, visits, centers),
+        "care_gap_mart": Derived(mart, gaps, visits, centers),
+    }
+
+
+INPUT_VIEWS = _input_views(CARE_GAP_CUTOFF)
 
 REPORT_VIEWS: dict[str, View] = {
     "forecast_latest": Derived(reports.latest_forecast, PREDICTIONS, RUNS),
@@ -62,9 +68,11 @@ def in_use(catalog: Catalog, relations: Iterable[str]) -> list[str]:
     return [name for name in relations if name not in INPUT_VIEWS or catalog.can_read(name)]
 
 
-def open_catalog(spark: SparkSession, data_dir: str | None = None) -> Catalog:
+def open_catalog(
+    spark: SparkSession, data_dir: str | None = None, care_gap_cutoff: date = CARE_GAP_CUTOFF
+) -> Catalog:
     """The source tables together with the standard views."""
-    return Catalog(spark, data_dir, INPUT_VIEWS | REPORT_VIEWS)
+    return Catalog(spark, data_dir, _input_views(care_gap_cutoff) | REPORT_VIEWS)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -11,7 +11,7 @@ from foreline.operators.accuracy import has_interval, side_missed
 from foreline.operators.reports import MODEL_RUN, RUN_DETAILS, current_runs
 from foreline.sources import files, schemas
 from foreline.sources.scratch import materialize, shared_folder
-from foreline.sources.stored_table import StoredTable
+from foreline.sources.stored_table import Notes, StoredTable
 from foreline.streaming.live_table import (
     LiveTable,
     batch_note,
@@ -25,7 +25,8 @@ from foreline.streaming.live_table import (
 _BUCKETS = [str(number) for number in range(16)]
 _WAITING = "waiting"
 
-_MAX_LOG_PARTS = 32
+# Tables that get a small append with every batch are compacted once they have this many.
+_MAX_APPENDS = 32
 
 _PREDICTIONS = StructType([*schemas.PREDICTIONS, *(schemas.RUNS[name] for name in RUN_DETAILS)])
 
@@ -66,7 +67,7 @@ class _CurrentForecast:
 
     def _log(self, runs: DataFrame, batch_id: int) -> None:
         if not has_batch(self._runs, batch_id):
-            self._runs.compact(_MAX_LOG_PARTS)
+            self._runs.compact(_MAX_APPENDS)
             self._runs.append(runs, batch_note(batch_id))
 
     def _contest(self, arrived: DataFrame) -> tuple[list[str], DataFrame]:
@@ -129,9 +130,9 @@ def live_interval_alerts(clinic_reports: DataFrame, forecast: DataFrame, path: s
         .dropna(subset="side")
     )
     alerts = StoredTable(spark, f"{path}/table", misses.schema)
-    return write_changes(
-        sightings(misses, misses.columns),
-        path,
-        alerts,
-        lambda changed, note: alerts.append(changed.filter("is_new"), note),
-    )
+
+    def append_new(changed: DataFrame, note: Notes) -> None:
+        alerts.compact(_MAX_APPENDS)
+        alerts.append(changed.filter("is_new"), note)
+
+    return write_changes(sightings(misses, misses.columns), path, alerts, append_new)

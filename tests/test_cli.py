@@ -8,7 +8,7 @@ import pytest
 
 from foreline.cli import main
 from foreline.sources import schemas
-from tests.support import add_file, clinic_rows, run_row
+from tests.support import add_file, at, clinic_rows, month, prediction_row, run_row
 
 
 @pytest.fixture
@@ -38,6 +38,28 @@ def test_a_project_with_only_its_own_input(spark, foreline, tmp_path, data_dir,
     assert failing == [("forecast_run", "rows_inserted", "expression", "1")]
 
 
+def test_the_care_gap_cutoff_can_be_moved(spark, foreline, tmp_path, data_dir):
+    add_file(data_dir, "dim_fqhc", [])
+    gaps = [{"gap_date": month(t), "dim_member_key": 1} for t in (70, 71, 72)]
+    add_file(data_dir, "fact_care_gaps", gaps)
+    output = str(tmp_path / "mart")
+
+    assert foreline("--care-gap-cutoff", month(72), "export", "care_gap_mart", output) == 0
+    assert spark.read.parquet(output).count() == 2
+
+
+def test_a_delivery_extends_an_adopted_history(foreline, project, data_dir):
+    add_file(data_dir, "forecast_output", [prediction_row("old")])
+    raw = {"model_name": "m", "series": "a", "ts": at(0), "forecast": 1.0}
+    add_file(data_dir, "forecast_raw", [raw | {"forecast_run_id": run} for run in ("old", "new")])
+
+    assert foreline("adopt", "forecast_output") == 0
+    assert foreline("load-predictions", data_dir / "forecast_raw.parquet") == 0
+    assert foreline("tidy") == 0
+    stored = project.store.predictions.read().collect()
+    assert sorted(row.forecast_run_id for row in stored) == ["new", "old"]
+
+
 def test_errors_become_a_message_and_an_exit_code(foreline, project, capsys):
     assert foreline("train", "retired") == 1
     assert "'retired' is disabled" in capsys.readouterr().err
