@@ -36,35 +36,55 @@ def logged_predictions(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     return _with_run_details(predictions, runs).select(*LOGGED_PREDICTION_COLUMNS)
 
 
+def _model_runs(predictions: DataFrame) -> DataFrame:
+    return predictions.filter(F.isnotnull("forecast_run_id")).select(*MODEL_RUN).distinct()
+
+
 def _candidate_runs(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """The runs that can be a model's current one: they have a cutoff and predictions for it."""
-    with_cutoff = runs.filter(F.col("data_as_of_month").isNotNull())
-    return _with_run_details(predictions.select(*MODEL_RUN).distinct(), with_cutoff)
+    return _with_run_details(_model_runs(predictions), runs.filter(F.isnotnull("data_as_of_month")))
 
 
 def current_runs(predictions: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each model's newest run among those with its newest data cutoff."""
+    """The runs that are some model's newest among those with its newest data cutoff.
+
+    Runs are ranked rather than predictions, so only two columns of the history are read.
+    """
     run = F.struct("forecast_run_id", *RUN_DETAILS)
     return (
         _candidate_runs(predictions, runs)
         .groupBy("model_name")
         .agg(F.max_by(run, _precedence()).alias("run"))
-        .select("model_name", "run.*")
+        .select("run.*")
+        .dropDuplicates(["forecast_run_id"])
     )
 
 
-def latest_forecast(predictions: DataFrame, runs: DataFrame) -> DataFrame:
-    """The predictions of each model's current run.
+def predictions_of(predictions: DataFrame, runs: DataFrame) -> DataFrame:
+    """``logged_predictions`` for a materialized choice of runs.
 
-    Runs are ranked rather than predictions: two columns of the history are scanned to find the
-    winners. While these are few, their ids are also pushed into the second scan, which then skips
-    the files and row groups of all other runs.
+    While these are few, their ids are also pushed into the scan, which then skips the files and row
+    groups of all other runs.
     """
-    winners = materialize(current_runs(predictions, runs))
-    ids = [row[0] for row in winners.select("forecast_run_id").take(_MAX_PUSHED_RUNS + 1)]
+    ids = [row[0] for row in runs.select("forecast_run_id").take(_MAX_PUSHED_RUNS + 1)]
     if len(ids) <= _MAX_PUSHED_RUNS:
         predictions = predictions.filter(F.col("forecast_run_id").isin(ids))
-    return predictions.join(winners, MODEL_RUN).select(*LOGGED_PREDICTION_COLUMNS)
+    return logged_predictions(predictions, runs)
+
+
+def latest_forecast(
+    predictions: DataFrame, runs: DataFrame, names: Collection[str] | None = None
+) -> DataFrame:
+    """Every prediction of the current runs, or those stored under ``names`` in any case."""
+    winners = current_runs(predictions, runs)
+    if names is not None:
+        is_named = F.lower("model_name").isin([name.lower() for name in names])
+        # Counting instead of filtering first lets Spark reuse the scan that finds the winners.
+        per_run = _model_runs(predictions).groupBy("forecast_run_id")
+        wanted = per_run.agg(F.count_if(is_named).alias("named")).filter(F.col("named") > 0)
+        winners = winners.join(wanted, "forecast_run_id")
+        predictions = predictions.filter(is_named)
+    return predictions_of(predictions, materialize(winners))
 
 
 def current_run_timeline(predictions: DataFrame, runs: DataFrame) -> DataFrame:
@@ -84,11 +104,6 @@ def current_run_timeline(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def of_models(predictions: DataFrame, names: Collection[str]) -> DataFrame:
-    """The predictions of these models, whatever the case of their names."""
-    return predictions.filter(F.lower("model_name").isin([name.lower() for name in names]))
-
-
 def as_reported(predictions: DataFrame, models: DataFrame) -> DataFrame:
     """Label predictions like actuals, with the registry's model name and a lower-case series.
 

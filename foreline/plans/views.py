@@ -24,15 +24,14 @@ def enabled_panel(catalog: Catalog, only: Container[str] | None = None) -> Panel
 
 
 def current_forecast(catalog: Catalog, panel: Panel) -> DataFrame:
-    """The current predictions of a panel's models; the runs of other models are not ranked."""
-    predictions = reports.of_models(catalog.table(PREDICTIONS), panel.names)
-    return reports.latest_forecast(predictions, catalog.table(RUNS))
+    """The current predictions of a panel's models."""
+    return reports.latest_forecast(catalog.table(PREDICTIONS), catalog.table(RUNS), panel.names)
 
 
 def model_forecast(catalog: Catalog, model_name: str) -> DataFrame:
     """The current predictions stored under exactly this name, registered or not."""
-    predictions = catalog.table(PREDICTIONS).filter(F.col("model_name") == model_name)
-    return reports.latest_forecast(predictions, catalog.table(RUNS))
+    latest = reports.latest_forecast(catalog.table(PREDICTIONS), catalog.table(RUNS), [model_name])
+    return latest.filter(F.col("model_name") == model_name)
 
 
 def trend_line(catalog: Catalog, only: Container[str] | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
--- The rows of each model's best-ranked run.
+-- All rows of the runs that rank best for some model.
 -- uses: forecast_history
 SELECT * FROM forecast_history
-WHERE data_as_of_month IS NOT NULL
-QUALIFY 1 = rank() OVER (
-    PARTITION BY model_name ORDER BY data_as_of_month DESC, run_timestamp DESC, forecast_run_id DESC
+WHERE forecast_run_id IN (
+    SELECT last(forecast_run_id ORDER BY data_as_of_month, run_timestamp, forecast_run_id)
+    FROM forecast_history
+    WHERE data_as_of_month IS NOT NULL
+    GROUP BY model_name
 )

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from foreline.functions.periods import month_start
 from foreline.operators.accuracy import has_interval, side_missed
-from foreline.operators.reports import MODEL_RUN, RUN_DETAILS, current_runs
+from foreline.operators.reports import MODEL_RUN, RUN_DETAILS, current_runs, predictions_of
 from foreline.sources import files, schemas
 from foreline.sources.scratch import materialize, shared_folder
 from foreline.sources.stored_table import Notes, StoredTable
@@ -21,76 +21,73 @@ from foreline.streaming.live_table import (
     write_changes,
 )
 
-# The current forecast is stored in these parts, by model. They are fixed for the life of a table.
-_BUCKETS = [str(number) for number in range(16)]
-_WAITING = "waiting"
+# The current forecast is stored in this many parts, by run. It is fixed for the life of a table.
+_BUCKETS = 16
 
 # Tables that get a small append with every batch are compacted once they have this many.
 _MAX_APPENDS = 32
 
-_PREDICTIONS = StructType([*schemas.PREDICTIONS, *(schemas.RUNS[name] for name in RUN_DETAILS)])
+_RUN = "forecast_run_id"
+_CURRENT = StructType([*schemas.PREDICTIONS, *(schemas.RUNS[name] for name in RUN_DETAILS)])
+_SIZES = schemas.schema_of(**dict.fromkeys(MODEL_RUN, schemas.TEXT), count=schemas.BIGINT)
 
 
 def _bucket() -> Column:
-    return F.pmod(F.xxhash64("model_name"), F.lit(len(_BUCKETS))).cast("string")
+    return F.pmod(F.xxhash64(_RUN), F.lit(_BUCKETS)).cast("string")
 
 
 class _CurrentForecast:
     """The tables behind ``live_latest_forecast``.
 
-    A model's winner only ever gets better, so the predictions of a logged run that lost can be
-    forgotten. What is kept is the run log, the current forecast, and the predictions that still
-    wait for their log row. A batch rewrites only the buckets of models that have a new contender.
+    Arriving predictions and log rows are appended, along with the number of predictions per model
+    and run. The winners are found from these small tables alone, and only the buckets of runs that
+    won, lost or grew are rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._runs = StoredTable(spark, f"{path}/runs", schemas.RUNS)
-        self._predictions = StoredTable(spark, f"{path}/table", _PREDICTIONS)
-
-    def read(self) -> DataFrame:
-        """The current forecast, without the waiting predictions."""
-        return self._predictions.read(_BUCKETS)
+        self._sizes = StoredTable(spark, f"{path}/sizes", _SIZES)
+        self._history = StoredTable(spark, f"{path}/history", schemas.PREDICTIONS)
+        self.current = StoredTable(spark, f"{path}/table", _CURRENT)
 
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
         """Take one batch. If it is offered again, a table that already has it is left alone."""
-        if has_batch(self._predictions, batch_id):
-            return
         with files.temporary_folder(self._spark, shared_folder(self._spark)) as scratch:
-            # The batch is read once for its log rows and run ids, and once more for the rows kept.
-            keys = (f"prediction.{name}" for name in MODEL_RUN)
-            outline = materialize(arrivals.select("run", *keys).distinct(), scratch)
-            self._log(outline.dropna(subset="run").select("run.*"), batch_id)
-            parts, winners = self._contest(outline.select(*MODEL_RUN))
-            arrived = arrivals.dropna(subset="prediction").select("prediction.*")
-            self._keep(arrived, parts, materialize(winners, scratch), batch_id)
-
-    def _log(self, runs: DataFrame, batch_id: int) -> None:
-        if not has_batch(self._runs, batch_id):
-            self._runs.compact(_MAX_APPENDS)
-            self._runs.append(runs, batch_note(batch_id))
-
-    def _contest(self, arrived: DataFrame) -> tuple[list[str], DataFrame]:
-        """The parts that may change, and the winning run of each model in them."""
-        runs = self._runs.read()
-        waiting = self._predictions.read([_WAITING]).select(*MODEL_RUN).distinct()
-        contenders = arrived.union(waiting).join(runs, "forecast_run_id", "left_semi")
-        buckets = [bucket for (bucket,) in contenders.select(_bucket()).distinct().collect()]
-        incumbents = self._predictions.read(buckets).select(*MODEL_RUN)
-        return [_WAITING, *buckets], current_runs(incumbents.unionByName(contenders), runs)
-
-    def _keep(self, rows: DataFrame, parts: list[str], winners: DataFrame, batch_id: int) -> None:
-        """Rewrite ``parts`` with those of their rows and of the new ones that win or still wait."""
-        logged = self._runs.read().select("forecast_run_id", F.lit(True).alias("is_logged"))
-        waits, wins = F.isnull("is_logged"), F.isnotnull("data_as_of_month")
-        kept = (
-            rows.unionByName(self._predictions.read(parts).drop(*RUN_DETAILS))
-            .join(logged, "forecast_run_id", "left")
-            .join(winners, MODEL_RUN, "left")
-            .filter(waits | wins)
+            self._record(arrivals, batch_id, scratch)
+            self._replace(materialize(self._changed_runs(), scratch))
+
+    def _record(self, arrivals: DataFrame, batch_id: int, scratch: str) -> None:
+        keys = (f"prediction.{name}" for name in MODEL_RUN)
+        outline = materialize(arrivals.groupBy("run", *keys).count(), scratch)
+        additions = {
+            self._runs: outline.dropna(subset="run").select("run.*"),
+            self._sizes: outline.dropna(subset=_RUN),
+            self._history: arrivals.dropna(subset="prediction").select("prediction.*"),
+        }
+        for table, rows in additions.items():
+            if not has_batch(table, batch_id):
+                table.append(rows, batch_note(batch_id))
+        self._runs.compact(_MAX_APPENDS)
+        self._sizes.compact(_MAX_APPENDS)
+
+    def _changed_runs(self) -> DataFrame:
+        """The runs that show another number of rows than they are ``due``, null if none is."""
+        sizes = self._sizes.read()
+        due = sizes.groupBy(_RUN).agg(F.sum("count").alias("due"))
+        shown = self.current.read().groupBy(_RUN).agg(F.count("*").alias("shown"))
+        return (
+            current_runs(sizes, self._runs.read())
+            .join(due, _RUN)
+            .join(shown, _RUN, "full")
+            .filter(~F.equal_null("due", "shown"))
         )
-        part = F.when(waits, _WAITING).otherwise(_bucket())
-        self._predictions.replace_parts(kept, part, parts, batch_note(batch_id))
+
+    def _replace(self, changed: DataFrame) -> None:
+        if buckets := [bucket for (bucket,) in changed.select(_bucket()).distinct().collect()]:
+            unchanged = self.current.read(buckets).join(changed, _RUN, "left_anti")
+            fresh = predictions_of(self._history.read(), changed.dropna(subset="due"))
+            self.current.replace_parts(fresh.unionByName(unchanged), _bucket(), buckets)
 
 
 def live_latest_forecast(predictions: DataFrame, runs: DataFrame, path: str) -> LiveTable:
@@ -100,7 +97,7 @@ def live_latest_forecast(predictions: DataFrame, runs: DataFrame, path: str) ->
         runs.select(F.struct("*").alias("run")), allowMissingColumns=True
     )
     writer = checkpointed(arrivals, path).foreachBatch(tables.apply)
-    return LiveTable(predictions.sparkSession, writer, tables.read)
+    return LiveTable(predictions.sparkSession, writer, tables.current.read)
 
 
 def live_interval_alerts(clinic_reports: DataFrame, forecast: DataFrame, path: str) -> LiveTable:

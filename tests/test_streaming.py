@@ -139,6 +139,10 @@ def test_the_current_forecast_waits_for_the_log_and_survives_stops(spark, data_d
     with stop_at("table", after_commit=True):
         current_after([prediction_row("new", "b")])
     assert current_after() == ["new-a-1", "new-a-1", "new-b-1"]
+
+    old_rows = ["old-a-1", "old-elsewhere-1", "old-late-1"]
+    revived = current_after([prediction_row("old", "elsewhere", model_name="another")])
+    assert revived == ["new-a-1", "new-a-1", "new-b-1", *old_rows]
     assert set(scratch.rglob("*.parquet")) == scratch_before
 
 
