@@ -40,6 +40,7 @@ def test_a_project_with_only_its_own_input(spark, foreline, tmp_path, data_dir,
 
 def test_the_care_gap_cutoff_can_be_moved(spark, foreline, tmp_path, data_dir):
     add_file(data_dir, "dim_fqhc", [])
+    add_file(data_dir, "fact_high_utilizer", [])
     gaps = [{"gap_date": month(t), "dim_member_key": 1} for t in (70, 71, 72)]
     add_file(data_dir, "fact_care_gaps", gaps)
     output = str(tmp_path / "mart")
