@@ -31,6 +31,9 @@ METHOD = "SEASONAL_TREND_OLS"
 # Periods are whole numbers, so a real spread is at least 0.5; anything less is float noise.
 _LEAST_SPREAD = 0.25
 
+# Residuals below this share of a series' variation are what a subtraction leaves of a perfect fit.
+_LEAST_UNEXPLAINED = 1e-14
+
 
 def _summarize(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Reduce each series to its slots, and to its centered sums within them."""
@@ -98,7 +101,8 @@ def _parameters() -> dict[str, Column]:
     """The columns of a fitted series, from its centered sums."""
     spread = F.when(F.col("tt") > _LEAST_SPREAD, F.col("tt")).otherwise(0.0)
     slope = F.zeroifnull(F.try_divide("ty", spread))
-    unexplained = F.greatest(F.col("yy") - slope * F.col("ty"), F.lit(0.0))
+    remainder = F.col("yy") - slope * F.col("ty")
+    unexplained = F.when(remainder > F.col("yy") * _LEAST_UNEXPLAINED, remainder).otherwise(0.0)
     freedom = F.col("observations") - F.size("slots") - 1
     return {
         "observations": F.col("observations"),

@@ -38,6 +38,11 @@ def test_noiseless_histories_continue_exactly(spark):
     assert found["huge", 1].yhat_upper - 10**12 == pytest.approx(13, abs=0.01)
 
 
+def test_a_perfect_fit_has_no_interval_from_float_noise(spark):
+    lines = {str(n): {t: 1000 + n * t for t in range(-30, 40 + n, 3)} for n in range(1, 30)}
+    assert {row.standard_error for row in predictions(spark, lines, 1).values()} == {0.0}
+
+
 def test_a_horizon_below_one_predicts_nothing(spark):
     assert not predictions(spark, {"flat": dict.fromkeys(range(12), 1)}, 0)
 
