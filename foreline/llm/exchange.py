@@ -96,7 +96,7 @@ def move_gains(bigrams: np.ndarray, own: int, sides: np.ndarray, repeats: float)
         touched = cells[:, added > 0]
         gains += (_xlogx(touched + added[added > 0]) - _xlogx(touched)).sum(axis=1)
     # On the diagonal both sides and the repeats land in the same cell.
-    inner, sizes = rest.diagonal(), rest.sum(axis=1)
+    inner, sizes = rest.diagonal(), rest.sum(axis=1) + before
     gains += _xlogx(inner + after + before + repeats) + _xlogx(inner)
     gains -= _xlogx(inner + after) + _xlogx(inner + before)
     return gains - 2 * (_xlogx(sizes + after.sum() + repeats) - _xlogx(sizes))
