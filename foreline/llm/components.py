@@ -57,9 +57,9 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _unfinished_centres(links: DataFrame) -> DataFrame:
     """The smaller ends whose star is not a whole component: they, or one of their nodes, link on."""
-    degrees = materialize(links.groupBy("node").count())
-    shared = links.join(degrees.filter("count > 1"), "node").select("other")
-    return shared.union(degrees.select("node")).distinct()
+    ends = links.select(F.explode(F.array("node", "other")).alias("node"))
+    inner = materialize(ends.groupBy("node").count().filter("count > 1"))
+    return links.join(inner, "node").select("other").union(links.select("node")).distinct()
 
 
 def _flatten(links: pa.Table) -> pa.Table:
