@@ -15,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from foreline.sources import files
@@ -25,6 +25,8 @@ from foreline.sources.schemas import DOUBLE, INT, SOURCE_TABLES, TEXT, schema_of
 
 def sample_tables(size: str) -> str:
     """The folder of the sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
@@ -106,7 +108,40 @@ def stop_at(table: str, after_commit: bool = False) -> Iterator[None]:
 def executed_plan(result: DataFrame) -> str:
     """Run a query, and return the physical plan that it ended up with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    lines, skipped_from = [], None
+    for line in result._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skipped_from is None or depth < skipped_from:
+            skipped_from = depth if "== Initial Plan ==" in line else None
+            lines.append(line)
+    return "\n".join(lines)
+
+
+@contextmanager
+def no_jobs(spark: SparkSession) -> Iterator[None]:
+    """Fail if the block starts a Spark job."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert not context.statusTracker().getJobIdsForGroup(group)
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the physical plan of everything that the block writes."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield plans
 
 
 def add_file(data_dir: Path, table: str, rows: Iterable[Mapping[str, Any]] | pa.Table) -> None:
@@ -123,11 +158,9 @@ def add_file(data_dir: Path, table: str, rows: Iterable[Mapping[str, Any]] | pa.
 def run_sql(sql: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of a folder."""
     connection = duckdb.connect()
-    for table in SOURCE_TABLES:
-        path = Path(data_dir) / f"{table}.parquet"
-        if path.exists():
-            pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{pattern}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
     result = connection.sql(sql)
     return list(result.columns), result.fetchall()
 
