@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from foreline.functions.periods import MONTHLY, month_start
 from foreline.operators.care_series import GAP_CENTER, member_gaps
 from foreline.operators.run_log import timed_runs
+from foreline.sources.scratch import materialize
 
 # 2**14 HyperLogLog buckets give a standard error of 0.8%; small sets take far less room.
 _SKETCH_BITS = 14
@@ -27,18 +28,21 @@ def _member_sketches(facts: DataFrame, *keys: str) -> DataFrame:
 def members_by_plan_with_totals(plan_gaps: DataFrame) -> DataFrame:
     """Distinct members per plan and month, per plan, per month and overall.
 
-    The facts are sketched once at the finest level, and the totals merge those sketches.
+    The facts are sketched once at the finest level, and the totals merge those sketches. The
+    overall row is there even without any facts.
     """
     keys = ("health_plan", "vb_report_month")
-    level = F.get(F.lit(["plan_month", "plan", "month", "all"]), F.grouping_id().cast("int"))
+    level = F.get(F.lit(["plan_month", "plan", "month"]), F.grouping_id().cast("int"))
+    totals = (
+        F.zeroifnull(F.sum("fact_rows")).alias("fact_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("members")).alias("approx_members"),
+    )
+    finest = materialize(_member_sketches(plan_gaps, *keys))
+    grouped = finest.groupingSets([keys, keys[:1], keys[1:]], *keys)
+    overall = finest.agg(F.lit("all").alias("rollup_level"), *totals)
     return (
-        _member_sketches(plan_gaps, *keys)
-        .cube(*keys)
-        .agg(
-            level.alias("rollup_level"),
-            F.sum("fact_rows").alias("fact_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("members")).alias("approx_members"),
-        )
+        grouped.agg(level.alias("rollup_level"), *totals)
+        .unionByName(overall, allowMissingColumns=True)
         .select("rollup_level", *keys, "fact_rows", "approx_members")
     )
 
