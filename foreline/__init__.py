@@ -7,11 +7,14 @@ from foreline.errors import (
     ForelineError,
     RunIdInUse,
 )
+from foreline.plans.backfilling import backfill
 from foreline.plans.building import build, refresh_forecasts
 from foreline.plans.forecasting import Cutoff, forecast, forecast_all
 from foreline.plans.project import Project
 from foreline.plans.quality import check_all
+from foreline.plans.refreshing import refresh_due
 from foreline.plans.training import train, train_all
+from foreline.plans.trials import try_method
 from foreline.session import build_session
 from foreline.sources.registry import Model
 from foreline.sources.store import ForecastStore
@@ -26,12 +29,15 @@ __all__ = [
     "Model",
     "Project",
     "RunIdInUse",
+    "backfill",
     "build",
     "build_session",
     "check_all",
     "forecast",
     "forecast_all",
+    "refresh_due",
     "refresh_forecasts",
     "train",
     "train_all",
+    "try_method",
 ]

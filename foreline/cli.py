@@ -9,13 +9,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from foreline.errors import ForelineError
+from foreline.errors import ForecastFailed, ForelineError
 from foreline.operators.care_series import CARE_GAP_CUTOFF
-from foreline.plans import building, forecasting, loading, quality, training
+from foreline.operators.methods import DEFAULT_METHOD, METHODS
+from foreline.plans import (
+    backfilling,
+    building,
+    forecasting,
+    loading,
+    quality,
+    refreshing,
+    training,
+)
 from foreline.plans.project import Project
 from foreline.session import build_session
 from foreline.sources import schemas
-from foreline.sources.registry import MAX_MODELS, read_registry_csv
+from foreline.sources.registry import read_registry_csv
 from foreline.sources.store import DEFAULT_DATABASE, DEFAULT_SCHEMA, ForecastStore
 
 Command = Callable[[Project, argparse.Namespace], None]
@@ -23,7 +32,7 @@ Command = Callable[[Project, argparse.Namespace], None]
 
 def _show(summary: DataFrame) -> None:
     """Print a result that has at most one row per model or check."""
-    summary.show(MAX_MODELS, truncate=False)
+    summary.show(summary.count(), truncate=False)
 
 
 def _build(project: Project, args: argparse.Namespace) -> None:
@@ -35,7 +44,9 @@ def _build(project: Project, args: argparse.Namespace) -> None:
 
 def _train(project: Project, args: argparse.Namespace) -> None:
     """Train one model, or all enabled ones."""
-    _show(training.train(project, args.model) if args.model else training.train_all(project))
+    registry = project.registry()
+    models = [registry.lookup(args.model)] if args.model else registry.enabled()
+    _show(training.train_models(project, models, args.method))
 
 
 def _forecast(project: Project, args: argparse.Namespace) -> None:
@@ -52,7 +63,24 @@ def _forecast_all(project: Project, _: argparse.Namespace) -> None:
 
 def _refresh(project: Project, args: argparse.Namespace) -> None:
     """Train and run every enabled model, and write the trend line to a new folder."""
-    building.refresh_forecasts(project, args.registry).write.parquet(args.output)
+    building.refresh_forecasts(project, args.registry, args.method).write.parquet(args.output)
+
+
+def _refresh_due(project: Project, args: argparse.Namespace) -> None:
+    """Retrain the models that are due and run all; fail at the end if any of them did."""
+    refresh = refreshing.refresh_due(project, args.method)
+    _show(refresh.outcomes.select("model_name", "reason", "trained", "status", "error_message"))
+    if refresh.failures:
+        raise ForecastFailed(f"These models failed: {', '.join(refresh.failures)}")
+
+
+def _backfill(project: Project, args: argparse.Namespace) -> None:
+    """Add the runs that a model would have made in a range of past months."""
+    _show(backfilling.backfill(project, args.model, args.first, args.last, args.prefix))
+
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
 
 
 def _export(project: Project, args: argparse.Namespace) -> None:
@@ -67,13 +95,13 @@ def _load_registry(project: Project, args: argparse.Namespace) -> None:
 
 def _load_predictions(project: Project, args: argparse.Namespace) -> None:
     """Append an outside forecaster's Parquet delivery to the forecast history."""
-    raw = project.spark.read.schema(schemas.RAW_PREDICTIONS).parquet(args.path)
+    raw = schemas.conforming(project.spark.read.parquet(args.path), "forecast_raw")
     loading.load_raw_predictions(project.store, raw)
 
 
 def _load_statuses(project: Project, args: argparse.Namespace) -> None:
     """Merge Parquet status reports into the run log."""
-    reports = project.spark.read.schema(schemas.RUNS).parquet(args.path)
+    reports = schemas.conforming(project.spark.read.parquet(args.path), "run_status_feed")
     loading.load_status_reports(project.store, reports)
 
 
@@ -83,14 +111,14 @@ def _adopt(project: Project, args: argparse.Namespace) -> None:
 
 
 def _tidy(project: Project, _: argparse.Namespace) -> None:
-    """Compact the logs, and list the folders that the store no longer needs."""
+    """Compact the histories, and list the folders that the store no longer needs."""
     for folder in project.store.tidy():
         print(folder)
 
 
-def _check(project: Project, _: argparse.Namespace) -> None:
+def _check(project: Project, args: argparse.Namespace) -> None:
     """Run all declared checks, and fail if any of them does."""
-    report = quality.check_all(project.catalog)
+    report = quality.check_all(project, args.relations)
     _show(report.results.orderBy("relation", "column_name"))
     _show(report.verdicts().orderBy("relation"))
     if not report.passed():
@@ -122,9 +150,18 @@ def _parser() -> argparse.ArgumentParser:
     build = add("build", _build)
     build.add_argument("--model", help="also train and run this model")
     build.add_argument("--full-refresh", action="store_true", help="rewrite the registry anyway")
-    for command in (build, add("refresh", _refresh, "output")):
+    refresh, train = add("refresh", _refresh, "output"), add("train", _train)
+    for command in (build, refresh):
         command.add_argument("--registry", help="the registry's CSV file")
-    add("train", _train).add_argument("model", nargs="?")
+    for command in (train, refresh):
+        command.add_argument("--method", choices=METHODS, default=DEFAULT_METHOD)
+    train.add_argument("model", nargs="?")
+    refresh_due = add("refresh-due", _refresh_due)
+    refresh_due.add_argument("--method", choices=METHODS, help="by default each model's last one")
+    backfill = add("backfill", _backfill, "model")
+    for end in ("first", "last"):
+        backfill.add_argument(end, type=_month, help=f"the {end} month, as yyyy-mm")
+    backfill.add_argument("--prefix", default="backfill-", help="what the run ids start with")
     forecast = add("forecast", _forecast, "model")
     forecast.add_argument("--run-id")
     forecast.add_argument("--periods", type=int, help="a horizon other than the registry's")
@@ -134,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--cutoff-column", help="log the last date of this column")
     forecast.add_argument("--training-cutoff", action="store_true", help="log the training's end")
     add("forecast-all", _forecast_all)
-    add("check", _check)
+    add("check", _check).add_argument("relations", nargs="*", help="by default all")
     add("tidy", _tidy)
     add("export", _export, "relation", "output")
     add("adopt", _adopt).add_argument("histories", nargs="+")

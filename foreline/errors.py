@@ -1,5 +1,10 @@
 """The errors that jobs raise on purpose."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
+
 
 class ForelineError(Exception):
     """Base class of the errors below."""
@@ -19,3 +24,12 @@ class ForecastFailed(ForelineError):
 
 class ConcurrentWrite(ForelineError):
     """Another job changed a stored table first. Nothing was committed; the job can be repeated."""
+
+
+@contextmanager
+def configured(what: str) -> Iterator[None]:
+    """Report a query that Spark cannot resolve as a ``ConfigurationError`` about ``what``."""
+    try:
+        yield
+    except AnalysisException as error:
+        raise ConfigurationError(f"{what}: {str(error).strip().splitlines()[0]}") from error

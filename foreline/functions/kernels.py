@@ -104,10 +104,10 @@ def _filter_states(
     The prior covers slope and season; the level starts out all but unknown. Returns each series'
     state (level, slope, effects) at its last period, and the covariance of that state.
     """
-    count, size = len(y), 1 + len(prior_mean)
+    count, size = len(y), 1 + prior_mean.shape[-1]
     rows = np.arange(count)
     typical = np.nanmedian(np.where(real, y, np.nan), axis=1)
-    state = np.column_stack([typical, np.tile(prior_mean, (count, 1))])
+    state = np.column_stack([typical, np.broadcast_to(prior_mean, (count, size - 1))])
     covariance = np.zeros((count, size, size))
     covariance[:, 0, 0], covariance[:, 1:, 1:] = 1.0, prior_covariance
     for period, gap, value, counts in zip(t.T, np.diff(t, prepend=t[:, :1]).T, y.T, real.T):
@@ -142,22 +142,27 @@ def effect_moments(
     return np.hstack([effects, products.reshape(len(y), -1)])
 
 
-def predict_ahead(
+def final_states(
     t: np.ndarray,
     y: np.ndarray,
     real: np.ndarray,
     noise: np.ndarray,
-    first_t: np.ndarray,
+    population: np.ndarray,
     *,
-    periods: int,
-    prior_mean: np.ndarray,
-    prior_covariance: np.ndarray,
+    prior_means: np.ndarray,
+    prior_covariances: np.ndarray,
 ) -> np.ndarray:
-    """Each series' expected values for ``periods`` periods, followed by their standard errors."""
-    state, error = _filter_states(t, y, real, noise, prior_mean, prior_covariance)
-    season = len(prior_mean) - 1
-    targets = first_t[:, None] + np.arange(periods)
-    steps = targets - t[:, -1:]
-    loadings = np.dstack([np.ones_like(steps), steps, np.eye(season)[targets % season]])
-    variance = (loadings @ error * loadings).sum(axis=2) + noise[:, None] * (1 + _DRIFT * steps)
-    return np.hstack([(loadings * state[:, None]).sum(axis=2), np.sqrt(variance)])
+    """Filter each series from its population's prior, and keep what ``pooled.state`` describes."""
+    prior = prior_means[population], prior_covariances[population]
+    state, error = _filter_states(t, y, real, noise, *prior)
+    variances = error.diagonal(axis1=1, axis2=2)
+    return np.column_stack(
+        [
+            state[:, 1],
+            variances[:, 1],
+            _DRIFT * noise,
+            state[:, :1] + state[:, 2:],
+            variances[:, :1] + variances[:, 2:] + 2 * error[:, 0, 2:] + noise[:, None],
+            error[:, 1, :1] + error[:, 1, 2:],
+        ]
+    )

@@ -40,10 +40,14 @@ def sums(measures: Sequence[str]) -> list[Column]:
     return [F.sum(measure).alias(measure) for measure in measures]
 
 
+def center_names(centers: DataFrame, key: str, name: str) -> DataFrame:
+    """Each center's key as ``key``, and its ``name`` column as ``fqhc``."""
+    return centers.select(F.col("dim_fqhc_key").alias(key), F.col(name).alias("fqhc"))
+
+
 def with_center_name(facts: DataFrame, centers: DataFrame, key: str, name: str) -> DataFrame:
     """Add ``fqhc``: the ``name`` column of the center that ``key`` points to."""
-    names = centers.select(F.col("dim_fqhc_key").alias(key), F.col(name).alias("fqhc"))
-    return facts.join(names, key, "left")
+    return facts.join(center_names(centers, key, name), key, "left")
 
 
 def member_gaps(gaps: DataFrame, before: date | None = None) -> DataFrame:
@@ -84,14 +88,6 @@ def _count_members(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]
     )
 
 
-def _sum_by_center(
-    rows: DataFrame, centers: DataFrame, key: str, name: str, month: str, measures: Sequence[str]
-) -> DataFrame:
-    """Sums per center name and month. Only the sums per key meet the center table."""
-    by_key = rows.groupBy(key, month).agg(*sums(measures))
-    return with_center_name(by_key, centers, key, name).groupBy(month, "fqhc").agg(*sums(measures))
-
-
 def members_by_plan(plan_gaps: DataFrame) -> DataFrame:
     """Distinct members with a care gap per report date and health plan; no row is left out."""
     return _count_members(plan_gaps, ["vb_report_month", "health_plan"])
@@ -104,34 +100,42 @@ def care_gaps_by_center(
     return _count_members(center_gaps(gaps, centers, before), ["fqhc", "gap_month"], GAP_MEASURES)
 
 
-def utilization_by_center(visits: DataFrame, centers: DataFrame, name: str = "fqhc") -> DataFrame:
-    """Emergency visits, stays and readmissions per month and center, as ``name`` calls it."""
-    rows = dated_visits(visits)
-    return _sum_by_center(rows, centers, "dim_fqhc_key", name, "visit_month", UTILIZATION_MEASURES)
+def gap_flows(gaps: DataFrame, centers: DataFrame, before: date = CARE_GAP_CUTOFF) -> DataFrame:
+    """The opened and closed gaps of ``care_gaps_by_center``, without its costly member count."""
+    flows = sums(("open_care_gaps_count", "closed_care_gaps_count"))
+    by_key = member_gaps(gaps, before).groupBy(GAP_CENTER, "gap_month").agg(*flows)
+    named = with_center_name(by_key, centers, GAP_CENTER, "fqhc_short")
+    return named.groupBy("fqhc", "gap_month").agg(*flows)
 
 
-def care_gap_mart(
-    gaps: DataFrame, visits: DataFrame, centers: DataFrame, before: date = CARE_GAP_CUTOFF
-) -> DataFrame:
+def visit_sums(visits: DataFrame, *more_keys: Column) -> DataFrame:
+    """Hospital use per center key and month. Only these sums ever meet the center table."""
+    keys = ("dim_fqhc_key", "visit_month", *more_keys)
+    return dated_visits(visits).groupBy(*keys).agg(*sums(UTILIZATION_MEASURES))
+
+
+def utilization_by_center(by_key: DataFrame, centers: DataFrame, name: str = "fqhc") -> DataFrame:
+    """``visit_sums`` per month and center, as ``name`` calls it."""
+    named = with_center_name(by_key, centers, "dim_fqhc_key", name)
+    return named.groupBy("visit_month", "fqhc").agg(*sums(UTILIZATION_MEASURES))
+
+
+def care_gap_mart(flows: DataFrame, visits_by_key: DataFrame, centers: DataFrame) -> DataFrame:
     """Backlog, opened and closed gaps, closure rate and emergency visits per center and month.
 
-    There is a row for each row of the care-gap series. The unnamed centers are not known to be the
-    same ones in both fact tables, so they get no visits.
+    There is a row for each row of ``gap_flows``. The unnamed centers are not known to be the same
+    ones in both fact tables, so they get no visits.
     """
-    kept, counts = member_gaps(gaps, before), ("open_care_gaps_count", "closed_care_gaps_count")
-    use = utilization_by_center(visits, centers, "fqhc_short")
-    opened, closed = map(F.col, counts)
+    use = utilization_by_center(visits_by_key, centers, "fqhc_short")
+    use = use.withColumnRenamed("visit_month", "gap_month")
+    opened, closed = F.col("open_care_gaps_count"), F.col("closed_care_gaps_count")
     months_so_far = Window.partitionBy("fqhc").orderBy("gap_month")
-    return (
-        _sum_by_center(kept, centers, GAP_CENTER, "fqhc_short", "gap_month", counts)
-        .join(use.withColumnRenamed("visit_month", "gap_month"), ["gap_month", "fqhc"], "left")
-        .select(
-            F.col("fqhc").alias("fqhc_short"),
-            F.col("gap_month").alias("report_month"),
-            F.sum(opened).over(months_so_far).alias("backlog_open_care_gaps"),
-            opened.alias("eligible_open_care_gaps"),
-            closed.alias("eligible_closed_care_gaps"),
-            F.try_divide(closed, opened + closed).alias("closure_rate"),
-            F.zeroifnull("total_ed_visits").alias("er_visit_count"),
-        )
+    return flows.join(use, ["gap_month", "fqhc"], "left").select(
+        F.col("fqhc").alias("fqhc_short"),
+        F.col("gap_month").alias("report_month"),
+        F.sum(opened).over(months_so_far).alias("backlog_open_care_gaps"),
+        opened.alias("eligible_open_care_gaps"),
+        closed.alias("eligible_closed_care_gaps"),
+        F.try_divide(closed, opened + closed).alias("closure_rate"),
+        F.zeroifnull("total_ed_visits").alias("er_visit_count"),
     )

@@ -8,10 +8,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foreline.errors import ConfigurationError
+from foreline.sources.published import quoted
 from foreline.sources.scratch import materialize
 
 NOT_NULL = "not_null"
@@ -30,7 +33,7 @@ class Check:
 
     def fails(self) -> Column:
         """Whether a row breaks the rule."""
-        return ~self.holds(F.col(self.column))
+        return ~self.holds(F.col(quoted(self.column)))
 
 
 def not_null(*columns: str) -> list[Check]:
@@ -39,7 +42,10 @@ def not_null(*columns: str) -> list[Check]:
 
 
 def unique(column: str) -> Check:
-    """No value occurs twice. Each repeated value is one failure."""
+    """No value occurs twice, or no combination of columns that are separated by commas.
+
+    Each repeated value or combination is one failure.
+    """
     return Check(column, UNIQUE)
 
 
@@ -53,6 +59,26 @@ def expression(column: str, holds: Callable[[Column], Column]) -> Check:
     return Check(column, EXPRESSION, holds)
 
 
+def declared(entry: Any) -> Check:
+    """The check that an entry of a checks file asks for, such as one of these::
+
+    {"check": "not_null", "column": "site"}
+    {"check": "unique", "column": "site,week"}
+    {"check": "accepted_values", "column": "kind", "values": ["new", "repeat"]}
+    {"check": "expression", "column": "calls", "holds": "calls >= 0"}
+    """
+    match entry:
+        case {"check": "not_null", "column": str(column)}:
+            return not_null(column)[0]
+        case {"check": "unique", "column": str(column)}:
+            return unique(column)
+        case {"check": "accepted_values", "column": str(column), "values": [*values]}:
+            return accepted_values(column, *values)
+        case {"check": "expression", "column": str(column), "holds": str(rule)}:
+            return expression(column, lambda value: value.isNull() | F.expr(rule))
+    raise ConfigurationError(f"This is no known kind of check: {entry!r}")
+
+
 def _result(check: Check, failures: Column) -> Column:
     return F.struct(
         F.lit(check.column).alias("column_name"),
@@ -62,8 +88,10 @@ def _result(check: Check, failures: Column) -> Column:
 
 
 def _repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    counts = rows.filter(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("_rows"))
-    return counts.filter(F.col("_rows") > 1).select(column)
+    keys = [quoted(name.strip()) for name in column.split(",")]
+    complete = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    counts = rows.filter(complete).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return counts.filter(F.col("_rows") > 1).drop("_rows")
 
 
 def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:

@@ -19,6 +19,7 @@ from foreline.errors import ConfigurationError
 from foreline.functions.numeric import is_finite
 from foreline.functions.periods import GRAINS
 from foreline.sources.catalog import Catalog
+from foreline.sources.published import quoted
 from foreline.sources.registry import Model, models_frame
 from foreline.sources.scratch import materialize
 
@@ -32,7 +33,7 @@ def input_column(rows: DataFrame, name: str, relation: str) -> Column:
     """The column of ``rows`` with this name, ignoring case; an error if it is missing."""
     for candidate in rows.columns:
         if candidate.lower() == name.lower():
-            return F.col("`" + candidate.replace("`", "``") + "`")
+            return F.col(quoted(candidate))
     raise ConfigurationError(f"Input {relation!r} has no column {name!r}")
 
 
@@ -41,6 +42,11 @@ def is_usable() -> Column:
     return F.col("period").isNotNull() & is_finite(F.col("value"))
 
 
+def dated_before(day: Column) -> Column:
+    """False only for a panel row whose period is ``day`` or later."""
+    return F.coalesce(F.col("period") < day, F.lit(True))
+
+
 @dataclass(frozen=True)
 class _Input:
     """One scan for models that differ only in their target: ``series``, ``period``, ``targets``."""
@@ -50,9 +56,8 @@ class _Input:
     targets: list[str]
 
     @classmethod
-    def read(cls, models: list[Model], catalog: Catalog) -> _Input:
+    def read(cls, models: list[Model], source: DataFrame) -> _Input:
         shared = models[0]
-        source = catalog.table(shared.input_ref)
         targets = {f"target_{place}": model.target_colname for place, model in enumerate(models)}
 
         def column(name: str, kind: str, alias: str) -> Column:
@@ -80,6 +85,15 @@ def _own(columns: Sequence[str]) -> Column:
     return F.expr(f"CASE place {cases} END")
 
 
+def by_input(models: Sequence[Model]) -> list[list[Model]]:
+    """The models in groups that differ only in their target, and so can share a scan."""
+    sharing = defaultdict(list)
+    for model in models:
+        layout = (model.input_ref, model.series_colname, model.timestamp_colname)
+        sharing[tuple(map(str.lower, layout))].append(model)
+    return list(sharing.values())
+
+
 class Panel:
     """The inputs of some models. Making one fails if an input or a column is missing."""
 
@@ -89,21 +103,22 @@ class Panel:
         self.models = list(models)
         self.names = [model.model_name for model in models]
         self._spark = catalog.spark
-        sharing = defaultdict(list)
-        for model in models:
-            layout = (model.input_ref, model.series_colname, model.timestamp_colname)
-            sharing[tuple(map(str.lower, layout))].append(model)
-        self._inputs = [_Input.read(group, catalog) for group in sharing.values()]
+        tables = catalog.tables(model.input_ref for model in models)
+        self._inputs = [_Input.read(some, tables[some[0].input_ref]) for some in by_input(models)]
 
     def names_frame(self) -> DataFrame:
         """One row with the ``model_name`` of each model."""
         return models_frame(self._spark, self.models).select("model_name")
 
-    def rows(self) -> DataFrame:
-        """Every input row of every model, unfiltered, for fitting."""
+    def rows_to_fit(self) -> DataFrame:
+        """``rows`` for work that depends on the calendar; an error if a grain is unknown."""
         for model in self.models:
             if model.time_grain not in GRAINS:
                 raise ConfigurationError(f"Model {model.model_name!r} has an unknown time grain")
+        return self.rows()
+
+    def rows(self) -> DataFrame:
+        """Every input row of every model, unfiltered."""
 
         def stacked(one: _Input) -> DataFrame:
             grain = F.get(F.lit([model.time_grain for model in one.models]), "place")

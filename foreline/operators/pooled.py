@@ -9,7 +9,7 @@ it, and a new one is steered by the established series whose first months look l
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
@@ -22,7 +22,7 @@ from foreline.errors import ConfigurationError
 from foreline.functions import kernels
 from foreline.functions.numeric import normal_quantile
 from foreline.functions.periods import GRAINS, Grain
-from foreline.operators.series import points_in_order
+from foreline.operators.series import last_point, points_in_order
 from foreline.sources import schemas
 from foreline.sources.literals import literal_rows
 from foreline.sources.scratch import materialize
@@ -32,8 +32,8 @@ from foreline.sources.stored_table import StoredTable
 _NOISE_PRIOR_WEIGHT = 4
 # The noise assumed when no series is long enough to show any, and the least that is ever assumed.
 _DEFAULT_NOISE, _LEAST_NOISE = 0.05, 1e-8
-# Keeps rates of exactly 0 or 1 finite on the logit scale, and exponentials within a double.
-_RATE_MARGIN, _GREATEST_EXPONENT = 1e-3, 700.0
+# Keeps rates of exactly 0 or 1 finite on the logit scale, and exponentials storable.
+_RATE_MARGIN, _GREATEST_EXPONENT = 1e-3, 66.0
 
 
 @dataclass(frozen=True)
@@ -55,6 +55,7 @@ SCALES = {
         lambda z: F.greatest(F.expm1(F.least(z, F.lit(_GREATEST_EXPONENT))), F.lit(0.0)),
     ),
     "rate": Scale(_logit, lambda z: 1 / (1 + F.exp(-z))),
+    "total": Scale(lambda total: total, lambda z: F.greatest(z, F.lit(0.0))),
 }
 
 
@@ -109,68 +110,102 @@ def prepare(values: DataFrame, grain: Grain, scale: str) -> DataFrame:
     )
 
 
-def _noise(shared: float) -> Column:
+def _noise(shared: Column) -> Column:
     evidence = F.col("noise_evidence")
     total = evidence * F.col("own_noise") + _NOISE_PRIOR_WEIGHT * shared
     return total / (evidence + _NOISE_PRIOR_WEIGHT)
 
 
 def learn(prepared: DataFrame, grain: Grain, scale: str) -> SharedModel:
-    """Learn the shared model from the series that have two seasons' worth of values.
+    """The model that all ``prepared`` series share. See ``learn_each``."""
+    return learn_each(prepared, grain, scale, F.lit(0), 1)[0]
+
+
+def learn_each(
+    prepared: DataFrame, grain: Grain, scale: str, population: Column, populations: int
+) -> list[SharedModel]:
+    """A shared model per ``population``, counted from 0, from its series of two seasons or more.
 
     Each is first filtered without any prior knowledge. The spread of these estimates, less their
     own uncertainty, is the true spread between series. Only averages leave the executors.
     """
     season, size = grain.season_length, grain.season_length + 1
-    established = prepared.filter((F.size("points") >= 2 * season) & (F.col("noise_evidence") > 0))
+    is_established = (F.size("points") >= 2 * season) & (F.col("noise_evidence") > 0)
+    established = prepared.filter(is_established).withColumn("population", population)
     # In steps of 1% there are few distinct values, so their exact median takes little memory.
     log_noise = F.round(F.log(F.col("own_noise") + _LEAST_NOISE), 2)
-    typical = established.agg(F.exp(F.median(log_noise))).first()[0]
-    if typical is None:
-        flat = np.zeros((size, size))
-        return SharedModel(grain.name, scale, _DEFAULT_NOISE, flat[0].tolist(), flat.tolist())
+    medians = dict(established.groupBy("population").agg(F.exp(F.median(log_noise))).collect())
+    noises = [medians.get(number, _DEFAULT_NOISE) for number in range(populations)]
 
     kernel = partial(kernels.effect_moments, season=season)
-    weight = F.col("weight")
+    typical, weight = F.lit(noises)[F.col("population")], F.col("weight")
     averages = (
         established.withColumn("moments", kernels.per_series(kernel, "scaled", _noise(typical)))
-        .select((1 / (_noise(typical) + typical)).alias("weight"), F.posexplode("moments"))
-        .groupBy("pos")
+        .withColumn("weight", 1 / (_noise(typical) + typical))
+        .select("population", weight, F.posexplode("moments"))
+        .groupBy("population", "pos")
         .agg(F.sum(weight * F.col("col")) / F.sum(weight))
     )
-    mean, products = np.split(np.array([value for _, value in sorted(averages.collect())]), [size])
-    spreads, axes = np.linalg.eigh(products.reshape(size, size) - np.outer(mean, mean))
-    covariance = axes * np.maximum(spreads, 0) @ axes.T
-    return SharedModel(grain.name, scale, typical, mean.tolist(), covariance.tolist())
+    moments = np.zeros((populations, size + size * size))
+    for number, place, value in averages.collect():
+        moments[number, place] = value
 
+    def shared(noise: float, own: np.ndarray) -> SharedModel:
+        mean, products = own[:size], own[size:].reshape(size, size)
+        spreads, axes = np.linalg.eigh(products - np.outer(mean, mean))
+        covariance = axes * np.maximum(spreads, 0) @ axes.T
+        return SharedModel(grain.name, scale, noise, mean.tolist(), covariance.tolist())
 
-def predict(
-    prepared: DataFrame, model: SharedModel, start: date, periods: int, level: float = 0.95
-) -> DataFrame:
-    """Predict every series for ``periods`` periods from ``start``, which lies after all its values.
+    return list(map(shared, noises, moments))
 
-    Adds ``t``, ``yhat`` (the median outcome) and the bounds of an interval with coverage ``level``.
+
+def state(models: Sequence[SharedModel], population: Column) -> Column:
+    """All that predicting a prepared series takes, given the model of its ``population``.
+
+    That is an array of the slope, its variance and the variance that the level drifts by per
+    period. Then come, for each slot of the season, its value at the last period; for each, the
+    variance of an observation; and for each, the covariance with the slope.
     """
-    grain, invert = GRAINS[model.time_grain], SCALES[model.scale].invert
     kernel = partial(
-        kernels.predict_ahead,
-        periods=periods,
-        prior_mean=np.array(model.mean),
-        prior_covariance=np.array(model.covariance),
+        kernels.final_states,
+        prior_means=np.array([model.mean for model in models]),
+        prior_covariances=np.array([model.covariance for model in models]),
+    )
+    noise = _noise(F.lit([model.noise for model in models])[population])
+    return kernels.per_series(kernel, "scaled", noise, population)
+
+
+def evaluate(rows: DataFrame, level: float) -> DataFrame:
+    """Continue each row's ``state`` from period ``last_t`` to ``t``, and undo its ``scale``.
+
+    Adds ``yhat`` (the median outcome) and the bounds of an interval with coverage ``level``.
+    """
+    numbers, steps = F.col("state"), F.col("t") - F.col("last_t")
+    slots = (F.size(numbers) / 3 - 1).cast("int")
+    slope, slope_variance, drift = (numbers[at] for at in range(3))
+    value, variance, covariance = (numbers[3 + at * slots + F.pmod("t", slots)] for at in range(3))
+    center = value + steps * slope
+    variance = variance + steps * (drift + 2 * covariance + steps * slope_variance)
+    margin = F.sqrt(F.greatest(variance, F.lit(0.0))) * normal_quantile(level)
+
+    def unscaled(z: Column) -> Column:
+        return F.coalesce(*(F.when(F.col("scale") == n, s.invert(z)) for n, s in SCALES.items()))
+
+    sides = {"yhat": 0, "yhat_lower": -1, "yhat_upper": 1}
+    return rows.withColumns({"center": center, "margin": margin}).withColumns(
+        {name: unscaled(F.col("center") + side * F.col("margin")) for name, side in sides.items()}
     )
-    first_t, step = grain.index(F.lit(start)), F.col("step")
-    ahead = kernels.per_series(kernel, "scaled", _noise(model.noise), first_t)
-    center = F.get("ahead", step)
-    margin = F.get("ahead", step + periods) * normal_quantile(level)
+
+
+def predict(
+    prepared: DataFrame, model: SharedModel, start: date, periods: int, level: float = 0.95
+) -> DataFrame:
+    """``evaluate`` every series for ``periods`` periods from ``start``, after all its values."""
+    first_t = GRAINS[model.time_grain].index(F.lit(start))
     return (
-        prepared.withColumn("ahead", ahead)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(periods - 1), F.lit(1))))
-        .select(
-            "series",
-            "points",
-            (first_t + step).alias("t"),
-            invert(center).alias("yhat"),
-            invert(center - margin).alias("yhat_lower"),
-            invert(center + margin).alias("yhat_upper"),
-        )
+        prepared.withColumn("state", state([model], F.lit(0)))
+        .withColumns({"last_t": last_point()["t"], "scale": F.lit(model.scale)})
+        .withColumn("t", F.explode(F.sequence(first_t, first_t + (periods - 1), F.lit(1))))
+        .transform(evaluate, level)
+        .select("series", "points", "t", "yhat", "yhat_lower", "yhat_upper")
     )

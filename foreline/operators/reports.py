@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreline.operators.ordered import last_before, max_before, with_running
 from foreline.operators.panel import MIN_HISTORY, Panel
 from foreline.sources import schemas
+from foreline.sources.history import PredictionHistory
 from foreline.sources.scratch import materialize
 
 RUN_DETAILS = ("run_timestamp", "data_as_of_month", "forecasting_periods", "time_grain")
 LOGGED_PREDICTION_COLUMNS = (*schemas.PREDICTIONS.names, *RUN_DETAILS)
 MODEL_RUN = ["model_name", "forecast_run_id"]
 
-_MAX_PUSHED_RUNS = 256
-
 
 def _precedence() -> Column:
     """Orders a model's runs: newer data beats a later run, and the id settles ties."""
@@ -48,43 +45,26 @@ def _candidate_runs(predictions: DataFrame, runs: DataFrame) -> DataFrame:
 def current_runs(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """The runs that are some model's newest among those with its newest data cutoff.
 
-    Runs are ranked rather than predictions, so only two columns of the history are read.
+    Runs are ranked rather than predictions, so only two columns of the history, or its outline, are
+    read. The result is a selection from the log, so Spark knows a bound on its size without running
+    anything, and broadcasts it if that is small.
     """
-    run = F.struct("forecast_run_id", *RUN_DETAILS)
-    return (
-        _candidate_runs(predictions, runs)
-        .groupBy("model_name")
-        .agg(F.max_by(run, _precedence()).alias("run"))
-        .select("run.*")
-        .dropDuplicates(["forecast_run_id"])
-    )
+    best = F.max(_precedence()).alias("best")
+    winners = _candidate_runs(predictions, runs).groupBy("model_name").agg(best).select("best.*")
+    # With two keys, a later join by run gets a shuffle of its own, whose hot keys Spark can split.
+    chosen = runs.join(winners, ["forecast_run_id", "data_as_of_month"], "semi")
+    return chosen.select("forecast_run_id", *RUN_DETAILS)
 
 
-def predictions_of(predictions: DataFrame, runs: DataFrame) -> DataFrame:
-    """``logged_predictions`` for a materialized choice of runs.
+def latest_forecast(predictions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every prediction of the current runs, as one lazy plan."""
+    return logged_predictions(predictions, current_runs(predictions, runs))
 
-    While these are few, their ids are also pushed into the scan, which then skips the files and row
-    groups of all other runs.
-    """
-    ids = [row[0] for row in runs.select("forecast_run_id").take(_MAX_PUSHED_RUNS + 1)]
-    if len(ids) <= _MAX_PUSHED_RUNS:
-        predictions = predictions.filter(F.col("forecast_run_id").isin(ids))
-    return logged_predictions(predictions, runs)
-
-
-def latest_forecast(
-    predictions: DataFrame, runs: DataFrame, names: Collection[str] | None = None
-) -> DataFrame:
-    """Every prediction of the current runs, or those stored under ``names`` in any case."""
-    winners = current_runs(predictions, runs)
-    if names is not None:
-        is_named = F.lower("model_name").isin([name.lower() for name in names])
-        # Counting instead of filtering first lets Spark reuse the scan that finds the winners.
-        per_run = _model_runs(predictions).groupBy("forecast_run_id")
-        wanted = per_run.agg(F.count_if(is_named).alias("named")).filter(F.col("named") > 0)
-        winners = winners.join(wanted, "forecast_run_id")
-        predictions = predictions.filter(is_named)
-    return predictions_of(predictions, materialize(winners))
+
+def latest_stored_forecast(history: PredictionHistory, runs: DataFrame) -> DataFrame:
+    """``latest_forecast`` of a stored history. Folders without a current run are not read."""
+    current = history.of_runs(lambda outline: current_runs(outline, runs))
+    return current.select(*LOGGED_PREDICTION_COLUMNS)
 
 
 def current_run_timeline(predictions: DataFrame, runs: DataFrame) -> DataFrame:
@@ -104,15 +84,16 @@ def current_run_timeline(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def as_reported(predictions: DataFrame, models: DataFrame) -> DataFrame:
+def as_reported(predictions: DataFrame, models: DataFrame, exact: bool = False) -> DataFrame:
     """Label predictions like actuals, with the registry's model name and a lower-case series.
 
     ``models`` has one row per registered model. Its other columns are added, and the predictions of
-    other models are dropped.
+    other models are dropped. Names match in any case, unless they must be ``exact``.
     """
     stored = predictions.withColumnRenamed("model_name", "stored_name")
+    spelling = F.col if exact else F.lower
     return (
-        stored.join(F.broadcast(models), F.lower("stored_name") == F.lower("model_name"))
+        stored.join(F.broadcast(models), spelling("stored_name") == spelling("model_name"))
         .withColumn("series", F.lower("series"))
         .drop("stored_name")
     )
@@ -126,8 +107,12 @@ def as_doubles(predictions: DataFrame) -> DataFrame:
 
 def forecast_after_actuals(panel: Panel, latest: DataFrame) -> DataFrame:
     """The current predictions dated after the last actual of their whole model."""
+    return _after_input_end(as_reported(latest, panel.spans()))
+
+
+def _after_input_end(reported: DataFrame) -> DataFrame:
     return (
-        as_reported(as_doubles(latest), panel.spans())
+        as_doubles(reported)
         .filter(F.col("forecast_date") > F.col("input_end"))
         .select(
             "model_name",
@@ -145,9 +130,23 @@ def forecast_after_actuals(panel: Panel, latest: DataFrame) -> DataFrame:
 
 def actual_plus_forecast(panel: Panel, latest: DataFrame) -> DataFrame:
     """One trend line per series: all actuals, then the predictions that they have not overtaken."""
+    return _trend_line(panel, forecast_after_actuals(panel, latest))
+
+
+def fresh_trend_line(panel: Panel, latest: DataFrame, stored_series: DataFrame) -> DataFrame:
+    """``actual_plus_forecast`` for models that were just trained on the panel and run.
+
+    Their stored series know where the inputs end, and their runs bear their exact names, so models
+    whose names differ only in case do not get each other's predictions.
+    """
+    ends = stored_series.groupBy("model_name").agg(F.max("input_end").alias("input_end"))
+    return _trend_line(panel, _after_input_end(as_reported(latest, ends, exact=True)))
+
+
+def _trend_line(panel: Panel, forecast: DataFrame) -> DataFrame:
     actuals = panel.actuals().withColumn("is_forecast", F.lit(False))
-    forecast = forecast_after_actuals(panel, latest).withColumn("is_forecast", F.lit(True))
-    return actuals.unionByName(forecast, allowMissingColumns=True)
+    predicted = forecast.withColumn("is_forecast", F.lit(True))
+    return actuals.unionByName(predicted, allowMissingColumns=True)
 
 
 def actual_beside_forecast(trend_line: DataFrame) -> DataFrame:

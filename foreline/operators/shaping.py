@@ -11,6 +11,7 @@ from foreline.functions.keys import surrogate_key, unquote
 from foreline.functions.numeric import smaller_than
 from foreline.operators.ordered import sum_before, with_running
 from foreline.sources import schemas
+from foreline.sources.scratch import materialize
 
 # The delivered numbers, and their names in the history.
 _AMOUNTS = {"forecast": "yhat", "lower_bound": "yhat_lower", "upper_bound": "yhat_upper"}
@@ -69,6 +70,13 @@ def shape_as_delivered(raw: DataFrame) -> DataFrame:
     )
 
 
+def of_new_runs(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """The raw rows that a load looks at: those whose run has no ``stored`` prediction."""
+    run = "forecast_run_id"
+    new_runs = raw.select(run).distinct().join(stored.select(run).distinct(), run, "left_anti")
+    return raw.join(materialize(new_runs), run, "left_semi")
+
+
 def _storable(name: str) -> Column:
     return smaller_than(F.col(name), _STORABLE_SIZE)
 

@@ -14,6 +14,7 @@ from foreline.operators.trend_season import METHOD
 from foreline.sources.registry import Model, models_frame
 
 ACTIVE = "ACTIVE"
+CURRENT = "current"
 
 _INPUT_SETTINGS = ("input_ref", "series_colname", "timestamp_colname", "target_colname")
 
@@ -26,6 +27,7 @@ def training_records(
     user: str,
     database: str,
     schema: str,
+    model_type: str = METHOD,
 ) -> DataFrame:
     """One log row per model, from the ``spans`` of the inputs before any row was left out."""
     settings = models_frame(spans.sparkSession, models)
@@ -34,7 +36,7 @@ def training_records(
         F.concat_ws(".", F.lit(database), F.lit(schema), "model_name").alias("forecast_model_fqn"),
         F.lit(trained_at.isoformat()).cast("timestamp_ntz").alias("training_timestamp"),
         F.lit(ACTIVE).alias("model_status"),
-        F.lit(METHOD).alias("model_type"),
+        F.lit(model_type).alias("model_type"),
         *_INPUT_SETTINGS,
         F.col("input_rows").alias("training_rows"),
         F.col("input_start").alias("training_start_date"),
@@ -128,7 +130,7 @@ def retraining_due(panel: Panel, trainings: DataFrame) -> DataFrame:
         F.when(F.col("trained_at").isNull(), "never_trained")
         .when(~F.col("same_settings"), "config_changed")
         .when(end.isNotNull() & (through.isNull() | (through < end)), "new_data")
-        .otherwise("current")
+        .otherwise(CURRENT)
     )
     return (
         panel.spans()

@@ -114,7 +114,8 @@ def _parameters() -> dict[str, Column]:
     }
 
 
-def _is_trainable(min_rows: Column | int) -> Column:
+def is_trainable(min_rows: Column | int) -> Column:
+    """Whether a series has a name and enough ``input_rows``, with ``observations`` among them."""
     return F.isnotnull("series") & (F.col("input_rows") >= min_rows) & (F.col("observations") > 0)
 
 
@@ -123,7 +124,7 @@ def fit(rows: DataFrame, keys: Sequence[str], min_rows: Column | int = MIN_HISTO
 
     ``keys`` identify a series and include ``series``.
     """
-    trainable = _summarize(rows, keys).filter(_is_trainable(min_rows))
+    trainable = _summarize(rows, keys).filter(is_trainable(min_rows))
     parameters = (column.alias(name) for name, column in _parameters().items())
     return _merge_thin_slots(trainable).select(*keys, "time_grain", *parameters)
 
@@ -139,7 +140,7 @@ def fit_with_inventory(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     inventory = ("input_rows", "input_start", "input_end", "is_fitted")
     return (
         _merge_thin_slots(_summarize(rows, keys))
-        .withColumn("is_fitted", _is_trainable(MIN_HISTORY))
+        .withColumn("is_fitted", is_trainable(MIN_HISTORY))
         .select(*keys, "time_grain", *inventory, *parameters)
     )
 
@@ -168,13 +169,17 @@ def evaluate(fitted: DataFrame) -> DataFrame:
 
 def predict(fitted: DataFrame, periods: Column | int) -> DataFrame:
     """Predict the ``periods`` periods after each series' last observation, without a shuffle."""
+    return evaluate(periods_ahead(fitted, periods))
+
+
+def periods_ahead(fitted: DataFrame, periods: Column | int) -> DataFrame:
+    """A row for each of the ``periods`` after ``last_t``, with its horizon, ``t`` and date."""
     last = F.lit(periods)
     horizons = F.when(last >= 1, F.sequence(F.lit(1), last))
     return (
         fitted.withColumn("horizon_periods", F.explode(horizons))
         .withColumn("t", F.col("last_t") + F.col("horizon_periods"))
         .withColumn("forecast_date", period_start(F.col("t")))
-        .transform(evaluate)
     )
 
 

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import replace
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreline.plans.forecasting import forecast, forecast_all
+from foreline.operators.methods import DEFAULT_METHOD
+from foreline.operators.panel import Panel
+from foreline.operators.reports import fresh_trend_line
+from foreline.plans.forecasting import Cutoff, Run, execute, forecast
 from foreline.plans.project import Project
+from foreline.plans.publishing import publish
 from foreline.plans.training import train, train_models
-from foreline.plans.views import INPUT_VIEWS, REPORT_VIEWS, in_use, trend_line
-from foreline.sources.registry import Registry, read_registry_csv
+from foreline.plans.views import INPUT_VIEWS, LATEST, REPORT_VIEWS, in_use
+from foreline.sources.registry import Registry, read_registry_csv, validate
 from foreline.sources.store import PREDICTIONS, REGISTRY, RUNS, TRAININGS
 
 RELATIONS = (REGISTRY, PREDICTIONS, RUNS, TRAININGS, *INPUT_VIEWS, *REPORT_VIEWS)
 
+_LOG = logging.getLogger(__name__)
+
 
 def build(
     project: Project,
@@ -28,29 +33,34 @@ def build(
 ) -> None:
     """Load the registry, create the missing histories and publish all relations as SQL views.
 
-    The registry comes from ``registry_csv``, else from the source table of that name, else stays as
-    stored. It is rewritten if it changed, and always on a ``full_refresh``. Histories are never
+    The registry comes from ``registry_csv``, else from the project's own file, else from the source
+    table of that name, else stays as stored. It is rewritten if it changed, and always on a
+    ``full_refresh``; then each enabled row that has a problem gets a warning. Histories are never
     rebuilt. Nothing is trained or predicted unless ``model_name`` is given.
     """
     _prepare_store(project, registry_csv, full_refresh)
     if model_name is not None:
         train(project, model_name)
         forecast(project, model_name)
-    project.catalog.publish(in_use(project.catalog, RELATIONS))
+    publish(project, [*project.store.definitions.views(), *in_use(project.catalog, RELATIONS)])
 
 
-def refresh_forecasts(project: Project, registry_csv: str | None = None) -> DataFrame:
+def refresh_forecasts(
+    project: Project, registry_csv: str | None = None, method: str = DEFAULT_METHOD
+) -> DataFrame:
     """Train and run every enabled model, and return the trend line from the stored histories.
 
-    The prepared inputs are computed once, so training, cutoffs and report all see the same facts
-    and none of them scans the facts again.
+    The prepared inputs are computed once, so training and report see the same facts, and the
+    cutoffs come from the stored models.
     """
     _prepare_store(project, registry_csv, full_refresh=False)
     models = project.registry().enabled()
-    project = replace(project, catalog=project.catalog.pinned(model.input_ref for model in models))
-    train_models(project, models)
-    forecast_all(project)
-    return trend_line(project.catalog)
+    project = project.with_fixed_inputs(models)
+    train_models(project, models, method)
+    as_trained = Cutoff(of_training=True)
+    execute(project, [Run(m, m.forecast_periods, cutoff=as_trained) for m in models]).or_raise()
+    panel, latest = Panel(models, project.catalog), project.catalog.table(LATEST)
+    return fresh_trend_line(panel, latest, project.store.load_models(models))
 
 
 def row_counts(project: Project) -> DataFrame:
@@ -64,18 +74,23 @@ def row_counts(project: Project) -> DataFrame:
 
 
 def _prepare_store(project: Project, registry_csv: str | None, full_refresh: bool) -> None:
-    catalog, stored = project.catalog, project.store.registry
-    if registry_csv:
-        rows = read_registry_csv(project.spark, registry_csv)
-    else:
-        rows = catalog.source(REGISTRY) if catalog.has_source(REGISTRY) else catalog.table(REGISTRY)
-    if full_refresh or not _is_loaded(project, rows):
+    stored, rows = project.store.registry, Registry(_registry_rows(project, registry_csv)).table
+    if full_refresh or not stored.exists() or _differ(rows, stored.read()):
         stored.replace(rows)
+        for row in validate(stored.read()).filter("enabled and problem is not null").collect():
+            _LOG.warning("The registry row of %r has a problem: %s", row.model_name, row.problem)
     for history in project.store.histories.values():
         history.create()
 
 
-def _is_loaded(project: Project, rows: DataFrame) -> bool:
-    if not project.store.registry.exists():
-        return False
-    return Counter(Registry.from_table(rows).models) == Counter(project.registry().models)
+def _registry_rows(project: Project, registry_csv: str | None) -> DataFrame:
+    catalog = project.catalog
+    if registry_csv:
+        return read_registry_csv(project.spark, registry_csv)
+    if (saved := project.store.definitions.registry()) is not None:
+        return saved
+    return catalog.source(REGISTRY) if catalog.has_source(REGISTRY) else catalog.table(REGISTRY)
+
+
+def _differ(rows: DataFrame, others: DataFrame) -> bool:
+    return not rows.exceptAll(others).union(others.exceptAll(rows)).isEmpty()

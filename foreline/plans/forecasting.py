@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreline.errors import ConfigurationError, ForecastFailed, RunIdInUse
-from foreline.functions.numeric import normal_quantile
-from foreline.operators import shaping, trend_season
+from foreline.operators import shaping
+from foreline.operators.methods import DEFAULT_METHOD, method_named
 from foreline.operators.panel import input_column
 from foreline.operators.run_log import COMPLETED, FAILED
 from foreline.plans.project import Project
@@ -69,12 +69,29 @@ def _new_run_id() -> str:
 
 @dataclass(frozen=True)
 class Run:
-    """One execution of one model."""
+    """One execution of one model. With an ``error``, it is only logged as failed."""
 
     model: Model
     periods: int
     run_id: str = field(default_factory=_new_run_id)
     cutoff: Cutoff = Cutoff()
+    error: str | None = None
+
+
+@dataclass(frozen=True)
+class Execution:
+    """The log rows of some runs, and the error of each model whose run failed."""
+
+    logged: DataFrame
+    failures: dict[str, str]
+    cause: Exception | None = None
+
+    def or_raise(self) -> DataFrame:
+        """The log rows if all runs completed, and ``ForecastFailed`` if not."""
+        if self.failures:
+            reasons = (f"{name}: {error}" for name, error in self.failures.items())
+            raise ForecastFailed("; ".join(reasons)) from self.cause
+        return self.logged
 
 
 def forecast(
@@ -98,45 +115,49 @@ def forecast(
         raise RunIdInUse(f"Run id {run_id!r} was used before")
     horizon = model.forecast_periods if periods is None else periods
     run = Run(model, horizon, _new_run_id() if run_id is None else run_id, cutoff)
-    return _execute(project, [run], level, decimals)
+    return execute(project, [run], level, decimals).or_raise()
 
 
-def forecast_all(project: Project) -> DataFrame:
+def forecast_all(project: Project, cutoff: Cutoff = Cutoff()) -> DataFrame:
     """Run every enabled model at its own horizon, under its own run id; return the log rows."""
     models = project.registry().enabled()
-    return _execute(project, [Run(model, model.forecast_periods) for model in models])
+    return execute(project, [Run(m, m.forecast_periods, cutoff=cutoff) for m in models]).or_raise()
 
 
-def _execute(
+def execute(
     project: Project,
     runs: Sequence[Run],
     level: float = DEFAULT_LEVEL,
     decimals: int = DEFAULT_DECIMALS,
-) -> DataFrame:
+    cutoffs: Mapping[str, date | None] | None = None,
+) -> Execution:
     """Predict all ``runs`` in one job, and log each of them as completed or failed.
 
-    A run that cannot start does not hold up the others. A failed run leaves no predictions, and is
-    raised as ``ForecastFailed`` once it has been logged.
+    A run that cannot start does not hold up the others, and a failed run leaves no predictions. A
+    caller that knows the ``cutoffs`` of the run ids spares the scan for them.
     """
     started = project.clock()
-    cutoffs, errors, written, cause = {}, {}, None, None
+    errors, written, cause = {}, None, None
     try:
         grains = project.store.trained_grains(run.model for run in runs)
         errors = {run: why for run in runs if (why := _obstacle(run, grains[run.model]))}
-        cutoffs, unreadable = _data_cutoffs(project, runs)
-        errors |= unreadable
+        if cutoffs is None:
+            cutoffs, unreadable = _data_cutoffs(project, runs)
+            errors |= unreadable
         if ready := [run for run in runs if run not in errors]:
             written = write_predictions(project, ready, level, decimals)
     except Exception as error:
         cause = error
-        errors = dict.fromkeys(runs, f"{type(error).__name__}: {error}") | errors
+        errors = dict.fromkeys(runs, describe(error)) | errors
 
     counts = {} if written is None else dict(written.groupBy("forecast_run_id").count().collect())
-    logged = _log_runs(project, runs, started, cutoffs, counts, errors)
-    if errors:
-        reasons = (f"{run.model.model_name}: {error}" for run, error in errors.items())
-        raise ForecastFailed("; ".join(reasons)) from cause
-    return logged
+    logged = log_runs(project, runs, started, cutoffs or {}, counts, errors)
+    return Execution(logged, {run.model.model_name: error for run, error in errors.items()}, cause)
+
+
+def describe(error: Exception) -> str:
+    """An error as the run log keeps it."""
+    return f"{type(error).__name__}: {error}"
 
 
 def write_predictions(
@@ -150,14 +171,17 @@ def write_predictions(
         {"forecast_run_id": run.run_id, "model_name": run.model.model_name, "periods": run.periods}
         for run in runs
     )
-    predictions = (
-        project.store.load_models(run.model for run in runs)
-        .filter("is_fitted")
-        .join(F.broadcast(literal_rows(project.spark, settings, _REQUESTS)), "model_name")
-        .transform(trend_season.predict, F.col("periods"))
-        .transform(trend_season.with_bounds, normal_quantile(level))
-    )
-    return project.store.predictions.append(shaping.keyed(predictions, decimals))
+    requests = F.broadcast(literal_rows(project.spark, settings, _REQUESTS))
+    by_method = defaultdict(list)
+    for model, method in project.store.trained_methods(run.model for run in runs).items():
+        by_method[method or DEFAULT_METHOD].append(model)
+
+    def predicted(method: str) -> DataFrame:
+        stored = project.store.load_models(by_method[method]).filter("is_fitted")
+        asked = stored.join(requests, "model_name")
+        return shaping.keyed(method_named(method).predict(asked, F.col("periods"), level), decimals)
+
+    return project.store.predictions.append(reduce(DataFrame.union, map(predicted, by_method)))
 
 
 def _data_cutoffs(
@@ -185,6 +209,8 @@ def _data_cutoffs(
 
 def _obstacle(run: Run, trained_grain: str | None) -> str | None:
     """Why a run cannot start, if it cannot."""
+    if run.error:
+        return run.error
     if trained_grain is None:
         return "The model has not been trained"
     if trained_grain != run.model.time_grain:
@@ -201,7 +227,7 @@ def _is_used(project: Project, run_id: str) -> bool:
     return used.filter(F.col("forecast_run_id") == run_id).count() > 0
 
 
-def _log_runs(
+def log_runs(
     project: Project,
     runs: Sequence[Run],
     started: datetime,
@@ -209,6 +235,7 @@ def _log_runs(
     counts: Mapping[str, int],
     errors: Mapping[Run, str],
 ) -> DataFrame:
+    """The second half of a run: append its log row, which makes its predictions visible."""
     ended = max(started, project.clock())
     records = (
         {

@@ -15,6 +15,7 @@ from foreline.sources import schemas
 from foreline.sources.stored_table import KeyedTable
 
 _KEYS = ("visit_month", "fqhc")
+_SUMS = (*UTILIZATION_MEASURES, "fact_rows")
 _SCHEMA = schemas.schema_of(
     visit_month=schemas.DATE,
     fqhc=schemas.TEXT,
@@ -25,10 +26,10 @@ _SCHEMA = schemas.schema_of(
 
 
 class MonthlyUtilization:
-    """The stored sums per month and center. Earlier facts are never read again."""
+    """Sums per month and center. A load reads neither earlier facts nor earlier sums."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, _SCHEMA, _KEYS)
+        self._table = KeyedTable(spark, path, _SCHEMA, _KEYS, _SUMS, maxima=["last_loaded_at"])
 
     def read(self) -> DataFrame:
         """The sums over all loads so far, with their ``fact_rows`` and ``last_loaded_at``."""
@@ -43,23 +44,13 @@ class MonthlyUtilization:
         note = f"load {load_id}"
         if note in self._table.manifest().notes:
             return False
-        totals = [
-            *sums([*UTILIZATION_MEASURES, "fact_rows"]),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-        ]
+        totals = [*sums(_SUMS), F.max("last_loaded_at").alias("last_loaded_at")]
         by_key = (
             dated_visits(visits)
             .withColumns({"fact_rows": F.lit(1), "last_loaded_at": F.col("loaded_at")})
             .groupBy("visit_month", "dim_fqhc_key")
             .agg(*totals)
         )
-        changed = (
-            with_center_name(by_key, centers, "dim_fqhc_key", "fqhc")
-            .withColumn("touched", F.lit(True))
-            .unionByName(self.read(), allowMissingColumns=True)
-            .groupBy(*_KEYS)
-            .agg(*totals, F.bool_or("touched").alias("touched"))
-            .filter("touched")
-        )
-        self._table.upsert(changed, notes={note: True})
+        named = with_center_name(by_key, centers, "dim_fqhc_key", "fqhc")
+        self._table.upsert(named.groupBy(*_KEYS).agg(*totals), notes={note: True})
         return True

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from foreline.operators import run_log, shaping
 from foreline.sources import registry
-from foreline.sources.scratch import materialize
 from foreline.sources.store import ForecastStore
 
 
@@ -24,10 +23,7 @@ def load_raw_predictions(store: ForecastStore, raw: DataFrame) -> DataFrame:
 
     Rows that cannot be stored go to ``store.rejects`` first, with a reason.
     """
-    run = "forecast_run_id"
-    stored_runs = store.predictions.read().select(run).distinct()
-    new_runs = materialize(raw.select(run).distinct().join(stored_runs, run, "left_anti"))
-    new_rows = raw.join(new_runs, run, "left_semi")
+    new_rows = shaping.of_new_runs(raw, store.predictions.outline())
     store.rejects.append(shaping.rejected(new_rows).subtract(store.rejects.read()))
     return store.predictions.append(shaping.accepted(new_rows))
 

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foreline.errors import ConfigurationError
 from foreline.operators.care_series import CARE_GAP_CUTOFF
-from foreline.plans.views import open_catalog
+from foreline.operators.reports import latest_stored_forecast
+from foreline.plans.views import LATEST, computed_once, standard_views, view_sql
 from foreline.sources.catalog import Catalog, Derived
-from foreline.sources.registry import Registry
-from foreline.sources.store import REGISTRY, ForecastStore
+from foreline.sources.registry import Model, Registry
+from foreline.sources.store import REGISTRY, RUNS, ForecastStore
 
 
 def utc_now() -> datetime:
@@ -41,18 +43,24 @@ class Project:
     ) -> Project:
         """Open a store, or the folder of one, over the tables in ``data_dir``.
 
-        The histories are the store's. So is the registry once it has been loaded; until then the
-        source table of that name serves. The care-gap series end before ``care_gap_cutoff``.
+        The table locations and views saved in its folder are added. The histories are the store's.
+        So is the registry once it has been loaded; until then its file or the source table of that
+        name serves. The care-gap series end before ``care_gap_cutoff``.
         """
         if isinstance(store, str):
             store = ForecastStore(spark, store)
 
         def registry(catalog: Catalog) -> DataFrame:
-            return store.registry.read() if store.registry.exists() else catalog.source(REGISTRY)
-
-        histories = {name: Derived(table.read) for name, table in store.histories.items()}
-        sources = open_catalog(spark, data_dir, care_gap_cutoff)
-        catalog = sources.with_views({REGISTRY: registry, **histories})
+            if store.registry.exists():
+                return store.registry.read()
+            rows = store.definitions.registry()
+            return catalog.source(REGISTRY) if rows is None else rows
+
+        stored = {name: Derived(table.read) for name, table in store.histories.items()}
+        latest = partial(latest_stored_forecast, store.predictions)
+        stored |= {REGISTRY: registry, LATEST: Derived(latest, RUNS, sql=view_sql(LATEST))}
+        views = standard_views(care_gap_cutoff) | store.definitions.views() | stored
+        catalog = Catalog(spark, data_dir, views, store.definitions.locations())
         return cls(catalog, store, user or spark.sparkContext.sparkUser())
 
     @property
@@ -62,12 +70,21 @@ class Project:
 
     def registry(self) -> Registry:
         """The models as they are registered now."""
-        return Registry.from_table(self.catalog.table(REGISTRY))
+        return Registry(self.catalog.table(REGISTRY))
+
+    def with_fixed_inputs(self, models: Iterable[Model]) -> Project:
+        """The project for a job of several steps, which share one computation of these inputs."""
+        inputs = (model.input_ref for model in models)
+        return replace(self, catalog=computed_once(self.catalog, inputs))
 
     def adopt_history(self, *names: str) -> None:
-        """Continue histories that lie in the data folder, without copying or changing them."""
+        """Continue histories that lie in the data folder, without copying or changing them.
+
+        One that lacks a column is refused.
+        """
         for name in names:
             path = self.catalog.path(name)
             if path is None or name not in self.store.histories:
                 raise ConfigurationError(f"The data folder has no history named {name!r}")
+            self.catalog.source(name)
             self.store.histories[name].attach(path)

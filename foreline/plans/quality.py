@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foreline.errors import ConfigurationError, configured
 from foreline.operators import checks
 from foreline.operators.care_series import UTILIZATION_MEASURES
 from foreline.operators.checks import Check, accepted_values, expression, not_null, unique
+from foreline.operators.methods import METHODS
 from foreline.operators.reports import RUN_DETAILS
 from foreline.operators.run_log import COMPLETED, FAILED, STATUSES
 from foreline.operators.training_log import ACTIVE
-from foreline.operators.trend_season import METHOD
-from foreline.plans.views import in_use
+from foreline.plans.project import Project
+from foreline.plans.views import INPUT_VIEWS, LATEST, TREND_LINE, computed_once, in_use
 from foreline.sources import schemas
 from foreline.sources.catalog import Catalog
 from foreline.sources.scratch import materialize
@@ -41,7 +43,7 @@ DECLARED_CHECKS: dict[str, list[Check]] = {
     TRAININGS: [
         *not_null(*schemas.TRAININGS.names),
         accepted_values("model_status", ACTIVE),
-        accepted_values("model_type", METHOD),
+        accepted_values("model_type", *(method.model_type for method in METHODS.values())),
     ],
     "members_by_plan": not_null("vb_report_month", "health_plan", "member_count"),
     "care_gaps_by_center": not_null("fqhc", "gap_month", "member_count"),
@@ -63,15 +65,23 @@ DECLARED_CHECKS: dict[str, list[Check]] = {
 }
 
 
-def run_checks(catalog: Catalog, relations: Iterable[str]) -> DataFrame:
-    """One row per declared check of these relations, with its number of ``failures``.
+def run_checks(
+    catalog: Catalog,
+    relations: Sequence[str],
+    declared: Mapping[str, Sequence[Check]] = DECLARED_CHECKS,
+) -> DataFrame:
+    """One row per ``declared`` check of these relations, with its number of ``failures``.
 
     Failures are results, not errors, so one failing check never hides another.
     """
-    return _stack(
-        (name, checks.count_failures(rows, DECLARED_CHECKS[name]))
-        for name, rows in catalog.tables(relations).items()
-    )
+    reused = [LATEST, *INPUT_VIEWS] if TREND_LINE in relations else [LATEST]
+
+    def count(name: str, rows: DataFrame) -> tuple[str, DataFrame]:
+        with configured(f"The checks of {name!r} do not fit it"):
+            return name, checks.count_failures(rows, declared[name])
+
+    tables = computed_once(catalog, reused).tables(relations)
+    return _stack(map(count, tables, tables.values()))
 
 
 @dataclass(frozen=True)
@@ -89,9 +99,19 @@ class CheckReport:
         return self.results.filter(F.col("failures") > 0).isEmpty()
 
 
-def check_all(catalog: Catalog) -> CheckReport:
-    """Run every declared check once. No checked table is changed."""
-    return CheckReport(materialize(run_checks(catalog, in_use(catalog, DECLARED_CHECKS))))
+def check_all(project: Project, only: Sequence[str] = ()) -> CheckReport:
+    """Run the standard checks and those in the project's files, on all relations or ``only`` some.
+
+    A declaration with an unknown relation, column or kind is an error. No checked table is changed.
+    """
+    declared = {name: DECLARED_CHECKS[name] for name in in_use(project.catalog, DECLARED_CHECKS)}
+    for name, entries in project.store.definitions.checks().items():
+        if entries:
+            declared[name] = [*declared.get(name, []), *map(checks.declared, entries)]
+    relations = [name.lower() for name in only or declared]
+    if unchecked := [name for name in relations if name not in declared]:
+        raise ConfigurationError(f"No check is declared for {unchecked[0]!r}")
+    return CheckReport(materialize(run_checks(project.catalog, relations, declared)))
 
 
 def missing_values(catalog: Catalog) -> DataFrame:

@@ -7,33 +7,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreline.operators import trend_season
-from foreline.operators.panel import SERIES_KEYS, Panel
+from foreline.operators.methods import DEFAULT_METHOD, method_named
+from foreline.operators.panel import Panel, dated_before
 from foreline.operators.training_log import training_records
 from foreline.plans.project import Project
 from foreline.sources.registry import Model
 
 
-def train(project: Project, model_name: str) -> DataFrame:
+def train(project: Project, model_name: str, method: str = DEFAULT_METHOD) -> DataFrame:
     """Train one enabled model, named in any case. See ``train_models``."""
-    return train_models(project, [project.registry().lookup(model_name)])
+    return train_models(project, [project.registry().lookup(model_name)], method)
 
 
-def train_all(project: Project) -> DataFrame:
+def train_all(project: Project, method: str = DEFAULT_METHOD) -> DataFrame:
     """Train every enabled model. See ``train_models``."""
-    return train_models(project, project.registry().enabled())
+    return train_models(project, project.registry().enabled(), method)
 
 
-def train_models(project: Project, models: Sequence[Model]) -> DataFrame:
+def train_models(
+    project: Project,
+    models: Sequence[Model],
+    method: str = DEFAULT_METHOD,
+    before: DataFrame | None = None,
+) -> DataFrame:
     """Fit ``models`` in one pass over their inputs, replace their stored versions, then log them.
 
+    ``method`` is ``least_squares`` or ``pooled``. ``before`` may give each ``model_name`` a day, in
+    column ``before``, from which on its input is left out.
+
     Until the new versions are complete the old ones stay in use. Returns the training records,
     each with the number of series in the input (``series_total``) and in the model
     (``series_trained``).
     """
-    store = project.store
+    store, chosen = project.store, method_named(method)
     panel = Panel(models, project.catalog)
-    store.save_models(models, trend_season.fit_with_inventory(panel.rows(), SERIES_KEYS))
+    rows = panel.rows_to_fit()
+    if before is not None:
+        limited = rows.join(F.broadcast(before), "model_name", "left")
+        rows = limited.filter(dated_before(F.col("before"))).select(*rows.columns)
+    store.save_models(models, chosen.fit(rows, models), method)
 
     # An empty input has no series, but its model still gets a record.
     stored = store.load_models(models).unionByName(panel.names_frame(), allowMissingColumns=True)
@@ -51,6 +63,7 @@ def train_models(project: Project, models: Sequence[Model]) -> DataFrame:
         user=project.user,
         database=store.database,
         schema=store.schema,
+        model_type=chosen.model_type,
     )
     counts = spans.select("model_name", "series_total", "series_trained")
     return store.trainings.append(records).join(counts, "model_name", "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Container, Iterable
 from datetime import date
 from functools import partial
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,54 +13,80 @@ from pyspark.sql import functions as F
 from foreline.operators import care_series, reports, run_log
 from foreline.operators.care_series import CARE_GAP_CUTOFF
 from foreline.operators.panel import Panel
+from foreline.sources import schemas
 from foreline.sources.catalog import Catalog, Derived, View
+from foreline.sources.literals import literal_rows
 from foreline.sources.registry import Registry
 from foreline.sources.store import PREDICTIONS, REGISTRY, RUNS
 
+GAPS, VISITS, CENTERS = "fact_care_gaps", "fact_high_utilizer", "dim_fqhc"
+GAP_SERIES, UTILIZATION, MART = "care_gaps_by_center", "utilization_by_center", "care_gap_mart"
+LATEST, TREND_LINE = "forecast_latest", "actual_plus_forecast"
+# Steps between the facts and the inputs, which several inputs can share.
+GAP_FLOWS, VISIT_SUMS = "gap_flows", "visit_sums"
 
-def enabled_panel(catalog: Catalog, only: Container[str] | None = None) -> Panel:
-    """The inputs of all enabled models, or of those among them that ``only`` names."""
-    models = Registry.from_table(catalog.table(REGISTRY)).enabled()
-    return Panel([model for model in models if only is None or model.model_name in only], catalog)
+INPUT_VIEWS = ("members_by_plan", GAP_SERIES, UTILIZATION, MART)
+REPORT_VIEWS = (LATEST, TREND_LINE, "run_summary", "run_health")
 
 
-def current_forecast(catalog: Catalog, panel: Panel) -> DataFrame:
-    """The current predictions of a panel's models."""
-    return reports.latest_forecast(catalog.table(PREDICTIONS), catalog.table(RUNS), panel.names)
+def view_sql(name: str, **values: object) -> str:
+    """The query that a standard view is published as."""
+    file = resources.files(__package__) / "sql" / f"{name}.sql"
+    return file.read_text(encoding="utf-8").format(**values)
 
 
-def model_forecast(catalog: Catalog, model_name: str) -> DataFrame:
-    """The current predictions stored under exactly this name, registered or not."""
-    latest = reports.latest_forecast(catalog.table(PREDICTIONS), catalog.table(RUNS), [model_name])
-    return latest.filter(F.col("model_name") == model_name)
+def standard_views(care_gap_cutoff: date = CARE_GAP_CUTOFF) -> dict[str, View]:
+    """The inputs, their shared steps and the reports. The care-gap series end before the cutoff."""
+    gap_series = partial(care_series.care_gaps_by_center, before=care_gap_cutoff)
+    steps = {
+        "members_by_plan": (care_series.members_by_plan, "fact_care_gap_ff"),
+        GAP_SERIES: (gap_series, GAPS, CENTERS),
+        VISIT_SUMS: (care_series.visit_sums, VISITS),
+        UTILIZATION: (care_series.utilization_by_center, VISIT_SUMS, CENTERS),
+        MART: (care_series.care_gap_mart, GAP_FLOWS, VISIT_SUMS, CENTERS),
+        "run_summary": (run_log.run_summary, RUNS),
+        "run_health": (run_log.run_health, RUNS),
+    }
+    sql = partial(view_sql, care_gap_cutoff=care_gap_cutoff)
+    return {name: Derived(*step, sql=sql(name)) for name, step in steps.items()} | {
+        GAP_FLOWS: Derived(partial(care_series.gap_flows, before=care_gap_cutoff), GAPS, CENTERS),
+        LATEST: Derived(reports.latest_forecast, PREDICTIONS, RUNS),
+        TREND_LINE: trend_line,
+    }
 
 
-def trend_line(catalog: Catalog, only: Container[str] | None = None) -> DataFrame:
-    """Actuals followed by the current forecast, for all enabled models or ``only`` some."""
-    panel = enabled_panel(catalog, only)
-    return reports.actual_plus_forecast(panel, current_forecast(catalog, panel))
+def computed_once(catalog: Catalog, relations: Iterable[str]) -> Catalog:
+    """A catalog in which these views are pinned, and all of them read each fact table only once."""
+    names = {name.lower() for name in relations}
+    if GAP_SERIES in names and isinstance(catalog.view(GAP_SERIES), Derived):
+        catalog = catalog.with_views({GAP_FLOWS: Derived(lambda series: series, GAP_SERIES)})
+    return catalog.pinned(names | {VISIT_SUMS} if {UTILIZATION, MART} <= names else names)
 
 
-def _input_views(care_gap_cutoff: date) -> dict[str, View]:
-    gaps, visits, centers = "fact_care_gaps", "fact_high_utilizer", "dim_fqhc"
-    gap_series = partial(care_series.care_gaps_by_center, before=care_gap_cutoff)
-    mart = partial(care_series.care_gap_mart, before=care_gap_cutoff)
-    return {
-        "members_by_plan": Derived(care_series.members_by_plan, "fact_care_gap_ff"),
-        "care_gaps_by_center": Derived(gap_series, gaps, centers),
-        "utilization_by_center": Derived(care_series.utilization_by_center, visits, centers),
-        "care_gap_mart": Derived(mart, gaps, visits, centers),
-    }
+def enabled_panel(catalog: Catalog) -> Panel:
+    """The inputs of all enabled models."""
+    return Panel(Registry(catalog.table(REGISTRY)).enabled(), catalog)
+
 
+def current_forecast(catalog: Catalog, panel: Panel) -> DataFrame:
+    """The current predictions stored under the names of a panel's models, in any case."""
+    names = [name.lower() for name in panel.names]
+    return catalog.table(LATEST).filter(F.lower("model_name").isin(names))
 
-INPUT_VIEWS = _input_views(CARE_GAP_CUTOFF)
 
-REPORT_VIEWS: dict[str, View] = {
-    "forecast_latest": Derived(reports.latest_forecast, PREDICTIONS, RUNS),
-    "actual_plus_forecast": trend_line,
-    "run_summary": Derived(run_log.run_summary, RUNS),
-    "run_health": Derived(run_log.run_health, RUNS),
-}
+def model_forecast(catalog: Catalog, model_name: str) -> DataFrame:
+    """The current predictions stored under exactly this name, registered or not."""
+    return catalog.table(LATEST).filter(F.col("model_name") == model_name)
+
+
+def trend_line(catalog: Catalog, only: Container[str] | None = None) -> DataFrame:
+    """Actuals followed by the current forecast, for all enabled models or ``only`` some of them."""
+    enabled = Registry(catalog.table(REGISTRY)).enabled()
+    models = [model for model in enabled if only is None or model.model_name in only]
+    if not models:
+        return literal_rows(catalog.spark, [], schemas.TREND_LINE)
+    panel = Panel(models, computed_once(catalog, (model.input_ref for model in models)))
+    return reports.actual_plus_forecast(panel, current_forecast(catalog, panel))
 
 
 def in_use(catalog: Catalog, relations: Iterable[str]) -> list[str]:
@@ -67,14 +94,11 @@ def in_use(catalog: Catalog, relations: Iterable[str]) -> list[str]:
     return [name for name in relations if name not in INPUT_VIEWS or catalog.can_read(name)]
 
 
-def open_catalog(
-    spark: SparkSession, data_dir: str | None = None, care_gap_cutoff: date = CARE_GAP_CUTOFF
-) -> Catalog:
+def open_catalog(spark: SparkSession, data_dir: str | None = None) -> Catalog:
     """The source tables together with the standard views."""
-    return Catalog(spark, data_dir, _input_views(care_gap_cutoff) | REPORT_VIEWS)
+    return Catalog(spark, data_dir, standard_views())
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Some source tables or standard views of a data folder."""
-    catalog = open_catalog(spark, data_dir)
-    return [catalog.table(name) for name in names]
+    return list(open_catalog(spark, data_dir).tables(names).values())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foreline.functions.numeric import normal_quantile
 from foreline.functions.periods import DAILY, MONTHLY, YEARLY
-from foreline.operators import backtests, series, trend_season
+from foreline.operators import backtests, reconciliation, series, trend_season
 from foreline.operators.panel import MIN_HISTORY, SERIES_KEYS
 from foreline.plans.views import enabled_panel, open_catalog, read_tables
 from foreline.queries.clinics import CLINIC, HORIZON, clinic_panel
@@ -47,7 +47,7 @@ def forecast_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = enabled_panel(open_catalog(spark, data_dir))
     horizons = models_frame(spark, panel.models).select("model_name", "forecast_periods")
     return (
-        trend_season.fit(panel.rows(), SERIES_KEYS)
+        trend_season.fit(panel.rows_to_fit(), SERIES_KEYS)
         .join(F.broadcast(horizons), "model_name")
         .transform(trend_season.predict, F.col("forecast_periods"))
         .select(*SERIES_KEYS, "horizon_periods", "forecast_date", "yhat")
@@ -86,3 +86,13 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecaster's errors on clinic visits from four past origins, beside a baseline's."""
     rows = clinic_panel(spark, data_dir)
     return backtests.rolling_backtest(rows, MONTHLY, _BACKTEST_ORIGINS, HORIZON)
+
+
+def reconciled_area_forecast(
+    spark: SparkSession, data_dir: str, start: date = date(2025, 6, 1)
+) -> DataFrame:
+    """A year of emergency visits per center, service area and network, made to add up."""
+    months, centers = read_tables(spark, data_dir, "utilization_by_center", "dim_fqhc")
+    rows = series.as_panel(months, "fqhc", "visit_month", "total_ed_visits", MONTHLY)
+    base = reconciliation.forecasts_at_every_level(rows, centers, start, HORIZON)
+    return reconciliation.reconcile(base)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from foreline.operators import reports, shaping
 from foreline.operators.run_log import run_coverage
 from foreline.operators.training_log import training_records
 from foreline.plans import building, loading
+from foreline.plans.backfilling import backfill
 from foreline.plans.forecasting import Cutoff, forecast, forecast_all
 from foreline.plans.project import Project
 from foreline.plans.training import train, train_all
+from foreline.plans.trials import try_method
 from foreline.plans.views import enabled_panel, read_tables
 from foreline.sources import schemas
 from foreline.sources.scratch import scratch_path
@@ -147,6 +150,32 @@ def forecast_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return line.select("model_name", "series", "period", "is_forecast", *values, "data_as_of_month")
 
 
+def learned_forecast_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, store and run every enabled model by the pooled method, against withheld periods."""
+    return try_method(new_project(spark, data_dir), "pooled")
+
+
+def forecast_backfill(
+    spark: SparkSession, data_dir: str, model_name: str = "center_ed_visits", year: int = 2024
+) -> DataFrame:
+    """Add a model's monthly runs of a past year to the histories; return their predictions."""
+    project = new_project(spark, data_dir, PREDICTIONS, RUNS)
+    runs = backfill(project, model_name, date(year, 1, 1), date(year, 12, 1))
+    logged = runs.select("forecast_run_id", "data_as_of_month", "rows_inserted")
+    predictions = reports.as_doubles(project.store.predictions.read())
+    return predictions.join(F.broadcast(logged), "forecast_run_id").select(
+        "forecast_id",
+        "forecast_run_id",
+        "model_name",
+        "series",
+        "horizon_periods",
+        "forecast_date",
+        "yhat",
+        "data_as_of_month",
+        "rows_inserted",
+    )
+
+
 def forecast_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """An outside forecaster's rows in the history's terms, all of them, uncleaned."""
     return shaping.shape_as_delivered(*read_tables(spark, data_dir, "forecast_raw"))
@@ -161,7 +190,8 @@ def raw_forecast_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_forecast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered rows that a load would set aside, to send back to the forecaster."""
-    return shaping.rejected(*read_tables(spark, data_dir, "forecast_raw"))
+    raw, stored = read_tables(spark, data_dir, "forecast_raw", PREDICTIONS)
+    return shaping.rejected(shaping.of_new_runs(raw, stored))
 
 
 def run_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

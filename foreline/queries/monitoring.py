@@ -80,4 +80,4 @@ def registry_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_enabled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enabled models in name order, with how often each was trained and run."""
     registry, runs, trainings = read_tables(spark, data_dir, REGISTRY, RUNS, TRAININGS)
-    return training_log.model_inventory(Registry.from_table(registry).enabled(), runs, trainings)
+    return training_log.model_inventory(Registry(registry).enabled(), runs, trainings)

@@ -28,7 +28,8 @@ def check_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All declared checks, summed up to a verdict for each table and view."""
-    return quality.check_all(open_catalog(spark, data_dir)).verdicts()
+    results = quality.run_checks(open_catalog(spark, data_dir), list(quality.DECLARED_CHECKS))
+    return checks.verdicts(results)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,35 +4,80 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Mapping
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from foreline.errors import ConfigurationError
+from foreline.errors import ConfigurationError, configured
 from foreline.session import in_parallel
-from foreline.sources import files
-from foreline.sources.schemas import SOURCE_TABLES
+from foreline.sources import files, published, schemas
 from foreline.sources.scratch import materialize
 
 View = Callable[["Catalog"], DataFrame]
 
 
 class Derived:
-    """The view that applies ``operator`` to the named ``relations``."""
+    """The view that applies ``operator`` to the named ``relations``; ``sql`` publishes it."""
 
-    def __init__(self, operator: Callable[..., DataFrame], *relations: str) -> None:
+    def __init__(self, operator: Callable[..., DataFrame], *relations: str, sql: str = "") -> None:
         self.operator = operator
         self.relations = relations
+        self.sql = sql
 
     def __call__(self, catalog: Catalog) -> DataFrame:
         return self.operator(*map(catalog.table, self.relations))
 
 
+class SqlView:
+    """The view that a Spark SQL query states over other relations of the catalog."""
+
+    def __init__(self, query: str) -> None:
+        self.query = query.strip().removesuffix(";")
+
+    def relations(self, catalog: Catalog) -> list[str]:
+        """The views and data files that the query reads. Other names are left to Spark."""
+        parser = catalog.spark._jsparkSession.sessionState().sqlParser()
+        tree = parser.parsePlan(self.query).treeString()
+        names = {name.lower() for name in re.findall(r"UnresolvedRelation \[([^,\]]+)\]", tree)}
+        return sorted(name for name in names if catalog.view(name) or catalog.path(name))
+
+    def reading(self, tables: Mapping[str, str]) -> str:
+        """The query, with each of these names standing for a table expression."""
+        steps = (f"{published.quoted(name)} AS (SELECT * FROM {of})" for name, of in tables.items())
+        return f"WITH {', '.join(steps)} SELECT * FROM ({self.query}\n)" if tables else self.query
+
+    def __call__(self, catalog: Catalog) -> DataFrame:
+        slots = {name: f"table_{place}" for place, name in enumerate(self.relations(catalog))}
+        if not slots:
+            return catalog.spark.sql(self.query)
+        escaped = SqlView(self.query.replace("{", "{{").replace("}", "}}"))
+        template = escaped.reading({name: f"{{{slot}}}" for name, slot in slots.items()})
+        return catalog.spark.sql(template, **{slot: catalog.table(n) for n, slot in slots.items()})
+
+
+class Pinned:
+    """A view that is computed when it is first read, and shows those rows from then on."""
+
+    def __init__(self, view: View) -> None:
+        self._view = view
+        self._rows: DataFrame | None = None
+        self._computing = Lock()
+
+    def __call__(self, catalog: Catalog) -> DataFrame:
+        with self._computing:
+            if self._rows is None:
+                self._rows = materialize(self._view(catalog))
+            return self._rows
+
+
 class Catalog:
-    """Resolves a name to a view, else to ``<data_dir>/<name>.parquet``, else to a Spark table.
+    """Resolves a name to a view, else to Parquet files, else to a Spark table.
 
-    Names ignore case. A view is a function of the catalog that is evaluated anew on every read, so
-    it always shows the rows its sources hold at that moment.
+    The files are at the name's entry in ``locations``, else at ``<data_dir>/<name>.parquet``. Names
+    ignore case. A view is a function of the catalog that is evaluated anew on every read, so it
+    always shows the rows its sources hold at that moment. Within it, its own name means the source
+    table of that name.
     """
 
     def __init__(
@@ -40,44 +85,54 @@ class Catalog:
         spark: SparkSession,
         data_dir: str | None = None,
         views: Mapping[str, View] | None = None,
+        locations: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self._views = {name.lower(): view for name, view in (views or {}).items()}
+        self._locations = {name.lower(): path for name, path in (locations or {}).items()}
 
     def define(self, name: str, view: View) -> None:
-        """Create or replace a view."""
+        """Create or replace a view, for as long as this catalog lives."""
         self._views[name.lower()] = view
 
+    def view(self, name: str) -> View | None:
+        """The view of this name, if there is one."""
+        return self._views.get(name.lower())
+
     def with_views(self, views: Mapping[str, View]) -> Catalog:
         """A copy of the catalog in which these views are added or replaced."""
-        return Catalog(self.spark, self.data_dir, {**self._views, **views})
+        added = {name.lower(): view for name, view in views.items()}
+        return Catalog(self.spark, self.data_dir, self._views | added, self._locations)
 
     def pinned(self, names: Iterable[str]) -> Catalog:
-        """A copy in which the views among ``names`` are computed now, once, for repeated use."""
-        views = {name.lower() for name in names} & self._views.keys()
-        computed = in_parallel(self.spark, lambda name: materialize(self.table(name)), views)
-        return self.with_views({name: lambda _, rows=rows: rows for name, rows in computed.items()})
+        """A copy in which the views among ``names`` are computed only once, for repeated use."""
+        views = {name: self.view(name) for name in names}
+        fresh = {name: v for name, v in views.items() if v and not isinstance(v, Pinned)}
+        return self.with_views({name: Pinned(view) for name, view in fresh.items()})
 
     def table(self, name: str) -> DataFrame:
-        """The current rows of a relation."""
-        if view := self._views.get(name.lower()):
-            return view(self)
-        return self.source(name)
+        """The current rows of a relation; an error if a table or column it needs is missing."""
+        if not (view := self.view(name)):
+            return self.source(name)
+        with configured(f"View {name!r} cannot be read"):
+            return view(self.with_views({name: lambda catalog: catalog.source(name)}))
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """The current rows of several relations."""
-        return in_parallel(self.spark, self.table, names)
+        return in_parallel(self.spark, self.table, dict.fromkeys(names))
 
     def source(self, name: str) -> DataFrame:
-        """The rows of a source table, even where a view has taken its name."""
-        if path := self.path(name):
-            schema = SOURCE_TABLES.get(name.lower())
-            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
+        """The rows of a source table, even where a view has taken its name.
+
+        A table has the columns of its files, so an absent one is never mistaken for nulls.
+        """
+        path = self.path(name)
         try:
-            return self.spark.table(self._in_spark(name))
+            rows = self.spark.read.parquet(path) if path else self.spark.table(self._in_spark(name))
         except AnalysisException as error:
             raise ConfigurationError(f"There is no table or view named {name!r}") from error
+        return schemas.conforming(rows, name)
 
     def has_source(self, name: str) -> bool:
         """Whether there is a source table of this name."""
@@ -85,31 +140,26 @@ class Catalog:
 
     def can_read(self, name: str) -> bool:
         """Whether a relation exists and, if it is derived, everything that it is derived from."""
-        view = self._views.get(name.lower())
+        view = self.view(name)
         if isinstance(view, Derived):
             return all(map(self.can_read, view.relations))
         return view is not None or self.has_source(name)
 
     def path(self, name: str) -> str | None:
-        """Where the data folder keeps a table, if it does."""
-        if self.data_dir is None:
-            return None
-        spellings = (f"{self.data_dir}/{spelling}.parquet" for spelling in (name, name.lower()))
-        return next((path for path in spellings if files.exists(self.spark, path)), None)
-
-    def publish(self, names: Iterable[str]) -> None:
-        """Create or replace a Spark SQL view for each relation, over its current sources."""
-        for name, rows in self.tables(names).items():
-            rows.createOrReplaceTempView(f"`{name}`")
+        """Where a table's files are, if there are any."""
+        if name.lower() in self._locations:
+            paths = [self._locations[name.lower()]]
+        else:
+            spellings = (name, name.lower()) if self.data_dir else ()
+            paths = [f"{self.data_dir}/{spelling}.parquet" for spelling in spellings]
+        return next((path for path in paths if files.exists(self.spark, path)), None)
 
     def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL, after publishing afresh the relations that it mentions."""
-        words = set(re.findall(r"\w+", query.lower()))
-        self.publish(word for word in words if word in self._views or self.path(word))
-        return self.spark.sql(query)
+        """Run a Spark SQL query over the catalog's relations, published or not."""
+        return SqlView(query)(self)
 
     def _in_spark(self, name: str) -> str:
         """A source table's name for Spark, qualified where a published view could hide it."""
-        if name.lower() in self._views:
+        if published.origin(self.spark, name) is not None:
             return f"{self.spark.catalog.currentDatabase()}.{name}"
         return name

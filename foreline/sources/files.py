@@ -32,6 +32,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and root, so that it means the same to every later job."""
     system, location = _locate(spark, path)

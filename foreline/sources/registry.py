@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foreline.errors import ConfigurationError
@@ -13,10 +13,6 @@ from foreline.functions.periods import GRAINS
 from foreline.sources import schemas
 from foreline.sources.literals import literal_rows
 
-# The registry is configuration and plans are built from it. Refusing a larger one is what makes
-# every frame with one row per registered model safe to collect or broadcast.
-MAX_MODELS = 10_000
-
 
 @dataclass(frozen=True)
 class Model:
@@ -39,35 +35,30 @@ def _complete(model: Model) -> Model:
 
 
 class Registry:
-    """The registered models, for looking up by name."""
-
-    def __init__(self, models: Iterable[Model]) -> None:
-        self.models = tuple(models)
+    """The models in a registry table of any size. Only the rows that a job needs are collected."""
 
-    @classmethod
-    def from_table(cls, table: DataFrame) -> Registry:
-        """Read a registry table, refusing one that is too large to be configuration."""
-        rows = table.select(*schemas.REGISTRY.names).take(MAX_MODELS + 1)
-        if len(rows) > MAX_MODELS:
-            raise ConfigurationError(f"A registry holds at most {MAX_MODELS} models")
-        return cls(Model(**row.asDict()) for row in rows)
+    def __init__(self, table: DataFrame) -> None:
+        self.table = table.select(*schemas.REGISTRY.names)
 
     def enabled(self) -> list[Model]:
         """All enabled models in name order; an error if there is none."""
-        models = [model for model in self.models if model.enabled]
+        models = self._where(F.col("enabled"))
         if not models:
             raise ConfigurationError("No model is enabled in the registry")
         return sorted(map(_complete, models), key=lambda model: model.model_name)
 
     def lookup(self, name: str) -> Model:
         """The one enabled model with this name, ignoring case."""
-        named = [model for model in self.models if (model.model_name or "").lower() == name.lower()]
+        named = self._where(F.lower("model_name") == F.lower(F.lit(name)))
         enabled = [model for model in named if model.enabled]
         if len(enabled) == 1:
             return _complete(enabled[0])
         outcome = "ambiguous" if enabled else "disabled" if named else "unknown"
         raise ConfigurationError(f"Model {name!r} is {outcome} in the registry")
 
+    def _where(self, condition: Column) -> list[Model]:
+        return [Model(*row) for row in self.table.filter(condition).collect()]
+
 
 def models_frame(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
     """Registry rows as a frame."""

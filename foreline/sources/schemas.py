@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from foreline.errors import ConfigurationError
+
 TEXT = T.StringType()
 INT = T.IntegerType()
 BIGINT = T.LongType()
@@ -88,7 +91,8 @@ TRAININGS = schema_of(
     model_schema=TEXT,
 )
 
-# One row per series of a model's input; the columns are explained in ``operators.trend_season``.
+# One row per series of a model's input. The columns up to ``slots`` are explained in
+# ``operators.trend_season``, and the others in ``operators.pooled_models``.
 MODEL_SERIES = schema_of(
     model_name=TEXT,
     series=TEXT,
@@ -103,6 +107,21 @@ MODEL_SERIES = schema_of(
     t_spread=DOUBLE,
     residual_variance=DOUBLE,
     slots=T.ArrayType(schema_of(slot=INT, n=BIGINT, t_mean=DOUBLE, y_mean=DOUBLE)),
+    scale=TEXT,
+    state=T.ArrayType(DOUBLE),
+)
+
+TREND_LINE = schema_of(
+    model_name=TEXT,
+    period=DATE,
+    series=TEXT,
+    value=DOUBLE,
+    is_forecast=BOOLEAN,
+    forecast_run_id=TEXT,
+    forecast_created_timestamp=TIMESTAMP,
+    data_as_of_month=DATE,
+    yhat_lower=DOUBLE,
+    yhat_upper=DOUBLE,
 )
 
 SHARED_MODEL = schema_of(
@@ -154,3 +173,15 @@ SOURCE_TABLES = {
     ),
     "nurse_line_daily": schema_of(line_id=BIGINT, call_date=DATE, call_count=BIGINT),
 }
+
+# Of these a job needs only the columns that a registry row or a query names.
+_OWN_INPUTS = ("clinic_monthly", "nurse_line_daily")
+
+
+def conforming(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` as they are; an error if they lack a column that is declared for ``table``."""
+    declared = () if table.lower() in _OWN_INPUTS else SOURCE_TABLES.get(table.lower(), ())
+    present = {name.lower() for name in rows.columns}
+    if missing := [column.name for column in declared if column.name not in present]:
+        raise ConfigurationError(f"Table {table!r} has no column {missing[0]!r}")
+    return rows

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreline.sources import schemas
+from foreline.sources.definitions import Definitions
+from foreline.sources.history import PredictionHistory
 from foreline.sources.registry import Model
 from foreline.sources.stored_table import StoredTable
 
@@ -21,7 +23,7 @@ DEFAULT_SCHEMA = "outlook"
 
 
 class ForecastStore:
-    """The registry, the fitted models and the histories under one folder.
+    """The user's definitions, the registry, the fitted models and the histories in one folder.
 
     Models are stored under ``<database>.<schema>.<model name>``.
     """
@@ -35,8 +37,9 @@ class ForecastStore:
     ) -> None:
         self.database = database
         self.schema = schema
+        self.definitions = Definitions(spark, root)
         self.registry = StoredTable(spark, f"{root}/{REGISTRY}", schemas.REGISTRY)
-        self.predictions = StoredTable(spark, f"{root}/{PREDICTIONS}", schemas.PREDICTIONS)
+        self.predictions = PredictionHistory(spark, f"{root}/{PREDICTIONS}")
         self.runs = StoredTable(spark, f"{root}/{RUNS}", schemas.RUNS)
         self.trainings = StoredTable(spark, f"{root}/{TRAININGS}", schemas.TRAININGS)
         self.rejects = StoredTable(spark, f"{root}/forecast_rejects", schemas.REJECTED_PREDICTIONS)
@@ -44,9 +47,9 @@ class ForecastStore:
         self.histories = {PREDICTIONS: self.predictions, RUNS: self.runs, TRAININGS: self.trainings}
 
     def tidy(self) -> list[str]:
-        """Compact the two logs, which grow by a few rows a job; return all unused folders."""
-        self.runs.compact()
-        self.trainings.compact()
+        """Merge the histories' small recent appends, and return all unused folders."""
+        for history in self.histories.values():
+            history.compact()
         tables = (self.registry, self.models, self.rejects, *self.histories.values())
         return [folder for table in tables for folder in table.unused_folders()]
 
@@ -54,11 +57,13 @@ class ForecastStore:
         """The name a model is stored under."""
         return f"{self.database}.{self.schema}.{model.model_name}"
 
-    def save_models(self, models: Iterable[Model], series: DataFrame) -> None:
+    def save_models(self, models: Iterable[Model], series: DataFrame, method: str) -> None:
         """Replace these models as a whole by their rows in ``series``, and leave the others."""
         grains = {self.qualified_name(model): model.time_grain for model in models}
+        methods = {f"method of {name}": method for name in grains}
         name = F.concat_ws(".", F.lit(self.database), F.lit(self.schema), "model_name")
-        self.models.replace_parts(series, name, list(grains), notes=grains)
+        unused = dict.fromkeys({*self.models.schema.names} - {*series.columns}, F.lit(None))
+        self.models.replace_parts(series.withColumns(unused), name, list(grains), grains | methods)
 
     def load_models(self, models: Iterable[Model]) -> DataFrame:
         """The stored series of these models; the files of the others are not read."""
@@ -68,3 +73,8 @@ class ForecastStore:
         """The grain that each model was last trained at; none if it never was."""
         grains = self.models.manifest().notes
         return {model: grains.get(self.qualified_name(model)) for model in models}
+
+    def trained_methods(self, models: Iterable[Model]) -> dict[Model, str | None]:
+        """The method that each model was last trained by, if that is on record."""
+        notes = self.models.manifest().notes
+        return {model: notes.get(f"method of {self.qualified_name(model)}") for model in models}

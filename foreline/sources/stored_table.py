@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -19,13 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from foreline.errors import ConcurrentWrite
-from foreline.sources import files, schemas
+from foreline.sources import files, published, schemas
 from foreline.sources.literals import literal_rows
 
 Notes = Mapping[str, Any]
 
 _MANIFESTS = "manifests"
 
+# A folder of the first size is always worth merging, and one of the second never.
+_TINY_BYTES, _FULL_BYTES = 2**14, 2**30
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -38,12 +42,18 @@ class Manifest:
 
 
 class StoredTable:
-    """A table at ``path`` with a declared schema. Rows are matched to it by column name."""
+    """A table at ``path`` with a declared schema. Rows are matched to it by column name.
+
+    Small appends are merged whenever ``compact_after`` of a similar size have piled up.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, compact_after: int = 8
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._compact_after = compact_after
 
     def manifest(self) -> Manifest:
         """The current state; version 0 until the table is created."""
@@ -90,6 +100,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add rows, and return them as stored."""
+        self.compact(self._compact_after)
         folder = self._write(rows)
         self._commit({folder: folder}, notes=notes)
         return self.scan([folder])
@@ -104,16 +115,32 @@ class StoredTable:
         """Replace the table as a whole."""
         self.rewrite(lambda _: rows)
 
-    def compact(self, above_parts: int = 1) -> None:
-        """Merge many small appends into files of a good size."""
-        if len(self.manifest().parts) > above_parts:
-            self.rewrite(lambda rows: rows.hint("rebalance"))
+    def compact(self, at_least: int = 2) -> None:
+        """Merge the newest folders, if ``at_least`` so many are small.
+
+        A folder joins in only if the newer ones together are half its size. So a row is rewritten
+        only a few times in its life, and a small change never rewrites a large table.
+        """
+        parts = self.manifest().parts
+        small, total = {}, 0
+        for name, folder in reversed(parts.items() if len(parts) >= at_least else ()):
+            size = _FULL_BYTES if ":" in folder else files.size(self.spark, f"{self.path}/{folder}")
+            if size >= _FULL_BYTES or (small and size > max(2 * total, _TINY_BYTES)):
+                break
+            small[name], total = folder, total + size
+        if len(small) >= at_least:
+            merged = self._write(self._merged(self.scan(small.values())))
+            # Another job that got to these folders first has left the table just as valid.
+            with suppress(ConcurrentWrite):
+                self._commit({merged: merged}, small)
+
+    def publish(self) -> None:
+        """Give the table a SQL view, named like its folder, that follows this session's commits."""
+        published.publish(self.spark, self._name(), self.read(), origin=self._location())
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes. They may be deleted while no job is running."""
-        used = {folder.split("/")[0] for folder in self.manifest().parts.values()}
-        names = set(files.names_in(self.spark, self.path)) - used - {_MANIFESTS}
-        return [f"{self.path}/{name}" for name in sorted(names)]
+        return self._unused_in(self.path)
 
     def replace_parts(
         self, rows: DataFrame, part: Column, names: Sequence[str], notes: Notes | None = None
@@ -129,6 +156,20 @@ class StoredTable:
         added = {name: f"{folder}/{place}" for name, place in places.items() if place in filled}
         self._commit(added, superseded, notes)
 
+    def _name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def _location(self) -> str:
+        return files.absolute(self.spark, self.path)
+
+    def _unused_in(self, parent: str) -> list[str]:
+        used = {folder.split("/")[0] for folder in self.manifest().parts.values()}
+        names = set(files.names_in(self.spark, parent)) - used - {_MANIFESTS}
+        return [f"{parent}/{name}" for name in sorted(names)]
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/{_MANIFESTS}/{version:012d}.json"
 
@@ -161,15 +202,16 @@ class StoredTable:
             )
             target = self._manifest_path(after.version)
             if files.create_text(self.spark, target, json.dumps(asdict(after), indent=1)):
-                return
+                break
+        if published.origin(self.spark, self._name()) == self._location():
+            self.publish()
 
 
-class KeyedTable:
+class KeyedTable(StoredTable):
     """A table with one row per key, for a single writer that keeps changing a few of them.
 
-    An upsert writes only the changed rows, and a read takes the newest row of each key, except that
-    ``counters`` are added up over all upserts. Every ``compact_after`` upserts the rows are merged
-    for good, so reads stay cheap.
+    An upsert writes only the changed rows and reads none. A read takes the newest row of each key,
+    except that ``counters`` are added up over all upserts and ``maxima`` keep their greatest value.
     """
 
     _REVISION = "revision"
@@ -181,40 +223,28 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         counters: Sequence[str] = (),
-        compact_after: int = 16,
+        maxima: Sequence[str] = (),
+        compact_after: int = 8,
     ) -> None:
         revised = StructType([*schema, StructField(self._REVISION, schemas.BIGINT)])
-        self._revisions = StoredTable(spark, path, revised)
-        self._columns = schema.names
+        super().__init__(spark, path, revised, compact_after)
         self._keys = list(keys)
-        self._counters = list(counters)
-        self._compact_after = compact_after
-
-    def manifest(self) -> Manifest:
-        """The current state, with the notes of all upserts."""
-        return self._revisions.manifest()
+        self._totals = dict.fromkeys(counters, F.sum) | dict.fromkeys(maxima, F.max)
 
     def read(self) -> DataFrame:
         """The current row of each key."""
         folders = self.manifest().parts.values()
-        rows = self._revisions.scan(folders)
-        return (self._merged(rows) if len(folders) > 1 else rows).select(*self._columns)
+        rows = self.scan(folders)
+        return (self._merged(rows) if len(folders) > 1 else rows).select(*self.schema.names[:-1])
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Insert ``rows``, which hold each key once, over any stored rows with the same keys."""
-        state = self.manifest()
-        if len(state.parts) >= self._compact_after:
-            self._revisions.rewrite(self._merged)
-        self._revisions.append(rows.withColumn(self._REVISION, F.lit(state.version)), notes)
-
-    def unused_folders(self) -> list[str]:
-        """See ``StoredTable.unused_folders``."""
-        return self._revisions.unused_folders()
+        self.append(rows.withColumn(self._REVISION, F.lit(self.manifest().version)), notes)
 
-    def _merged(self, revisions: DataFrame) -> DataFrame:
-        replaced = F.struct(*revisions.drop(*self._keys, *self._counters).columns)
-        merged = revisions.groupBy(*self._keys).agg(
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        replaced = F.struct(*rows.drop(*self._keys, *self._totals).columns)
+        merged = rows.groupBy(*self._keys).agg(
             F.max_by(replaced, self._REVISION).alias("newest"),
-            *(F.sum(name).alias(name) for name in self._counters),
+            *(total(name).alias(name) for name, total in self._totals.items()),
         )
-        return merged.select(*self._keys, *self._counters, "newest.*")
+        return merged.select(*self._keys, *self._totals, "newest.*")

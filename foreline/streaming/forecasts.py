@@ -2,97 +2,87 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foreline.functions.periods import month_start
 from foreline.operators.accuracy import has_interval, side_missed
-from foreline.operators.reports import MODEL_RUN, RUN_DETAILS, current_runs, predictions_of
+from foreline.operators.reports import RUN_DETAILS, current_runs
 from foreline.sources import files, schemas
+from foreline.sources.history import PredictionHistory
 from foreline.sources.scratch import materialize, shared_folder
-from foreline.sources.stored_table import Notes, StoredTable
+from foreline.sources.stored_table import KeyedTable, Notes, StoredTable
 from foreline.streaming.live_table import (
     LiveTable,
     batch_note,
     checkpointed,
     has_batch,
+    join_fixed,
     sightings,
     write_changes,
 )
 
-# The current forecast is stored in this many parts, by run. It is fixed for the life of a table.
-_BUCKETS = 16
-
-# Tables that get a small append with every batch are compacted once they have this many.
-_MAX_APPENDS = 32
-
 _RUN = "forecast_run_id"
 _CURRENT = StructType([*schemas.PREDICTIONS, *(schemas.RUNS[name] for name in RUN_DETAILS)])
-_SIZES = schemas.schema_of(**dict.fromkeys(MODEL_RUN, schemas.TEXT), count=schemas.BIGINT)
-
-
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64(_RUN), F.lit(_BUCKETS)).cast("string")
+_SHOWN = schemas.schema_of(forecast_run_id=schemas.TEXT, shown=schemas.BIGINT)
 
 
 class _CurrentForecast:
     """The tables behind ``live_latest_forecast``.
 
-    Arriving predictions and log rows are appended, along with the number of predictions per model
-    and run. The winners are found from these small tables alone, and only the buckets of runs that
-    won, lost or grew are rewritten.
+    Arriving predictions and log rows are appended. The winners are found from the log and the
+    history's outline, and compared with a small table of how many rows each run shows. Only the
+    buckets of runs that won, lost or grew are read and rewritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int) -> None:
         self._spark = spark
         self._runs = StoredTable(spark, f"{path}/runs", schemas.RUNS)
-        self._sizes = StoredTable(spark, f"{path}/sizes", _SIZES)
-        self._history = StoredTable(spark, f"{path}/history", schemas.PREDICTIONS)
+        self._history = PredictionHistory(spark, f"{path}/history")
+        self._shown = KeyedTable(spark, f"{path}/shown", _SHOWN, [_RUN])
         self.current = StoredTable(spark, f"{path}/table", _CURRENT)
+        self._buckets = self.current.manifest().notes.get("buckets", buckets)
 
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
         """Take one batch. If it is offered again, a table that already has it is left alone."""
+        for table, kind in ((self._runs, "run"), (self._history, "prediction")):
+            if not has_batch(table, batch_id):
+                table.append(arrivals.dropna(subset=kind).select(f"{kind}.*"), batch_note(batch_id))
         with files.temporary_folder(self._spark, shared_folder(self._spark)) as scratch:
-            self._record(arrivals, batch_id, scratch)
             self._replace(materialize(self._changed_runs(), scratch))
 
-    def _record(self, arrivals: DataFrame, batch_id: int, scratch: str) -> None:
-        keys = (f"prediction.{name}" for name in MODEL_RUN)
-        outline = materialize(arrivals.groupBy("run", *keys).count(), scratch)
-        additions = {
-            self._runs: outline.dropna(subset="run").select("run.*"),
-            self._sizes: outline.dropna(subset=_RUN),
-            self._history: arrivals.dropna(subset="prediction").select("prediction.*"),
-        }
-        for table, rows in additions.items():
-            if not has_batch(table, batch_id):
-                table.append(rows, batch_note(batch_id))
-        self._runs.compact(_MAX_APPENDS)
-        self._sizes.compact(_MAX_APPENDS)
-
     def _changed_runs(self) -> DataFrame:
         """The runs that show another number of rows than they are ``due``, null if none is."""
-        sizes = self._sizes.read()
-        due = sizes.groupBy(_RUN).agg(F.sum("count").alias("due"))
-        shown = self.current.read().groupBy(_RUN).agg(F.count("*").alias("shown"))
+        outline = self._history.outline()
+        due = outline.groupBy(_RUN).agg(F.sum("count").alias("due"))
         return (
-            current_runs(sizes, self._runs.read())
+            current_runs(outline, self._runs.read())
             .join(due, _RUN)
-            .join(shown, _RUN, "full")
+            .join(self._shown.read(), _RUN, "full")
             .filter(~F.equal_null("due", "shown"))
         )
 
     def _replace(self, changed: DataFrame) -> None:
-        if buckets := [bucket for (bucket,) in changed.select(_bucket()).distinct().collect()]:
-            unchanged = self.current.read(buckets).join(changed, _RUN, "left_anti")
-            fresh = predictions_of(self._history.read(), changed.dropna(subset="due"))
-            self.current.replace_parts(fresh.unionByName(unchanged), _bucket(), buckets)
-
-
-def live_latest_forecast(predictions: DataFrame, runs: DataFrame, path: str) -> LiveTable:
-    """Each model's current forecast, from predictions and log rows that arrive in any order."""
-    tables = _CurrentForecast(predictions.sparkSession, path)
+        """The counts are written last, so after a stop the same runs are simply replaced again."""
+        bucket = F.pmod(F.xxhash64(_RUN), F.lit(self._buckets)).cast("string")
+        if names := [name for (name,) in changed.select(bucket).distinct().collect()]:
+            unchanged = self.current.read(names).join(changed, _RUN, "left_anti")
+            winners = changed.dropna(subset="due").select(_RUN, *RUN_DETAILS)
+            rows = unchanged.unionByName(self._history.of_runs(lambda _: winners))
+            self.current.replace_parts(rows, bucket, names, {"buckets": self._buckets})
+            self._shown.upsert(changed.select(_RUN, F.col("due").alias("shown")))
+
+
+def live_latest_forecast(
+    predictions: DataFrame, runs: DataFrame, path: str, buckets: int = 16
+) -> LiveTable:
+    """Each model's current forecast, from predictions and log rows that arrive in any order.
+
+    A changed run rewrites one of ``buckets`` parts of the table, so choose about as many as there
+    are large models. A table keeps the number that it was first written with.
+    """
+    tables = _CurrentForecast(predictions.sparkSession, path, buckets)
     arrivals = predictions.select(F.struct("*").alias("prediction")).unionByName(
         runs.select(F.struct("*").alias("run")), allowMissingColumns=True
     )
@@ -121,7 +111,8 @@ def live_interval_alerts(clinic_reports: DataFrame, forecast: DataFrame, path: s
     matching = {"series": F.lower("clinic"), "report_month": month_start("report_month")}
     misses = (
         clinic_reports.withColumns(matching)
-        .join(limits.read(), list(matching))
+        .select("clinic", "visit_count", *matching)
+        .transform(join_fixed, limits.read(), list(matching))
         .select("clinic", "report_month", "visit_count", "yhat_lower", "yhat_upper")
         .withColumn("side", side_missed(F.col("visit_count")))
         .dropna(subset="side")
@@ -129,7 +120,6 @@ def live_interval_alerts(clinic_reports: DataFrame, forecast: DataFrame, path: s
     alerts = StoredTable(spark, f"{path}/table", misses.schema)
 
     def append_new(changed: DataFrame, note: Notes) -> None:
-        alerts.compact(_MAX_APPENDS)
         alerts.append(changed.filter("is_new"), note)
 
     return write_changes(sightings(misses, misses.columns), path, alerts, append_new)

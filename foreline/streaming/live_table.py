@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from foreline.errors import ConfigurationError
-from foreline.session import defaults_for
+from foreline.session import defaults_for, fits_broadcast
 from foreline.sources import files
 from foreline.sources.stored_table import KeyedTable, Notes, StoredTable
 
@@ -72,7 +72,7 @@ def checkpointed(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{path}/checkpoint")
 
 
-def has_batch(table: StoredTable | KeyedTable, batch_id: int) -> bool:
+def has_batch(table: StoredTable, batch_id: int) -> bool:
     """Whether a table already holds a batch. After a stop, Spark offers the last one again."""
     last = table.manifest().notes.get(_LAST_BATCH, -1)
     if last > batch_id:
@@ -88,7 +88,7 @@ def batch_note(batch_id: int) -> Notes:
 def write_changes(
     aggregate: DataFrame,
     path: str,
-    table: StoredTable | KeyedTable,
+    table: StoredTable,
     write: Callable[[DataFrame, Notes], object],
 ) -> LiveTable:
     """Have ``write`` commit to ``table``, exactly once, the groups that each batch changes."""
@@ -110,8 +110,24 @@ def keep_current(aggregate: DataFrame, path: str, keys: Sequence[str]) -> LiveTa
     return write_changes(aggregate, path, table, table.upsert)
 
 
-def sightings(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """Aggregate a stream, and tell by ``is_new`` whether a group first occurs in this batch.
+def join_fixed(
+    stream: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", salts: int = 32
+) -> DataFrame:
+    """Join a stream to a fixed table, without sending all rows of a hot key to one task.
+
+    Spark does not split hot keys in a stateful stream. So a table that is too large to broadcast is
+    repeated under ``salts`` labels, and each arriving row picks one. Its input partition has a say,
+    which spreads even identical rows and is the same when a lost task is repeated.
+    """
+    if fits_broadcast(table):
+        return stream.join(F.broadcast(table), list(keys), how)
+    pick = F.pmod(F.xxhash64(F.spark_partition_id(), *stream.columns), F.lit(salts)).cast("int")
+    labelled = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return stream.withColumn("_salt", pick).join(labelled, [*keys, "_salt"], how).drop("_salt")
+
+
+def sightings(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Group a stream, and tell by ``is_new`` whether a group first occurs in this batch.
 
     Dropping duplicates would tell the same, but sends every copy of a row to one task, whereas an
     aggregate combines the copies first. In a stream, the current time is that of the batch, and it
@@ -119,7 +135,7 @@ def sightings(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFram
     """
     in_one_batch = (F.min("_batch") == F.max("_batch")).alias("is_new")
     stamped = rows.withColumn("_batch", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(*totals, in_one_batch)
+    return stamped.groupBy(*keys).agg(in_one_batch)
 
 
 def keep_distinct_count(
@@ -127,19 +143,19 @@ def keep_distinct_count(
 ) -> LiveTable:
     """Keep each group's exact number of distinct non-null ``item`` values, and its ``totals``.
 
-    Streams have no distinct count. The state has an entry per group and item, which spreads a large
-    group over all partitions, and one entry without an item for the totals. Each batch adds its new
-    items to the stored count ``name``.
+    Streams have no distinct count. One state has a small entry per group and item, which spreads a
+    large group over all partitions, and another has the totals of each group. Each batch adds its
+    new items to the stored count ``name``.
     """
-    own_and_shared = F.explode(F.array_distinct(F.array(item, F.lit(None))))
-    entries = sightings(rows.withColumn("_item", own_and_shared), [*keys, "_item"], *totals)
+    entries = sightings(rows, [*keys, item.alias("_item")])
+    if totals:
+        entries = entries.unionByName(rows.groupBy(*keys).agg(*totals), allowMissingColumns=True)
     total_names = entries.drop(*keys, "_item", "is_new").columns
 
     def per_group(changed: DataFrame) -> DataFrame:
-        shared = F.isnull("_item")
         return changed.groupBy(*keys).agg(
-            F.count_if(F.col("is_new") & ~shared).alias(name),
-            *(F.max(F.when(shared, F.col(total))).alias(total) for total in total_names),
+            F.count_if(F.col("is_new") & F.isnotnull("_item")).alias(name),
+            *(F.max(total).alias(total) for total in total_names),
         )
 
     table = KeyedTable(rows.sparkSession, f"{path}/table", per_group(entries).schema, keys, [name])

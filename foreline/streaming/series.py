@@ -7,8 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreline.operators.care_series import CARE_GAP_CUTOFF, GAP_MEASURES, center_gaps, sums
-from foreline.streaming.live_table import LiveTable, keep_distinct_count
+from foreline.operators.care_series import (
+    CARE_GAP_CUTOFF,
+    GAP_CENTER,
+    GAP_MEASURES,
+    center_names,
+    member_gaps,
+    sums,
+)
+from foreline.streaming.live_table import LiveTable, join_fixed, keep_distinct_count
 
 
 def live_members_by_plan(plan_gaps: DataFrame, path: str) -> LiveTable:
@@ -21,6 +28,7 @@ def live_care_gaps_by_center(
     gaps: DataFrame, centers: DataFrame, path: str, before: date = CARE_GAP_CUTOFF
 ) -> LiveTable:
     """Exact distinct members and gap sums per center and month. ``centers`` is a fixed table."""
-    rows, keys = center_gaps(gaps, centers, before), ["fqhc", "gap_month"]
-    member = F.col("dim_member_key")
+    keys, member = ["fqhc", "gap_month"], F.col("dim_member_key")
+    facts = member_gaps(gaps, before).select(GAP_CENTER, "gap_month", member, *GAP_MEASURES)
+    rows = join_fixed(facts, center_names(centers, GAP_CENTER, "fqhc_short"), [GAP_CENTER], "left")
     return keep_distinct_count(rows, path, keys, member, "member_count", *sums(GAP_MEASURES))

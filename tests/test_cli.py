@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import asdict
 
 import pytest
 
@@ -61,6 +62,16 @@ def test_a_delivery_extends_an_adopted_history(foreline, project, data_dir):
     assert sorted(row.forecast_run_id for row in stored) == ["new", "old"]
 
 
+def test_a_refresh_runs_what_it_can_and_names_the_failures(foreline, project, data_dir, capsys):
+    lost = asdict(project.registry().lookup("visits")) | {"model_name": "Lost", "input_ref": "gone"}
+    add_file(data_dir, "forecast_registry", [lost])
+
+    assert foreline("refresh-due", "--method", "pooled") == 1
+    assert "These models failed: Lost" in capsys.readouterr().err
+    assert foreline("backfill", "visits", "2020-11", "2020-12", "--prefix", "old-") == 0
+    assert project.store.runs.read().filter("status = 'completed'").count() == 3
+
+
 def test_errors_become_a_message_and_an_exit_code(foreline, project, capsys):
     assert foreline("train", "retired") == 1
     assert "'retired' is disabled" in capsys.readouterr().err

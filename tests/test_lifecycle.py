@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 from hashlib import md5
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from foreline import (
@@ -173,6 +175,29 @@ def test_one_misconfigured_model_stops_training_before_anything_is_stored(projec
     assert not project.store.models.exists() and not project.store.trainings.exists()
 
 
+def test_a_dropped_column_fails_and_an_added_one_trains(spark, project, data_dir, tmp_path):
+    build(project, model_name="visits")
+    good_model = project.store.models.manifest()
+    reports = pq.read_table(data_dir / "clinic_monthly.parquet").drop_columns("visit_count")
+    reports = reports.append_column("calls", pa.array([3] * len(reports)))
+    add_file(tmp_path / "later", "clinic_monthly", reports)
+    later = Project.open(spark, str(tmp_path / "later"), str(tmp_path / "store"))
+
+    for job in (train_all, lambda project: project.catalog.table("actual_plus_forecast")):
+        with pytest.raises(ConfigurationError, match="no column 'visit_count'"):
+            job(later)
+    assert project.store.models.manifest() == good_model
+
+    register(later, {"target_colname": "calls"})
+    assert train(later, "visits").first().series_trained == 2
+
+
+def test_facts_without_a_declared_column_are_refused(project, data_dir):
+    add_file(data_dir, "fact_care_gap_ff", pa.table({"vb_report_month": [month(0)]}))
+    with pytest.raises(ConfigurationError, match="no column 'health_plan'"):
+        project.catalog.table("members_by_plan")
+
+
 def test_models_that_cannot_run_do_not_hold_up_the_others(project):
     project.catalog.define("nothing", lambda catalog: catalog.table("clinic_monthly").limit(0))
     quarters = {"model_name": "Quarters", "time_grain": "quarterly", "forecast_periods": 2}
@@ -230,3 +255,14 @@ def test_from_facts_to_trend_line(project, data_dir):
             *(("south", month(12 + step), 7.0, month(11)) for step in range(3)),
         ],
     )
+
+
+def test_names_that_differ_in_case_keep_their_own_predictions(project, data_dir, caplog):
+    referring = [row | {"referral_count": 2} for row in clinic_rows("East", [1] * 12)]
+    add_file(data_dir, "clinic_monthly", referring)
+    twin = replace(project.registry().lookup("visits"), model_name="VISITS")
+    add_file(data_dir, "forecast_registry", [asdict(twin) | {"target_colname": "referral_count"}])
+    predicted = refresh_forecasts(project).filter("is_forecast").groupBy("model_name").count()
+
+    assert dict(predicted.collect()) == {"Visits": 9, "VISITS": 3}
+    assert "duplicate_name" in caplog.text

@@ -3,14 +3,27 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from foreline.operators import trend_season
+from foreline.plans.incremental import MonthlyUtilization
 from foreline.plans.training import train
-from foreline.queries import clinics, forecasts, inputs, monitoring, quality, reports
-from foreline.queries.expected import expected_sql
-from tests.support import assert_matches_sql, executed_plan, sample_tables
+from foreline.plans.views import read_tables
+from foreline.queries import clinics, forecasts, inputs, lifecycle, monitoring, quality, reports
+from foreline.streaming.live_table import join_fixed
+from tests.support import (
+    executed_plan,
+    frame,
+    no_jobs,
+    prediction_row,
+    run_row,
+    sample_tables,
+    written_plans,
+)
 
 # Nothing counts as small, and the hot keys of the messy tables count as large.
 AS_IF_HUGE = {
@@ -69,15 +82,52 @@ def test_finding_the_end_of_the_inputs_reads_no_measure(spark):
     }
 
 
-def test_only_the_current_runs_are_read_from_the_history(spark):
-    plan = executed_plan(reports.forecast_latest(spark, sample_tables("sf0.001")))
-    assert "PushedFilters: [In(forecast_run_id" in plan
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE])
+def test_the_current_forecast_is_lazy_and_skips_old_folders(spark, project, configure, settings):
+    configure(settings)
+    store, models = project.store, [str(number) for number in range(300)]
+    for hour in (1, 2):
+        predictions = (prediction_row(f"{model}/{hour}", model_name=model) for model in models)
+        stored = store.predictions.append(frame(spark, "forecast_output", predictions))
+        runs = (run_row(f"{model}/{hour}", hour) for model in models)
+        store.runs.append(frame(spark, "forecast_run", runs))
+        # Corrupted on purpose: the test fails if the superseded runs are so much as opened.
+        for file in stored.inputFiles() if hour == 1 else ():
+            Path(urlparse(file).path).write_text("not Parquet")
+
+    with no_jobs(spark):
+        latest = project.catalog.table("forecast_latest")
+    found = sorted(row.forecast_run_id for row in latest.collect())
+    assert found == sorted(f"{model}/2" for model in models)
 
 
-def test_too_many_current_runs_to_push_down_are_still_all_joined(spark, messy_dir, monkeypatch):
-    monkeypatch.setattr("foreline.operators.reports._MAX_PUSHED_RUNS", 2)
-    latest = reports.forecast_latest(spark, messy_dir)
-    assert_matches_sql(latest, expected_sql("forecast_latest"), messy_dir)
+@pytest.mark.parametrize(
+    "query", [reports.actual_plus_forecast, lifecycle.forecast_end_to_end, quality.check_verdicts]
+)
+def test_each_fact_table_is_scanned_once_by_the_whole_query(spark, query):
+    with written_plans() as plans:
+        plans.append(executed_plan(query(spark, sample_tables("sf0.001"))))
+    scans = re.findall(r"/(fact_\w+)\.parquet", "".join(plans))
+    assert sorted(scans) == ["fact_care_gap_ff", "fact_care_gaps", "fact_high_utilizer"]
+
+
+def test_a_load_does_not_read_the_sums_it_is_merged_into(spark, messy_dir, tmp_path):
+    facts = read_tables(spark, messy_dir, "fact_high_utilizer", "dim_fqhc")
+    table = MonthlyUtilization(spark, str(tmp_path / "monthly_sums"))
+    table.merge("first", *facts)
+    with written_plans() as plans:
+        table.merge("second", *facts)
+    assert len(plans) == 1 and "monthly_sums" not in plans[0]
+
+
+def test_a_hot_key_of_a_stream_join_is_spread_over_the_tasks(spark, configure):
+    configure(AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"})
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 50)
+    arrivals = spark.range(20_000, numPartitions=40).select(key.alias("id"))
+    joined = join_fixed(arrivals, spark.range(40).withColumn("known", F.lit(True)), ["id"], "left")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 6000
+    assert joined.filter("known").count() == arrivals.filter("id < 40").count()
 
 
 def test_predicting_from_a_stored_model_needs_no_shuffle(project):

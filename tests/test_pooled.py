@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
+from foreline import ConfigurationError, Model, Project, forecast_all, train, train_all
 from foreline.functions.periods import MONTHLY
 from foreline.operators import pooled
-from foreline.queries import holdouts
+from foreline.plans.loading import load_registry
+from foreline.queries import holdouts, lifecycle
 from foreline.queries.expected import expected_sql
+from foreline.sources.registry import models_frame
 from tests.support import (
     add_file,
     assert_same_rows,
@@ -28,6 +33,42 @@ ERROR_LIMITS = {
     holdouts.daily_forecast_holdout: 0.9,
 }
 
+CLINICS = "SELECT clinic, date_trunc('month', report_month)::DATE, {} FROM clinic_monthly"
+RATES = CLINICS.format("no_show_rate") + " WHERE no_show_rate BETWEEN 0 AND 1"
+VISITS, CALLS = CLINICS.format("visit_count"), "FROM nurse_line_daily"
+CENTERS = f"""
+    SELECT fqhc, visit_month, total_ed_visits FROM ({expected_sql("utilization_by_center")})"""
+
+# Each query's values, the start and length of its held-out span, and the season of its baseline.
+DESIGNS = {
+    holdouts.forecast_holdout: (VISITS, "2024-07-01", "1 YEAR", None),
+    holdouts.short_series_forecast: (VISITS, "2024-07-01", "1 YEAR", None),
+    holdouts.rate_forecast: (RATES, "2024-07-01", "1 YEAR", None),
+    holdouts.pooled_forecast: (CENTERS, "2024-06-01", "1 YEAR", ("month", "1 YEAR")),
+    holdouts.daily_forecast_holdout: (CALLS, "2025-06-05", "14 DAY", ("isodow", "7 DAY")),
+}
+
+# The time and the targets of each table that a held-out value can come from.
+MEASURES = {
+    "clinic_monthly": ("report_month", "visit_count * 9 AS visit_count, 5e-1 AS no_show_rate"),
+    "fact_high_utilizer": ("visit_date", "total_ed_visits * 9 AS total_ed_visits"),
+    "nurse_line_daily": ("call_date", "call_count * 9 AS call_count"),
+}
+
+
+def with_other_values(source, folder, starts):
+    """Copy a data folder, changing the targets of each table in ``starts`` from that day on."""
+    for path in Path(source).glob("*.parquet"):
+        rows = f"FROM {path.stem}"
+        if path.stem in starts:
+            day, changes = MEASURES[path.stem]
+            later = f"coalesce({day} >= '{starts[path.stem]}', false)"
+            changed = f"SELECT * REPLACE ({changes}) {rows} WHERE {later}"
+            rows += f" WHERE NOT {later} UNION ALL {changed}"
+        columns, values = run_sql(rows, source)
+        add_file(folder, path.stem, (dict(zip(columns, row)) for row in values))
+    return str(folder)
+
 
 @pytest.mark.parametrize("query", ERROR_LIMITS)
 def test_held_out_accuracy(spark, all_at_once, query):
@@ -48,20 +89,38 @@ def test_predictions_stay_in_range_on_messy_rows(spark, messy_dir, all_at_once,
     assert query is not holdouts.rate_forecast or (amounts <= 1).all()
 
 
-def test_the_seasonal_baseline_falls_back_to_the_last_value(spark, messy_dir):
+@pytest.mark.parametrize("query", DESIGNS)
+def test_rows_actuals_and_baselines(spark, messy_dir, all_at_once, query):
+    values, start, span, season = DESIGNS[query]
+    slot, length = season or ("year", "0 DAY")
+    is_short = query is holdouts.short_series_forecast
     sql = f"""
         WITH v AS (
-            SELECT fqhc, visit_month, total_ed_visits::DOUBLE AS y
-            FROM ({expected_sql("utilization_by_center")}) WHERE y IS NOT NULL
+            SELECT s, p, avg(y) AS y FROM ({values}) t (s, p, y) WHERE y IS NOT NULL GROUP BY ALL
         ), known AS (
-            SELECT fqhc, arg_max(y, visit_month) AS latest FROM v
-            WHERE visit_month < DATE '2024-06-01' GROUP BY fqhc HAVING count(*) >= 12
-        )
-        SELECT v.*, coalesce(ago.y, latest) FROM v JOIN known USING (fqhc)
-        LEFT JOIN v ago ON ago.fqhc = v.fqhc AND ago.visit_month + INTERVAL 1 YEAR = v.visit_month
-        WHERE v.visit_month BETWEEN DATE '2024-06-01' AND DATE '2025-05-01'"""
-    result = holdouts.pooled_forecast(spark, messy_dir).drop("yhat")
-    assert_same_rows(result, run_sql(sql, messy_dir)[1])
+            SELECT s, count(*) AS n, arg_max(y, p) AS latest FROM v WHERE p < '{start}' GROUP BY s
+        ), ago AS (FROM v WHERE p < '{start}' AND p >= DATE '{start}' - INTERVAL {length})
+        SELECT v.s, v.p, {"n," if is_short else ""} v.y, coalesce(ago.y, latest)
+        FROM v JOIN known USING (s) LEFT JOIN ago ON ago.s = v.s AND {slot}(ago.p) = {slot}(v.p)
+        WHERE (n < 12) = {is_short}
+            AND v.p >= '{start}' AND v.p < DATE '{start}' + INTERVAL {span}"""
+    predictions = ("yhat", "yhat_lower", "yhat_upper")
+    found = all_at_once(lambda each: each(spark, messy_dir).drop(*predictions).collect())
+    assert found
+    assert_same_rows(found, run_sql(sql, messy_dir)[1])
+
+
+@pytest.mark.parametrize("query", DESIGNS)
+def test_no_query_sees_its_held_out_span(spark, messy_dir, tmp_path, all_at_once):
+    def check(query):
+        starts = dict.fromkeys(MEASURES, DESIGNS[query][1])
+        changed_dir = with_other_values(messy_dir, tmp_path / query.__name__, starts)
+        results = (query(spark, folder).collect() for folder in (messy_dir, changed_dir))
+        before, after = ({row[:2]: row for row in rows} for rows in results)
+        assert any(row.actual != after[key].actual for key, row in before.items())
+        assert all(row.yhat == pytest.approx(after[key].yhat) for key, row in before.items())
+
+    all_at_once(check)
 
 
 def test_held_out_values_do_not_move_the_predictions(spark, tmp_path):
@@ -111,3 +170,60 @@ def test_a_false_zero_is_ignored(spark):
 
 def test_without_established_series_the_level_is_continued(spark):
     assert forecast_of(spark, {"only": {3: 8}}, "only") == pytest.approx([8] * 12)
+
+
+def test_registered_models_stay_in_range_and_beat_least_squares(spark):
+    rows = lifecycle.learned_forecast_lifecycle(spark, sample_tables("sf0.1")).toPandas()
+    amounts = rows[["yhat_lower", "yhat", "yhat_upper"]].to_numpy()
+    assert np.isfinite(amounts).all() and (np.diff(amounts, prepend=0) >= 0).all()
+    rates = rows[rows.model_name.isin(["Clinic_No_Shows", "mart_closure_rate"])]
+    assert rates.yhat_upper.max() <= 1
+
+    ratios = []
+    for _, own in rows.dropna().groupby("model_name"):
+        assert 0.85 <= own.actual.between(own.yhat_lower, own.yhat_upper).mean() <= 0.995
+        ratios.append((own.yhat - own.actual).abs().sum() / (own.baseline - own.actual).abs().sum())
+    assert len(ratios) == 13 and max(ratios) <= 1.05 and np.mean(ratios) <= 0.9
+
+
+def test_a_trial_withholds_the_last_horizon_of_each_model(spark, messy_dir, tmp_path):
+    withholding = """JOIN grains USING (time_grain) WHERE enabled"""
+    kept = """AND target = lower(target_colname) QUALIFY period IS NULL OR period
+        < date_trunc(unit, max(period) OVER (PARTITION BY model_name))
+            - step * (forecast_periods - 1)"""
+    sql = expected_sql("forecast_predict").replace("WHERE enabled", withholding)
+    sql = sql.replace("AND target = lower(target_colname)", kept)
+    trial = lifecycle.learned_forecast_lifecycle(spark, messy_dir)
+    expected = run_sql(f"WITH grains AS ({expected_sql('grains')}) FROM ({sql})", messy_dir)[1]
+    assert_same_rows([(*row[:4], row.baseline) for row in trial.collect()], expected)
+
+    last_day = "SELECT max(call_date) FROM nurse_line_daily"
+    [(day,)] = run_sql(last_day, messy_dir)[1]
+    starts = {"nurse_line_daily": day, "clinic_monthly": month(63)}
+    changed_dir = with_other_values(messy_dir, tmp_path, starts)
+    again = lifecycle.learned_forecast_lifecycle(spark, changed_dir)
+    assert_same_rows(again.drop("actual"), trial.drop("actual").collect())
+
+
+def test_a_later_job_runs_each_model_by_its_own_method(spark, project, data_dir, tmp_path):
+    falling = zip(clinic_rows("Last", range(55, -1, -5)), np.linspace(0.56, 0.01, 12).tolist())
+    add_file(data_dir, "clinic_monthly", [row | {"no_show_rate": rate} for row, rate in falling])
+    totals = enumerate(clinic_rows("Sum", [None] * 12))
+    add_file(data_dir, "clinic_monthly", [row | {"referral_count": 7 * t} for t, row in totals])
+    targets = dict.fromkeys(("line", "rate"), "no_show_rate")
+    targets |= {"count": "visit_count", "total": "referral_count"}
+    layout = ("clinic_monthly", "clinic", "report_month")
+    models = [Model(name, *layout, target, 6) for name, target in targets.items()]
+    load_registry(project.store, models_frame(spark, models))
+
+    with pytest.raises(ConfigurationError, match="no method 'magic'"):
+        train(project, "rate", "magic")
+    records = train_all(project, "pooled").collect()
+    assert {row.model_type for row in records} == {"POOLED_STATE_SPACE"}
+    train(project, "line")
+    forecast_all(Project.open(spark, str(data_dir), str(tmp_path / "store")))
+
+    rows = project.store.predictions.read().toPandas().set_index("model_name")
+    assert rows.yhat["line"].max() < 0 <= rows.yhat_lower[["rate", "count"]].min()
+    assert rows.yhat_upper["rate"].max() <= 1
+    assert sorted(rows.yhat["total"]) == [7 * t for t in range(12, 18)]

@@ -19,6 +19,10 @@ HEADER = ",".join(schemas.REGISTRY.names)
 VISITS = Model("Visits", "clinic_monthly", "clinic", "report_month", "visit_count")
 
 
+def registry_of(spark, *models):
+    return Registry(models_frame(spark, models))
+
+
 def read_csv(spark, tmp_path, text):
     path = tmp_path / "registry.csv"
     path.write_bytes(text.encode())
@@ -47,7 +51,7 @@ def test_a_malformed_file_leaves_the_stored_registry(spark, tmp_path, project, t
     load_registry(project.store, models_frame(spark, [VISITS]))
     with pytest.raises(Py4JJavaError):
         load_registry(project.store, read_csv(spark, tmp_path, text))
-    assert project.registry().models == (VISITS,)
+    assert project.registry().enabled() == [VISITS]
 
 
 def test_loading_replaces_the_table_and_names_the_first_problem(spark, project):
@@ -69,11 +73,11 @@ def test_loading_replaces_the_table_and_names_the_first_problem(spark, project):
 def test_the_example_registry_is_valid_and_its_inputs_exist(spark, messy_dir):
     rows = read_registry_csv(spark, str(Path(__file__).parents[1] / "examples" / "registry.csv"))
     assert [row.problem for row in registry.validate(rows).collect()] == [None] * 10
-    Panel(Registry.from_table(rows).enabled(), open_catalog(spark, messy_dir))
+    Panel(Registry(rows).enabled(), open_catalog(spark, messy_dir))
 
 
-def test_lookup_ignores_case_and_disabled_namesakes():
-    models = Registry([replace(VISITS, model_name="VISITS", enabled=False), VISITS])
+def test_lookup_ignores_case_and_disabled_namesakes(spark):
+    models = registry_of(spark, replace(VISITS, model_name="VISITS", enabled=False), VISITS)
     assert models.lookup("vIsItS") == VISITS
 
 
@@ -85,22 +89,22 @@ def test_lookup_ignores_case_and_disabled_namesakes():
         ([VISITS, replace(VISITS, model_name="VISITS")], "ambiguous"),
     ],
 )
-def test_lookup_says_why_a_name_cannot_run(models, outcome):
+def test_lookup_says_why_a_name_cannot_run(spark, models, outcome):
     with pytest.raises(ConfigurationError, match=outcome):
-        Registry(models).lookup("visits")
+        registry_of(spark, *models).lookup("visits")
 
 
-def test_enabled_models_come_in_name_order():
+def test_enabled_models_come_in_name_order(spark):
     first, off = replace(VISITS, model_name="A"), replace(VISITS, model_name="B", enabled=False)
-    assert Registry([VISITS, off, first]).enabled() == [first, VISITS]
+    assert registry_of(spark, VISITS, off, first).enabled() == [first, VISITS]
     with pytest.raises(ConfigurationError, match="No model is enabled"):
-        Registry([off]).enabled()
+        registry_of(spark, off).enabled()
 
 
-def test_an_oversized_registry_is_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(registry, "MAX_MODELS", 2)
-    with pytest.raises(ConfigurationError, match="at most 2"):
-        Registry.from_table(models_frame(spark, [VISITS] * 3))
+def test_a_registry_may_have_any_size(spark):
+    trials = (replace(VISITS, model_name=f"trial {n}", enabled=n % 2 == 0) for n in range(10_000))
+    models = registry_of(spark, *trials, VISITS)
+    assert models.lookup("visits") == VISITS and len(models.enabled()) == 5001
 
 
 @pytest.mark.parametrize(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from decimal import Decimal
 
-from foreline import forecast, train
+from foreline import Model, forecast, train
 from foreline.operators import accuracy, care_series, checks, reports, run_log
 from foreline.plans.views import current_forecast, enabled_panel
+from foreline.queries import inputs, lifecycle
+from foreline.queries.reports import center_dashboard
 from tests.support import (
     add_file,
     assert_same_rows,
@@ -95,3 +98,40 @@ def test_the_migration_gap_measures_the_jump_on_the_data_of_the_time(spark, proj
     run = run_row("outside", data_as_of_month=month(11, day=15))
     project.store.runs.append(frame(spark, "forecast_run", [run]))
     assert_same_rows(gap(), [("Visits", 3, 2, -4.5, 10.5, 12 / 50, 0.5)])
+
+
+def test_series_that_differ_in_case_do_not_jump_against_themselves(spark, project, data_dir):
+    add_file(data_dir, "clinic_monthly", clinic_rows("north", [100] * 12))
+    train(project, "visits")
+    forecast(project, "visits", run_id="own")
+    unclear = prediction_row("own", "NORTH", 12, model_name="Visits", yhat=Decimal(1))
+    project.store.predictions.append(frame(spark, "forecast_output", [unclear]))
+
+    panel = enabled_panel(project.catalog)
+    gap = accuracy.migration_gap(panel, current_forecast(project.catalog, panel))
+    assert_same_rows(gap.drop("share_inside_bounds"), [("Visits", 10, 9, 0.0, 0.0, 0.0)])
+
+
+def test_a_dashboard_without_its_models_is_empty(spark, project, data_dir, messy_dir):
+    dashboard = center_dashboard(spark, str(data_dir))
+    assert dashboard.isEmpty() and dashboard.dtypes == center_dashboard(spark, messy_dir).dtypes
+
+
+def test_the_training_scope_does_not_depend_on_the_grain(spark, data_dir):
+    model = Model("m", "clinic_monthly", "clinic", "report_month", "visit_count", 1, "Monthly")
+    add_file(data_dir, "forecast_registry", [asdict(model)])
+    add_file(data_dir, "clinic_monthly", clinic_rows("North", range(12)))
+    assert inputs.training_scope(spark, str(data_dir)).count() == 12
+
+
+def test_there_is_an_overall_total_even_without_facts(spark, data_dir):
+    add_file(data_dir, "fact_care_gap_ff", [])
+    totals = inputs.approx_members_by_plan(spark, str(data_dir))
+    assert totals.collect() == [("all", None, None, 0, 0)]
+
+
+def test_bad_rows_of_a_run_that_is_stored_already_are_no_rejects(spark, data_dir):
+    add_file(data_dir, "forecast_output", [prediction_row("stored")])
+    add_file(data_dir, "forecast_raw", [{"forecast_run_id": run} for run in ("stored", "new")])
+    rejects = lifecycle.raw_forecast_rejects(spark, str(data_dir))
+    assert [row.forecast_run_id for row in rejects.collect()] == ["new"]

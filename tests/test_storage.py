@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from foreline import ConcurrentWrite, ConfigurationError
 from foreline.sources import scratch
+from foreline.sources.history import PredictionHistory
 from foreline.sources.literals import literal_rows
 from foreline.sources.schemas import BIGINT, TEXT, schema_of
 from foreline.sources.stored_table import KeyedTable, StoredTable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame, prediction_row
 
 SCHEMA = schema_of(key=TEXT, amount=BIGINT)
 
@@ -121,6 +122,28 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(table, rows):
     assert all(folder in path for folder, path in zip(unused, sorted(appended), strict=True))
 
 
+def test_a_hundred_small_appends_leave_few_folders_and_spare_a_large_one(spark, table, rows):
+    large = spark.range(50_000).selectExpr("md5(string(id)) AS key", "-1L AS amount")
+    large_files = set(table.append(large).inputFiles())
+    for number in range(100):
+        table.append(rows(("a", number)))
+
+    assert_same_rows(table.read().filter("amount >= 0"), [("a", n) for n in range(100)])
+    assert len(table.manifest().parts) < 16 and large_files < set(table.read().inputFiles())
+
+
+def test_merged_predictions_keep_their_outline(spark, tmp_path):
+    history = PredictionHistory(spark, str(tmp_path / "history"))
+    for number in range(10):
+        history.append(frame(spark, "forecast_output", [prediction_row(str(number % 4))]))
+
+    sizes = history.outline().groupBy("forecast_run_id").sum("count")
+    assert dict(sizes.collect()) == {"0": 3, "1": 3, "2": 2, "3": 2}
+    chosen = history.of_runs(lambda _: spark.sql("SELECT '1' AS forecast_run_id"))
+    assert chosen.count() == 3 and len(history.manifest().parts) == 3
+    assert len(history.unused_folders()) == 2 * 8
+
+
 def test_upserts_keep_the_newest_row_across_compactions(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ["key"], compact_after=2)
     expected = {}

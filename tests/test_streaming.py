@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from foreline.plans.views import model_forecast, open_catalog
+from foreline.queries import streams
 from foreline.queries.expected import expected_sql
 from foreline.sources.schemas import SOURCE_TABLES
 from foreline.streaming.forecasts import live_interval_alerts, live_latest_forecast
@@ -27,6 +28,7 @@ from tests.support import (
     prediction_row,
     run_row,
     stop_at,
+    written_plans,
 )
 
 # The result that each job must reach: the job, the tables it streams, and its fixed inputs.
@@ -69,6 +71,15 @@ def test_a_restarted_job_continues_from_its_state(spark, messy_dir, data_dir, ar
     assert_matches_sql(result, expected_sql(name), messy_dir)
 
 
+@pytest.mark.parametrize(
+    "query", [streams.stream_care_gaps_by_center, streams.stream_interval_alerts]
+)
+def test_a_fixed_table_too_large_to_broadcast_gives_the_same(spark, configure, messy_dir, query):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sql = expected_sql(query.__name__.removeprefix("stream_"))
+    assert_matches_sql(query(spark, messy_dir), sql, messy_dir)
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_a_repeated_batch_counts_once(data_dir, arrivals, path, after_commit):
     def count_after(*members):
@@ -146,6 +157,22 @@ def test_the_current_forecast_waits_for_the_log_and_survives_stops(spark, data_d
     assert set(scratch.rglob("*.parquet")) == scratch_before
 
 
+def test_a_small_batch_reads_only_its_own_buckets(configure, data_dir, arrivals, path):
+    def catch_up(runs, buckets):
+        add_file(data_dir, "forecast_output", [prediction_row(run, model_name=run) for run in runs])
+        add_file(data_dir, "forecast_run", map(run_row, runs))
+        tables = arrivals("forecast_output"), arrivals("forecast_run")
+        return live_latest_forecast(*tables, path, buckets).catch_up()
+
+    configure({"spark.sql.maxMetadataStringLength": "9000"})
+    before = catch_up([str(number) for number in range(40)], buckets=8).inputFiles()
+    with written_plans() as plans:
+        after = catch_up(["new"], buckets=3)
+
+    assert after.count() == 41 and "".join(plans).count(f"{path}/table/") == 1
+    assert len({file.rpartition("/")[0] for file in set(before) & set(after.inputFiles())}) == 7
+
+
 def test_alerts_keep_their_first_limits(spark, data_dir, arrivals, path):
     def alerts_after(visits, upper):
         bounds = {"yhat_lower": Decimal(0), "yhat_upper": Decimal(upper)}
