@@ -51,8 +51,8 @@ def pairs_across(
     Under each shingle only the sets outside its largest component look for partners, so the work
     does not grow with the square of a group that is already connected.
     """
-    facts = sets.select("node", "parity").join(components, "node", "left")
-    entries = materialize(index.join(facts.withColumn("root", F.coalesce("root", "node")), "node"))
+    rooted = index.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    entries = materialize(rooted)
     contested = (
         entries.groupBy("shingle", "root")
         .count()
@@ -60,7 +60,8 @@ def pairs_across(
         .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("roots"))
         .filter("roots > 1")
     )
-    entries = materialize(entries.join(materialize(contested), "shingle"))
+    entries = entries.join(materialize(contested), "shingle")
+    entries = materialize(entries.join(sets.select("node", "parity"), "node"))
     root, other_root = F.col("a.root"), F.col("b.root")
     sizes = F.col("a.size"), F.col("b.size")
     words = (F.col("a.parity")[at].bitwiseXOR(F.col("b.parity")[at]) for at in range(PARITY_WORDS))

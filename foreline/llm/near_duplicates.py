@@ -8,19 +8,19 @@ that have a candidate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreline.functions.keys import same_keys
 from foreline.llm import crowds
 from foreline.llm.columns import pack, unpack, whole_text
 from foreline.llm.components import connected_components
 from foreline.llm.lsh_forest import Forest
 from foreline.llm.shingles import Similarity
+from foreline.llm.sieve import may_be_in
 from foreline.sources.scratch import materialize
 
 # These tell one document from another even where ids repeat.
-_IDENTITY = ("doc_id", "text_hash")
+_IDENTITY = ("id_hash", "text_hash")
 
 
 def near_duplicate_groups(
@@ -46,23 +46,29 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group, unchanged: that with the smallest id, once even if it is repeated."""
     is_first = F.struct(*_IDENTITY) == F.struct(*(f"first.{name}" for name in _IDENTITY))
-    firsts = _grouped(docs, similarity, forest).filter(is_first).groupBy(*_IDENTITY).count()
-    firsts = materialize(firsts).alias("first")
-    rows = pack(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text")).alias("row")
-    same = same_keys("row", "first", _IDENTITY)
-    kept, repeated = rows.join(firsts.filter("count = 1"), same, "semi"), firsts.filter("count > 1")
-    if not repeated.isEmpty():
-        kept = kept.unionByName(rows.join(repeated, same, "semi").dropDuplicates(list(_IDENTITY)))
-    return unpack(kept)
+    surplus = materialize(
+        _grouped(docs, similarity, forest)
+        .groupBy(*_IDENTITY, is_first.alias("is_first"))
+        .count()
+        .filter("count > 1 or not is_first")
+    )
+    rows, suspect = pack(docs, **_identity()), may_be_in(surplus, *_IDENTITY)
+    suspects = rows.filter(suspect).dropDuplicates(list(_IDENTITY))
+    cleared = suspects.join(surplus.filter("not is_first"), list(_IDENTITY), "anti")
+    return unpack(rows.filter(~suspect).unionByName(cleared))
+
+
+def _identity() -> dict[str, Column]:
+    return dict(zip(_IDENTITY, map(F.xxhash64, ("doc_id", "text"))))
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, forest: Forest | None) -> DataFrame:
-    """Each row's identity and set ``size``, and the identity of the ``first`` of its group."""
+    """Each row's id, identity and set ``size``, and those of the ``first`` of its group."""
     forest = forest or Forest.for_threshold(similarity.threshold)
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    sketch = similarity.sketch(whole_text(), forest.signature_length)
-    sketches = materialize(texts.withColumn("sketch", sketch).select(*_IDENTITY, "sketch.*"))
-    itself = F.struct(F.col("doc_id").isNull().alias("unnamed"), *_IDENTITY)
+    texts = docs.select("doc_id", "text").withColumns(_identity())
+    sketched = texts.withColumn("sketch", similarity.sketch(whole_text(), forest.signature_length))
+    sketches = materialize(sketched.select("doc_id", *_IDENTITY, "sketch.*"))
+    itself = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *_IDENTITY)
     nodes = materialize(
         sketches.filter("size > 0")
         .groupBy("set_key", "size")
@@ -74,7 +80,7 @@ def _grouped(docs: DataFrame, similarity: Similarity, forest: Forest | None) ->
     firsts = materialize(rooted.groupBy("root").agg(F.min("first").alias("first")))
     groups = materialize(rooted.drop("first").join(firsts, "root"))
     return sketches.join(groups, "set_key", "left").select(
-        *_IDENTITY, "size", F.coalesce("first", itself).alias("first")
+        "doc_id", *_IDENTITY, "size", F.coalesce("first", itself).alias("first")
     )
 
 
@@ -83,12 +89,16 @@ def _components(
 ) -> DataFrame:
     found = materialize(forest.neighbours(nodes))
     # The forest has trees to spare for a node that is crowded in just one.
-    crowded = materialize(found.filter("other is null and trees > 1").select("node"))
-    candidates = _plausible(found.filter("other is not null"), crowded, nodes, similarity, forest)
-    wanted = candidates.select(F.explode(F.array("node", "other")).alias("node")).union(crowded)
-    sets = _full_sets(nodes.join(wanted.distinct(), "node", "semi"), texts, similarity)
+    marks = found.filter("other is null and trees > 1").select("node", F.lit(True).alias("crowded"))
+    met = found.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    nodes = materialize(nodes.join(met, "node").join(marks, "node", "left").fillna(False, "crowded"))
+
+    candidates = _plausible(found.filter("other is not null"), nodes, similarity, forest)
+    paired = candidates.select(F.explode(F.array("node", "other")).alias("node"))
+    wanted = paired.union(marks.select("node")).distinct()
+    sets = _full_sets(nodes.join(wanted, "node"), texts, similarity)
 
-    crowd = materialize(sets.join(crowded, "node", "semi"))
+    crowd = sets.filter("crowded")
     index = crowds.prefix_index(crowd, similarity)
     candidates = candidates.unionByName(crowds.pairs_with_centres(index, similarity))
     components = connected_components(_confirmed(candidates, sets, similarity))
@@ -97,16 +107,15 @@ def _components(
 
 
 def _plausible(
-    pairs: DataFrame, crowded: DataFrame, nodes: DataFrame, similarity: Similarity, forest: Forest
+    pairs: DataFrame, nodes: DataFrame, similarity: Similarity, forest: Forest
 ) -> DataFrame:
     """The neighbours that are worth comparing in full, going by their sizes and signatures.
 
     Within a crowd a node's most frequent neighbour is enough, since the exact search follows.
     """
-    marked = nodes.join(crowded.withColumn("crowded", F.lit(True)), "node", "left")
-    sides = _with_both(pairs, materialize(marked.select("node", "size", "signature", "crowded")))
+    sides = _with_both(pairs, nodes.select("node", "size", "signature", "crowded"))
     sizes = F.col("a.size"), F.col("b.size")
-    in_crowd = F.col("a.crowded").isNotNull() & F.col("b.crowded").isNotNull()
+    in_crowd = F.col("a.crowded") & F.col("b.crowded")
     return materialize(
         sides.filter(similarity.reached_by(F.least(*sizes), *sizes))
         .filter(forest.may_reach(similarity.threshold, F.col("a.signature"), F.col("b.signature")))
@@ -117,14 +126,13 @@ def _plausible(
 
 
 def _full_sets(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    firsts = materialize(nodes.select("node", "size", "first.*")).alias("first")
+    firsts = materialize(nodes.select("node", "size", "crowded", "first.*"))
     return materialize(
-        texts.alias("row")
-        .join(firsts, same_keys("row", "first", _IDENTITY))
-        .groupBy("node", "size")
-        .agg(F.first("text").alias("text"))
+        texts.filter(may_be_in(firsts, *_IDENTITY))
+        .dropDuplicates(list(_IDENTITY))
+        .join(firsts, list(_IDENTITY))
         .withColumn("set", similarity.full_set(whole_text()))
-        .select("node", "size", "set.*")
+        .select("node", "size", "crowded", "set.*")
     )
 
 
