@@ -4,13 +4,14 @@ The index keeps each vector twice: exactly, and as the grid cell it lies in (Web
 VLDB 1998). A scan of the cells bounds every score from both sides. Exact vectors are then read best
 bound first, until the next bound cannot reach the k-th score found.
 
-Vectors and queries are dealt into blocks of bounded size, whatever their values. Each pair of blocks
-is one piece of work that returns k rows a query, so no task or shuffle sees all pairs of vectors.
+Vectors and queries are dealt into blocks of bounded size, whatever their values. Each pair of
+blocks is one piece of work that returns k rows a query, so nothing ever holds all pairs of vectors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ _INTEGER_LIMIT = 2.0**62
 _FLOAT_LIMIT = 1e300
 # Bounds are widened by this share of the greatest possible score, which covers their rounding.
 _ROUNDING = 1e-9
+# The cells are scanned for so many queries at once that this many bounds result.
+_BOUNDS_PER_SCAN = 1 << 21
 
 
 def to_integers(vector: Column | str, scale: int) -> Column:
@@ -41,10 +44,10 @@ def to_integers(vector: Column | str, scale: int) -> Column:
 def build_index(vectors: DataFrame, bits: int = 6, block_values: int = 1 << 19) -> DataFrame:
     """The approximation file of ``(vec_id, embedding)`` rows: a table with one row per block.
 
-    A block holds about ``block_values`` components, and cuts each dimension into ``2 ** bits`` equal
-    cells. Integer vectors are scored exactly as integers, and others as doubles. A shorter vector
-    counts as padded with zeros. A row takes no part if its id, its vector or a component is null or
-    not finite, or if the vector is so large that a score could overflow.
+    A block holds about ``block_values`` components, and cuts each dimension into ``2 ** bits``
+    equal cells. Integer vectors are scored exactly as integers, and others as doubles. A shorter
+    vector counts as padded with zeros. A row takes no part if its id, its vector or a component is
+    null or not finite, or if the vector is so large that a score could overflow.
     """
     if not 1 <= bits <= 8:
         raise ValueError("A cell number has 1 to 8 bits")
@@ -139,10 +142,11 @@ def _search_tile(tile: pa.StructScalar, k: int) -> pa.RecordBatch:
     reach = step / 2 + _ROUNDING * (np.abs(centres).max(axis=0) + step)
     query_ids, vectors = tile["queries"].values.flatten()
     queries = _matrix(vectors, len(low))[:, : len(low)]
-    found = []
-    for query_id, query in zip(query_ids.to_numpy(), queries):
+    stride, found = _BOUNDS_PER_SCAN // len(ids) + 1, []
+    scans = (queries[at : at + stride] @ centres.T for at in range(0, len(queries), stride))
+    for query_id, query, rough in zip(query_ids.to_numpy(), queries, chain.from_iterable(scans)):
         others = np.flatnonzero(ids != query_id)
-        middle, slack = (centres @ query)[others], np.abs(query) @ reach
+        middle, slack = rough[others], np.abs(query) @ reach
         rows, scores = _refine(others, middle - slack, middle + slack, exact, ids, query, k)
         found.append((np.full(len(rows), query_id), ids[rows], scores))
     return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
