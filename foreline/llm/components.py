@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreline.sources.scratch import materialize
@@ -18,20 +20,27 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     The root is the smallest node it can reach. Rounds of large-star and small-star steps (Kiveris
     and others, SoCC 2014) pull each component towards its root, and finished components are set
-    aside. Once at most ``links_per_task`` links remain, one task finishes those. Every round is
-    written to shared storage, and a hub's links are combined before they are shuffled.
+    aside. Once a round leaves at most ``links_per_task`` links unfinished, one task settles those.
+    Every round is written to shared storage, and a hub's links are combined before a shuffle.
     """
     active = materialize(_downwards(links, "node", "other"))
-    finished = active.limit(0)
-    while active.count() > links_per_task:
+    finished, unsettled = active.limit(0), math.inf
+    while unsettled > links_per_task:
         stars = _small_star(_large_star(active))
-        unfinished = materialize(_unfinished_centres(stars))
-        finished = finished.union(materialize(stars.join(unfinished, "other", "left_anti")))
-        active = materialize(stars.join(unfinished, "other", "left_semi"))
+        unfinished = materialize(_unfinished_centres(stars).withColumn("open", F.lit(True)))
+        marked = materialize(stars.join(unfinished, "other", "left"))
+        finished = finished.union(marked.filter("open is null").drop("open"))
+        active = marked.filter("open").drop("open")
+        unsettled = active.count()
     rest = active.groupBy(F.lit(True)).applyInArrow(_flatten, "other long, node long")
     return materialize(finished.union(rest).select("node", F.col("other").alias("root")))
 
 
+def both_ends() -> Column:
+    """Gives a row for each of a link's two nodes."""
+    return F.explode(F.array("node", "other"))
+
+
 def _downwards(links: DataFrame, one: str, another: str) -> DataFrame:
     """The distinct links, each from the larger ``node`` to the smaller ``other``."""
     ends = F.least(one, another).alias("other"), F.greatest(one, another).alias("node")
@@ -51,13 +60,13 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    ends = _with_least_neighbour(links, links).withColumn("end", F.explode(F.array("node", "other")))
+    ends = _with_least_neighbour(links, links).withColumn("end", both_ends())
     return materialize(_downwards(ends, "end", "least"))
 
 
 def _unfinished_centres(links: DataFrame) -> DataFrame:
-    """The smaller ends whose star is not a whole component: they, or one of their nodes, link on."""
-    ends = links.select(F.explode(F.array("node", "other")).alias("node"))
+    """The smaller ends whose star is not a whole component: they or their leaves link on."""
+    ends = links.select(both_ends().alias("node"))
     inner = materialize(ends.groupBy("node").count().filter("count > 1"))
     return links.join(inner, "node").select("other").union(links.select("node")).distinct()
 
