@@ -34,7 +34,9 @@ def row_slices(texts: pa.Array, size: int) -> Iterator[slice]:
     """Cut a batch into runs of whole rows with about ``size`` bytes of text each."""
     run = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // size
     cuts = [*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(texts)]
-    return map(slice, cuts, cuts[1:])
+    yield from map(slice, cuts, cuts[1:])
+    # Workers are reused, and Arrow would otherwise keep the most that any batch has needed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

@@ -22,7 +22,7 @@ from foreline.sources.scratch import materialize
 
 # A context is twice a neighbouring unit, plus one if the neighbour comes before.
 _NEIGHBOURS = "unit int, contexts array<int>, counts array<long>"
-_UNITS_PER_BATCH = 256
+_PAIRS_PER_BATCH, _UNITS_PER_BATCH = 1 << 18, 64
 
 Neighbours = tuple[int, np.ndarray, np.ndarray]
 
@@ -30,7 +30,7 @@ Neighbours = tuple[int, np.ndarray, np.ndarray]
 def count_neighbours(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row per unit, with how often every unit follows and precedes it in all ``texts``.
 
-    A row is bounded by the number of units, and each batch of texts sends at most one per unit.
+    A row is bounded by the number of units, and pairs are counted before they are shuffled.
     """
     width = 2 * lexicon.units
 
@@ -40,9 +40,13 @@ def count_neighbours(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
             streams = [lexicon.unit_stream(split_words(batch[0][rows]))[1:] for rows in slices]
             stream = np.concatenate([[BOUNDARY], *streams], dtype=np.int32)
             for side, units in enumerate((stream, stream[::-1])):
-                pairs, counts = tally(units[:-1] * np.int64(width) + (2 * units[1:] + side))
-                owners, lengths = tally(pairs // width)
-                yield _batch(owners, pairs % width, counts, lengths)
+                pairs = units[:-1] * np.int64(width)
+                pairs += 2 * units[1:] + side
+                pairs.sort()
+                for start in range(0, len(pairs), _PAIRS_PER_BATCH):
+                    distinct, counts = tally(pairs[start : start + _PAIRS_PER_BATCH])
+                    owners, lengths = tally(distinct // width)
+                    yield _batch(owners, distinct % width, counts, lengths)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = (_sum(unit, rows, width) for unit, rows in groupby(_rows(batches), itemgetter(0)))

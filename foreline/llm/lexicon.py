@@ -17,7 +17,7 @@ from foreline.sources.scratch import materialize
 # The unit, and the class, of the place before and after a text.
 BOUNDARY = 0
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 _ENDING_BYTES = 3
 # Longer words stay out of the lexicon, which bounds its size in bytes.
 _LONGEST_WORD = 64
