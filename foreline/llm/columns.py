@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def fold_of(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once per row instead of once per mention."""
+    return F.transform(F.array(value), use)[0]
+
+
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
     """Only the ``working`` columns, with the caller's own put away where no name can clash."""
     return rows.select(

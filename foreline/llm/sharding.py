@@ -4,6 +4,9 @@ At each level every child draws a number from a hash of the row's key and its ow
 its weight, and the best draw wins (the straw rule of CRUSH; Weil and others, SC 2006). A draw
 depends on no other child, so when weights change, a row never moves between two children whose
 weights stayed the same. A row costs one draw per child on its path, not one per shard.
+
+A place can be kept vacant for a shard to come. A subtree with such places is slowed by just as much
+as they would have won by, so filling or vacating one moves no rows but that shard's own.
 """
 
 from __future__ import annotations
@@ -12,13 +15,14 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreline.llm.columns import pack, unpack
+from foreline.llm.columns import once, pack, unpack
 from foreline.operators.ordered import sum_before, with_running
 
 _LEVELS = ("region", "rack", "number")
@@ -26,12 +30,13 @@ _LEVELS = ("region", "rack", "number")
 
 @dataclass(frozen=True)
 class Shard:
-    """A shard, where it lies, and its share of the rows. Weight 0 drains it."""
+    """A shard, where it lies, and its share of the rows. It gets none while it is ``vacant``."""
 
     number: int
     region: str
     rack: str
     weight: float = 1.0
+    vacant: bool = False
 
 
 @dataclass(frozen=True)
@@ -41,31 +46,37 @@ class ShardTree:
     shards: Sequence[Shard]
 
     def __post_init__(self) -> None:
-        weights = [shard.weight for shard in self.shards]
-        if not any(weights) or not all(0 <= weight < math.inf for weight in weights):
-            raise ValueError("Weights must be finite and not negative, and one must be positive")
-        if len({shard.number for shard in self.shards}) < len(weights):
+        if not all(0 <= shard.weight < math.inf for shard in self.shards):
+            raise ValueError("Weights must be finite and not negative")
+        if not any(shard.weight and not shard.vacant for shard in self.shards):
+            raise ValueError("No shard can take a row")
+        if len({shard.number for shard in self.shards}) < len(self.shards):
             raise ValueError("Two shards have the same number")
 
     @classmethod
     def regular(cls, shards: int, per_rack: int = 2, racks_per_region: int = 2) -> ShardTree:
-        """Equal shards that fill racks and regions in order.
+        """Equal shards that fill racks and regions in order; the rest of the last is vacant.
 
-        One more shard that opens a region takes rows only into itself. One that joins a region
-        draws rows into that region, and no row moves anywhere else.
+        Whatever their number, one more shard takes rows only into itself.
         """
-        racks = [(number, number // per_rack) for number in range(shards)]
-        return cls([Shard(n, f"region-{r // racks_per_region}", f"rack-{r}") for n, r in racks])
+        per_region = per_rack * racks_per_region
+
+        def shard(number: int) -> Shard:
+            region, rack = f"region-{number // per_region}", f"rack-{number // per_rack}"
+            return Shard(number, region, rack, vacant=number >= shards)
+
+        return cls(list(map(shard, range(math.ceil(shards / per_region) * per_region))))
 
     def place(self, key: Column | str) -> Column:
         """The leaf that a key falls in, with fields ``region``, ``rack`` and ``shard``."""
-        kind = "struct<name: string, weight: double, region: string, rack: string, shard: int>"
+        common = "name: string, weight: double, has_vacancy: boolean"
+        kind = f"struct<{common}, region: string, rack: string, shard: int>"
         for _ in _LEVELS:
-            kind = f"struct<name: string, weight: double, children: array<{kind}>>"
+            kind = f"struct<{common}, children: array<{kind}>>"
         live = sorted((shard for shard in self.shards if shard.weight), key=attrgetter(*_LEVELS))
         node = F.from_json(F.lit(json.dumps(_subtree(live, 0))), kind)
-        for _ in _LEVELS:
-            node = F.transform(F.array(node["children"]), lambda nodes: _winner(nodes, key))[0]
+        for below in reversed(range(len(_LEVELS))):
+            node = once(node["children"], partial(_winner, key, below))
         return node
 
 
@@ -74,6 +85,7 @@ def _subtree(shards: list[Shard], depth: int) -> dict:
     node = {
         "name": json.dumps([getattr(first, level) for level in _LEVELS[:depth]]),
         "weight": math.fsum(shard.weight for shard in shards),
+        "has_vacancy": any(shard.vacant for shard in shards),
     }
     if depth == len(_LEVELS):
         return node | {"region": first.region, "rack": first.rack, "shard": first.number}
@@ -81,14 +93,28 @@ def _subtree(shards: list[Shard], depth: int) -> dict:
     return node | {"children": [_subtree(list(group), depth + 1) for _, group in groups]}
 
 
-def _winner(nodes: Column, key: Column | str) -> Column:
+def _winner(key: Column | str, levels_below: int, nodes: Column) -> Column:
     """The first to finish a race with exponential times, which each wins as often as it weighs."""
 
-    def time(node: Column, index: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(key, node["name"]), 12) + 0.5) / 2.0**52
-        return F.struct((-F.log(uniform) / node["weight"]).alias("time"), index.alias("index"))
+    def entry(node: Column, index: Column) -> Column:
+        return F.struct(_time(key, levels_below, node).alias("time"), index.alias("index"))
+
+    return nodes[F.array_min(F.transform(nodes, entry))["index"]]
+
+
+def _draw(key: Column | str, node: Column) -> Column:
+    uniform = (F.shiftrightunsigned(F.xxhash64(key, node["name"]), 12) + 0.5) / 2.0**52
+    return -F.log(uniform) / node["weight"]
+
 
-    return nodes[F.array_min(F.transform(nodes, time))["index"]]
+def _time(key: Column | str, levels_below: int, node: Column) -> Column:
+    """A node's draw, plus the time from its first child's draw until a real shard finishes."""
+    delay = F.lit(math.inf)
+    if levels_below:
+        real = F.transform(node["children"], lambda child: _time(key, levels_below - 1, child))
+        drawn = F.transform(node["children"], lambda child: _draw(key, child))
+        delay = F.array_min(real) - F.array_min(drawn)
+    return _draw(key, node) + F.when(node["has_vacancy"], delay).otherwise(0.0)
 
 
 def with_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> DataFrame:

@@ -31,13 +31,19 @@ def test_shards_get_rows_by_weight(spark):
     assert counts == pytest.approx(shares, rel=0.06)
 
 
-@pytest.mark.parametrize("shards", [1, 4, 8, 400])
-def test_a_shard_that_opens_a_subtree_takes_rows_only_into_itself(spark, shards):
+@pytest.mark.parametrize("shards", [1, 2, 3, 5, 8, 9, 10, 402])
+def test_one_more_shard_takes_rows_only_into_itself(spark, shards):
     moved = moves(spark, ShardTree.regular(shards), ShardTree.regular(shards + 1))
     assert {new for _, new in moved} == {shards}
     assert sum(moved.values()) == pytest.approx(1 / (shards + 1), rel=0.25)
 
 
+def test_a_vacated_shard_gives_its_rows_evenly_to_all_others(spark):
+    vacated = ShardTree([replace(shard, vacant=shard.number == 2) for shard in EIGHT.shards])
+    even = {(2, other): 1 / 56 for other in range(8) if other != 2}
+    assert moves(spark, EIGHT, vacated) == pytest.approx(even, rel=0.15)
+
+
 def test_movement_is_confined_to_the_subtrees_whose_weights_change(spark):
     assert set(moves(spark, EIGHT, reweighted(s0=1.5, s1=0.5))) == {(1, 0)}
     assert {shard for move in moves(spark, EIGHT, reweighted(s0=2, s2=0)) for shard in move} == {
