@@ -11,6 +11,7 @@ from foreline.plans.backfilling import backfill
 from foreline.plans.building import build, refresh_forecasts
 from foreline.plans.forecasting import Cutoff, forecast, forecast_all
 from foreline.plans.project import Project
+from foreline.plans.publishing import follow_store
 from foreline.plans.quality import check_all
 from foreline.plans.refreshing import refresh_due
 from foreline.plans.training import train, train_all
@@ -33,6 +34,7 @@ __all__ = [
     "build",
     "build_session",
     "check_all",
+    "follow_store",
     "forecast",
     "forecast_all",
     "refresh_due",

@@ -7,7 +7,9 @@ the stored tables, which every commit in this session renews.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
+from threading import Event, Thread
 
 from foreline.errors import configured
 from foreline.operators.panel import by_input
@@ -52,6 +54,26 @@ def publish(project: Project, names: Iterable[str]) -> None:
             publish_view(name.lower())
 
 
+def follow_store(project: Project, every_seconds: float = 60) -> Event:
+    """Let the published views also follow what other sessions commit, until the event is set."""
+    stop, tables = Event(), project.store.histories.values()
+
+    def follow() -> None:
+        shown = {}
+        while not stop.wait(every_seconds):
+            try:
+                versions = {table: table.manifest().version for table in tables}
+                for table in tables:
+                    if shown.get(table) != versions[table]:
+                        table.publish()
+                shown = versions
+            except Exception:
+                logging.getLogger(__name__).exception("The store could not be read; trying again")
+
+    Thread(target=follow, name="foreline-follow-store", daemon=True).start()
+    return stop
+
+
 def _source(catalog: Catalog, name: str) -> str:
     if path := catalog.path(name):
         return f"parquet.{quoted(files.absolute(catalog.spark, path))}"

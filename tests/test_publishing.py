@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+import time
 from dataclasses import asdict
 
 import pytest
 
-from foreline import Project, build, forecast, train
+from foreline import Project, build, follow_store, forecast, train
 from foreline.plans.views import INPUT_VIEWS, REPORT_VIEWS
 from tests.support import add_file, assert_same_rows, clinic_rows, executed_plan, month
 
@@ -64,6 +65,19 @@ def test_new_facts_and_runs_show_without_another_build(spark, project, data_dir,
     assert answer("SELECT count(*) FROM forecast_output") == [(16,)]
 
 
+def test_a_reader_can_follow_the_runs_of_other_sessions(spark, project, data_dir, tmp_path):
+    build(project)
+    elsewhere = Project.open(spark.newSession(), str(data_dir), str(tmp_path / "store"))
+    train(elsewhere, "visits")
+    forecast(elsewhere, "visits")
+
+    stop, deadline = follow_store(project, every_seconds=0.1), time.monotonic() + 60
+    while spark.table("forecast_latest").isEmpty() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    stop.set()
+    assert spark.table("forecast_latest").count() == 6
+
+
 def test_any_model_name_can_be_published(spark, project, data_dir):
     name = "it's a \\ ${name} {too}"
     model = asdict(project.registry().lookup("visits")) | {"model_name": name}
