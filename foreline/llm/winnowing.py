@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from foreline.llm.columns import whole_text
 
-# What counts as a token. Chinese and Japanese, which are written without spaces, go by character.
-WORDS = r"[^\x20\x09-\x0D\x{2E80}-\x{9FFF}]+|[\x{2E80}-\x{9FFF}]"
+# What counts as a token. From U+2E80 on, where the scripts without spaces begin, each character is.
+WORDS = r"[!-\x{2E7F}]+|\S"
 CHARACTERS = r"\S"
 
 # Spark's arrays cannot grow in place, so the hash is rolled over short laps that are then joined.
@@ -58,7 +58,7 @@ class Winnowing:
         def roll(hashes: Column, at: Column) -> Column:
             leaving, entering = _rotate(tokens[at - 1], self.gram), tokens[at + (self.gram - 1)]
             rolled = _xor(_rotate(F.element_at(hashes, -1), 1), leaving, entering)
-            return F.concat(hashes, F.array(rolled))
+            return F.array_append(hashes, rolled)
 
         def lap(first: Column) -> Column:
             gram = (F.zeroifnull(F.get(tokens, first + step)) for step in range(self.gram))
