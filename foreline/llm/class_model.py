@@ -96,7 +96,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     probability as ``score``, its ``perplexity``, and as ``base_score`` the log10 probability that
     smoothed word counts alone give.
     """
-    sums = materialize(_sum_frequent(docs, model).withColumn("row", F.monotonically_increasing_id()))
+    numbered = _sum_frequent(docs, model).withColumn("row", F.monotonically_increasing_id())
+    sums = materialize(numbered)
     rare = (
         sums.select("row", F.explode("rare").alias("word"))
         .join(model.vocabulary, "word")

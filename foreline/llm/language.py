@@ -77,8 +77,8 @@ def learn_languages(
         for batch in batches:
             for lang in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                tallies = (tally(grams.view(np.int64)) for grams, _ in _grams(texts, orders, letters))
-                counts = pa.concat_tables(pa.table(list(t), ["gram", "n"]) for t in tallies)
+                chunks = (grams.view(np.int64) for grams, _ in _grams(texts, orders, letters))
+                counts = pa.concat_tables(pa.table([*tally(c)], ["gram", "n"]) for c in chunks)
                 counts = counts.group_by("gram", use_threads=False).aggregate([("n", "sum")])
                 columns = [pa.repeat(lang, len(counts)), counts["gram"], counts["n_sum"]]
                 yield from pa.table(columns, ["lang", "gram", "n"]).to_batches()
@@ -130,14 +130,16 @@ def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     guessed = pack(docs, guess=best_language(whole_text()), lettered=F.col("text").rlike(r"\p{L}"))
     lettered, guess = F.col("lettered"), F.col("guess")
-    verdict = {
+    added = {
         "lang_pred": F.when(lettered, guess["lang"]).otherwise(UNDETERMINED),
         "score": F.when(lettered, guess["score"]).otherwise(0.0),
     }
-    return unpack(guessed.withColumns(verdict), *verdict)
+    return unpack(guessed.withColumns(added), *added)
 
 
-def keep_identified(docs: DataFrame, filters: LanguageFilters, least_score: float = 0.2) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, filters: LanguageFilters, least_score: float = 0.2
+) -> DataFrame:
     """The rows of ``docs``, unchanged, that are in a learned language with at least this score."""
     identified = with_language(pack(docs, text=F.col("text")), filters)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)
@@ -163,18 +165,30 @@ def _grams(
     """
     margin = max(orders)
     for rows in row_slices(texts, _CHUNK):
-        padded = [f"{'':{margin}}{text} " for text in texts[rows].to_pylist()]
-        starts = offsets_of([len(text) for text in padded])[:-1]
-        points = letters.take(np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32))
-        is_letter = points != _SPACE
-        kept = is_letter | np.roll(is_letter, 1)
-        kept[starts[:, None] + np.arange(margin)] = True
-        points, lengths = points[kept], np.add.reduceat(kept, starts, dtype=np.int64)
-        owners = np.repeat(np.arange(rows.start, rows.stop, dtype=np.int32), lengths)
-        in_margin = offsets_of(lengths)[:-1, None] + np.arange(margin)
-        owners[in_margin[:, :-1]] = owners[in_margin[lengths > margin, -1]] = -1
+        points, owners = _normalized(texts[rows].to_pylist(), margin, letters)
         for first in range(margin - 1, len(points), 2 * _CHUNK):
-            ends = slice(first, first + 2 * _CHUNK)
-            real = owners[ends] >= 0
-            for order in orders if real.any() else ():
-                yield hash_runs(points[first - order + 1 : ends.stop], order)[real], owners[ends][real]
+            last = first + 2 * _CHUNK
+            ends = np.flatnonzero(owners[first:last] >= 0)
+            for order in orders if len(ends) else ():
+                grams = hash_runs(points[first - order + 1 : last], order)
+                yield grams[ends], owners[first + ends] + rows.start
+
+
+def _normalized(
+    texts: list[str], margin: int, letters: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of texts, each after a ``margin`` of spaces, and the text they belong to.
+
+    The margin belongs to none, marked -1, except for one space of a text that has nothing else.
+    """
+    padded = [f"{'':{margin}}{text} " for text in texts]
+    starts = offsets_of([len(text) for text in padded])[:-1]
+    points = letters.take(np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32))
+    is_letter = points != _SPACE
+    kept = is_letter | np.roll(is_letter, 1)
+    kept[starts[:, None] + np.arange(margin)] = True
+    lengths = np.add.reduceat(kept, starts, dtype=np.int64)
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+    in_margin = offsets_of(lengths)[:-1, None] + np.arange(margin)
+    owners[in_margin[:, :-1]] = owners[in_margin[lengths > margin, -1]] = -1
+    return points[kept], owners

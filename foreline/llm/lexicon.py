@@ -75,7 +75,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def frequent_words(vocabulary: DataFrame, at_most: int) -> pa.Table:
-    """The most frequent rows of ``count_words`` in order, chosen from a histogram of their counts."""
+    """The most frequent rows of ``count_words`` in order, chosen by a histogram of the counts."""
     short = vocabulary.filter(F.octet_length("word") <= _LONGEST_WORD)
     band = F.floor(F.log2("count") * 8)
     least, words = None, 0

@@ -79,7 +79,7 @@ class Forest:
         )
 
     def may_reach(self, threshold: float, signature: Column, other: Column) -> Column:
-        """False if the signatures agree five standard deviations less than ``threshold`` implies."""
+        """False if the signatures' agreement is five standard deviations below ``threshold``."""
         length = self.signature_length
 
         @F.arrow_udf("double")

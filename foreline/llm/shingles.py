@@ -93,7 +93,7 @@ class Similarity:
         return self.reached_by(count_shared(shingles, other), F.size(shingles), F.size(other))
 
     def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted, distinct shingle hashes of several texts end to end, and how many each has."""
+        """The sorted, distinct shingle hashes of texts end to end, and how many each has."""
         words = split_words(texts)
         spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
         word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
@@ -105,8 +105,8 @@ class Similarity:
         spaced[places] = word_hashes[words.codes]
         counts = np.maximum(words.per_text - gap, words.per_text > 0)
         begins = np.arange(len(owners)) < (offsets_of(words.per_text)[:-1] + counts)[owners]
-        shingles, owners = hash_runs(spaced, self.words)[places[begins]].view(np.int64), owners[begins]
-        ends = offsets_of(counts).tolist()
+        shingles = hash_runs(spaced, self.words)[places[begins]].view(np.int64)
+        owners, ends = owners[begins], offsets_of(counts).tolist()
         for start, end in zip(ends, ends[1:]):
             shingles[start:end].sort()
         fresh = np.ones(len(shingles), bool)

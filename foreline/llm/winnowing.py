@@ -7,14 +7,13 @@ and no Python, and the work is linear in the length of the text.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreline.llm.columns import whole_text
+from foreline.llm.columns import once, whole_text
 
 # What counts as a token. From U+2E80 on, where the scripts without spaces begin, each character is.
 WORDS = r"[!-\x{2E7F}]+|\S"
@@ -49,7 +48,7 @@ class Winnowing:
         """
         tokens = F.regexp_extract_all(F.lower(whole_text(text)), F.lit(self.token), 0)
         token_hashes = F.transform(tokens, lambda token: F.xxhash64(token))
-        return _once(_once(token_hashes, self._gram_hashes), self._window_minima)
+        return once(once(token_hashes, self._gram_hashes), self._window_minima)
 
     def _gram_hashes(self, tokens: Column) -> Column:
         """A cyclic-polynomial hash of each gram: rotate, take the old token out, put the new in."""
@@ -83,11 +82,6 @@ class Winnowing:
         return F.when(F.size(hashes) > 0, chosen).otherwise(F.array())
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once per row instead of once per mention."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _rotate(bits: Column, by: int) -> Column:
     return F.shiftleft(bits, by).bitwiseOR(F.shiftrightunsigned(bits, 64 - by)) if by else bits
 
@@ -116,10 +110,10 @@ def shared_positions(left: Column, right: Column) -> Column:
     def positions(shared: Column) -> Column:
         return F.filter(left, lambda mark: F.array_contains(shared, mark["hash"]))["position"]
 
-    return _once(F.array_intersect(left["hash"], right["hash"]), positions)
+    return once(F.array_intersect(left["hash"], right["hash"]), positions)
 
 
-def as_text(fingerprint: Column) -> Column:
+def as_text(fingerprint: Column | str) -> Column:
     """A fingerprint as ``<hash in hex>@<position>`` entries, separated by spaces."""
     marks = F.transform(fingerprint, lambda m: F.concat_ws("@", F.hex(m["hash"]), m["position"]))
     return F.array_join(marks, " ")

@@ -103,7 +103,7 @@ def test_no_turns_give_no_rows_and_no_python_runs(spark):
     assert "Python" not in executed_plan(chat.format_conversations(chat.log_of_turns(turns)))
 
 
-@pytest.mark.parametrize("markers", [("#", "::", "<e>"), ("<a>", "\\n", "<e>"), ("<a>", "<b>", "##")])
-def test_markers_that_cannot_be_escaped_are_refused(markers):
+@pytest.mark.parametrize("turn_end", ["#", "\\n", "##"])
+def test_markers_that_cannot_be_escaped_are_refused(turn_end):
     with pytest.raises(ValueError):
-        chat.Template(*markers)
+        chat.Template(turn_end=turn_end)

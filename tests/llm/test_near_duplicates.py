@@ -67,7 +67,8 @@ def test_no_link_is_lost_in_crowds(spark, configure, words, percent, batch):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = [(5, "a b"), (5, "a b"), (5, "A B"), (6, "a b"), (5, "c d"), (None, "c d"), (None, "e")]
-    docs = with_clashing_columns(table(spark, "doc_id long, text string", [*rows, (7, ""), (8, "")]))
+    rows += [(7, ""), (8, "")]
+    docs = with_clashing_columns(table(spark, "doc_id long, text string", rows))
     kept = drop_near_duplicates(docs).collect()
     assert has_clashing_columns(kept) and list(kept[0].asDict()) == docs.columns
     assert_same_rows(

@@ -70,7 +70,7 @@ def test_case_space_and_nulls_do_not_matter(spark):
 
 
 def test_other_columns_pass_through(spark):
-    docs = with_clashing_columns(numbered(spark, ["a b", "a b"])).withColumn("fingerprint", F.lit(0))
+    docs = with_clashing_columns(numbered(spark, ["a b"] * 2)).withColumn("fingerprint", F.lit(0))
     rows = with_fingerprints(docs).withColumn("as_text", winnowing.as_text("fingerprint")).collect()
     assert has_clashing_columns(rows) and rows[0].as_text == rows[1].as_text
     assert rows[0].as_text == f"{rows[0].fingerprint[0].hash % 2**64:X}@0"
