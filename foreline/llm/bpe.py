@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreline.llm.batches import as_lists, each_list
-from foreline.llm.columns import whole_text
+from foreline.llm.columns import pack, unpack, whole_text
 from foreline.llm.vocabulary import Vocabulary
 
 # Texts and ids are fed this many characters or ids at a time.
@@ -42,7 +42,7 @@ class Encoder:
         self._special_reach = len(specials[0]) - 1 if specials else 0
         self._pieces = re.compile(vocabulary.pattern).findall
         self._window = 2 * vocabulary.lookahead + max(map(len, vocabulary.spellings.values()))
-        self._short_piece = lru_cache(_REMEMBERED_PIECES)(self._close_piece)
+        self._short_piece = lru_cache(_REMEMBERED_PIECES)(self._whole_piece)
         # All state: text that is not yet cut into pieces, and bytes of a piece not yet emitted.
         self._uncut = ""
         self._unstable = b""
@@ -85,6 +85,9 @@ class Encoder:
         short, long = self._short_piece, self._close_piece
         return first + b"".join([short(p) if len(p) <= _SHORT_PIECE else long(p) for p in pieces])
 
+    def _whole_piece(self, piece: str) -> bytes:
+        return array("i", self._merge(piece.encode())).tobytes()
+
     def _close_piece(self, end: str) -> bytes:
         stable = self._extend_piece(end)
         rest, self._unstable = self._unstable, b""
@@ -147,12 +150,7 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
-        for texts in batches:
-            ids, ends = bytearray(), [0]
-            for text in texts:
-                ids += b"".join(encoder.encode(text.as_py()))
-                ends.append(len(ids) // _ID_BYTES)
-            yield as_lists(np.frombuffer(ids, np.int32), np.diff(ends))
+        return (_encode_batch(encoder, texts) for texts in batches)
 
     return docs.withColumn("token_ids", encode(whole_text()))
 
@@ -163,14 +161,27 @@ def with_decoded_text(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(sequences: pa.Array) -> pa.Array:
-        decoder = Decoder(spellings)
         lengths = sequences.value_lengths().fill_null(0).to_numpy()
         filled = as_lists(sequences.flatten().fill_null(-1), lengths)
-        return pa.array(["".join(decoder.decode(ids)) for ids in each_list(filled)], pa.string())
+        return _decode_batch(Decoder(spellings), filled)
 
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
+def with_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``with_token_ids`` and then ``with_decoded_text``, in one Python worker instead of two."""
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary.spellings)
+        for texts in batches:
+            ids = _encode_batch(encoder, texts)
+            yield pa.StructArray.from_arrays([ids, _decode_batch(decoder, ids)], added)
+
+    added = ["token_ids", "decoded"]
+    return unpack(pack(docs, trip=there_and_back(whole_text())).select("*", "trip.*"), *added)
+
+
 def token_count(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
     """The encoded length of a text, counted as the ids go by; 0 for a null text."""
 
@@ -182,3 +193,16 @@ def token_count(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
             yield pa.array([size // _ID_BYTES for size in packed], pa.int64())
 
     return count(whole_text(text))
+
+
+def _encode_batch(encoder: Encoder, texts: pa.Array) -> pa.Array:
+    ids, ends = bytearray(), [0]
+    for text in texts:
+        ids += b"".join(encoder.encode(text.as_py()))
+        ends.append(len(ids) // _ID_BYTES)
+    return as_lists(np.frombuffer(ids, np.int32), np.diff(ends))
+
+
+def _decode_batch(decoder: Decoder, sequences: pa.Array) -> pa.Array:
+    texts = ("".join(decoder.decode(ids)).encode() for ids in each_list(sequences))
+    return pa.array(texts, pa.string())

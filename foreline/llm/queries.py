@@ -104,10 +104,8 @@ FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids, and of the text that they decode to."""
-    vocabulary = load_vocabulary()
-    encoded = bpe.with_token_ids(documents(spark, data_dir), vocabulary)
     ids = F.col("token_ids")
-    return bpe.with_decoded_text(encoded, vocabulary).select(
+    return bpe.with_round_trip(documents(spark, data_dir), load_vocabulary()).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),

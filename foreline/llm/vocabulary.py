@@ -119,16 +119,23 @@ def _byte_alphabet() -> dict[str, int]:
 def _piece_pattern() -> str:
     """The byte-level split pattern.
 
-    Its classes are spelled out as ``tokenizers`` knows them, since Python's Unicode version differs.
+    Its classes are spelled out as ``tokenizers`` knows them: Python has another Unicode version.
     """
     everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
 
-    def members(name: str) -> str:
-        runs = pre_tokenizers.Split(Regex(f"[^{name}]+"), "removed").pre_tokenize_str(everything)
-        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run, _ in runs)
+    def ranges(kind: str, among: str) -> str:
+        runs = pre_tokenizers.Split(Regex(f"{kind}+"), "removed", invert=True)
+        found = (run for run, _ in runs.pre_tokenize_str(among))
+        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in found)
 
-    letter, digit, space = map(members, (r"\p{L}", r"\p{N}", r"\s"))
+    # Python tries ranges beyond the basic plane one by one, so only such characters get to them.
+    basic, beyond = everything[:-0x100000], everything[-0x100000:]
+    letters, digits, others = (
+        f"(?:[{ranges(kind, basic)}]+|(?=[{beyond[0]}-{beyond[-1]}])[{ranges(kind, beyond)}])+"
+        for kind in (r"\p{L}", r"\p{N}", r"[^\s\p{L}\p{N}]")
+    )
+    space = ranges(r"\s", everything)
     return (
-        f"'(?:s|t|re|ve|m|ll|d)| ?[{letter}]+| ?[{digit}]+| ?[^{space}{letter}{digit}]+"
+        f"'(?:s|t|re|ve|m|ll|d)| ?(?:{letters}|{digits}|{others})"
         f"|[{space}]+(?![^{space}])|[{space}]+"
     )

@@ -104,12 +104,14 @@ def test_odd_documents_make_the_round_trip(spark):
     texts = [*ODD_TEXTS, "a<|endoftext|>b", "één woord 🙂 " * 20_000, "one"]
     encoded = bpe.with_token_ids(with_clashing_columns(numbered(spark, texts)), VOCABULARY)
     rows = bpe.with_decoded_text(encoded, VOCABULARY).collect()
-    assert [(row.token_ids, row.decoded) for row in rows] == [(library_ids(t), t or "") for t in texts]
+    assert [row[-2:] for row in rows] == [(library_ids(text), text or "") for text in texts]
+    assert bpe.with_round_trip(encoded, VOCABULARY).collect() == rows
     assert has_clashing_columns(rows)
     assert bpe.with_token_ids(numbered(spark, []), VOCABULARY).isEmpty()
 
     broken = table(spark, "token_ids array<int>", [(None,), ([64, None, 99_999, 65],)])
-    assert [row.decoded for row in bpe.with_decoded_text(broken, VOCABULARY).collect()] == ["", "ab"]
+    decoded = bpe.with_decoded_text(broken, VOCABULARY).collect()
+    assert [row.decoded for row in decoded] == ["", "ab"]
 
 
 def test_the_sample_corpus_is_encoded_and_counted_like_the_library(spark):
@@ -117,7 +119,8 @@ def test_the_sample_corpus_is_encoded_and_counted_like_the_library(spark):
         return sha256(text.encode()).hexdigest()
 
     folder = sample_tables("sf0.001")
-    docs = [(d.doc_id, d.text, library_ids(d.text)) for d in queries.documents(spark, folder).collect()]
+    corpus = queries.documents(spark, folder).collect()
+    docs = [(row.doc_id, row.text, library_ids(row.text)) for row in corpus]
     assert_same_rows(
         queries.bpe_round_trip(spark, folder),
         [(at, len(ids), digest(",".join(map(str, ids))), digest(text)) for at, text, ids in docs],
@@ -136,9 +139,8 @@ def test_suffix_sums_answer_every_limit_and_quantile(spark, split_hot_keys):
         longer = [n for n in lengths if n > limit]
         return len(longer), sum(longer), 1 - len(longer) / 100, sum(min(n, limit) for n in lengths)
 
-    assert_same_rows(
-        histogram, [(n, lengths.count(n), *at_limit(n), 100, sum(lengths)) for n in {*lengths, 1000}]
-    )
+    expected = [(n, lengths.count(n), *at_limit(n), 100, sum(lengths)) for n in {*lengths, 1000}]
+    assert_same_rows(histogram, expected)
     limits, shares = [0, 3, 500, 10**6], ["0", "0.07", "0.5", "0.99", "1"]
     assert_same_rows(
         token_counts.truncated_totals(histogram, limits), [(n, *at_limit(n)[::3]) for n in limits]
