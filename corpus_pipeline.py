@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foreline.llm.bpe import with_token_ids
+from foreline.llm.bpe import with_round_trip
+from foreline.llm.columns import whole_text
 from foreline.llm.language import keep_identified, learn_languages
 from foreline.llm.mixing import mix
 from foreline.llm.near_duplicates import drop_near_duplicates
@@ -39,9 +40,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids`` and ``n_tokens``; a null text has none."""
-    encoded = with_token_ids(docs, load_vocabulary())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace each row's text by its ``token_ids`` and ``n_tokens``; a null text has none.
+
+    ``round_trips`` tells whether decoding the ids gave the text back.
+    """
+    encoded = with_round_trip(docs, load_vocabulary())
+    n_tokens, round_trips = F.size("token_ids").cast("long"), F.col("decoded") == whole_text()
+    checked = encoded.withColumns({"n_tokens": n_tokens, "round_trips": round_trips})
+    return checked.drop("text", "decoded")
 
 
 STAGES = [
