@@ -39,6 +39,7 @@ def test_each_stage_acts_on_all_that_the_last_one_kept(spark):
     assert set(mixed) < set(distinct) and words[1] == pytest.approx(1.5 * words[0], rel=0.05)
     decoded = with_decoded_text(outputs[-1], load_vocabulary()).select("doc_id", "decoded")
     assert Counter(decoded.collect()) == Counter((row.doc_id, row.text) for row in mixed)
+    assert outputs[-1].filter("not round_trips").isEmpty()
 
 
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
