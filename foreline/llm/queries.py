@@ -14,6 +14,7 @@ from foreline.llm.shingles import Similarity
 from foreline.llm.token_counts import length_histogram
 from foreline.llm.vocabulary import load_vocabulary
 from foreline.sources.catalog import Catalog
+from foreline.sources.scratch import materialize
 
 CONTEXT_LIMITS = tuple(2**power for power in range(7, 18))
 SHARDS = 8
@@ -48,7 +49,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     grown = ShardTree.regular(SHARDS + 1).place("doc_id")["shard"].alias("grown_shard")
-    placed = with_shards(manifest, ShardTree.regular(SHARDS))
+    placed = with_shards(materialize(manifest), ShardTree.regular(SHARDS))
     return placed.select(*manifest.columns, "shard", "slot", grown, "region", "rack")
 
 
