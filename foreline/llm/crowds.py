@@ -32,7 +32,7 @@ def prefix_index(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def pairs_with_centres(index: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(node, other)``: each set with the set that has the most to share under the same shingle."""
+    """``(node, other)``: each set with the one that has most to share under the same shingle."""
     centre = F.max(F.struct(F.col("left") / F.col("size"), "node", "size", "left"))
     centres = index.groupBy("shingle").agg(centre.alias("b"))
     return (
@@ -53,14 +53,16 @@ def pairs_across(
     """
     rooted = index.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
     entries = materialize(rooted)
+    largest = F.max(F.struct("members", "root"))["root"].alias("largest")
     contested = (
         entries.groupBy("shingle", "root")
-        .count()
+        .agg(F.count("*").alias("members"), F.min("size").alias("size"))
         .groupBy("shingle")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("roots"))
+        .agg(largest, F.count("*").alias("roots"), F.min("size").alias("least_size"))
         .filter("roots > 1")
     )
-    entries = entries.join(materialize(contested), "shingle")
+    has_a_chance = similarity.reached_by(F.col("left"), F.col("size"), F.col("least_size"))
+    entries = entries.join(materialize(contested), "shingle").filter(has_a_chance)
     entries = materialize(entries.join(sets.select("node", "parity"), "node"))
     root, other_root = F.col("a.root"), F.col("b.root")
     sizes = F.col("a.size"), F.col("b.size")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foreline.llm import crowds
 from foreline.llm.columns import pack, unpack, whole_text
-from foreline.llm.components import connected_components
+from foreline.llm.components import both_ends, connected_components
 from foreline.llm.lsh_forest import Forest
 from foreline.llm.shingles import Similarity
 from foreline.llm.sieve import may_be_in
@@ -44,18 +44,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest | None = None
 ) -> DataFrame:
-    """One row of each group, unchanged: that with the smallest id, once even if it is repeated."""
+    """One row of each group, unchanged: that with the smallest id, once even if it is repeated.
+
+    Two sieves decide nearly all rows where they lie, and only the doubtful ones are shuffled.
+    """
     is_first = F.struct(*_IDENTITY) == F.struct(*(f"first.{name}" for name in _IDENTITY))
-    surplus = materialize(
-        _grouped(docs, similarity, forest)
-        .groupBy(*_IDENTITY, is_first.alias("is_first"))
-        .count()
-        .filter("count > 1 or not is_first")
-    )
-    rows, suspect = pack(docs, **_identity()), may_be_in(surplus, *_IDENTITY)
-    suspects = rows.filter(suspect).dropDuplicates(list(_IDENTITY))
-    cleared = suspects.join(surplus.filter("not is_first"), list(_IDENTITY), "anti")
-    return unpack(rows.filter(~suspect).unionByName(cleared))
+    grouped = _grouped(docs, similarity, forest)
+    fates = materialize(grouped.groupBy(*_IDENTITY, is_first.alias("stays")).count())
+    may_go = may_be_in(fates.filter("count > 1 or not stays"), *_IDENTITY)
+    spared = materialize(fates.filter("stays").filter(may_go))
+    rows = pack(docs, **_identity())
+    doubtful = rows.filter(may_go & may_be_in(spared, *_IDENTITY)).dropDuplicates(list(_IDENTITY))
+    return unpack(rows.filter(~may_go)).union(unpack(doubtful.join(spared, list(_IDENTITY))))
 
 
 def _identity() -> dict[str, Column]:
@@ -76,7 +76,8 @@ def _grouped(docs: DataFrame, similarity: Similarity, forest: Forest | None) ->
         .withColumn("node", F.monotonically_increasing_id())
     )
     linked = nodes.join(_components(nodes, texts, similarity, forest), "node", "left")
-    rooted = materialize(linked.select("set_key", "first", F.coalesce("root", "node").alias("root")))
+    root = F.coalesce("root", "node").alias("root")
+    rooted = materialize(linked.select("set_key", "first", root))
     firsts = materialize(rooted.groupBy("root").agg(F.min("first").alias("first")))
     groups = materialize(rooted.drop("first").join(firsts, "root"))
     return sketches.join(groups, "set_key", "left").select(
@@ -90,19 +91,20 @@ def _components(
     found = materialize(forest.neighbours(nodes))
     # The forest has trees to spare for a node that is crowded in just one.
     marks = found.filter("other is null and trees > 1").select("node", F.lit(True).alias("crowded"))
-    met = found.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    nodes = materialize(nodes.join(met, "node").join(marks, "node", "left").fillna(False, "crowded"))
+    met = materialize(found.select(both_ends().alias("node")).distinct())
+    nodes = nodes.filter(may_be_in(met, "node")).join(marks, "node", "left")
+    nodes = materialize(nodes.fillna(False, "crowded"))
 
     candidates = _plausible(found.filter("other is not null"), nodes, similarity, forest)
-    paired = candidates.select(F.explode(F.array("node", "other")).alias("node"))
-    wanted = paired.union(marks.select("node")).distinct()
+    wanted = marks.select("node").union(candidates.select(both_ends())).distinct()
     sets = _full_sets(nodes.join(wanted, "node"), texts, similarity)
 
     crowd = sets.filter("crowded")
     index = crowds.prefix_index(crowd, similarity)
     candidates = candidates.unionByName(crowds.pairs_with_centres(index, similarity))
     components = connected_components(_confirmed(candidates, sets, similarity))
-    missed = _confirmed(crowds.pairs_across(index, crowd, components, similarity), crowd, similarity)
+    unchecked = crowds.pairs_across(index, crowd, components, similarity)
+    missed = _confirmed(unchecked, crowd, similarity)
     return connected_components(missed.unionByName(components.withColumnRenamed("root", "other")))
 
 
@@ -143,8 +145,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
 
 
 def _with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add what ``facts`` says about each pair's ``node`` as ``a``, and about ``other`` as ``b``."""
+    """Add what ``facts`` says about each pair's ``node`` as ``a``, and about ``other`` as ``b``.
+
+    The two sides differ only in their names, so Spark shuffles ``facts`` once for both.
+    """
     known = F.struct(*facts.drop("node").columns)
-    return pairs.join(facts.select("node", known.alias("a")), "node").join(
-        facts.select(F.col("node").alias("other"), known.alias("b")), "other"
-    )
+    for end, name in (("node", "a"), ("other", "b")):
+        side = facts.select(F.col("node").alias("end"), known.alias(name))
+        pairs = pairs.join(side, F.col(end) == F.col("end")).drop("end")
+    return pairs
