@@ -40,11 +40,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    _set_if_unset(spark, _SQL_DEFAULTS)
+    set_if_unset(spark, _SQL_DEFAULTS)
     return spark
 
 
-def _set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+def set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Give these values to the settings that the session leaves unset, and return their names."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])
@@ -55,7 +56,7 @@ def _set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]
 def defaults_for(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, give these values to the settings that the session leaves unset."""
     with _CHANGING_SETTINGS:
-        changed = _set_if_unset(spark, defaults)
+        changed = set_if_unset(spark, defaults)
         try:
             yield
         finally:
