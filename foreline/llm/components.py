@@ -23,8 +23,31 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     aside. Once a round leaves at most ``links_per_task`` links unfinished, one task settles those.
     Every round is written to shared storage, and a hub's links are combined before a shuffle.
     """
-    active = materialize(_downwards(links, "node", "other"))
-    finished, unsettled = active.limit(0), math.inf
+    return _settle(materialize(_downwards(links, "node", "other")), math.inf, links_per_task)
+
+
+def merged(
+    components: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
+    """``components`` after adding a few ``links``. Only the roots that they touch are worked on."""
+    for end in ("node", "other"):
+        rooted = links.join(components.withColumnRenamed("node", end), end, "left")
+        links = rooted.withColumn(end, F.coalesce("root", end)).drop("root")
+    bridges = materialize(_downwards(links, "node", "other"))
+    if not (count := bridges.count()):
+        return components
+    moved = _settle(bridges, count, links_per_task)
+    renamed = components.join(moved.toDF("root", "new_root"), "root", "left")
+    return materialize(moved.union(renamed.select("node", F.coalesce("new_root", "root"))))
+
+
+def both_ends() -> Column:
+    """Gives a row for each of a link's two nodes."""
+    return F.explode(F.array("node", "other"))
+
+
+def _settle(active: DataFrame, unsettled: float, links_per_task: int) -> DataFrame:
+    finished = active.limit(0)
     while unsettled > links_per_task:
         stars = _small_star(_large_star(active))
         unfinished = materialize(_unfinished_centres(stars).withColumn("open", F.lit(True)))
@@ -36,11 +59,6 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return materialize(finished.union(rest).select("node", F.col("other").alias("root")))
 
 
-def both_ends() -> Column:
-    """Gives a row for each of a link's two nodes."""
-    return F.explode(F.array("node", "other"))
-
-
 def _downwards(links: DataFrame, one: str, another: str) -> DataFrame:
     """The distinct links, each from the larger ``node`` to the smaller ``other``."""
     ends = F.least(one, another).alias("other"), F.greatest(one, another).alias("node")

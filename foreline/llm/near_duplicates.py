@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foreline.llm import crowds
 from foreline.llm.columns import pack, unpack, whole_text
-from foreline.llm.components import both_ends, connected_components
+from foreline.llm.components import both_ends, connected_components, merged
 from foreline.llm.lsh_forest import Forest
 from foreline.llm.shingles import Similarity
 from foreline.llm.sieve import may_be_in
@@ -104,8 +104,7 @@ def _components(
     candidates = candidates.unionByName(crowds.pairs_with_centres(index, similarity))
     components = connected_components(_confirmed(candidates, sets, similarity))
     unchecked = crowds.pairs_across(index, crowd, components, similarity)
-    missed = _confirmed(unchecked, crowd, similarity)
-    return connected_components(missed.unionByName(components.withColumnRenamed("root", "other")))
+    return merged(components, _confirmed(unchecked, crowd, similarity))
 
 
 def _plausible(

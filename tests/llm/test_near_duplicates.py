@@ -7,7 +7,7 @@ import random
 import pytest
 
 from foreline.llm import queries
-from foreline.llm.components import connected_components
+from foreline.llm.components import connected_components, merged
 from foreline.llm.lsh_forest import Forest
 from foreline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from foreline.llm.shingles import Similarity
@@ -23,6 +23,8 @@ from tests.llm.support import (
 )
 from tests.support import assert_matches_sql, assert_same_rows, sample_tables
 
+LINKS = "node long, other long"
+
 
 def hard_corpus(words):
     """Crowds around the threshold without a centre, a shared passage, a chain and exact ties."""
@@ -100,6 +102,8 @@ def test_components_of_chains_hubs_and_random_links(spark, links_per_task):
     chain = dice.sample(range(30), 30)
     links = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(40, 90)), (95, 95)]
     links += [(dice.randrange(100, 160), dice.randrange(100, 160)) for _ in range(35)]
-    found = connected_components(table(spark, "node long, other long", links), links_per_task)
+    late = links[::3]
+    first, more = table(spark, LINKS, {*links} - {*late}), table(spark, LINKS, late)
+    found = merged(connected_components(first, links_per_task), more, links_per_task)
     roots = roots_of(range(160), links)
     assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
