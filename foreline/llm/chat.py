@@ -125,9 +125,9 @@ def fold_events(events: DataFrame, messages_per_part: int = 256) -> DataFrame:
     return (
         events.filter(kind.isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
         .withColumn("part", F.floor(F.col("position") / messages_per_part))
-        .groupBy(*message, F.floor(F.col("seq") / _STRETCH))
+        .groupBy(*message, F.floor(F.col("seq") / _STRETCH).alias("stretch"))
         .agg(_net_change(change).alias("change"))
-        .repartition("conv_id", "part")
+        .withColumn("change", _without_replaced_text(F.col("change")))
         .groupBy(*message)
         .agg(_net_change(F.col("change")).alias("final"))
         .filter(~F.col("final.deleted"))
@@ -135,6 +135,14 @@ def fold_events(events: DataFrame, messages_per_part: int = 256) -> DataFrame:
     )
 
 
+def _without_replaced_text(change: Column) -> Column:
+    """Blank a stretch's text if a later one replaces it, so only a final text is ever gathered."""
+    latest_first = Window.partitionBy("conv_id", "part").orderBy("position", F.desc("stretch"))
+    later, own = latest_first.rowsBetween(Window.unboundedPreceding, -1), F.struct("position")
+    replaced = F.last(F.when(~change.extends, own), ignorenulls=True).over(later) == own
+    return change.withField("text", F.when(replaced, "").otherwise(change.text))
+
+
 def _net_change(change: Column) -> Column:
     """Aggregate changes into the one change that does what they do in sequence."""
 
