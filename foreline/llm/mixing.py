@@ -22,6 +22,8 @@ _DRAW_BITS = 60
 # Each histogram resolves this many more bits of a threshold.
 _BITS_PER_PASS = 12
 
+_PLAN = ("budget", "target", "epochs")
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -52,26 +54,43 @@ def with_copies(docs: DataFrame, recipe: Recipe, size: Column | None = None) ->
     the same id and text count as one document in this. Null is a source like any other, and a
     source without words has target 0 and gives nothing.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "text"), 64 - _DRAW_BITS)
-    size = word_count() if size is None else F.zeroifnull(size).cast("long")
-    drawn = pack(docs, source=F.col("source"), size=size, draw=draw)
-    sizes = materialize(drawn.select("source", "size", "draw"))
-    thresholds = _thresholds(sizes, source_targets(sizes, recipe))
-    copies = F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long")
-    planned = _by_source(drawn, thresholds).withColumn("copies", copies)
-    return unpack(planned, "size", "source_size", "target", "copies")
+    planned = _planned(docs, recipe, [recipe.budget], size)
+    single = planned.withColumns({"target": F.col("targets")[0], "copies": F.col("copies")[0]})
+    return unpack(single, "size", "source_size", "target", "copies")
+
+
+def with_nested_copies(
+    docs: DataFrame, recipe: Recipe, budgets: Sequence[float], size: Column | None = None
+) -> DataFrame:
+    """``with_copies`` for several ``budgets`` at once: ``targets`` and ``copies`` are arrays."""
+    return unpack(_planned(docs, recipe, budgets, size), "size", "source_size", "targets", "copies")
 
 
 def mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:
     """The mix itself: each row of ``docs``, unchanged, as often as ``with_copies`` says."""
-    inputs = {name: F.col(name) for name in ("doc_id", "text", "source")}
-    sized = pack(docs, size=word_count() if size is None else size, **inputs)
-    repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return unpack(with_copies(sized, recipe, F.col("size")).withColumn("repeat", repeats))
+    repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies")[0].cast("int")))
+    return unpack(_planned(docs, recipe, [recipe.budget], size).withColumn("repeat", repeats))
 
 
-def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """``(source, source_size, target)`` for rows with a ``source`` and a ``size``.
+def _planned(
+    docs: DataFrame, recipe: Recipe, budgets: Sequence[float], size: Column | None
+) -> DataFrame:
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "text"), 64 - _DRAW_BITS)
+    size = word_count() if size is None else F.zeroifnull(size).cast("long")
+    drawn = pack(docs, source=F.col("source"), size=size, draw=draw)
+    sizes = materialize(drawn.select("source", "size", "draw"))
+    plans = (
+        _thresholds(sizes, _targets(sizes, recipe, budgets))
+        .groupBy("source", "source_size")
+        .agg(F.sort_array(F.collect_list(F.struct(*_PLAN, "threshold"))).alias("plans"))
+    )
+    copies = F.transform("plans", lambda p: p.epochs + (F.col("draw") < p.threshold).cast("long"))
+    planned = _by_source(drawn, materialize(plans))
+    return planned.withColumns({"targets": F.col("plans.target"), "copies": copies})
+
+
+def _targets(sizes: DataFrame, recipe: Recipe, budgets: Sequence[float]) -> DataFrame:
+    """Each ``source`` with its ``source_size``, and its ``target`` under each ``budget`` number.
 
     A target is ``min(cap, level * weight)``. Suppose that just the sources that fill up before a
     given one are full: that gives a level no higher than the true one, and the true one for some
@@ -88,10 +107,10 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         given=sum_before(cap),
         full_weight=sum_before(weight),
     )
-    owed = recipe.budget * (words or 0) - F.col("given")
-    level = filling.agg(F.max(F.try_divide(owed, weights - F.col("full_weight")))).first()[0]
-    target = F.least(cap, weight * (level or 0.0))
-    return weighted.select("source", "source_size", target.alias("target"))
+    given, open_weight = F.col("given"), F.lit(weights) - F.col("full_weight")
+    levels = (F.max(F.try_divide(budget * (words or 0) - given, open_weight)) for budget in budgets)
+    targets = F.array(*(F.least(cap, weight * (at or 0.0)) for at in filling.agg(*levels).first()))
+    return weighted.select("source", "source_size", F.posexplode(targets).alias("budget", "target"))
 
 
 def _weighted(totals: DataFrame, weights: Mapping | Sequence) -> DataFrame:
@@ -104,42 +123,48 @@ def _weighted(totals: DataFrame, weights: Mapping | Sequence) -> DataFrame:
 
 
 def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add each source's whole ``epochs``, and the draw below which a document is taken again."""
+    """Add each target's whole ``epochs``, and the draw below which a document is taken again.
+
+    Each pass finds the hash bucket in which the words still ``owed`` run out. A bucket with a
+    single draw settles the threshold: it is taken if that ends nearer the target.
+    """
+    owed, words, draw = F.col("owed"), F.col("words"), F.col("least_draw")
+    carried = ("source", "source_size", *_PLAN)
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
-    owed = F.col("target") - epochs * F.col("source_size")
-    sources = targets.withColumns({"epochs": epochs, "owed": owed, "threshold": F.lit(0)})
-    undecided = _by_source(sizes.filter("size > 0"), sources.filter("owed > 0"))
-    found = sources.filter("owed <= 0")
+    rest = F.col("target") - epochs * F.col("source_size")
+    pending = targets.withColumns({"epochs": epochs, "owed": rest, "boundary": F.lit(0)})
+    found = pending.filter(owed <= 0).select(*carried, F.lit(0).alias("threshold"))
+    undecided = sizes.filter("size > 0")
     for shift in range(_DRAW_BITS - _BITS_PER_PASS, -1, -_BITS_PER_PASS):
-        boundaries = materialize(_boundary_buckets(undecided, shift))
-        found = found.unionByName(boundaries.filter("settled").select(*found.columns))
-        unsettled = boundaries.filter("not settled")
-        if unsettled.isEmpty():
+        bucket = F.shiftright("draw", shift)
+        boundaries = materialize(
+            _by_source(_histogram(undecided, bucket), pending)
+            .withColumn("owed", owed - F.col("words_before"))
+            .filter((F.col("parent") == F.col("boundary")) & (owed > 0) & (owed <= words))
+        )
+        settled = boundaries.filter("is_one_draw")
+        found = found.union(settled.select(*carried, draw + (2 * owed >= words).cast("long")))
+        pending = boundaries.filter("not is_one_draw")
+        if pending.isEmpty():
             break
-        inside = F.col("draw").between(F.col("least_draw"), F.col("greatest_draw"))
-        narrowed = _by_source(undecided.select(*sizes.columns), unsettled).filter(inside)
-        undecided = materialize(narrowed)
-    return materialize(found.drop("owed"))
-
+        pending = pending.select(*carried, owed, F.col("bucket").alias("boundary"))
+        inside = _by_source(undecided, materialize(pending.select("source", "boundary").distinct()))
+        undecided = materialize(inside.filter(bucket == F.col("boundary")).drop("boundary"))
+    return found
 
-def _boundary_buckets(undecided: DataFrame, shift: int) -> DataFrame:
-    """Per source, the hash bucket in which the words still ``owed`` run out, and what it owes.
 
-    A bucket with a single draw settles the threshold: it is taken if that ends nearer the target.
-    """
-    source = ("source", "source_size", "target", "epochs", "owed")
-    histogram = undecided.groupBy(*source, F.shiftright("draw", shift).alias("bucket")).agg(
-        F.sum("size").alias("words"),
-        F.min("draw").alias("least_draw"),
-        F.max("draw").alias("greatest_draw"),
-    )
-    words, owed = F.col("words"), F.col("owed")
-    before = F.sum(words).over(Window.partitionBy("source").orderBy("bucket")) - words
+def _histogram(sizes: DataFrame, bucket: Column) -> DataFrame:
+    """The words per source and bucket, and those before it in its bucket of the last pass."""
+    siblings = Window.partitionBy("source", "parent").orderBy("bucket")
     return (
-        histogram.withColumn("owed", owed - before)
-        .filter((owed > 0) & (owed <= words))
-        .withColumn("settled", F.col("least_draw") == F.col("greatest_draw"))
-        .withColumn("threshold", F.col("least_draw") + (2 * owed >= words).cast("long"))
+        sizes.groupBy("source", bucket.alias("bucket"))
+        .agg(
+            F.sum("size").alias("words"),
+            F.min("draw").alias("least_draw"),
+            (F.min("draw") == F.max("draw")).alias("is_one_draw"),
+        )
+        .withColumn("parent", F.shiftright("bucket", _BITS_PER_PASS))
+        .withColumn("words_before", F.sum("words").over(siblings) - F.col("words"))
     )
 
 

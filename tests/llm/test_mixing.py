@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foreline.llm import mixing
-from foreline.llm.mixing import Recipe, mix, with_copies
+from foreline.llm.mixing import Recipe, mix, with_copies, with_nested_copies
 from tests.llm.support import has_clashing_columns, table, with_clashing_columns, words_of
 
 DOCS = "doc_id long, text string, source string"
@@ -72,6 +72,13 @@ def test_a_larger_mix_contains_a_smaller_one_however_the_rows_lie(docs):
     assert taken < Counter(mix(docs, large).collect())
 
 
+def test_several_budgets_share_their_histograms(docs):
+    nested = with_nested_copies(docs, RECIPE, [0, 0.3, 0.3, 0.31, 1.5]).collect()
+    assert all(row.copies == sorted(row.copies) and row.copies[0] == 0 for row in nested)
+    alone = with_copies(docs, RECIPE).select("doc_id", "copies").collect()
+    assert Counter((r.doc_id, r.copies[-1]) for r in nested) == Counter(alone)
+
+
 def test_named_weights_and_a_size_of_ones_own(spark):
     rows = [(n, None, ["web", "books", None][n % 3]) for n in range(300)]
     docs = with_clashing_columns(table(spark, DOCS, rows)).withColumn("size", F.lit(10))
