@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreline.operators.methods import DEFAULT_METHOD, method_named
-from foreline.operators.panel import Panel, dated_before
+from foreline.operators.panel import dated_before
 from foreline.operators.training_log import training_records
 from foreline.plans.project import Project
+from foreline.plans.views import shared_panel
 from foreline.sources.registry import Model
 
 
@@ -40,7 +41,7 @@ def train_models(
     (``series_trained``).
     """
     store, chosen = project.store, method_named(method)
-    panel = Panel(models, project.catalog)
+    panel = shared_panel(project.catalog, models)
     rows = panel.rows_to_fit()
     if before is not None:
         limited = rows.join(F.broadcast(before), "model_name", "left")

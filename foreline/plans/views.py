@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Container, Iterable
+from collections.abc import Container, Iterable, Sequence
 from datetime import date
 from functools import partial
 from importlib import resources
@@ -16,7 +16,7 @@ from foreline.operators.panel import Panel
 from foreline.sources import schemas
 from foreline.sources.catalog import Catalog, Derived, View
 from foreline.sources.literals import literal_rows
-from foreline.sources.registry import Registry
+from foreline.sources.registry import Model, Registry
 from foreline.sources.store import PREDICTIONS, REGISTRY, RUNS
 
 GAPS, VISITS, CENTERS = "fact_care_gaps", "fact_high_utilizer", "dim_fqhc"
@@ -55,17 +55,30 @@ def standard_views(care_gap_cutoff: date = CARE_GAP_CUTOFF) -> dict[str, View]:
     }
 
 
-def computed_once(catalog: Catalog, relations: Iterable[str]) -> Catalog:
-    """A catalog in which these views are pinned, and all of them read each fact table only once."""
+def sharing_scans(catalog: Catalog, relations: Iterable[str]) -> Catalog:
+    """A catalog in which these views together read each fact table only once."""
     names = {name.lower() for name in relations}
-    if GAP_SERIES in names and isinstance(catalog.view(GAP_SERIES), Derived):
-        catalog = catalog.with_views({GAP_FLOWS: Derived(lambda series: series, GAP_SERIES)})
-    return catalog.pinned(names | {VISIT_SUMS} if {UTILIZATION, MART} <= names else names)
+    if {MART, GAP_SERIES} <= names and isinstance(catalog.view(GAP_SERIES), Derived):
+        from_series = Derived(lambda series: series, GAP_SERIES)
+        catalog = catalog.pinned([GAP_SERIES]).with_views({GAP_FLOWS: from_series})
+    return catalog.pinned([VISIT_SUMS]) if {MART, UTILIZATION} <= names else catalog
+
+
+def computed_once(catalog: Catalog, relations: Iterable[str]) -> Catalog:
+    """``sharing_scans``, with the views themselves pinned for reading them more than once."""
+    names = list(relations)
+    return sharing_scans(catalog, names).pinned(names)
+
+
+def shared_panel(catalog: Catalog, models: Sequence[Model]) -> Panel:
+    """The inputs of ``models``, from one scan of each fact table."""
+    return Panel(models, sharing_scans(catalog, (model.input_ref for model in models)))
 
 
-def enabled_panel(catalog: Catalog) -> Panel:
-    """The inputs of all enabled models."""
-    return Panel(Registry(catalog.table(REGISTRY)).enabled(), catalog)
+def enabled_panel(catalog: Catalog, dates_only: bool = False) -> Panel:
+    """The inputs of all enabled models. For their dates, narrow scans beat shared wide ones."""
+    models = Registry(catalog.table(REGISTRY)).enabled()
+    return Panel(models, catalog) if dates_only else shared_panel(catalog, models)
 
 
 def current_forecast(catalog: Catalog, panel: Panel) -> DataFrame:

@@ -44,7 +44,7 @@ def project_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the record that training would log for each enabled model, without fitting."""
     project = new_project(spark, data_dir)
-    panel = enabled_panel(project.catalog)
+    panel = enabled_panel(project.catalog, dates_only=True)
     return training_records(
         panel.spans(),
         panel.models,

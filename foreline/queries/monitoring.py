@@ -68,7 +68,8 @@ def run_training_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def retraining_due(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which enabled models need retraining, and why."""
     catalog = open_catalog(spark, data_dir)
-    return training_log.retraining_due(enabled_panel(catalog), catalog.table(TRAININGS))
+    panel = enabled_panel(catalog, dates_only=True)
+    return training_log.retraining_due(panel, catalog.table(TRAININGS))
 
 
 def registry_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,11 @@ from foreline.plans.views import (
 from foreline.sources.store import PREDICTIONS, RUNS
 
 
-def _panel_and_forecast(spark: SparkSession, data_dir: str) -> tuple[Panel, DataFrame]:
+def _panel_and_forecast(
+    spark: SparkSession, data_dir: str, dates_only: bool = False
+) -> tuple[Panel, DataFrame]:
     catalog = open_catalog(spark, data_dir)
-    panel = enabled_panel(catalog)
+    panel = enabled_panel(catalog, dates_only)
     return panel, current_forecast(catalog, panel)
 
 
@@ -50,7 +52,7 @@ def current_run_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_after_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current predictions that lie beyond the last actual of their model."""
-    return reports.forecast_after_actuals(*_panel_and_forecast(spark, data_dir))
+    return reports.forecast_after_actuals(*_panel_and_forecast(spark, data_dir, dates_only=True))
 
 
 def forecast_after_series_actuals(spark: SparkSession, data_dir: str) -> DataFrame:

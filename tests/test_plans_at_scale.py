@@ -102,7 +102,13 @@ def test_the_current_forecast_is_lazy_and_skips_old_folders(spark, project, conf
 
 
 @pytest.mark.parametrize(
-    "query", [reports.actual_plus_forecast, lifecycle.forecast_end_to_end, quality.check_verdicts]
+    "query",
+    [
+        reports.actual_plus_forecast,
+        forecasts.forecast_predict,
+        lifecycle.forecast_end_to_end,
+        quality.check_verdicts,
+    ],
 )
 def test_each_fact_table_is_scanned_once_by_the_whole_query(spark, query):
     with written_plans() as plans:
