@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from itertools import islice
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from foreline.session import set_if_unset
+
+Item = TypeVar("Item")
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 4 MB at a time, unless the session has chosen a size.
+
+    Several copies of a batch lie outside the JVM's heap, where an executor has little room.
+    """
+    set_if_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
 
 
 class Words(NamedTuple):
@@ -39,6 +53,12 @@ def row_slices(texts: pa.Array, size: int) -> Iterator[slice]:
     pa.default_memory_pool().release_unused()
 
 
+def in_groups(items: Iterable[Item], size: int) -> Iterator[list[Item]]:
+    """Lists of ``size`` consecutive items; the last may be shorter."""
+    rest = iter(items)
+    return iter(lambda: list(islice(rest, size)), [])
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where each of several runs starts when they are laid end to end, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

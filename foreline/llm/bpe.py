@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreline.llm.batches import as_lists, each_list
+from foreline.llm.batches import as_lists, each_list, use_small_batches
 from foreline.llm.columns import pack, unpack, whole_text
 from foreline.llm.vocabulary import Vocabulary
 
@@ -152,6 +152,7 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encoder = Encoder(vocabulary)
         return (_encode_batch(encoder, texts) for texts in batches)
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("token_ids", encode(whole_text()))
 
 
@@ -165,6 +166,7 @@ def with_decoded_text(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         filled = as_lists(sequences.flatten().fill_null(-1), lengths)
         return _decode_batch(Decoder(spellings), filled)
 
+    use_small_batches(encoded.sparkSession)
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
@@ -178,6 +180,7 @@ def with_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             ids = _encode_batch(encoder, texts)
             yield pa.StructArray.from_arrays([ids, _decode_batch(decoder, ids)], added)
 
+    use_small_batches(docs.sparkSession)
     added = ["token_ids", "decoded"]
     return unpack(pack(docs, trip=there_and_back(whole_text())).select("*", "trip.*"), *added)
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreline.llm.batches import as_lists, row_slices, split_words
+from foreline.llm.batches import as_lists, row_slices, split_words, use_small_batches
 from foreline.llm.columns import whole_text
 from foreline.llm.exchange import count_neighbours, exchange_classes
 from foreline.llm.lexicon import BOUNDARY, SLICE_BYTES, Lexicon, count_words, frequent_words
@@ -69,6 +69,7 @@ def train_class_model(
     in ``ending_units`` groups by their ending. ``lexicon_words`` bounds how many counts are sent to
     the tasks. A model of no text knows no word, and still scores every text.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"))
     vocabulary = count_words(texts)
     frequent = frequent_words(vocabulary, lexicon_words)

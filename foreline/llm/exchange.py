@@ -8,7 +8,7 @@ The neighbours of the words stay in a distributed table; only the classes and th
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreline.llm.batches import as_lists, each_list, row_slices, split_words, tally
-from foreline.llm.lexicon import BOUNDARY, SLICE_BYTES, Lexicon
+from foreline.llm.batches import as_lists, each_list, in_groups, tally
+from foreline.llm.lexicon import BOUNDARY, Lexicon, words_in
 from foreline.sources.scratch import materialize
 
 # A context is twice a neighbouring unit, plus one if the neighbour comes before.
 _NEIGHBOURS = "unit int, contexts array<int>, counts array<long>"
+# Pairs are counted over this many slices of text before any are shuffled.
+_SLICES_PER_COUNT = 8
 _PAIRS_PER_BATCH, _UNITS_PER_BATCH = 1 << 18, 64
 
 Neighbours = tuple[int, np.ndarray, np.ndarray]
@@ -35,10 +37,9 @@ def count_neighbours(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     width = 2 * lexicon.units
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slices = row_slices(batch[0], SLICE_BYTES)
-            streams = [lexicon.unit_stream(split_words(batch[0][rows]))[1:] for rows in slices]
-            stream = np.concatenate([[BOUNDARY], *streams], dtype=np.int32)
+        streams = (lexicon.unit_stream(words)[1:] for words in words_in(batches))
+        for some in in_groups(streams, _SLICES_PER_COUNT):
+            stream = np.concatenate([[BOUNDARY], *some], dtype=np.int32)
             for side, units in enumerate((stream, stream[::-1])):
                 pairs = units[:-1] * np.int64(width)
                 pairs += 2 * units[1:] + side
@@ -50,7 +51,7 @@ def count_neighbours(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = (_sum(unit, rows, width) for unit, rows in groupby(_rows(batches), itemgetter(0)))
-        while some := list(islice(totals, _UNITS_PER_BATCH)):
+        for some in in_groups(totals, _UNITS_PER_BATCH):
             units, contexts, counts = zip(*some)
             lengths = [len(each) for each in counts]
             yield _batch(np.array(units), np.concatenate(contexts), np.concatenate(counts), lengths)

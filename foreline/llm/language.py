@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foreline.llm.batches import hash_runs, offsets_of, row_slices, tally
+from foreline.llm.batches import hash_runs, offsets_of, row_slices, tally, use_small_batches
 from foreline.llm.columns import pack, unpack, whole_text
 from foreline.sources.scratch import materialize
 
@@ -70,6 +70,7 @@ def learn_languages(
     not leak in, and a filter holds at most ``1 / least_rate`` n-grams however large the corpus is.
     Only the filters, 128 KiB a language, leave the cluster.
     """
+    use_small_batches(labelled.sparkSession)
     rows = labelled.filter(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
     letters = _letters()
 
@@ -114,6 +115,7 @@ def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """
     if not filters.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    use_small_batches(docs.sparkSession)
     letters, chance = _letters(), filters.false_positive_rates()
     names = pa.array(filters.languages)
 

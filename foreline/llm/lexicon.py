@@ -17,7 +17,7 @@ from foreline.sources.scratch import materialize
 # The unit, and the class, of the place before and after a text.
 BOUNDARY = 0
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 22
 _ENDING_BYTES = 3
 # Longer words stay out of the lexicon, which bounds its size in bytes.
 _LONGEST_WORD = 64
@@ -60,18 +60,22 @@ class Lexicon:
         return np.insert(units, offsets_of(words.per_text), BOUNDARY)
 
 
+def words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+    """The words of a task's texts, a slice at a time."""
+    for batch in batches:
+        for rows in row_slices(batch["text"], SLICE_BYTES):
+            yield split_words(batch["text"][rows])
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``(word, count)`` for every word of ``text``, as a table on shared storage."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = (split_words(batch[0][rows]) for rows in row_slices(batch[0], SLICE_BYTES))
-            counts = (pa.table({"word": w.distinct, "n": np.bincount(w.codes)}) for w in parts)
-            summed = pa.concat_tables(counts).group_by("word", use_threads=False)
-            yield from summed.aggregate([("n", "sum")]).select(["word", "n_sum"]).to_batches()
-
-    partial = texts.mapInArrow(count, "word string, n_sum long")
-    return materialize(partial.groupBy("word").agg(F.sum("n_sum").alias("count")))
+        for words in words_in(batches):
+            yield pa.record_batch([words.distinct, np.bincount(words.codes)], ["word", "n"])
+
+    partial = texts.mapInArrow(count, "word string, n long")
+    return materialize(partial.groupBy("word").agg(F.sum("n").alias("count")))
 
 
 def frequent_words(vocabulary: DataFrame, at_most: int) -> pa.Table:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreline.llm import crowds
+from foreline.llm.batches import use_small_batches
 from foreline.llm.columns import pack, unpack, whole_text
 from foreline.llm.components import both_ends, connected_components, merged
 from foreline.llm.lsh_forest import Forest
@@ -64,6 +65,7 @@ def _identity() -> dict[str, Column]:
 
 def _grouped(docs: DataFrame, similarity: Similarity, forest: Forest | None) -> DataFrame:
     """Each row's id, identity and set ``size``, and those of the ``first`` of its group."""
+    use_small_batches(docs.sparkSession)
     forest = forest or Forest.for_threshold(similarity.threshold)
     texts = docs.select("doc_id", "text").withColumns(_identity())
     sketched = texts.withColumn("sketch", similarity.sketch(whole_text(), forest.signature_length))
