@@ -133,13 +133,12 @@ def actual_plus_forecast(panel: Panel, latest: DataFrame) -> DataFrame:
     return _trend_line(panel, forecast_after_actuals(panel, latest))
 
 
-def fresh_trend_line(panel: Panel, latest: DataFrame, stored_series: DataFrame) -> DataFrame:
+def fresh_trend_line(panel: Panel, latest: DataFrame, ends: DataFrame) -> DataFrame:
     """``actual_plus_forecast`` for models that were just trained on the panel and run.
 
-    Their stored series know where the inputs end, and their runs bear their exact names, so models
-    whose names differ only in case do not get each other's predictions.
+    Training found the ``ends`` of their inputs. Their runs bear their exact names, so models whose
+    names differ only in case do not get each other's predictions.
     """
-    ends = stored_series.groupBy("model_name").agg(F.max("input_end").alias("input_end"))
     return _trend_line(panel, _after_input_end(as_reported(latest, ends, exact=True)))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from foreline.operators.reports import fresh_trend_line
 from foreline.plans.forecasting import Cutoff, Run, execute, forecast
 from foreline.plans.project import Project
 from foreline.plans.publishing import publish
-from foreline.plans.training import train, train_models
+from foreline.plans.training import train, train_panel
 from foreline.plans.views import INPUT_VIEWS, LATEST, REPORT_VIEWS, in_use
+from foreline.session import in_parallel
 from foreline.sources.registry import Registry, read_registry_csv, validate
 from foreline.sources.store import PREDICTIONS, REGISTRY, RUNS, TRAININGS
 
@@ -38,7 +39,7 @@ def build(
     ``full_refresh``; then each enabled row that has a problem gets a warning. Histories are never
     rebuilt. Nothing is trained or predicted unless ``model_name`` is given.
     """
-    _prepare_store(project, registry_csv, full_refresh)
+    _prepare_store(project, Registry(_registry_rows(project, registry_csv)), full_refresh)
     if model_name is not None:
         train(project, model_name)
         forecast(project, model_name)
@@ -53,14 +54,15 @@ def refresh_forecasts(
     The prepared inputs are computed once, so training and report see the same facts, and the
     cutoffs come from the stored models.
     """
-    _prepare_store(project, registry_csv, full_refresh=False)
-    models = project.registry().enabled()
+    registry = Registry(_registry_rows(project, registry_csv))
+    models = registry.enabled()
     project = project.with_fixed_inputs(models)
-    train_models(project, models, method)
+    steps = partial(_prepare_store, project, registry), partial(Panel, models, project.catalog)
+    _, panel = in_parallel(project.spark, lambda step: step(), steps).values()
+    train_panel(project, panel, method)
     as_trained = Cutoff(of_training=True)
     execute(project, [Run(m, m.forecast_periods, cutoff=as_trained) for m in models]).or_raise()
-    panel, latest = Panel(models, project.catalog), project.catalog.table(LATEST)
-    return fresh_trend_line(panel, latest, project.store.load_models(models))
+    return fresh_trend_line(panel, project.catalog.table(LATEST), project.store.input_ends(models))
 
 
 def row_counts(project: Project) -> DataFrame:
@@ -73,8 +75,8 @@ def row_counts(project: Project) -> DataFrame:
     return reduce(DataFrame.union, map(count, in_use(project.catalog, RELATIONS)))
 
 
-def _prepare_store(project: Project, registry_csv: str | None, full_refresh: bool) -> None:
-    stored, rows = project.store.registry, Registry(_registry_rows(project, registry_csv)).table
+def _prepare_store(project: Project, registry: Registry, full_refresh: bool = False) -> None:
+    stored, rows = project.store.registry, registry.table
     if full_refresh or not stored.exists() or _differ(rows, stored.read()):
         stored.replace(rows)
         for row in validate(stored.read()).filter("enabled and problem is not null").collect():

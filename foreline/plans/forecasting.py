@@ -48,20 +48,10 @@ class Cutoff:
     column: str | None = None
     of_training: bool = False
 
-    def source(self, model: Model) -> Model | tuple[str, str]:
-        """The stored model, or else the relation and column, whose last date is the cutoff."""
-        if self.of_training:
-            return model
+    def source(self, model: Model) -> tuple[str, str]:
+        """The relation and column whose last date is the cutoff, unless that is ``of_training``."""
         return self.relation or model.input_ref, (self.column or model.timestamp_colname).lower()
 
-    def dates(self, project: Project, model: Model) -> DataFrame:
-        """The dates in that source, as column ``day``."""
-        if self.of_training:
-            return project.store.load_models([model]).select(F.col("input_end").alias("day"))
-        relation, column = self.source(model)
-        rows = project.catalog.table(relation)
-        return rows.select(input_column(rows, column, relation).cast("date").alias("day"))
-
 
 def _new_run_id() -> str:
     return str(uuid4())
@@ -137,7 +127,7 @@ def execute(
     caller that knows the ``cutoffs`` of the run ids spares the scan for them.
     """
     started = project.clock()
-    errors, written, cause = {}, None, None
+    errors, counts, cause = {}, {}, None
     try:
         grains = project.store.trained_grains(run.model for run in runs)
         errors = {run: why for run in runs if (why := _obstacle(run, grains[run.model]))}
@@ -145,12 +135,11 @@ def execute(
             cutoffs, unreadable = _data_cutoffs(project, runs)
             errors |= unreadable
         if ready := [run for run in runs if run not in errors]:
-            written = write_predictions(project, ready, level, decimals)
+            counts = write_predictions(project, ready, level, decimals)
     except Exception as error:
         cause = error
         errors = dict.fromkeys(runs, describe(error)) | errors
 
-    counts = {} if written is None else dict(written.groupBy("forecast_run_id").count().collect())
     logged = log_runs(project, runs, started, cutoffs or {}, counts, errors)
     return Execution(logged, {run.model.model_name: error for run, error in errors.items()}, cause)
 
@@ -165,8 +154,8 @@ def write_predictions(
     runs: Sequence[Run],
     level: float = DEFAULT_LEVEL,
     decimals: int = DEFAULT_DECIMALS,
-) -> DataFrame:
-    """The first half of a run: predict from the stored models and append to the history."""
+) -> dict[str, int]:
+    """The first half of a run: append the stored models' predictions, and count them by run id."""
     settings = (
         {"forecast_run_id": run.run_id, "model_name": run.model.model_name, "periods": run.periods}
         for run in runs
@@ -181,7 +170,8 @@ def write_predictions(
         asked = stored.join(requests, "model_name")
         return shaping.keyed(method_named(method).predict(asked, F.col("periods"), level), decimals)
 
-    return project.store.predictions.append(reduce(DataFrame.union, map(predicted, by_method)))
+    project.store.predictions.append(reduce(DataFrame.union, map(predicted, by_method)))
+    return project.store.predictions.appended_rows([run.run_id for run in runs])
 
 
 def _data_cutoffs(
@@ -189,22 +179,28 @@ def _data_cutoffs(
 ) -> tuple[dict[str, date | None], dict[Run, str]]:
     """The cutoff to log for each run id, and the error of each run whose source is missing.
 
-    A source that several runs share is scanned once.
+    A source that several runs share is scanned once, and so are the stored models.
     """
-    sharing = defaultdict(list)
+    sharing, as_trained = defaultdict(list), [run for run in runs if run.cutoff.of_training]
     for run in runs:
-        sharing[run.cutoff.source(run.model)].append(run)
+        if not run.cutoff.of_training:
+            sharing[run.cutoff.source(run.model)].append(run)
 
     last_dates, errors = [], {}
-    for group in sharing.values():
+    for (relation, column), group in sharing.items():
         try:
-            dates = group[0].cutoff.dates(project, group[0].model)
+            rows = project.catalog.table(relation)
+            day = input_column(rows, column, relation).cast("date")
         except ConfigurationError as error:
             errors |= dict.fromkeys(group, str(error))
         else:
-            last_dates.append(dates.agg(F.lit([run.run_id for run in group]), F.max("day")))
+            last_dates.append(rows.agg(F.lit([run.run_id for run in group]), F.max(day)))
     found = reduce(DataFrame.union, last_dates).collect() if last_dates else []
-    return {run_id: last for run_ids, last in found for run_id in run_ids}, errors
+    cutoffs = {run_id: last for run_ids, last in found for run_id in run_ids}
+    if as_trained:
+        ends = dict(project.store.input_ends(run.model for run in as_trained).collect())
+        cutoffs |= {run.run_id: ends.get(run.model.model_name) for run in as_trained}
+    return cutoffs, errors
 
 
 def _obstacle(run: Run, trained_grain: str | None) -> str | None:

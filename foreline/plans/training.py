@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreline.operators.methods import DEFAULT_METHOD, method_named
-from foreline.operators.panel import dated_before
+from foreline.operators.panel import Panel, dated_before
 from foreline.operators.training_log import training_records
 from foreline.plans.project import Project
 from foreline.plans.views import shared_panel
@@ -16,22 +16,26 @@ from foreline.sources.registry import Model
 
 
 def train(project: Project, model_name: str, method: str = DEFAULT_METHOD) -> DataFrame:
-    """Train one enabled model, named in any case. See ``train_models``."""
+    """Train one enabled model, named in any case. See ``train_panel``."""
     return train_models(project, [project.registry().lookup(model_name)], method)
 
 
 def train_all(project: Project, method: str = DEFAULT_METHOD) -> DataFrame:
-    """Train every enabled model. See ``train_models``."""
+    """Train every enabled model. See ``train_panel``."""
     return train_models(project, project.registry().enabled(), method)
 
 
 def train_models(
-    project: Project,
-    models: Sequence[Model],
-    method: str = DEFAULT_METHOD,
-    before: DataFrame | None = None,
+    project: Project, models: Sequence[Model], method: str = DEFAULT_METHOD
 ) -> DataFrame:
-    """Fit ``models`` in one pass over their inputs, replace their stored versions, then log them.
+    """Train some models together. See ``train_panel``."""
+    return train_panel(project, shared_panel(project.catalog, models), method)
+
+
+def train_panel(
+    project: Project, panel: Panel, method: str = DEFAULT_METHOD, before: DataFrame | None = None
+) -> DataFrame:
+    """Fit a panel's models in one pass, replace their stored versions, then log them.
 
     ``method`` is ``least_squares`` or ``pooled``. ``before`` may give each ``model_name`` a day, in
     column ``before``, from which on its input is left out.
@@ -40,8 +44,7 @@ def train_models(
     each with the number of series in the input (``series_total``) and in the model
     (``series_trained``).
     """
-    store, chosen = project.store, method_named(method)
-    panel = shared_panel(project.catalog, models)
+    store, models, chosen = project.store, panel.models, method_named(method)
     rows = panel.rows_to_fit()
     if before is not None:
         limited = rows.join(F.broadcast(before), "model_name", "left")

@@ -10,7 +10,7 @@ from foreline.operators import reports, trend_season
 from foreline.operators.panel import SERIES_KEYS, Panel, dated_before, is_usable
 from foreline.plans.forecasting import Cutoff, forecast_all
 from foreline.plans.project import Project
-from foreline.plans.training import train_models
+from foreline.plans.training import train_panel
 from foreline.sources.registry import models_frame
 from foreline.sources.scratch import materialize
 
@@ -30,7 +30,7 @@ def try_method(project: Project, method: str) -> DataFrame:
         .join(models_frame(project.spark, models), "model_name")
         .select("model_name", "forecast_periods", first_withheld.alias("before"))
     )
-    train_models(project, models, method, before=limits)
+    train_panel(project, panel, method, before=limits)
     runs = forecast_all(project, Cutoff(of_training=True))
 
     cell = [*SERIES_KEYS, "forecast_date"]

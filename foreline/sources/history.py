@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Sequence
 from functools import reduce
 from uuid import uuid4
 
@@ -39,6 +40,13 @@ class PredictionHistory(StoredTable):
         """
         return self._outline_of(self._folders())
 
+    def appended_rows(self, run_ids: Sequence[str]) -> dict[str, int]:
+        """How many predictions were appended under each of a few run ids."""
+        counts = Counter()
+        for row in self.outline().dropna(subset=_PART).filter(F.col(_RUN).isin(*run_ids)).collect():
+            counts[row[_RUN]] += row["count"]
+        return counts
+
     def of_runs(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The predictions of the runs that ``choose`` picks from the outline, with its columns.
 

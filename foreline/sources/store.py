@@ -69,6 +69,11 @@ class ForecastStore:
         """The stored series of these models; the files of the others are not read."""
         return self.models.read(map(self.qualified_name, set(models)))
 
+    def input_ends(self, models: Iterable[Model]) -> DataFrame:
+        """The ``input_end`` that each ``model_name`` was last trained up to."""
+        end = F.max("input_end").alias("input_end")
+        return self.load_models(models).groupBy("model_name").agg(end)
+
     def trained_grains(self, models: Iterable[Model]) -> dict[Model, str | None]:
         """The grain that each model was last trained at; none if it never was."""
         grains = self.models.manifest().notes
