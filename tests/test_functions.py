@@ -105,10 +105,11 @@ def test_least_absolute_line_equals_the_best_line_through_two_points(points, pad
 @settings(deadline=None, database=None, derandomize=True)
 @given(series_points, st.integers(1, 5))
 def test_padding_changes_no_kernel_result(points, padding):
-    noise, prior = np.array([0.3]), {"prior_mean": np.zeros(5), "prior_covariance": np.eye(5)}
+    noise, population = np.array([0.3]), np.array([0])
+    priors = {"prior_means": np.zeros((1, 5)), "prior_covariances": np.eye(5)[None]}
     for kernel in (
         kernels.best_smoothing_weight,
         lambda *series: kernels.effect_moments(*series, noise, season=4),
-        lambda *series: kernels.predict_ahead(*series, noise, np.array([50]), periods=3, **prior),
+        lambda *series: kernels.final_states(*series, noise, population, **priors),
     ):
         np.testing.assert_allclose(kernel(*padded(points, padding)), kernel(*padded(points, 0)))
