@@ -50,7 +50,7 @@ def streamed(encoder, text, step):
     return array("i", b"".join([*chunks, encoder.feed("", last=True)])).tolist()
 
 
-@settings(max_examples=1500, deadline=None)
+@settings(max_examples=1500, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=40), st.integers(1, 20))
 def test_the_ids_do_not_depend_on_where_chunks_end(parts, step):
     text = "".join(parts)
@@ -87,7 +87,7 @@ def test_the_lookahead_covers_a_chain_in_which_the_last_byte_decides_the_first_t
         sufficient_lookahead([(b"ab", b"c"), (b"a", b"b")])
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(90, 255) | st.integers(50_250, 50_260) | st.integers(0, 50_000)))
 def test_any_ids_decode_one_by_one_as_they_do_at_once(ids):
     decoder = bpe.Decoder(VOCABULARY.spellings)
