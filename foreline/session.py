@@ -64,11 +64,20 @@ def defaults_for(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[N
                 spark.conf.unset(name)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a frame's size. For a table, that is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a table that one task scans."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of a frame's size is within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def in_parallel(
