@@ -9,12 +9,29 @@ from typing import NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from foreline.session import set_if_unset
+from foreline.session import estimated_bytes, set_if_unset, split_bytes
 
 Item = TypeVar("Item")
 
+# Less text than this does not pay for starting a task.
+_LEAST_TASK_BYTES = 1 << 20
+
+
+def over_all_cores(table: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The same rows, dealt out by ``key`` if a scan of the table's files would leave cores idle.
+
+    Working through a text costs far more than moving it, and a scan cannot split a row group. A
+    table with a file or a full split for every core is never shuffled.
+    """
+    spark, size = table.sparkSession, estimated_bytes(table)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    if size >= cores * split_bytes(spark) or len(table.inputFiles()) >= tasks:
+        return table
+    return table.repartition(tasks, key)
+
 
 def use_small_batches(spark: SparkSession) -> None:
     """Have Spark send Python 4 MB at a time, unless the session has chosen a size.

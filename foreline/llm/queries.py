@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreline.llm import bpe, language, mixing, vector_search
+from foreline.llm.batches import over_all_cores
 from foreline.llm.class_model import score_texts, train_class_model
 from foreline.llm.columns import fold_of
 from foreline.llm.near_duplicates import near_duplicate_groups
@@ -22,8 +23,8 @@ STANDARD_MIX = mixing.Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus."""
-    return Catalog(spark, data_dir).source("documents")
+    """The corpus, in enough parts to keep the cores busy."""
+    return over_all_cores(Catalog(spark, data_dir).source("documents"))
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of eight shards, and where each document would lie once a ninth is added."""
     content = F.coalesce("text", F.lit(""))
-    manifest = documents(spark, data_dir).select(
+    stored = Catalog(spark, data_dir).source("documents")
+    manifest = stored.select(
         "doc_id",
         (F.octet_length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
