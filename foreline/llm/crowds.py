@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foreline.llm.shingles import PARITY_WORDS, Similarity
+from foreline.llm.tiles import TILE, in_tiles
 from foreline.sources.scratch import materialize
 
 
@@ -49,7 +50,8 @@ def pairs_across(
     """``(node, other)``: all pairs that may be alike and lie in different ``components`` so far.
 
     Under each shingle only the sets outside its largest component look for partners, so the work
-    does not grow with the square of a group that is already connected.
+    does not grow with the square of a group that is already connected. A shingle that many sets
+    have is searched in tiles of bounded size, by as many tasks.
     """
     rooted = index.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
     entries = materialize(rooted)
@@ -68,10 +70,10 @@ def pairs_across(
     sizes = F.col("a.size"), F.col("b.size")
     words = (F.col("a.parity")[at].bitwiseXOR(F.col("b.parity")[at]) for at in range(PARITY_WORDS))
     most_shared = (sizes[0] + sizes[1] - sum(map(F.bit_count, words))) / 2
+    outsiders, partners = in_tiles(entries, "shingle", "node", F.col("root") != F.col("largest"))
     return (
-        entries.filter("root != largest")
-        .alias("a")
-        .join(entries.alias("b"), "shingle")
+        outsiders.alias("a")
+        .join(partners.alias("b"), ["shingle", *TILE])
         .filter((other_root == F.col("b.largest")) | (other_root < root))
         .filter(_enough_left(similarity) & similarity.reached_by(most_shared, *sizes))
         .select(*_as_pair())

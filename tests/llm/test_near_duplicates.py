@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from foreline.llm import queries
+from foreline.llm import queries, tiles
 from foreline.llm.components import connected_components, merged
 from foreline.llm.lsh_forest import Forest
 from foreline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -67,6 +67,13 @@ def test_no_link_is_lost_in_crowds(spark, configure, words, percent, batch):
     assert_same_rows(found, groups_by_all_pairs(texts, words, percent))
 
 
+def test_no_link_is_lost_between_the_tiles_of_a_hot_shingle(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "ROWS_PER_SIDE", 8)
+    texts = hard_corpus(2)
+    found = near_duplicate_groups(numbered(spark, texts), Similarity(words=2))
+    assert_same_rows(found, groups_by_all_pairs(texts, 2))
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = [(5, "a b"), (5, "a b"), (5, "A B"), (6, "a b"), (5, "c d"), (None, "c d"), (None, "e")]
     rows += [(7, ""), (8, "")]
