@@ -5,13 +5,12 @@ from __future__ import annotations
 import json
 import os
 import re
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
 
-from tokenizers import Regex, pre_tokenizers
+from tokenizers import Regex, normalizers
 
 from foreline.errors import ConfigurationError
 
@@ -19,6 +18,9 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 Merge = tuple[bytes, bytes]
 
+# Unicode has no letter, digit or space past its first four planes.
+_END_OF_SCRIPTS = 0x40000
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -121,21 +123,22 @@ def _piece_pattern() -> str:
 
     Its classes are spelled out as ``tokenizers`` knows them: Python has another Unicode version.
     """
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
-
-    def ranges(kind: str, among: str) -> str:
-        runs = pre_tokenizers.Split(Regex(f"{kind}+"), "removed", invert=True)
-        found = (run for run, _ in runs.pre_tokenize_str(among))
-        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in found)
-
+    basic = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    beyond = "".join(map(chr, range(0x10000, _END_OF_SCRIPTS)))
+    space, letters, digits = (_ranges(kind, basic) for kind in (r"\s", r"\p{L}", r"\p{N}"))
+    far_letters, far_digits = (_ranges(kind, beyond) for kind in (r"\p{L}", r"\p{N}"))
     # Python tries ranges beyond the basic plane one by one, so only such characters get to them.
-    basic, beyond = everything[:-0x100000], everything[-0x100000:]
-    letters, digits, others = (
-        f"(?:[{ranges(kind, basic)}]+|(?=[{beyond[0]}-{beyond[-1]}])[{ranges(kind, beyond)}])+"
-        for kind in (r"\p{L}", r"\p{N}", r"[^\s\p{L}\p{N}]")
-    )
-    space = ranges(r"\s", everything)
-    return (
-        f"'(?:s|t|re|ve|m|ll|d)| ?(?:{letters}|{digits}|{others})"
-        f"|[{space}]+(?![^{space}])|[{space}]+"
+    far = "\U00010000-\U0010ffff"
+    classes = (
+        (letters, far_letters),
+        (digits, far_digits),
+        (f"^{space}{letters}{digits}{far}", f"^{far_letters}{far_digits}"),
     )
+    runs = "|".join(f"(?:[{near}]+|(?=[{far}])[{rest}])+" for near, rest in classes)
+    return f"'(?:s|t|re|ve|m|ll|d)| ?(?:{runs})|[{space}]+(?![^{space}])|[{space}]+"
+
+
+def _ranges(kind: str, characters: str) -> str:
+    """The ascending ``characters`` that are of this kind, as the inside of a character class."""
+    runs = normalizers.Replace(Regex(f"[^{kind}]+"), ",").normalize_str(characters).split(",")
+    return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs if run)
