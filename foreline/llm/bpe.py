@@ -10,27 +10,32 @@ from __future__ import annotations
 import codecs
 import re
 from array import array
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import repeat
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreline.llm.batches import as_lists, each_list, use_small_batches
+from foreline.llm.batches import as_lists, each_list, in_groups, use_small_batches
 from foreline.llm.columns import pack, unpack, whole_text
+from foreline.llm.merges import Merger
 from foreline.llm.vocabulary import Vocabulary
 
 # Texts and ids are fed this many characters or ids at a time.
 _CHUNK = 4096
-# A task remembers the ids of this many short pieces.
-_REMEMBERED_PIECES, _SHORT_PIECE = 1 << 18, 64
+# The new short pieces of this many chunks are merged together.
+_CHUNKS_AT_ONCE = 128
+# A task remembers the ids of about this many short pieces.
+_REMEMBERED_PIECES, _SHORT_PIECE = 1 << 17, 64
 # The end of an unfinished piece that is read again, so that the pattern goes on in the same class.
 _REREAD = 3
 _ID_BYTES = 4
 
+# What further input cannot change: short finished pieces, and the packed ids of all else.
+Stable = list[str | bytes]
+
 
 class Encoder:
     """Turns chunks of text into ids, packed as 32-bit integers. It serves one text at a time."""
@@ -42,7 +47,8 @@ class Encoder:
         self._special_reach = len(specials[0]) - 1 if specials else 0
         self._pieces = re.compile(vocabulary.pattern).findall
         self._window = 2 * vocabulary.lookahead + max(map(len, vocabulary.spellings.values()))
-        self._short_piece = lru_cache(_REMEMBERED_PIECES)(self._whole_piece)
+        self._merger = Merger(vocabulary)
+        self._remembered: dict[str, bytes] = {}
         # All state: text that is not yet cut into pieces, and bytes of a piece not yet emitted.
         self._uncut = ""
         self._unstable = b""
@@ -52,20 +58,37 @@ class Encoder:
         """How many characters and bytes are being held back."""
         return len(self._uncut) + len(self._unstable)
 
-    def encode(self, text: str) -> Iterator[bytes]:
-        """The ids of a whole text, as they become stable."""
-        for start in range(0, len(text), _CHUNK):
-            yield self.feed(text[start : start + _CHUNK], last=start + _CHUNK >= len(text))
+    def encode(self, texts: Iterable[str]) -> Iterator[tuple[int, bytes]]:
+        """The ids of whole texts as they become stable, each run with the number of its text."""
+        runs = (
+            (number, self._advance(text[at : at + _CHUNK], last=at + _CHUNK >= len(text)))
+            for number, text in enumerate(texts)
+            for at in range(0, len(text), _CHUNK)
+        )
+        for some in in_groups(runs, _CHUNKS_AT_ONCE):
+            numbers, stable = zip(*some)
+            yield from zip(numbers, self._ids_of(stable))
 
     def feed(self, chunk: str, last: bool = False) -> bytes:
         """The ids that ``chunk`` makes stable; all that are left if it ends the text."""
+        return self._ids_of([self._advance(chunk, last)])[0]
+
+    def _ids_of(self, runs: Sequence[Stable]) -> list[bytes]:
+        known = self._remembered
+        if len(known) > _REMEMBERED_PIECES:
+            known.clear()
+        new = set(filterfalse(known.__contains__, chain.from_iterable(runs)))
+        known.update(self._merger.merge_all(piece for piece in new if isinstance(piece, str)))
+        return [b"".join(map(known.get, run, run)) for run in runs]
+
+    def _advance(self, chunk: str, last: bool) -> Stable:
         text, emitted, done = self._uncut + chunk, [], 0
         # A special token might begin in the last few characters.
         known = len(text) if last else len(text) - self._special_reach
         for special in self._specials.finditer(text):
             if special.start() >= known:
                 break
-            emitted.append(self._close(self._pieces(text[done : special.start()])))
+            emitted += self._close(self._pieces(text[done : special.start()]))
             emitted.append(array("i", [self._vocabulary.special_ids[special[0]]]).tobytes())
             done = special.end()
         known = max(known, done)
@@ -75,30 +98,27 @@ class Encoder:
             # An apostrophe and one letter may still become a contraction.
             if len(unfinished) == 1 and pieces[-1:] == ["'"]:
                 unfinished = pieces.pop() + unfinished
-        emitted += self._close(pieces), self._extend_piece(unfinished[:-_REREAD])
+        emitted += self._close(pieces)
+        emitted.append(self._extend_piece(unfinished[:-_REREAD]))
         self._uncut = unfinished[-_REREAD:] + text[known:]
-        return b"".join(emitted)
+        return emitted
 
-    def _close(self, pieces: list[str]) -> bytes:
-        """The ids of finished pieces, of which the first may have begun in an earlier chunk."""
+    def _close(self, pieces: list[str]) -> Stable:
+        """Finish pieces, of which the first may have begun in an earlier chunk."""
         first = self._close_piece(pieces.pop(0)) if pieces and self._unstable else b""
-        short, long = self._short_piece, self._close_piece
-        return first + b"".join([short(p) if len(p) <= _SHORT_PIECE else long(p) for p in pieces])
-
-    def _whole_piece(self, piece: str) -> bytes:
-        return array("i", self._merge(piece.encode())).tobytes()
+        return [first, *[p if len(p) <= _SHORT_PIECE else self._close_piece(p) for p in pieces]]
 
     def _close_piece(self, end: str) -> bytes:
         stable = self._extend_piece(end)
         rest, self._unstable = self._unstable, b""
-        return stable + array("i", self._merge(rest)).tobytes()
+        return stable + array("i", self._merger.merge(rest)).tobytes()
 
     def _extend_piece(self, more: str) -> bytes:
         """Slide a window over a long piece, emitting the tokens that the lookahead lies behind."""
         data, stable, start = self._unstable + more.encode(), array("i"), 0
         while len(data) - start > self._window:
             limit = start + self._window - self._vocabulary.lookahead
-            for token in self._merge(data[start : start + self._window]):
+            for token in self._merger.merge(data[start : start + self._window]):
                 end = start + len(self._vocabulary.spellings[token])
                 if end > limit:
                     break
@@ -107,38 +127,25 @@ class Encoder:
         self._unstable = data[start:]
         return stable.tobytes()
 
-    def _merge(self, data: bytes) -> list[int]:
-        """Apply the best-ranked merge, leftmost first, until none applies."""
-        rank_of, merged_ids = self._vocabulary.ranks.get, self._vocabulary.merged_ids
-        never = len(merged_ids)
-        ids = list(map(self._vocabulary.byte_ids.__getitem__, data))
-        ranks = list(map(rank_of, zip(ids, ids[1:]), repeat(never)))
-        while ranks and (best := min(ranks)) < never:
-            at = ranks.index(best)
-            del ranks[at], ids[at]
-            ids[at] = token = merged_ids[best]
-            if at:
-                ranks[at - 1] = rank_of((ids[at - 1], token), never)
-            if at < len(ranks):
-                ranks[at] = rank_of((token, ids[at + 1]), never)
-        return ids
-
 
 class Decoder:
     """Turns chunks of ids into text. Its state is the bytes of at most one unfinished character."""
 
     def __init__(self, spellings: dict[int, bytes]) -> None:
-        self._spelling = spellings.get
+        # An empty spelling at either end stands for all ids out of range.
+        numbers = range(-1, max(spellings) + 2)
+        self._spellings = np.array([spellings.get(number, b"") for number in numbers], object)
         self._utf8 = codecs.getincrementaldecoder("utf-8")("replace")
 
     def decode(self, ids: np.ndarray) -> Iterator[str]:
         """The text of a whole sequence, as its characters complete."""
         for start in range(0, len(ids), _CHUNK):
-            yield self.feed(ids[start : start + _CHUNK].tolist(), last=start + _CHUNK >= len(ids))
+            yield self.feed(ids[start : start + _CHUNK], last=start + _CHUNK >= len(ids))
 
-    def feed(self, ids: Iterable[int], last: bool = False) -> str:
+    def feed(self, ids: Sequence[int] | np.ndarray, last: bool = False) -> str:
         """The characters that ``ids`` complete. Bytes that form none become U+FFFD."""
-        return self._utf8.decode(b"".join(map(self._spelling, ids, repeat(b""))), last)
+        spelled = self._spellings.take(np.asarray(ids, np.int64) + 1, mode="clip")
+        return self._utf8.decode(b"".join(spelled.tolist()), last)
 
 
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -161,10 +168,11 @@ def with_decoded_text(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     spellings = vocabulary.spellings
 
     @F.arrow_udf("string")
-    def decode(sequences: pa.Array) -> pa.Array:
-        lengths = sequences.value_lengths().fill_null(0).to_numpy()
-        filled = as_lists(sequences.flatten().fill_null(-1), lengths)
-        return _decode_batch(Decoder(spellings), filled)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(spellings)
+        for sequences in batches:
+            lengths = sequences.value_lengths().fill_null(0).to_numpy()
+            yield _decode_batch(decoder, as_lists(sequences.flatten().fill_null(-1), lengths))
 
     use_small_batches(encoded.sparkSession)
     return encoded.withColumn("decoded", decode("token_ids"))
@@ -192,18 +200,20 @@ def token_count(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
         for texts in batches:
-            packed = (sum(map(len, encoder.encode(text.as_py()))) for text in texts)
-            yield pa.array([size // _ID_BYTES for size in packed], pa.int64())
+            lengths = [0] * len(texts)
+            for row, ids in encoder.encode(text.as_py() for text in texts):
+                lengths[row] += len(ids) // _ID_BYTES
+            yield pa.array(lengths, pa.int64())
 
     return count(whole_text(text))
 
 
 def _encode_batch(encoder: Encoder, texts: pa.Array) -> pa.Array:
-    ids, ends = bytearray(), [0]
-    for text in texts:
-        ids += b"".join(encoder.encode(text.as_py()))
-        ends.append(len(ids) // _ID_BYTES)
-    return as_lists(np.frombuffer(ids, np.int32), np.diff(ends))
+    packed, lengths = bytearray(), [0] * len(texts)
+    for row, ids in encoder.encode(text.as_py() for text in texts):
+        packed += ids
+        lengths[row] += len(ids) // _ID_BYTES
+    return as_lists(np.frombuffer(packed, np.int32), lengths)
 
 
 def _decode_batch(decoder: Decoder, sequences: pa.Array) -> pa.Array:

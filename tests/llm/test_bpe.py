@@ -73,6 +73,22 @@ def test_every_code_point_is_in_the_class_that_the_library_has_it_in():
     assert streamed(ENCODER, text, 4096) == library_ids(text)
 
 
+def test_characters_past_the_last_script_are_split_like_the_library():
+    text = "".join(f"a{chr(at)}'s" for at in range(0x34000, 0x110000, 251))
+    assert streamed(ENCODER, text, 4096) == library_ids(text)
+
+
+def test_texts_merged_together_keep_their_own_ids_when_pieces_are_forgotten(monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_PIECES", 50)
+    monkeypatch.setattr(bpe, "_CHUNKS_AT_ONCE", 3)
+    dice, parts = random.Random(2), [*TRICKY, "aaaa", "ÿ", "x" * 70]
+    texts = ["".join(dice.choices(parts, k=size)) for size in (0, 5000, 1, 0, 40, 2000, 7, 0)]
+    found = [array("i") for _ in texts]
+    for number, ids in bpe.Encoder(VOCABULARY).encode(texts):
+        found[number].frombytes(ids)
+    assert [ids.tolist() for ids in found] == list(map(library_ids, texts))
+
+
 def test_the_lookahead_covers_a_chain_in_which_the_last_byte_decides_the_first_token():
     letters = [bytes([byte]) for byte in b"abcdefghij"]
     merges = list(zip(letters, letters[1:]))[::-1]
