@@ -1,15 +1,27 @@
-"""A corpus is shuffled for the sake of idle cores only. All texts are made up."""
+"""A corpus is shuffled for the sake of idle cores only, and no result depends on it."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from foreline.llm import batches
+from foreline.llm import batches, queries
+from foreline.session import in_parallel
 from foreline.sources.scratch import materialize
+from tests.support import assert_same_rows, sample_tables
+
+ON_WHOLE_TEXTS = (
+    queries.token_length_histogram,
+    queries.document_languages,
+    queries.class_model_scores,
+    queries.near_duplicate_components,
+    queries.bpe_round_trip,
+    queries.source_mix,
+)
 
 
 def stored(spark, files):
+    """A table of made-up texts."""
     ids = spark.range(2000, numPartitions=files).toDF("doc_id")
     return materialize(ids.withColumn("text", F.sha2(F.col("doc_id").cast("string"), 512)))
 
@@ -37,3 +49,15 @@ def test_a_table_that_fills_the_cores_is_not_shuffled(spark, configure, cores):
 def test_a_tiny_table_is_not_shuffled(spark):
     docs = stored(spark, files=1)
     assert batches.over_all_cores(docs) is docs
+
+
+def test_queries_give_the_same_rows_when_the_corpus_is_dealt_out(spark, monkeypatch):
+    folder = sample_tables("sf0.001")
+
+    def results():
+        return in_parallel(spark, lambda query: query(spark, folder).collect(), ON_WHOLE_TEXTS)
+
+    from_one_task = results()
+    monkeypatch.setattr(batches, "_LEAST_TASK_BYTES", 100)
+    for query, rows in results().items():
+        assert_same_rows(rows, from_one_task[query])
