@@ -1,8 +1,8 @@
 """Score texts with a class-based bigram model (Brown and others, 1992).
 
 A word's probability is that of its class after the previous word's class, times that of the word
-within its class. The counts of all words stay in a distributed table. Tasks hold only the bounded
-lexicon of frequent words, and the others are looked up by a join, so no hot word is ever shuffled.
+within its class. The counts and classes of all words stay in a distributed table. Tasks hold only
+the bounded lexicon of frequent words, and the others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -13,17 +13,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreline.llm.batches import as_lists, row_slices, split_words, use_small_batches
+from foreline.llm.batches import as_lists, offsets_of, row_slices, split_words, use_small_batches
 from foreline.llm.columns import whole_text
-from foreline.llm.exchange import count_neighbours, exchange_classes
-from foreline.llm.lexicon import BOUNDARY, SLICE_BYTES, Lexicon, count_words, frequent_words
+from foreline.llm.exchange import exchange_classes
+from foreline.llm.lexicon import (
+    BOUNDARY,
+    SLICE_BYTES,
+    Lexicon,
+    count_words,
+    frequent_words,
+    number_words,
+)
+from foreline.llm.neighbours import count_neighbours
 from foreline.sources.scratch import materialize
 
 # Added to the count of every word, and of the one unknown word that each distribution allows for.
 SMOOTHING = 0.1
+# Stands for the class of a neighbour that is itself still to be looked up.
+_PENDING = -1
 
 
 @dataclass(frozen=True)
@@ -31,7 +41,8 @@ class ClassModel:
     """``vocabulary`` has the ``(word, count, class)`` of every training word.
 
     ``classes`` gives each unit of the lexicon its class, ``bigrams`` counts how often each class
-    follows each, and ``class_words`` counts the distinct words of each.
+    follows each, and ``class_words`` counts the distinct words of each. A word that occurs less
+    than ``least_count`` times has the class of its ending.
     """
 
     vocabulary: DataFrame
@@ -39,6 +50,7 @@ class ClassModel:
     classes: np.ndarray
     bigrams: np.ndarray
     class_words: np.ndarray
+    least_count: int
 
     def transitions(self) -> np.ndarray:
         """The probability of each class after each, with Witten-Bell backoff to its frequency."""
@@ -58,35 +70,40 @@ def train_class_model(
     docs: DataFrame,
     classes: int = 64,
     rounds: int = 6,
-    own_units: int = 1 << 14,
     ending_units: int = 1 << 12,
     least_count: int = 8,
     lexicon_words: int = 1 << 18,
 ) -> ClassModel:
     """Count all words and word pairs of ``text``, and cluster the words in ``rounds`` exchanges.
 
-    Up to ``own_units`` words that occur ``least_count`` times are moved one by one, and all others
-    in ``ending_units`` groups by their ending. ``lexicon_words`` bounds how many counts are sent to
-    the tasks. A model of no text knows no word, and still scores every text.
+    Every word that occurs ``least_count`` times is moved on its own, and all others in
+    ``ending_units`` groups by their ending. ``lexicon_words`` bounds how many words are sent to the
+    tasks, and does not change the model. A model of no text knows no word, and still scores every
+    text.
     """
     use_small_batches(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"))
     vocabulary = count_words(texts)
     frequent = frequent_words(vocabulary, lexicon_words)
     counts = frequent["count"].to_numpy()
-    own_units = min(own_units, int((counts >= least_count).sum()))
+    own_units = int((counts >= least_count).sum())
     lexicon = Lexicon(frequent["word"].combine_chunks(), counts, own_units, ending_units)
-    neighbours = count_neighbours(texts, lexicon)
-    assigned, bigrams = exchange_classes(neighbours, lexicon.units, classes, rounds)
+    is_outer = (F.col("count") >= least_count) & ~lexicon.lists()
+    outer_words, outer_units = number_words(vocabulary.filter(is_outer), lexicon.units)
+    neighbours = count_neighbours(texts, lexicon, outer_words)
+    found = exchange_classes(neighbours, lexicon, outer_units, classes, rounds)
+    assigned = found.assigned
 
     @F.arrow_udf("long")
     def class_of(words: pa.Array) -> pa.Array:
         return pa.array(assigned[lexicon.units_of(words)])
 
-    vocabulary = vocabulary.withColumn("class", class_of("word"))
+    inner = vocabulary.filter(~is_outer).withColumn("class", class_of("word"))
+    outer = outer_words.join(found.outer, "unit").select(*inner.columns)
+    vocabulary = materialize(inner.union(outer))
     sizes = dict(vocabulary.groupBy("class").count().collect())
     class_words = np.array([sizes.get(number, 0) for number in range(classes + 1)])
-    return ClassModel(vocabulary, lexicon, assigned, bigrams, class_words)
+    return ClassModel(vocabulary, lexicon, assigned, found.bigrams, class_words, least_count)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -99,13 +116,15 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """
     numbered = _sum_frequent(docs, model).withColumn("row", F.monotonically_increasing_id())
     sums = materialize(numbered)
+    own_class = F.when(F.col("count") >= model.least_count, F.struct("at", "class"))
     rare = (
-        sums.select("row", F.explode("rare").alias("word"))
+        sums.select("row", F.posexplode("rare").alias("at", "word"))
         .join(model.vocabulary, "word")
         .groupBy("row")
         .agg(
             F.count("*").alias("rare_known"),
             F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("rare_logs"),
+            F.collect_list(own_class).alias("own_classes"),
         )
     )
     texts, tokens = model.bigrams[BOUNDARY].sum(), model.bigrams.sum()
@@ -113,9 +132,10 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     n_tokens = F.col("n_words") + 1
     word_logs = F.col("word_logs") + F.zeroifnull("rare_logs")
     known = F.col("n_frequent") + F.zeroifnull("rare_known") + int(texts > 0)
-    score = word_logs + F.col("class_logs")
+    score = word_logs + F.col("class_logs") + F.col("rare_steps")
     base_total = math.log10(tokens + SMOOTHING * (distinct + 1))
-    return sums.join(rare, "row", "left").select(
+    joined = sums.join(rare, "row", "left").withColumn("rare_steps", _rare_steps(model))
+    return joined.select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         known.alias("n_known"),
@@ -125,17 +145,43 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _rare_steps(model: ClassModel) -> Column:
+    """The logs of the class steps to and from a row's rare words, once these are looked up."""
+    step_logs = np.log10(model.transitions() / model.emission_totals())
+
+    @F.arrow_udf("double")
+    def steps(around: pa.Array, own_classes: pa.Array) -> pa.Array:
+        before, own, after = around.flatten().to_numpy().reshape(-1, 3).T.copy()
+        n_rare, found = around.value_lengths().to_numpy() // 3, own_classes.flatten()
+        n_found = own_classes.value_lengths().fill_null(0).to_numpy()
+        at = np.repeat(offsets_of(n_rare)[:-1], n_found) + found.field("at").to_numpy()
+        own[at] = found.field("class").to_numpy()
+        logs = step_logs[np.where(before == _PENDING, np.roll(own, 1), before), own]
+        logs += np.where(after == _PENDING, 0, step_logs[own, after])
+        owners = np.repeat(np.arange(len(around)), n_rare)
+        return pa.array(np.bincount(owners, logs, len(around)).astype(float))
+
+    return steps("around", "own_classes")
+
+
 def _sum_frequent(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """All of a score that needs no join. The ``rare`` words are counted as unknown for now."""
+    """All of a score that needs no join. The ``rare`` words are counted as unknown for now.
+
+    Their steps are left out. ``around`` has three classes for each: that before it, that of its
+    ending, and that after it.
+    """
     lexicon, classes = model.lexicon, model.classes
     step_logs = np.log10(model.transitions() / model.emission_totals())
 
     def of_slice(batch: pa.RecordBatch, count_logs: np.ndarray) -> pa.RecordBatch:
         words, rows = split_words(batch["text"]), np.arange(len(batch))
-        ranks, owners = lexicon.ranks(words.distinct)[words.codes], np.repeat(rows, words.per_text)
+        distinct_ranks = lexicon.ranks(words.distinct)
+        ranks, owners = distinct_ranks[words.codes], np.repeat(rows, words.per_text)
         is_rare = ranks == len(lexicon.words)
-        path = classes[lexicon.unit_stream(words)]
-        steps = step_logs[path[:-1], path[1:]]
+        stream, unlisted = lexicon.unit_stream(words, distinct_ranks)
+        path, at = np.where(unlisted, _PENDING, classes[stream]), np.flatnonzero(unlisted)
+        steps = np.where(unlisted[:-1] | unlisted[1:], 0, step_logs[path[:-1], path[1:]])
+        around = np.column_stack([path[at - 1], classes[stream[at]], path[at + 1]])
         n_rare = np.bincount(owners[is_rare], minlength=len(rows))
         return pa.record_batch(
             {
@@ -145,6 +191,7 @@ def _sum_frequent(docs: DataFrame, model: ClassModel) -> DataFrame:
                 "word_logs": np.bincount(owners, count_logs[ranks], len(rows)).astype(float),
                 "class_logs": np.bincount(np.repeat(rows, words.per_text + 1), steps),
                 "rare": as_lists(words.distinct.take(words.codes[is_rare]), n_rare),
+                "around": as_lists(around.ravel().astype(np.int32), 3 * n_rare),
             }
         )
 
@@ -155,5 +202,6 @@ def _sum_frequent(docs: DataFrame, model: ClassModel) -> DataFrame:
                 yield of_slice(batch[rows], count_logs)
 
     texts = docs.select("doc_id", whole_text().alias("text"))
-    sums = "n_words long, n_frequent long, word_logs double, class_logs double, rare array<string>"
-    return texts.mapInArrow(add_up, f"doc_id {texts.dtypes[0][1]}, {sums}")
+    sums = "n_words long, n_frequent long, word_logs double, class_logs double"
+    rare = "rare array<string>, around array<int>"
+    return texts.mapInArrow(add_up, f"doc_id {texts.dtypes[0][1]}, {sums}, {rare}")

@@ -2,82 +2,91 @@
 
 The criterion is that of Brown and others (1992) and the moves are those of Kneser and Ney (1993).
 As Uszkoreit and Brants (2008) showed, many words can move at once against the same class counts.
-The neighbours of the words stay in a distributed table; only the classes and their counts travel.
+The neighbours of the words stay in distributed tables, and so do the classes of the words outside
+the lexicon. Only the lexicon's classes and the class counts are sent to every task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreline.llm.batches import as_lists, each_list, in_groups, tally
-from foreline.llm.lexicon import BOUNDARY, Lexicon, words_in
+from foreline.llm.batches import in_groups, offsets_of
+from foreline.llm.lexicon import BOUNDARY, Lexicon
+from foreline.llm.neighbours import (
+    BLOCKS,
+    OUTER_UNITS_PER_BLOCK,
+    Entries,
+    Neighbours,
+    packed,
+    summed,
+    totals,
+    unpacked,
+)
 from foreline.sources.scratch import materialize
 
-# A context is twice a neighbouring unit, plus one if the neighbour comes before.
-_NEIGHBOURS = "unit int, contexts array<int>, counts array<long>"
-# Pairs are counted over this many slices of text before any are shuffled.
-_SLICES_PER_COUNT = 8
-_PAIRS_PER_BATCH, _UNITS_PER_BATCH = 1 << 18, 64
+_UNITS_PER_BATCH, _LINK_BATCHES = 2048, 16
 
-Neighbours = tuple[int, np.ndarray, np.ndarray]
 
+class Clustering(NamedTuple):
+    """The classes ``assigned`` to the lexicon's units, and the ``(unit, class)`` of the ``outer``.
 
-def count_neighbours(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """One row per unit, with how often every unit follows and precedes it in all ``texts``.
-
-    A row is bounded by the number of units, and pairs are counted before they are shuffled.
+    ``bigrams`` counts how often each class follows each.
     """
-    width = 2 * lexicon.units
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        streams = (lexicon.unit_stream(words)[1:] for words in words_in(batches))
-        for some in in_groups(streams, _SLICES_PER_COUNT):
-            stream = np.concatenate([[BOUNDARY], *some], dtype=np.int32)
-            for side, units in enumerate((stream, stream[::-1])):
-                pairs = units[:-1] * np.int64(width)
-                pairs += 2 * units[1:] + side
-                pairs.sort()
-                for start in range(0, len(pairs), _PAIRS_PER_BATCH):
-                    distinct, counts = tally(pairs[start : start + _PAIRS_PER_BATCH])
-                    owners, lengths = tally(distinct // width)
-                    yield _batch(owners, distinct % width, counts, lengths)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = (_sum(unit, rows, width) for unit, rows in groupby(_rows(batches), itemgetter(0)))
-        for some in in_groups(totals, _UNITS_PER_BATCH):
-            units, contexts, counts = zip(*some)
-            lengths = [len(each) for each in counts]
-            yield _batch(np.array(units), np.concatenate(contexts), np.concatenate(counts), lengths)
-
-    partial = texts.mapInArrow(count, _NEIGHBOURS).repartition("unit").sortWithinPartitions("unit")
-    return materialize(partial.mapInArrow(add_up, _NEIGHBOURS))
+
+    assigned: np.ndarray
+    outer: DataFrame
+    bigrams: np.ndarray
 
 
 def exchange_classes(
-    neighbours: DataFrame, units: int, classes: int, rounds: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, from 1 to ``classes``, and how often each class follows each.
+    neighbours: Neighbours, lexicon: Lexicon, outer_units: int, classes: int, rounds: int
+) -> Clustering:
+    """A class from 1 to ``classes`` for the lexicon's units and the ``outer_units`` beyond them.
 
     The boundary keeps class 0 to itself. The most frequent units start in a class each and all
     others in the last. Every round offers a move to half of the units, and the most likely
-    clustering of all rounds is returned. The result does not depend on the partitioning.
+    clustering of all rounds is returned. The result depends neither on the partitioning nor on
+    the size of the lexicon.
     """
-    assigned = np.minimum(np.arange(units), classes)
-    seen = [(assigned, _class_bigrams(neighbours, assigned, classes + 1))]
+    # Places put all words before the endings, so they are the same wherever the lexicon ends.
+    unit, places = F.col("unit"), np.arange(lexicon.units)
+    places[1 + lexicon.own_units :] += outer_units
+
+    def place(unit: Column) -> Column:
+        return (
+            F.when(unit <= lexicon.own_units, unit)
+            .when(unit < lexicon.units, unit + outer_units)
+            .otherwise(unit - lexicon.ending_units)
+        )
+
+    def in_half(turn: int, unit: Column) -> Column:
+        draw = F.xxhash64((place(unit) % 2**31).cast("int"), F.lit(turn // 2))
+        return (F.pmod(draw, F.lit(2)) == turn % 2) & (unit != BOUNDARY)
+
+    spark, size = neighbours.inner.sparkSession, classes + 1
+    outer = spark.range(lexicon.units, lexicon.units + outer_units).toDF("unit")
+    outer = outer.withColumn("class", F.least(place(unit), F.lit(classes)))
+    assigned, labelled = np.minimum(places, classes), _labelled(neighbours, outer, lexicon.units)
+    best = now = Clustering(assigned, outer, _class_bigrams(labelled, assigned, size))
     for turn in range(rounds):
-        half = F.pmod(F.xxhash64("unit", F.lit(turn // 2)), F.lit(2)) == turn % 2
-        moves = _best_moves(neighbours.filter(half & (F.col("unit") != BOUNDARY)), *seen[-1])
+        moves = materialize(_best_moves(labelled, now, partial(in_half, turn)))
+        listed = moves.filter(unit < lexicon.units).toArrow()
         assigned = assigned.copy()
-        assigned[moves["unit"].to_numpy()] = moves["best"].to_numpy()
-        seen.append((assigned, _class_bigrams(neighbours, assigned, classes + 1)))
-    return max(seen, key=lambda state: likelihood(state[1]))
+        assigned[listed["unit"].to_numpy()] = listed["best"].to_numpy()
+        if outer_units:
+            resting = outer.filter(~in_half(turn, unit))
+            outer = materialize(resting.union(moves.filter(unit >= lexicon.units)))
+            labelled = _labelled(neighbours, outer, lexicon.units)
+        now = Clustering(assigned, outer, _class_bigrams(labelled, assigned, size))
+        best = max(best, now, key=lambda state: likelihood(state.bigrams))
+    return best
 
 
 def likelihood(bigrams: np.ndarray) -> float:
@@ -85,85 +94,174 @@ def likelihood(bigrams: np.ndarray) -> float:
     return _xlogx(bigrams).sum() - 2 * _xlogx(bigrams.sum(axis=1)).sum()
 
 
-def move_gains(bigrams: np.ndarray, own: int, sides: np.ndarray, repeats: float) -> np.ndarray:
+def move_gains(
+    bigrams: np.ndarray, own: np.ndarray | int, sides: np.ndarray, repeats: np.ndarray | float
+) -> np.ndarray:
     """The likelihood that each class would gain from a unit, once it has left its ``own``.
 
     ``sides`` counts by class the other units after it and before it, and ``repeats`` how often the
-    unit follows itself.
+    unit follows itself. Several units may be stacked along a first axis.
     """
-    after, before = sides
-    rest = bigrams.copy()
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= repeats
-    gains = np.zeros(len(rest))
-    for cells, added in ((rest, after), (rest.T, before)):
-        touched = cells[:, added > 0]
-        gains += (_xlogx(touched + added[added > 0]) - _xlogx(touched)).sum(axis=1)
+    shape, size = np.shape(own), len(bigrams)
+    after, before = sides.reshape(-1, 2, size).swapaxes(0, 1)
+    own, repeats = np.ravel(own), np.reshape(repeats, (-1, 1))
+    is_own = own[:, None] == np.arange(size)
+    inner = bigrams.diagonal() - is_own * (after + before + repeats)
     # On the diagonal both sides and the repeats land in the same cell.
-    inner, sizes = rest.diagonal(), rest.sum(axis=1) + before
-    gains += _xlogx(inner + after + before + repeats) + _xlogx(inner)
-    gains -= _xlogx(inner + after) + _xlogx(inner + before)
-    return gains - 2 * (_xlogx(sizes + after.sum() + repeats) - _xlogx(sizes))
-
+    gains = _growth(inner + after, before + repeats) - _growth(inner, before)
+    for cells, added, opposite in ((bigrams, after, before), (bigrams.T, before, after)):
+        # Leaving changes one row and one column. Elsewhere, equal counts gain the same.
+        row, column = cells[own] - added, cells.T[own] - opposite
+        row[is_own] = column[is_own] = inner[is_own]
+        side = _growth(column, added[is_own][:, None])
+        for other in range(size):
+            units = np.flatnonzero((added[:, other] > 0) & (own != other))
+            counts, which = np.unique(added[units, other], return_inverse=True)
+            side[units] += _growth(cells[:, other], counts[:, None])[which]
+        side[is_own] = _growth(row, added).sum(axis=1)
+        gains += side
+    tokens = after.sum(axis=1, keepdims=True) + repeats
+    gains -= 2 * _growth(bigrams.sum(axis=1) - is_own * tokens, tokens)
+    return gains.reshape(*shape, size)
+
+
+def _labelled(neighbours: Neighbours, outer: DataFrame, first: int) -> Neighbours:
+    """Add ``classes`` to each outer block, and ``class`` and ``next_class`` to each link."""
+
+    def block(unit: str) -> Column:
+        return F.expr(f"({unit} - {first}) div {OUTER_UNITS_PER_BLOCK}").alias("block")
+
+    in_order = F.sort_array(F.collect_list(F.struct("unit", "class")))["class"]
+    classes = materialize(outer.groupBy(block("unit")).agg(in_order.alias("classes")))
+    links = neighbours.links
+    for unit, name in (("unit", "class"), ("after", "next_class")):
+        found = F.col("classes")[(F.col(unit) - first) % OUTER_UNITS_PER_BLOCK].alias(name)
+        links = links.select("*", block(unit)).join(classes, "block").select(*links.columns, found)
+    blocks = neighbours.outer.join(classes, "block")
+    return Neighbours(neighbours.inner, materialize(blocks), materialize(links))
+
+
+def _best_moves(
+    labelled: Neighbours, now: Clustering, is_offered: Callable[[Column], Column]
+) -> DataFrame:
+    """The ``best`` class of each ``unit`` that ``is_offered`` a move.
+
+    Its neighbours are first added up by class. There a unit is the member ``unit * size + class``,
+    and a context the cell ``side * size + class``, or ``2 * size + side`` if the unit meets itself.
+    """
+    assigned, bigrams, size = now.assigned, now.bigrams, len(now.bigrams)
+    offered = is_offered(F.col("unit"))
+    listed = labelled.inner.sparkSession.range(len(assigned)).toDF("unit").filter(offered)
+    moving, width = np.zeros(len(assigned), bool), 2 * size + 2
+    moving[listed.toArrow()["unit"].to_numpy()] = True
+
+    def block_of(members: np.ndarray) -> np.ndarray:
+        # The first units have the most neighbours, so they get the smallest blocks.
+        return np.sqrt(members // size).astype(np.int64)
+
+    def of_inner(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
+        for entries in unpacked(batches):
+            chosen = moving[entries[0]]
+            units, contexts, counts = (column[chosen] for column in entries)
+            others, sides = contexts >> 1, contexts & 1
+            cells = np.where(others == units, 2 * size + sides, sides * size + assigned[others])
+            # Equal units lie together, so they can be added up without sorting.
+            firsts = np.diff(units, prepend=-1) != 0
+            sums = np.bincount((firsts.cumsum() - 1) * width + cells, counts).astype(np.int64)
+            rows, cells = np.divmod(np.flatnonzero(sums), width)
+            units = units[firsts][rows]
+            yield units * size + assigned[units], cells, sums[sums > 0]
+
+    def of_outer(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
+        for units, contexts, counts, own, chosen in _outer_entries(batches, len(assigned)):
+            others, sides = contexts >> 1, contexts & 1
+            members = np.append(units * size + own, others * size + assigned[others])
+            cells = np.append(sides * size + assigned[others], (1 - sides) * size + own)
+            chosen = np.append(chosen, moving[others])
+            yield totals(members[chosen], cells[chosen], np.tile(counts, 2)[chosen])
+
+    def of_links(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
+        for some in in_groups(batches, _LINK_BATCHES):
+            yield totals(*(column.to_numpy() for column in pa.Table.from_batches(some).columns))
+
+    def link_end(unit: str, own: str, other: str, side: int) -> Column:
+        is_repeat = F.col("unit") == F.col("after")
+        cell = F.when(is_repeat, 2 * size + side).otherwise(side * size + F.col(other))
+        member = F.col(unit) * size + F.col(own)
+        return F.struct(F.col(unit).alias("unit"), member.alias("member"), cell.alias("cell"))
+
+    def in_blocks(rows: DataFrame, count: Callable[..., Iterator[Entries]]) -> DataFrame:
+        return rows.mapInArrow(lambda batches: packed(count(batches), block_of), BLOCKS)
 
-def _best_moves(neighbours: DataFrame, assigned: np.ndarray, bigrams: np.ndarray) -> pa.Table:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, best = [], []
-        for unit, contexts, counts in _rows(batches):
-            sides = _by_class(contexts, counts, assigned, len(bigrams))
-            repeats = counts[contexts == 2 * unit].sum()
-            sides[:, assigned[unit]] -= repeats
-            units.append(unit)
-            best.append(1 + move_gains(bigrams, assigned[unit], sides, repeats)[1:].argmax())
-        yield pa.record_batch([pa.array(c, pa.int32()) for c in (units, best)], ["unit", "best"])
-
-    return neighbours.mapInArrow(choose, "unit int, best int").toArrow()
-
-
-def _class_bigrams(neighbours: DataFrame, assigned: np.ndarray, size: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bigrams = np.zeros((size, size))
-        for unit, contexts, counts in _rows(batches):
-            bigrams[assigned[unit]] += _by_class(contexts, counts, assigned, size)[0]
+        for members, cells, counts in summed(batches, block_of):
+            members, rows = np.unique(members, return_inverse=True)
+            for start in range(0, len(members), _UNITS_PER_BATCH):
+                units, own = np.divmod(members[start : start + _UNITS_PER_BATCH], size)
+                some = slice(*np.searchsorted(rows, [start, start + len(units)]))
+                dense = np.zeros((len(units), width))
+                dense[rows[some] - start, cells[some]] = counts[some]
+                gains = move_gains(bigrams, own, dense[:, :-2], dense[:, -2])
+                yield pa.record_batch([units, 1 + gains[:, 1:].argmax(axis=1)], ["unit", "best"])
+
+    ends = link_end("unit", "class", "next_class", 0), link_end("after", "next_class", "class", 1)
+    links = labelled.links.select(F.inline(F.array(*ends)), "count").filter(offered).drop("unit")
+    first = len(assigned) + F.col("block") * OUTER_UNITS_PER_BLOCK
+    offers = F.transform("classes", lambda _, at: is_offered(first + at))
+    return (
+        in_blocks(labelled.inner, of_inner)
+        .union(in_blocks(labelled.outer.withColumn("offers", offers), of_outer))
+        .union(in_blocks(links, of_links))
+        .repartition("block")
+        .sortWithinPartitions("block")
+        .mapInArrow(choose, "unit long, best long")
+    )
+
+
+def _class_bigrams(labelled: Neighbours, assigned: np.ndarray, size: int) -> np.ndarray:
+    def add_up(steps: Iterable[Entries]) -> Iterator[pa.RecordBatch]:
+        bigrams = np.zeros(size * size)
+        for left, right, counts in steps:
+            bigrams += np.bincount(left * size + right, counts, size * size)
         cells = np.flatnonzero(bigrams)
-        yield pa.record_batch([cells, bigrams.ravel()[cells]], ["cell", "n"])
-
-    partial = neighbours.mapInArrow(count, "cell long, n double")
-    cells = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        yield pa.record_batch([cells, bigrams[cells]], ["cell", "n"])
+
+    def of_inner(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
+        for units, contexts, counts in unpacked(batches):
+            yield assigned[units], assigned[contexts >> 1], counts * (~contexts & 1)
+
+    def of_outer(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
+        for _, contexts, counts, own in _outer_entries(batches, len(assigned)):
+            other, is_before = assigned[contexts >> 1], contexts & 1
+            yield np.where(is_before, other, own), np.where(is_before, own, other), counts
+
+    columns = "cell long, n double"
+    counted = (
+        labelled.inner.mapInArrow(lambda batches: add_up(of_inner(batches)), columns)
+        .union(labelled.outer.mapInArrow(lambda batches: add_up(of_outer(batches)), columns))
+        .union(labelled.links.select(F.col("class") * size + F.col("next_class"), "count"))
+    )
+    cells = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     bigrams = np.zeros(size * size)
     bigrams[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     return bigrams.reshape(size, size)
 
 
-def _by_class(
-    contexts: np.ndarray, counts: np.ndarray, assigned: np.ndarray, size: int
-) -> np.ndarray:
-    """A unit's neighbours by class: a row for those after it and a row for those before it."""
-    cells = (contexts & 1) * size + assigned[contexts >> 1]
-    return np.bincount(cells, counts, 2 * size).reshape(2, size)
-
-
-def _xlogx(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Neighbours]:
+def _outer_entries(batches: Iterator[pa.RecordBatch], first: int) -> Iterator[list[np.ndarray]]:
+    """The entries of outer blocks, with their units' values from each list added to a block."""
     for batch in batches:
-        lists = each_list(batch["contexts"]), each_list(batch["counts"])
-        yield from zip(batch["unit"].to_numpy().tolist(), *lists)
+        blocks, lists = batch["block"].to_numpy(), batch.columns[3:]
+        starts, order = offsets_of(lists[0].value_lengths().to_numpy()), blocks.argsort()
+        values = [column.flatten().to_numpy(zero_copy_only=False) for column in lists]
+        for entries in unpacked(iter([batch])):
+            block, at = np.divmod(entries[0] - first, OUTER_UNITS_PER_BLOCK)
+            at += starts[order[np.searchsorted(blocks[order], block)]]
+            yield [*entries, *(column[at] for column in values)]
 
 
-def _sum(unit: int, rows: Iterator[Neighbours], width: int) -> Neighbours:
-    total = np.zeros(width, np.int64)
-    for _, contexts, counts in rows:
-        total[contexts] += counts
-    contexts = np.flatnonzero(total > 0)
-    return unit, contexts, total[contexts]
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _xlogx(counts + added) - _xlogx(counts)
 
 
-def _batch(
-    units: np.ndarray, contexts: np.ndarray, counts: np.ndarray, lengths: np.ndarray | list[int]
-) -> pa.RecordBatch:
-    lists = as_lists(contexts.astype(np.int32), lengths), as_lists(counts, lengths)
-    return pa.record_batch([units.astype(np.int32), *lists], ["unit", "contexts", "counts"])
+def _xlogx(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1))

@@ -1,4 +1,4 @@
-"""The words of a corpus, and the bounded set of units that they are clustered as."""
+"""The words of a corpus, and the units that they are clustered as."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreline.llm.batches import Words, byte_matrix, hash_runs, offsets_of, row_slices, split_words
@@ -27,8 +27,9 @@ _LONGEST_WORD = 64
 class Lexicon:
     """The most frequent ``words`` with their ``counts``, most frequent first.
 
-    The first ``own_units`` of them are a unit each. Every other word, seen or not, is too rare to
-    be placed by its own neighbours, and shares one of ``ending_units`` with those that end like it.
+    The first ``own_units`` of them are a unit each. Words that are frequent enough but not listed
+    here get theirs from ``number_words``. Every other word, seen or not, is too rare to be placed
+    by its own neighbours, and shares one of ``ending_units`` with those that end like it.
     """
 
     words: pa.Array
@@ -38,26 +39,36 @@ class Lexicon:
 
     @property
     def units(self) -> int:
-        """The number of units, with the boundary."""
+        """The number of the lexicon's units, with the boundary."""
         return 1 + self.own_units + self.ending_units
 
     def ranks(self, words: pa.Array) -> np.ndarray:
         """Each word's place in the lexicon, or the lexicon's length if it is not there."""
         return pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
 
-    def units_of(self, words: pa.Array) -> np.ndarray:
-        """The unit of each word."""
+    def lists(self) -> Column:
+        """Whether a row of ``count_words`` is here. Equal counts are taken or left together."""
+        if not len(self.words):
+            return F.lit(False)
+        return (F.octet_length("word") <= _LONGEST_WORD) & (F.col("count") >= int(self.counts[-1]))
+
+    def units_of(self, words: pa.Array, ranks: np.ndarray | None = None) -> np.ndarray:
+        """The unit of each word, or that of its ending if the lexicon has none for it."""
+        ranks = self.ranks(words) if ranks is None else ranks
         padded = pc.binary_join_element_wise(b" " * _ENDING_BYTES, words.cast(pa.binary()), b"")
         endings = byte_matrix(pc.binary_slice(padded, -_ENDING_BYTES), _ENDING_BYTES)
         hashes = hash_runs(endings.ravel(), _ENDING_BYTES)[::_ENDING_BYTES]
-        by_ending = self.own_units + (hashes % np.uint64(self.ending_units)).astype(np.int32)
-        own = pc.index_in(words, self.words[: self.own_units])
-        return 1 + pc.coalesce(own, by_ending).to_numpy()
+        by_ending = self.own_units + (hashes % np.uint64(self.ending_units)).astype(np.int64)
+        return 1 + np.where(ranks < self.own_units, ranks, by_ending)
+
+    def unit_stream(self, words: Words, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The units of texts end to end, with a boundary around each, and which are unlisted words.
 
-    def unit_stream(self, words: Words) -> np.ndarray:
-        """The units of several texts end to end, with a boundary around each text."""
-        units = self.units_of(words.distinct)[words.codes]
-        return np.insert(units, offsets_of(words.per_text), BOUNDARY)
+        ``ranks`` are those of the distinct words.
+        """
+        units, ends = self.units_of(words.distinct, ranks)[words.codes], offsets_of(words.per_text)
+        unlisted = (ranks == len(self.words))[words.codes]
+        return np.insert(units, ends, BOUNDARY), np.insert(unlisted, ends, False)
 
 
 def words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
@@ -88,3 +99,19 @@ def frequent_words(vocabulary: DataFrame, at_most: int) -> pa.Table:
         least = number if words <= at_most else least
     chosen = short.filter(band >= F.lit(least)).toArrow()
     return chosen.sort_by([("count", "descending"), ("word", "ascending")])
+
+
+def number_words(words: DataFrame, first: int) -> tuple[DataFrame, int]:
+    """Rows of ``count_words`` with a ``unit`` each from ``first`` on, and how many there are.
+
+    They continue the lexicon's order, with long words last. One size per partition is collected.
+    """
+    ordered = words.orderBy(F.octet_length("word") > _LONGEST_WORD, F.desc("count"), "word")
+    places = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    placed = materialize(ordered.withColumns(places))
+    parts = sorted(placed.groupBy("part").agg(F.min("row"), F.count("*")).collect())
+    shifts, total = [0] * (parts[-1].part + 1 if parts else 1), 0
+    for part, least, size in parts:
+        shifts[part], total = first + total - least, total + size
+    shift = F.from_json(F.lit(str(shifts)), "array<long>")[F.col("part")]
+    return placed.select(*words.columns, (F.col("row") + shift).alias("unit")), total

@@ -89,6 +89,37 @@ def test_the_classes_do_not_depend_on_the_partitioning(spark, model):
     assert (again.classes == model.classes).all()
 
 
+def test_every_frequent_word_is_placed_by_its_own_neighbours(spark):
+    # Made-up words that all end alike, so that only their neighbours tell the two kinds apart.
+    texts = [f"{'ab'[n % 2]} w{n:05}ing {'yz'[n % 2]}" for n in range(17_000)]
+    docs = numbered(spark, [" ".join(texts)] * 8)
+    found = train_class_model(docs, classes=8, lexicon_words=10).vocabulary.collect()
+    classes = {row.word: row["class"] for row in found}
+    even, odd = ({classes[f"w{n:05}ing"] for n in range(first, 17_000, 2)} for first in (0, 1))
+    assert not even & odd
+
+
+@pytest.mark.parametrize("lexicon_words", [0, 12])
+def test_the_model_does_not_depend_on_the_size_of_the_lexicon(spark, configure, lexicon_words):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    dice, words = random.Random(3), ["w", "x" * 100, *(f"w{n}" for n in range(300))]
+    weights = [1 / rank for rank in range(1, len(words) + 1)]
+    texts = [*TRAINING, *(" ".join(dice.choices(words, weights, k=n)) for n in range(80))]
+    texts += ["left middle right"] * 8
+    docs, scored = numbered(spark, texts), numbered(spark, [*texts, "w9 unseen w20 w20 new newer"])
+    whole = train_class_model(docs, classes=5, rounds=2)
+    joined = train_class_model(docs, classes=5, rounds=2, lexicon_words=lexicon_words)
+    assert (joined.bigrams == whole.bigrams).all()
+    assert sorted(joined.vocabulary.collect()) == sorted(whole.vocabulary.collect())
+    expected = [tuple(row) for row in score_texts(scored, whole).collect()]
+    assert_same_rows(score_texts(scored, joined), expected)
+
+    classes = {row.word: row["class"] for row in joined.vocabulary.collect()}
+    paths = ([0, *map(classes.get, words_of(text)), 0] for text in texts)
+    steps = Counter(step for path in paths for step in zip(path, path[1:]))
+    assert steps == {step: n for step, n in np.ndenumerate(joined.bigrams) if n}
+
+
 def test_a_model_of_no_text_still_scores(spark):
     empty = train_class_model(numbered(spark, []), rounds=1)
     rows = score_texts(numbered(spark, [None, "new words"]), empty).collect()
