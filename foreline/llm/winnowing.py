@@ -25,11 +25,17 @@ _LAP = 16
 
 @dataclass(frozen=True)
 class Winnowing:
-    """Texts that share ``guarantee`` tokens in a row share a hash; fewer than ``gram`` never do."""
+    """Texts that share ``guarantee`` tokens in a row share a hash; fewer than ``gram`` never do.
+
+    A short text keeps too few hashes to tell how alike it is to another. So a text of up to
+    ``short`` tokens also keeps the hash of every four characters, as its detail. Two such texts can
+    share those without sharing a gram.
+    """
 
     gram: int = 4
     window: int = 7
     token: str = WORDS
+    short: int = 0
 
     def __post_init__(self) -> None:
         if not 1 <= self.gram < 64 or self.window < 1:
@@ -44,11 +50,24 @@ class Winnowing:
         """The chosen ``(hash, position)`` pairs in text order; positions count tokens from 0.
 
         Case and white space do not matter. A text too short for a gram or a window counts as one,
-        and a null text or one without tokens has an empty fingerprint.
+        and a null text or one without tokens has an empty fingerprint. Any detail comes last, with
+        positions that count characters from -1 downwards.
         """
         tokens = F.regexp_extract_all(F.lower(whole_text(text)), F.lit(self.token), 0)
         token_hashes = F.transform(tokens, lambda token: F.xxhash64(token))
-        return once(once(token_hashes, self._gram_hashes), self._window_minima)
+
+        def marks(hashes: Column) -> Column:
+            chosen = once(self._gram_hashes(hashes), self._window_minima)
+            if not self.short:
+                return chosen
+            detail = F.transform(
+                Winnowing(4, 1, CHARACTERS).fingerprint(text),
+                lambda mark: mark.withField("position", -1 - mark["position"]),
+            )
+            is_short = F.size(hashes) <= self.short
+            return F.concat(chosen, F.when(is_short, detail).otherwise(F.array()))
+
+        return once(token_hashes, marks)
 
     def _gram_hashes(self, tokens: Column) -> Column:
         """A cyclic-polynomial hash of each gram: rotate, take the old token out, put the new in."""
@@ -98,17 +117,34 @@ def with_fingerprints(
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The share of two fingerprints' distinct hashes that both have; 1 if both are empty."""
-    shared = F.size(F.array_intersect(left["hash"], right["hash"]))
-    either = F.size(F.array_union(left["hash"], right["hash"]))
-    return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
+    """The share of two fingerprints' distinct hashes that both have; 1 if both are empty.
+
+    The detail of a short text counts only if the other text has detail too.
+    """
+
+    def share(one: Column, other: Column) -> Column:
+        shared = F.size(F.array_intersect(one["hash"], other["hash"]))
+        either = F.size(F.array_union(one["hash"], other["hash"]))
+        return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
+
+    plain = share(_without_detail(left), _without_detail(right))
+    return F.when(_has_detail(left) != _has_detail(right), plain).otherwise(share(left, right))
+
+
+def _has_detail(fingerprint: Column) -> Column:
+    return F.try_element_at(fingerprint, F.lit(-1))["position"] < 0
+
+
+def _without_detail(fingerprint: Column) -> Column:
+    return F.filter(fingerprint, lambda mark: mark["position"] >= 0)
 
 
 def shared_positions(left: Column, right: Column) -> Column:
     """Where the grams that ``right`` also has start in the text of ``left``."""
 
     def positions(shared: Column) -> Column:
-        return F.filter(left, lambda mark: F.array_contains(shared, mark["hash"]))["position"]
+        grams = _without_detail(left)
+        return F.filter(grams, lambda mark: F.array_contains(shared, mark["hash"]))["position"]
 
     return once(F.array_intersect(left["hash"], right["hash"]), positions)
 

@@ -63,6 +63,26 @@ def test_long_shared_runs_are_always_found_and_short_ones_never(spark):
     assert compare(spark, [sharing(method.gram - 1) for _ in range(50)], method) == [(0, [])] * 50
 
 
+def test_short_texts_are_compared_by_all_their_character_grams(spark):
+    def grams(text):
+        letters = text.replace(" ", "")
+        return {letters[at : at + 4] for at in range(len(letters) - 3)}
+
+    dice = random.Random(3)
+    texts = [" ".join(random_words(dice, n)) for n in range(1, 21)]
+    # Made-up edits: the last quarter of each text is overwritten.
+    pairs = [(text, text[: len(text) * 3 // 4].ljust(len(text), "z")) for text in texts]
+    expected = [len(grams(a) & grams(b)) / len(grams(a) | grams(b)) for a, b in pairs]
+    found = [row[0] for row in compare(spark, pairs, Winnowing(short=40))]
+    assert found == pytest.approx(expected, abs=0.1) and all(0 < each < 1 for each in found)
+
+
+def test_detail_does_not_change_how_a_short_text_compares_with_a_long_one(spark):
+    words = random_words(random.Random(4), 60)
+    pairs = [(" ".join(words[:n]), " ".join(words[:41])) for n in (0, 10, 40, 60)]
+    assert compare(spark, pairs, Winnowing(short=40)) == compare(spark, pairs, Winnowing())
+
+
 def test_case_space_and_nulls_do_not_matter(spark):
     pairs = [("Ab  c\nd e", "ab c d e"), (None, " "), ("", "word"), ("日本語の文", "日 本語の文")]
     assert [row[0] for row in compare(spark, pairs, Winnowing())] == [1, 1, 0, 1]
