@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,12 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from foreline.operators import trend_season
+from foreline.operators.ordered import HOT_KEY_ROWS_SETTING
+from foreline.operators.reports import latest_forecast
 from foreline.plans.incremental import MonthlyUtilization
 from foreline.plans.training import train
 from foreline.plans.views import read_tables
 from foreline.queries import clinics, forecasts, inputs, lifecycle, monitoring, quality, reports
 from foreline.streaming.live_table import join_fixed
 from tests.support import (
+    assert_same_rows,
     executed_plan,
     frame,
     no_jobs,
@@ -146,3 +150,32 @@ def test_predicting_from_a_stored_model_needs_no_shuffle(project):
 def test_a_kernel_runs_once_on_arrow_batches(spark, messy_dir, query):
     plan = executed_plan(query(spark, messy_dir))
     assert plan.count("ArrowEvalPython") == plan.count("run(") == 1
+
+
+@pytest.fixture
+def uneven_runs(spark):
+    """Predictions and log of a large run with repeats and nulls, a small and an unlogged one."""
+    large = [prediction_row("large", str(n), t) for n in range(200) for t in range(3)]
+    odd = [*large[:5], prediction_row("large", None), prediction_row(None)]
+    others = [prediction_row("small", model_name="n"), *[prediction_row("unlogged")] * 30]
+    predictions = frame(spark, "forecast_output", large + odd + others)
+    return predictions, frame(spark, "forecast_run", map(run_row, ["large", "small", "empty"]))
+
+
+def assert_joined_in_pieces(configure, report):
+    expected = report().collect()
+    configure(AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false", HOT_KEY_ROWS_SETTING: "20"})
+    rows = report().withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in rows], expected)
+    assert len(rows) == 607 and max(Counter(row.task for row in rows).values()) < 300
+
+
+def test_a_large_current_run_is_spread_over_the_tasks(configure, uneven_runs):
+    assert_joined_in_pieces(configure, lambda: latest_forecast(*uneven_runs))
+
+
+def test_only_missed_intervals_are_searched_for_repeats(spark, messy_dir):
+    plan = executed_plan(reports.actuals_outside_interval(spark, messy_dir))
+    after_pairing, _, before_pairing = plan.partition("Join")
+    by_prediction = re.compile(r"Aggregate\(keys?=\[[^\]]*forecast_id")
+    assert by_prediction.search(after_pairing) and not by_prediction.search(before_pairing)
