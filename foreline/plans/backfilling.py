@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from foreline.plans.forecasting import DEFAULT_LEVEL, Run, log_runs
 from foreline.plans.project import Project
 from foreline.plans.views import GAPS, VISIT_SUMS, VISITS
 from foreline.sources.catalog import Catalog, Derived, Pinned, View
-from foreline.sources.scratch import materialize
+from foreline.sources.scratch import materialize_each
 
 _RUN = "forecast_run_id"
 
@@ -27,9 +26,9 @@ def backfill(
     """Add a run for each month from ``first`` to ``last``, and return the new log rows.
 
     A run sees only what is dated in its month or before and, where facts say when they were loaded,
-    had arrived by then. All months are fitted by least squares in one job; the stored model is left
-    alone. A run's id is ``prefix`` and its month. Ids that are logged already are skipped, so the
-    job can be repeated, also after a stop, and each model needs a prefix of its own.
+    had arrived by then. The months are fitted side by side by least squares; the stored model is
+    left alone. A run's id is ``prefix`` and its month. Ids that are logged already are skipped, so
+    the job can be repeated, also after a stop, and each model needs a prefix of its own.
     """
     store, model, started = project.store, project.registry().lookup(model_name), project.clock()
     months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
@@ -41,12 +40,12 @@ def backfill(
 
     visits = Pinned(lambda _: _visits_by_arrival(project.catalog))
 
-    def input_of(run_id: str) -> DataFrame:
+    def fit(run_id: str) -> DataFrame:
         rows = Panel([model], _as_known(project.catalog, visits, ends[run_id])).rows_to_fit()
-        return rows.filter(dated_before(F.lit(ends[run_id]))).withColumn(_RUN, F.lit(run_id))
+        seen = rows.filter(dated_before(F.lit(ends[run_id])))
+        return trend_season.fit_with_inventory(seen, SERIES_KEYS).withColumn(_RUN, F.lit(run_id))
 
-    inputs = reduce(DataFrame.union, map(input_of, ends))
-    fitted = materialize(trend_season.fit_with_inventory(inputs, [_RUN, *SERIES_KEYS]))
+    fitted = materialize_each(project.spark, fit, ends)
     periods = model.forecast_periods
     predicted = LEAST_SQUARES.predict(fitted.filter("is_fitted"), F.lit(periods), DEFAULT_LEVEL)
     left_by_a_stop = store.predictions.read().filter(F.col(_RUN).isin(list(ends)))

@@ -12,7 +12,15 @@ from foreline.plans.loading import load_registry
 from foreline.queries import lifecycle
 from foreline.queries.expected import expected_sql
 from foreline.sources.registry import models_frame
-from tests.support import add_file, assert_same_rows, clinic_rows, month, run_sql, stop_at
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    clinic_rows,
+    month,
+    run_sql,
+    stop_at,
+    written_plans,
+)
 
 OUTCOME = ("model_name", "reason", "trained", "status", "data_as_of_month", "rows_inserted")
 
@@ -107,3 +115,12 @@ def test_backfilled_runs_equal_least_squares_on_the_facts_of_their_time(spark, m
         own = [row for row in rows if row.forecast_run_id == f"backfill-{month(t):%Y-%m}"]
         assert_same_rows([row[2:7] for row in own], run_sql(sql, messy_dir)[1])
         assert {row.rows_inserted for row in own} == {len(own)}
+
+
+def test_no_job_of_a_backfill_holds_the_inputs_of_several_months(project, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    with written_plans() as plans:
+        logged = backfill(project, "visits", month(10), month(12))
+    scans = [plan.count("clinic_monthly.parquet") for plan in plans]
+    assert [count for count in scans if count] == [1, 1, 1]
+    assert_same_rows(logged.select("rows_inserted"), [(0,), (6,), (6,)])
