@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from foreline.llm.batches import in_groups, offsets_of, tally
 from foreline.llm.lexicon import Lexicon, words_in
+from foreline.llm.sieve import Sieve, string_sieve
 from foreline.sources.scratch import materialize
 
 BLOCKS = "block long, size long, entries binary"
@@ -39,7 +40,12 @@ class Neighbours(NamedTuple):
 
 
 def count_neighbours(texts: DataFrame, lexicon: Lexicon, outer_words: DataFrame) -> Neighbours:
-    """Count every pair of ``texts``. The units of ``outer_words`` are found by a join."""
+    """Count every pair of ``texts``. The units of ``outer_words`` are found by a join.
+
+    Most words outside the lexicon are rare. A sieve keeps them out of that join, and they are
+    counted at once under their ending.
+    """
+    may_be_outer = string_sieve(outer_words, "word")
     width, unit = 2 * lexicon.units, F.col("unit")
     tokens = np.full(lexicon.units, _TOKENS_PER_BLOCK)
     tokens[1 : 1 + lexicon.own_units] = lexicon.counts[: lexicon.own_units]
@@ -59,15 +65,14 @@ def count_neighbours(texts: DataFrame, lexicon: Lexicon, outer_words: DataFrame)
                 distinct, counts = tally(pairs[start : start + _PAIRS_PER_BATCH])
                 yield *np.divmod(distinct, width), counts
 
-    def listed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for words in words_in(batches):
-            stream, unlisted = lexicon.unit_stream(words, lexicon.ranks(words.distinct))
-            listed = ~(unlisted[:-1] | unlisted[1:])
-            left, right = stream[:-1][listed], stream[1:][listed]
+    def settled_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for stream, pending, _ in _unit_streams(batches, lexicon, may_be_outer):
+            settled = ~(pending[:-1] | pending[1:])
+            left, right = stream[:-1][settled], stream[1:][settled]
             yield np.concatenate([left * width + 2 * right, right * width + 2 * left + 1])
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return packed(tallies(listed_pairs(batches), _SLICES_PER_COUNT), inner_block)
+        return packed(tallies(settled_pairs(batches), _SLICES_PER_COUNT), inner_block)
 
     def of_sides(sides: DataFrame, block_of: Blocking) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +85,7 @@ def count_neighbours(texts: DataFrame, lexicon: Lexicon, outer_words: DataFrame)
         together = partial.repartition("block").sortWithinPartitions("block")
         return together.mapInArrow(lambda rows: packed(summed(rows, block_of), block_of), BLOCKS)
 
-    places = _unlisted_places(texts, lexicon, outer_words)
+    places = _pending_places(texts, lexicon, outer_words, may_be_outer)
     both_ways = (
         F.struct(F.col(own).alias("unit"), (2 * F.col(other) + side).alias("context"))
         for pair in (("before", "unit"), ("unit", "after"))
@@ -94,25 +99,38 @@ def count_neighbours(texts: DataFrame, lexicon: Lexicon, outer_words: DataFrame)
     return Neighbours(*map(materialize, (inner, outer, links)))
 
 
-def _unlisted_places(texts: DataFrame, lexicon: Lexicon, outer_words: DataFrame) -> DataFrame:
-    """The ``unit`` of each token outside the lexicon, and the units ``before`` and ``after``.
+def _unit_streams(
+    batches: Iterator[pa.RecordBatch], lexicon: Lexicon, may_be_outer: Sieve
+) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """Per slice of texts: its units, which are pending a look-up, and the words of those."""
+    for words in words_in(batches):
+        ranks = lexicon.ranks(words.distinct)
+        stream, _ = lexicon.unit_stream(words, ranks)
+        unlisted, doubtful = np.flatnonzero(ranks == len(lexicon.words)), np.zeros(len(ranks), bool)
+        doubtful[unlisted] = may_be_outer(words.distinct.take(unlisted))
+        pending = doubtful[words.codes]
+        spellings = words.distinct.take(words.codes[pending])
+        yield stream, np.insert(pending, offsets_of(words.per_text), False), spellings
+
+
+def _pending_places(
+    texts: DataFrame, lexicon: Lexicon, outer_words: DataFrame, may_be_outer: Sieve
+) -> DataFrame:
+    """The ``unit`` of each token that needs a look-up, and the units ``before`` and ``after``.
 
     ``before`` is null after another such token, whose own row has that pair already.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in words_in(batches):
-            ranks = lexicon.ranks(words.distinct)
-            stream, unlisted = lexicon.unit_stream(words, ranks)
-            codes = words.codes[ranks[words.codes] == len(lexicon.words)]
-            at = np.flatnonzero(unlisted)
-            next_codes = pa.array(np.roll(codes, -1), mask=~unlisted[at + 1])
+        for stream, pending, words in _unit_streams(batches, lexicon, may_be_outer):
+            at = np.flatnonzero(pending)
+            following = pa.array(np.roll(np.arange(len(at)), -1), mask=~pending[at + 1])
             yield pa.record_batch(
                 {
-                    "word": words.distinct.take(codes),
-                    "next_word": words.distinct.take(next_codes),
+                    "word": words,
+                    "next_word": words.take(following),
                     "unit": stream[at],
-                    "before": pa.array(stream[at - 1], mask=unlisted[at - 1]),
+                    "before": pa.array(stream[at - 1], mask=pending[at - 1]),
                     "after": stream[at + 1],
                 }
             )

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BITS_PER_KEY = 32
 # 64 MiB. With more keys than that has room for, the sieve lets more rows through, and none is lost.
 _MOST_WORDS = 1 << 23
+# The documented seed of Spark's xxhash64.
+_SEED = 42
+
+Sieve = Callable[[pa.Array], np.ndarray]
 
 
 def may_be_in(keys: DataFrame, *columns: str) -> Column:
@@ -17,20 +25,41 @@ def may_be_in(keys: DataFrame, *columns: str) -> Column:
 
     It tests one bit of a bitmap of bounded size, before any shuffle.
     """
+    hashed = F.xxhash64(*columns)
+    bitmap = _bitmap(keys, hashed)
+
+    @F.arrow_udf("boolean")
+    def is_set(hashes: pa.Array) -> pa.Array:
+        return pa.array(_is_set(bitmap, hashes.to_numpy()))
+
+    return is_set(hashed)
+
+
+def string_sieve(keys: DataFrame, column: str) -> Sieve:
+    """``may_be_in`` for one string column, as a function for tasks that are in Python already."""
+    bitmap = _bitmap(keys, F.xxhash64(column))
+
+    def passes(strings: pa.Array) -> np.ndarray:
+        spellings = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings, repeat(_SEED)), np.uint64)
+        return _is_set(bitmap, hashes.view(np.int64))
+
+    return passes
+
+
+def _bitmap(keys: DataFrame, hashed: Column) -> np.ndarray:
     words = min(keys.count() * _BITS_PER_KEY // 64 + 1, _MOST_WORDS)
-    bit = F.pmod(F.xxhash64(*columns), F.lit(64 * words))
     filled = (
-        keys.select(bit.alias("bit"))
+        keys.select(F.pmod(hashed, F.lit(64 * words)).alias("bit"))
         .groupBy(F.shiftright("bit", 6))
         .agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")))
         .toArrow()
     )
     bitmap = np.zeros(words, np.int64)
     bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
+    return bitmap
 
-    @F.arrow_udf("boolean")
-    def is_set(bits: pa.Array) -> pa.Array:
-        places = bits.to_numpy()
-        return pa.array(bitmap[places >> 6] >> (places & 63) & 1 == 1)
 
-    return is_set(bit)
+def _is_set(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    places = hashes % (64 * len(bitmap))
+    return bitmap[places >> 6] >> (places & 63) & 1 == 1

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from foreline.llm import queries
+from foreline.llm import neighbours, queries
 from foreline.llm.class_model import score_texts, train_class_model
 from foreline.llm.exchange import likelihood, move_gains
 from tests.llm.support import ODD_TEXTS, numbered, table, with_clashing_columns, words_of
@@ -132,3 +132,17 @@ def test_classes_beat_word_counts_on_held_out_documents(spark):
     unseen = rows[rows.held_out]
     assert set(rows.train_tokens) == {rows.n_tokens.sum() - unseen.n_tokens.sum()}
     assert (unseen.score - unseen.base_score).sum() / unseen.n_tokens.sum() > math.log10(2)
+
+
+def test_rare_words_are_counted_without_being_looked_up(spark, monkeypatch):
+    def note_and_materialize(rows):
+        tables.append(materialize(rows))
+        return tables[-1]
+
+    tables, materialize = [], neighbours.materialize
+    monkeypatch.setattr(neighbours, "materialize", note_and_materialize)
+    docs = numbered(spark, [*(f"one{n} two{n}" for n in range(1000)), *["often seen"] * 10])
+    found = train_class_model(docs, classes=3, rounds=0, lexicon_words=0)
+    (looked_up,) = (rows.count() for rows in tables if "next_word" in rows.columns)
+    assert 20 <= looked_up < 200
+    assert found.bigrams.sum() == 3 * 1010

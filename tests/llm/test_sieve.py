@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 from foreline.llm import sieve
+from tests.llm.support import numbered
 
 
 def test_all_keys_pass_and_few_others(spark):
@@ -14,3 +17,11 @@ def test_all_keys_pass_and_few_others(spark):
 def test_an_overfull_sieve_loses_nothing(spark, monkeypatch):
     monkeypatch.setattr(sieve, "_MOST_WORDS", 2)
     assert spark.range(5000).filter(sieve.may_be_in(spark.range(5000), "id")).count() == 5000
+
+
+def test_strings_of_any_length_and_script_pass_in_python_too(spark):
+    keys = [letter * length for letter in "aé語🙂\0" for length in range(100)]
+    passes = sieve.string_sieve(numbered(spark, keys), "text")
+    assert passes(pa.array(keys)).all()
+    assert passes(pa.array(map(str, range(5000)))).mean() < 0.1
+    assert not len(passes(pa.array([], pa.string())))
