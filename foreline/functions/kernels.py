@@ -1,7 +1,7 @@
 """Three per-series recurrences that are too iterative for column expressions.
 
-Spark groups the series and hands each task Arrow batches of them. Every kernel advances all series
-of about the same length together in NumPy.
+Spark groups the series and hands each task Arrow batches of them. Every kernel advances a bounded
+number of series of about the same length together in NumPy.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _DRIFT = 0.02
 # Values further than this many standard errors from their prediction lose weight.
 _OUTLIER_LIMIT = 2.5
+# A kernel's working arrays are many times its input, so it gets at most this much at a time.
+_SERIES_PER_CALL, _POINTS_PER_CALL = 1 << 10, 1 << 18
 
 Kernel = Callable[..., np.ndarray]
 
@@ -41,12 +43,15 @@ def per_series(kernel: Kernel, points: str, *numbers: Column) -> Column:
         ends, sizes = np.cumsum(lengths), np.log2(lengths).astype(int)
         results = [None] * len(lengths)
         for size in np.unique(sizes):
-            rows = np.flatnonzero(sizes == size)
-            places = (ends - lengths)[rows, None] + np.arange(lengths[rows].max())
-            cells = np.minimum(places, ends[rows, None] - 1)
-            found = kernel(t[cells], y[cells], cells == places, *(extra[rows] for extra in extras))
-            for row, result in zip(rows, found):
-                results[row] = result
+            alike = np.flatnonzero(sizes == size)
+            width = lengths[alike].max()
+            at_once = np.clip(_POINTS_PER_CALL // width, 1, _SERIES_PER_CALL)
+            for rows in np.split(alike, range(at_once, len(alike), at_once)):
+                places = (ends - lengths)[rows, None] + np.arange(width)
+                cells = np.minimum(places, ends[rows, None] - 1)
+                own = (extra[rows] for extra in extras)
+                for row, result in zip(rows, kernel(t[cells], y[cells], cells == places, *own)):
+                    results[row] = result
         return pa.array(results, pa.list_(pa.float64()))
 
     return F.arrow_udf(run, "array<double>")(f"{points}.t", f"{points}.value", *numbers)

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from foreline.session import estimated_bytes, set_if_unset, split_bytes
+from foreline.session import SMALL_BATCHES, estimated_bytes, set_if_unset, split_bytes
 
 Item = TypeVar("Item")
 
@@ -34,11 +34,8 @@ def over_all_cores(table: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Have Spark send Python 4 MB at a time, unless the session has chosen a size.
-
-    Several copies of a batch lie outside the JVM's heap, where an executor has little room.
-    """
-    set_if_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+    """Have Spark send Python 4 MB at a time, unless the session has chosen a size."""
+    set_if_unset(spark, SMALL_BATCHES)
 
 
 class Words(NamedTuple):

@@ -23,6 +23,7 @@ from foreline.functions import kernels
 from foreline.functions.numeric import normal_quantile
 from foreline.functions.periods import GRAINS, Grain
 from foreline.operators.series import last_point, points_in_order
+from foreline.session import SMALL_BATCHES, set_if_unset
 from foreline.sources import schemas
 from foreline.sources.literals import literal_rows
 from foreline.sources.scratch import materialize
@@ -89,6 +90,7 @@ def prepare(values: DataFrame, grain: Grain, scale: str) -> DataFrame:
     The noise is taken from the changes over one season, which are free of level and season. It
     is read off a percentile of their deviations, so the largest fifth of them may be outliers.
     """
+    set_if_unset(values.sparkSession, SMALL_BATCHES)
     season, change = grain.season_length, F.col("change")
     in_order = Window.partitionBy("series").orderBy("t")
     season_ago = F.max("z").over(in_order.rangeBetween(-season, -season))
@@ -142,7 +144,8 @@ def learn_each(
     averages = (
         established.withColumn("moments", kernels.per_series(kernel, "scaled", _noise(typical)))
         .withColumn("weight", 1 / (_noise(typical) + typical))
-        .select("population", weight, F.posexplode("moments"))
+        # A plain explode first tests for empty arrays, which runs the kernel in a second worker.
+        .select("population", weight, F.posexplode_outer("moments"))
         .groupBy("population", "pos")
         .agg(F.sum(weight * F.col("col")) / F.sum(weight))
     )

@@ -113,3 +113,20 @@ def test_padding_changes_no_kernel_result(points, padding):
         lambda *series: kernels.final_states(*series, noise, population, **priors),
     ):
         np.testing.assert_allclose(kernel(*padded(points, padding)), kernel(*padded(points, 0)))
+
+
+@pytest.mark.parametrize(("count", "length"), [(3000, 2), (600, 1000), (2, 300_000)])
+def test_a_kernel_gets_a_bounded_share_of_a_batch(spark, count, length):
+    def describe(t, y, real, number):
+        return np.column_stack([y[:, -1], number, np.full(len(y), len(y))])
+
+    def point(t):
+        return F.struct(t.alias("t"), (t + F.col("id")).cast("double").alias("value"))
+
+    points = F.transform(F.sequence(F.lit(1), F.col("length")), point)
+    series = spark.range(count, numPartitions=1).withColumn("length", F.lit(length))
+    found = kernels.per_series(describe, "points", F.col("id"))
+    rows = series.withColumn("points", points).select("id", found).collect()
+    assert [(n, *own[:2]) for n, own in rows] == [(n, n + length, n) for n in range(count)]
+    at_once = max(own[2] for _, own in rows)
+    assert at_once <= 1024 and at_once * length <= max(2**18, length)

@@ -227,3 +227,19 @@ def test_a_later_job_runs_each_model_by_its_own_method(spark, project, data_dir,
     assert rows.yhat["line"].max() < 0 <= rows.yhat_lower[["rate", "count"]].min()
     assert rows.yhat_upper["rate"].max() <= 1
     assert sorted(rows.yhat["total"]) == [7 * t for t in range(12, 18)]
+
+
+def test_learning_sends_the_series_to_python_once_and_in_small_batches(spark, monkeypatch):
+    def note_and_collect(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return collect(rows)
+
+    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(batch_bytes)
+    values = values_frame(spark, {"a": {t: 10 + t % 5 for t in range(36)}})
+    prepared = pooled.prepare(values, MONTHLY, "count")
+    plans, collect = [], type(prepared).collect
+    monkeypatch.setattr(type(prepared), "collect", note_and_collect)
+    pooled.learn(prepared, MONTHLY, "count")
+    assert "".join(plans).count("ArrowEvalPython") == 1
+    assert spark.conf.get(batch_bytes) == "4m"
