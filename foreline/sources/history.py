@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from foreline.functions.joins import join_in_pieces
 from foreline.sources import published, schemas
 from foreline.sources.literals import literal_rows
 from foreline.sources.stored_table import StoredTable
@@ -57,7 +58,9 @@ class PredictionHistory(StoredTable):
         runs = choose(outline)
         holding = outline.dropna(subset=_PART).join(runs, _RUN, "semi").agg(F.collect_set(_PART))
         needed = F.isnull(_PART) | F.array_contains(holding.scalar(), F.col(_PART))
-        return self._rows_of(folders).filter(needed).drop(_PART).join(runs, _RUN)
+        rows = self._rows_of(folders).filter(needed).drop(_PART)
+        sizes = outline.groupBy(_RUN).agg(F.sum("count").alias("count"))
+        return join_in_pieces(rows, runs, _RUN, sizes, ["series", "forecast_date"])
 
     def publish(self) -> None:
         """Also publish the rows with their ``part`` and the outline, so that SQL can prune too."""

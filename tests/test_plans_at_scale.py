@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from foreline.operators import trend_season
 from foreline.operators.ordered import HOT_KEY_ROWS_SETTING
-from foreline.operators.reports import latest_forecast
+from foreline.operators.reports import latest_forecast, logged_predictions
 from foreline.plans.incremental import MonthlyUtilization
 from foreline.plans.training import train
 from foreline.plans.views import read_tables
@@ -179,3 +179,14 @@ def test_only_missed_intervals_are_searched_for_repeats(spark, messy_dir):
     after_pairing, _, before_pairing = plan.partition("Join")
     by_prediction = re.compile(r"Aggregate\(keys?=\[[^\]]*forecast_id")
     assert by_prediction.search(after_pairing) and not by_prediction.search(before_pairing)
+
+
+def test_a_large_run_of_the_history_is_spread_over_the_tasks(configure, uneven_runs):
+    assert_joined_in_pieces(configure, lambda: logged_predictions(*uneven_runs))
+
+
+def test_a_large_run_in_a_store_is_spread_over_the_tasks(project, configure, uneven_runs):
+    predictions, runs = uneven_runs
+    project.store.predictions.append(predictions)
+    project.store.runs.append(runs)
+    assert_joined_in_pieces(configure, lambda: project.catalog.table("forecast_latest"))
