live_report_views: share one fact scan among the published views

Symptom: Counting the rows of the published views scanned each fact table two or three times and computed distinct member counts that nobody had selected.
Evidence: The trend line view always asked its inputs for all targets, so its aggregates could not be pruned or shared with the other views. At sf0.1 the query read 10.7 million rows in 329 stages and wrote 33 MB of shuffle.
Fix: The view names each input once, picks a model's target after stacking, and asks for the measures only when the reader selects value.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1441 -> 621 s, shuffle 5.35 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 1.37 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 319 -> 82 MB; at 6 GB of input CPU 5790 -> 1607 s, shuffle 37.06 -> 2.17 GB, spill 0.42 -> 0.00 GB, read 21.92 -> 8.30 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 883 -> 302 MB; with hot keys, at 1 GB of input CPU 1404 -> 625 s, shuffle 5.13 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 1.39 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 352 -> 86 MB.

@@ -90,8 +90,8 @@ def _as_query(project: Project, view: View) -> SqlView | None:
 
 def _trend_line_query(catalog: Catalog, models: Sequence[Model]) -> SqlView:
     """The trend line of these models, with one branch for all that share an input."""
-    actuals, ends = [], []
-    for group in by_input(models):
+    inputs, actuals, ends = [], [], []
+    for number, group in enumerate(by_input(models)):
         shared, names = group[0], ", ".join(literal(model.model_name) for model in group)
         is_view = catalog.view(shared.input_ref) is not None
         known = is_view or catalog.path(shared.input_ref)
@@ -101,11 +101,16 @@ def _trend_line_query(catalog: Catalog, models: Sequence[Model]) -> SqlView:
                 string({quoted(shared.series_colname)}) AS series,
                 array({", ".join(f"double({quoted(m.target_colname)})" for m in group)}) AS targets
             FROM {quoted(shared.input_ref) if known else shared.input_ref})"""
-        stacked = f"inline(arrays_zip(array({names}), targets)) AS (model_name, value)"
-        actuals.append(f"SELECT period, series, {stacked} FROM {rows}")
+        stacked = f"_stacked_input_{number}"
+        # Picking the target after the stacking lets a reader who ignores it skip the measures.
+        inputs.append(f"""{stacked} AS (
+            SELECT model_name, period, series, targets[place] AS value
+            FROM (SELECT *, posexplode(array({names})) AS (place, model_name) FROM {rows}))""")
+        actuals.append(f"SELECT * FROM {stacked}")
         # Asking a view for the same columns twice lets Spark compute its aggregates once.
-        end = "max(struct(period, series, targets)).period" if is_view else "max(period)"
-        last = f"(SELECT {end} AS input_end FROM {rows})"
-        ends.append(f"SELECT explode(array({names})) AS model_name, input_end FROM {last}")
+        top = "max(value)" if is_view else "NULL"
+        last = f"(SELECT max(period) AS input_end, {top} AS top_value FROM {stacked})"
+        ends.append(f"SELECT explode(array({names})) AS model_name, * FROM {last}")
     union = " UNION ALL ".join
-    return SqlView(view_sql("actual_plus_forecast", actuals=union(actuals), input_ends=union(ends)))
+    steps = {"inputs": ", ".join(inputs), "actuals": union(actuals), "input_ends": union(ends)}
+    return SqlView(view_sql("actual_plus_forecast", **steps))

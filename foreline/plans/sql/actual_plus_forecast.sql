@@ -1,4 +1,4 @@
-WITH actuals AS ({actuals}), input_ends AS ({input_ends})
+WITH {inputs}, actuals AS ({actuals}), input_ends AS ({input_ends})
 SELECT
     model_name,
     period,
@@ -16,7 +16,9 @@ SELECT /*+ BROADCAST(input_ends) */
     input_ends.model_name,
     forecast_date,
     lower(series),
-    double(yhat),
+    -- Always yhat. Naming top_value makes input_ends need the inputs' measures exactly when the
+    -- actuals do, so both share one scan whichever columns the reader selects.
+    if(forecast_date > input_end, double(yhat), top_value),
     true,
     forecast_run_id,
     run_timestamp,

@@ -8,9 +8,18 @@ from dataclasses import asdict
 
 import pytest
 
-from foreline import Project, build, follow_store, forecast, train
+from foreline import Model, Project, build, follow_store, forecast, train
 from foreline.plans.views import INPUT_VIEWS, REPORT_VIEWS
-from tests.support import add_file, assert_same_rows, clinic_rows, executed_plan, month
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    clinic_rows,
+    executed_plan,
+    frame,
+    month,
+    prediction_row,
+    run_row,
+)
 
 FACTS = ("fact_care_gap_ff", "fact_care_gaps", "fact_high_utilizer", "dim_fqhc")
 
@@ -40,6 +49,41 @@ def test_the_published_trend_line_prunes_the_history_and_shares_aggregates(messy
     assert re.search(r"PartitionFilters: [^\]]*array_contains\(\w*Subquery", plan)
 
 
+def test_views_read_for_their_dates_share_one_scan_without_measures(messy_project):
+    messy_project.spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    dates = {
+        "members_by_plan": "vb_report_month",
+        "care_gaps_by_center": "gap_month",
+        "utilization_by_center": "visit_month",
+        "care_gap_mart": "report_month",
+        "actual_plus_forecast": "period",
+    }
+    readings = (f"SELECT count(*), max({day}) FROM {view}" for view, day in dates.items())
+    plan = executed_plan(messy_project.spark.sql(" UNION ALL ".join(readings)))
+    assert sorted(re.findall(r"/(fact_\w+)\.parquet", plan)) == sorted(FACTS[:3])
+    assert not re.search(r"ReadSchema: .*(total_|_count)", plan)
+
+
+def test_the_published_trend_line_keeps_null_and_repeated_rows(spark, data_dir, tmp_path):
+    plans = Model("m", "members_by_plan", "health_plan", "vb_report_month", "member_count")
+    empty = Model("empty", "clinic_monthly", "clinic", "report_month", "visit_count")
+    add_file(data_dir, "forecast_registry", map(asdict, [plans, plans, empty]))
+    add_file(data_dir, "clinic_monthly", [])
+    member = {"health_plan": "A", "vb_report_month": month(1), "dim_member_key": 1}
+    add_file(data_dir, "fact_care_gap_ff", [member, member, {}])
+    project = Project.open(spark.newSession(), str(data_dir), str(tmp_path / "store"))
+    predictions = [prediction_row("run", t=t, yhat=yhat) for t, yhat in ((1, 5), (2, None), (3, 7))]
+    predictions.append(prediction_row("run", model_name="empty"))
+    project.store.predictions.append(frame(spark, "forecast_output", predictions))
+    project.store.runs.append(frame(spark, "forecast_run", [run_row("run")]))
+    build(project)
+
+    line = project.spark.table("actual_plus_forecast")
+    rows = [(None, None, 0.0), ("a", month(1), 1.0), ("a", month(2), None), ("a", month(3), 7.0)]
+    assert_same_rows(line.select("series", "period", "value"), rows * 2)
+    assert_same_rows(line.select("series", "period"), [row[:2] for row in rows] * 2)
+
+
 def test_new_facts_and_runs_show_without_another_build(spark, project, data_dir, tmp_path):
     def answer(query):
         return [tuple(row) for row in spark.sql(query).collect()]
