actuals_outside_interval: shuffle only rows that can pair

Symptom: The query shuffled three times the size of its input to find a few missed intervals.
Evidence: Of 312 MB on 0.10 GB, 69 MB were predictions sent to a join with the current runs of all models, 57 MB were current predictions, most of them not yet due, and 115 MB were actuals of every model and date.
Fix: Filter before shuffling: write out the current runs of the wanted models so that Spark broadcasts them if they are few, keep only actuals of predicted models and dates and predictions that are due, and carry each stored column once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 575 -> 465 s, shuffle 3.33 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.03 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 378 -> 274 MB; at 6 GB of input CPU 1852 -> 1237 s, shuffle 20.65 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 6.28 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 648 -> 567 s, shuffle 3.68 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.23 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 379 -> 346 MB.

@@ -8,7 +8,8 @@ feature by accident, and all models share one plan however many series they have
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from functools import reduce
 
@@ -28,6 +29,9 @@ SERIES_KEYS = ["model_name", "series"]
 # A series needs this many input rows, usable or not, to be trained.
 MIN_HISTORY = 12
 
+# A first and a last day per model name, counted like ``unix_date``.
+DaySpans = Mapping[str, tuple[int, int]]
+
 
 def input_column(rows: DataFrame, name: str, relation: str) -> Column:
     """The column of ``rows`` with this name, ignoring case; an error if it is missing."""
@@ -75,6 +79,17 @@ class _Input:
         names = F.posexplode(F.lit([model.model_name for model in self.models]))
         return rows.select("*", names.alias("place", "model_name"))
 
+    def covering(self, days: DaySpans) -> _Input:
+        """The models that ``days`` names, with the rows from their first day to their last."""
+        places = [place for place, model in enumerate(self.models) if model.model_name in days]
+        if not places:
+            return _Input(self.models, self.rows.filter(F.lit(False)), self.targets)
+        models = [self.models[place] for place in places]
+        ends = [day for model in models for day in days[model.model_name]]
+        first, last = (F.date_from_unix_date(F.lit(day)) for day in (min(ends), max(ends)))
+        rows = self.rows.filter(F.col("period").between(first, last))
+        return _Input(models, rows, [self.targets[place] for place in places])
+
 
 def _own(columns: Sequence[str]) -> Column:
     """In stacked rows, the one of ``columns`` that belongs to the row's model.
@@ -110,6 +125,15 @@ class Panel:
         """One row with the ``model_name`` of each model."""
         return models_frame(self._spark, self.models).select("model_name")
 
+    def covering(self, days: DaySpans) -> Panel:
+        """The panel with rows only for the models in ``days``, and for those days.
+
+        Models that share a scan share the widest span too, so that the scan itself can apply it.
+        """
+        narrowed = copy(self)
+        narrowed._inputs = [one.covering(days) for one in self._inputs]
+        return narrowed
+
     def rows_to_fit(self) -> DataFrame:
         """``rows`` for work that depends on the calendar; an error if a grain is unknown."""
         for model in self.models:

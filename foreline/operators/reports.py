@@ -61,9 +61,28 @@ def current_runs(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     return _run_details(chosen)
 
 
-def latest_forecast(predictions: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every prediction of the current runs, as one lazy plan."""
-    return logged_predictions(predictions, current_runs(predictions, runs))
+def _matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key``, null or not, occurs in ``others``. Few keys need no shuffle."""
+    keys = materialize(others.select(F.col(key).alias("_key")).distinct())
+    return rows.join(keys, F.col(key).eqNullSafe(F.col("_key")), "semi")
+
+
+def latest_forecast(
+    predictions: DataFrame, runs: DataFrame, wanted: Column | None = None
+) -> DataFrame:
+    """Every prediction of the current runs, as one lazy plan.
+
+    With ``wanted``, a condition on ``model_name``, it is those of some models. Their current runs
+    are written out first, so that Spark sees how few they are and need not shuffle the history.
+    """
+    if wanted is None:
+        return logged_predictions(predictions, current_runs(predictions, runs))
+    outline = materialize(_model_runs(predictions))
+    # A run can also be current as the best of another model that has predictions in it.
+    sharing = _matching(outline, outline.filter(wanted), "forecast_run_id")
+    to_rank = _matching(outline, sharing, "model_name")
+    current = current_runs(to_rank, _matching(runs, to_rank, "forecast_run_id"))
+    return logged_predictions(predictions.filter(wanted), materialize(current))
 
 
 def latest_stored_forecast(history: PredictionHistory, runs: DataFrame) -> DataFrame:

@@ -84,7 +84,12 @@ def enabled_panel(catalog: Catalog, dates_only: bool = False) -> Panel:
 def current_forecast(catalog: Catalog, panel: Panel) -> DataFrame:
     """The current predictions stored under the names of a panel's models, in any case."""
     names = [name.lower() for name in panel.names]
-    return catalog.table(LATEST).filter(F.lower("model_name").isin(names))
+    wanted, view = F.lower("model_name").isin(names), catalog.view(LATEST)
+    # A store's history skips old runs by itself. A plain one has to be told the models.
+    if isinstance(view, Derived) and view.operator is reports.latest_forecast:
+        of_models = Derived(partial(view.operator, wanted=wanted), *view.relations)
+        catalog = catalog.with_views({LATEST: of_models})
+    return catalog.table(LATEST).filter(wanted)
 
 
 def model_forecast(catalog: Catalog, model_name: str) -> DataFrame:
