forecast_accuracy: narrow predictions and log before joining

Symptom: Scoring past predictions shuffled almost three times the size of the input.
Evidence: Of 271 MB on 0.10 GB, 66 MB were the predictions of all models, enabled or not, sent to a join with the whole run log, and 115 MB were actuals of every model and date.
Fix: Filter to enabled models first. One narrow pass finds their runs and dates, so Spark broadcasts that part of the log while it is small, and only actuals of predicted models and dates are shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 623 -> 484 s, shuffle 2.98 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.64 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 438 -> 252 MB; at 6 GB of input CPU 1990 -> 1516 s, shuffle 18.21 -> 7.05 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 3.85 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 608 -> 656 s, shuffle 3.18 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.83 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 405 -> 338 MB.

@@ -67,6 +67,11 @@ def _matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.join(keys, F.col(key).eqNullSafe(F.col("_key")), "semi")
 
 
+def runs_of(predictions: DataFrame, runs: DataFrame) -> DataFrame:
+    """The log of the runs that made these predictions, written out so that Spark knows its size."""
+    return materialize(_matching(_run_details(runs), predictions, "forecast_run_id"))
+
+
 def latest_forecast(
     predictions: DataFrame, runs: DataFrame, wanted: Column | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from foreline import Model
 from foreline.queries.expected import expected_sql
-from foreline.queries.reports import actuals_outside_interval
+from foreline.queries.reports import actuals_outside_interval, forecast_accuracy
 from tests.support import (
     add_file,
     assert_matches_sql,
@@ -74,6 +74,12 @@ def test_missed_intervals_shuffle_only_what_can_pair(spark, long_log):
     assert_same_rows(missed.select("forecast_id", "excess"), [("run-a-4", 7.0), ("run-a-5", 7.0)])
 
 
+def test_scoring_shuffles_only_what_can_pair(spark, long_log):
+    scores = forecast_accuracy(spark, long_log)
+    assert_shuffles_only_what_can_pair(scores)
+    assert_same_rows(scores, [("M", 1, 2, -8.0, 8.0, 8.0, 0.8, 0.0)])
+
+
 @pytest.mark.parametrize("other", ["unregistered", None])
 def test_a_run_can_be_current_through_another_model(spark, tables, other):
     hours = {"superseded": 7, "shared": 8, "successor": 9, "own": 10}
@@ -86,7 +92,7 @@ def test_a_run_can_be_current_through_another_model(spark, tables, other):
 
 
 @pytest.mark.parametrize("limit", ["10m", "-1"])
-@pytest.mark.parametrize("report", [actuals_outside_interval])
+@pytest.mark.parametrize("report", [actuals_outside_interval, forecast_accuracy])
 def test_null_and_repeated_rows_pair_as_in_sql(spark, configure, tables, data_dir, report, limit):
     configure({BROADCAST_LIMIT: limit})
     changes = [{name: None} for name in predicted("run") if name != "forecast_id"]
@@ -103,6 +109,6 @@ def test_null_and_repeated_rows_pair_as_in_sql(spark, configure, tables, data_di
 
 
 @pytest.mark.parametrize("predictions", [[], [predicted("run", forecast_date=None)]])
-@pytest.mark.parametrize("report", [actuals_outside_interval])
+@pytest.mark.parametrize("report", [actuals_outside_interval, forecast_accuracy])
 def test_nothing_pairs_without_dated_predictions(spark, tables, report, predictions):
     assert report(spark, tables(predictions, [run_row("run")])).collect() == []
